@@ -1,4 +1,8 @@
-"""Vector algebra over array columns, in double precision. Arguments are column names."""
+"""Vector algebra over array columns, in double precision. Arguments are column names.
+
+The components are spelled out, ``width`` of them, because Spark compiles such expressions. It only
+interprets ``aggregate`` and ``zip_with``, which is five times slower or more.
+"""
 
 from __future__ import annotations
 
@@ -19,32 +23,33 @@ def is_finite(vector: str) -> Column:
     return F.expr(f"forall({vector}, x -> coalesce(abs(x) < double('inf'), false))")
 
 
-def dot(left: str, right: str) -> Column:
-    return F.expr(
-        f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (sum, x) -> sum + x)"
-    )
+def dot(left: str, right: str, width: int) -> Column:
+    return F.expr(_sum_of([f"double({left}[{i}]) * {right}[{i}]" for i in range(width)]))
 
 
-def squared_distance(left: str, right: str) -> Column:
-    return F.expr(
-        f"aggregate(zip_with({left}, {right}, (a, b) -> a - b), 0D, (sum, x) -> sum + x * x)"
-    )
+def length(vector: str, width: int) -> Column:
+    return F.sqrt(dot(vector, vector, width))
 
 
-def unit(vector: str) -> Column:
-    """The vector scaled to length 1, or null if it is all zero."""
-    return F.expr(
-        f"aggregate({vector}, 0D, (sum, x) -> sum + double(x) * x,"
-        f" sum -> CASE WHEN sum > 0 THEN transform({vector}, x -> x / sqrt(sum)) END)"
-    )
+def cosine(left: str, right: str, lengths: str, width: int) -> Column:
+    """The rounded cosine, given the product of the two lengths; null if that is zero."""
+    return F.round(F.try_divide(dot(left, right, width), F.expr(lengths)), SCORE_DECIMALS)
 
 
-def unit_cosine(left: str, right: str) -> Column:
-    """The rounded cosine of two vectors of length 1."""
-    return F.round(dot(left, right), SCORE_DECIMALS)
+def divided(vector: str, divisor: str, width: int) -> Column:
+    return _array_of([f"{vector}[{i}] / {divisor}" for i in range(width)])
 
 
-def vector_sum(vector: str, dimensions: int, weight: str = "1D") -> Column:
+def vector_sum(vector: str, weight: str, width: int) -> Column:
     """Aggregate: the weighted sum of a group's vectors, combined on the map side like any sum."""
-    sums = ", ".join(f"sum(get({vector}, {i}) * {weight})" for i in range(dimensions))
-    return F.expr(f"array({sums})")
+    return _array_of([f"sum({vector}[{i}] * {weight})" for i in range(width)])
+
+
+def _array_of(components: list[str]) -> Column:
+    return F.expr(f"array({', '.join(components)})")
+
+
+def _sum_of(terms: list[str]) -> str:
+    """A balanced sum, whose depth stays small for any number of terms."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]

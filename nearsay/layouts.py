@@ -120,7 +120,7 @@ TOPIC_FLOW = Layout(
 
 DELIVERIES = Layout(f"seq bigint, query_id string, {_POST}", sort_by=("query_id", "id"))
 MATCHED_MESSAGES = Layout("query_id string, id bigint, seq bigint")
-MATCHED_POSTS = Layout("query_id string, id bigint, is_exact boolean", sort_by=("query_id", "id"))
+MATCHED_POSTS = Layout("query_id string, id bigint, is_exact boolean")
 ROUTED_POSTS = Layout(
     "subscriber bigint, query_id string, id bigint, created_at timestamp",
     sort_by=("subscriber", "created_at", "id"),

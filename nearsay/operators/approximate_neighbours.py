@@ -1,21 +1,20 @@
 """Neighbour search that compares each word only with the words of a few nearby cells.
 
-The cells are k-means clusters, about as many as the square root of the vocabulary. How many of them
-a word must probe depends on the model, so it is measured: some trial words are searched exactly,
-and the depth that finds ``recall`` of their answers is then used for all words. Every score that is
-returned is a true cosine.
+The cells are k-means clusters, whose number grows with the square root of the vocabulary. How many
+of them a word must probe depends on the model, so it is measured: some trial words are searched
+exactly, and the depth that finds ``recall`` of their answers is then used for all words. Every score
+that is returned is a true cosine.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.operators.blocks import (
@@ -23,22 +22,27 @@ from nearsay.operators.blocks import (
     SCORED_PAIRS,
     Kernel,
     Tile,
+    as_lists,
+    blocks_for,
     compare_all,
-    compare_in_grids,
+    compare_tiles,
+    in_small_batches,
+    remoteness,
     unit_matrix,
 )
-from nearsay.operators.clustering import as_features, fit_kmeans
+from nearsay.operators.clustering import first_centres, recentre
 from nearsay.operators.neighbours import NEIGHBOURS, best_neighbours, directed
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
 
-# Bounds the matrix of centres that travels with each task.
-MOST_CELLS = 4096
+# Bounds the matrix of centres that every task gets.
+MOST_CELLS = 16_384
 TRIAL_WORDS = 1000
 RECALL = 0.96
 
-_LEAST_PROBES = 2
-_KMEANS_ITERATIONS = 8
+_CELLS_PER_ROOT = 3
+_KMEANS_STEPS = 4
+_LEAST_DEPTH = 2
 
 
 def nearest_words(
@@ -52,7 +56,8 @@ def nearest_words(
     words, centres, trial_pairs = _prepare(vectors, kernel)
     placed = _place(words, centres, _depth_for(best_neighbours(trial_pairs, k), recall))
     # Among words with one and the same vector, only the first k + 1 can be anyone's neighbours.
-    eligible = top_k(placed, ["vector"], ["word"], k + 1, "copy_no")
+    copies = placed.withColumn("vector_hash", F.xxhash64("vector"))
+    eligible = top_k(copies, ["vector_hash"], ["word"], k + 1, "copy_no")
     return best_neighbours(_search(placed, eligible, kernel, len(centres), block_rows), k)
 
 
@@ -72,44 +77,42 @@ def similar_pairs(
 
 def _prepare(vectors: DataFrame, kernel: Kernel) -> tuple[DataFrame, np.ndarray, DataFrame]:
     """The words, the centres of the cells, and the exact trial answers with the ``depth`` of each."""
-    words = directed(vectors)
-    size = words.count()
-    centres = np.zeros((1, 1))
-    if size:
-        cells = min(MOST_CELLS, max(2, math.isqrt(size)))
-        model = fit_kmeans(as_features(words), cells, _KMEANS_ITERATIONS, "random")
-        centres = np.array(model.clusterCenters())
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+    words = materialize(directed(vectors))
+    size = max(words.count(), 1)
+    centres = first_centres(words, min(MOST_CELLS, _CELLS_PER_ROOT * math.isqrt(size)))
+    for _ in range(_KMEANS_STEPS):
+        centres = recentre(words, centres).means
 
     def with_depth(tile: Tile) -> Iterator[pa.Table]:
-        def closeness(side: pa.Table, names: pa.Array) -> np.ndarray:
-            return unit_matrix(side["vector"].take(pc.index_in(names, side["word"]))) @ centres.T
+        def from_centres(side: pa.Table, names: pa.Array) -> np.ndarray:
+            return remoteness(unit_matrix(side["vector"].take(pc.index_in(names, side["word"]))), centres)
 
         for answers in kernel(tile):
-            for pairs in filter(len, answers.to_batches(TRIAL_WORDS)):
-                of_head = closeness(tile.heads, pairs["word"])
-                home = closeness(tile.words, pairs["synonym"]).argmax(axis=1, keepdims=True)
-                depth = 1 + (of_head > np.take_along_axis(of_head, home, axis=1)).sum(axis=1)
+            for pairs in in_small_batches(answers.to_batches()):
+                of_head = from_centres(tile.heads, pairs["word"])
+                home = from_centres(tile.words, pairs["synonym"]).argmin(axis=1, keepdims=True)
+                depth = (of_head <= np.take_along_axis(of_head, home, axis=1)).sum(axis=1)
                 yield pa.table(pairs).append_column("depth", pa.array(depth))
 
-    trial = words.sample(min(1.0, TRIAL_WORDS / max(size, 1)), seed=1)
+    trial = words.sample(min(1.0, TRIAL_WORDS / size), seed=1)
     return words, centres, compare_all(trial, words, with_depth, f"{SCORED_PAIRS}, depth bigint")
 
 
 def _depth_for(trial_pairs: DataFrame, recall: float) -> int:
     depth = trial_pairs.select(F.ceil(F.percentile("depth", recall))).first()[0]
-    return max(_LEAST_PROBES, depth or 0)
+    return max(_LEAST_DEPTH, depth or 0)
 
 
 def _place(words: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
     """Add ``cells``: the ``depth`` nearest cells of each word, its home first."""
+    depth = min(depth, len(centres))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            remoteness = -(unit_matrix(batch["vector"]) @ centres.T)
-            nearest = np.argsort(remoteness, axis=1)[:, :depth].astype(np.int32)
-            cells = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1])
-            yield batch.append_column("cells", cells.cast(pa.list_(pa.int32())))
+        for batch in in_small_batches(batches):
+            away = remoteness(unit_matrix(batch["vector"]), centres)
+            nearest = np.argpartition(away, depth - 1)[:, :depth]
+            nearest = np.take_along_axis(nearest, np.take_along_axis(away, nearest, 1).argsort(), 1)
+            yield batch.append_column("cells", as_lists(nearest.astype(np.int32)))
 
     return materialize(words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>"))
 
@@ -117,25 +120,33 @@ def _place(words: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
 def _search(
     heads: DataFrame, words: DataFrame, kernel: Kernel, cells: int, block_rows: int
 ) -> DataFrame:
-    """Give each cell a grid of tiles, as large as the numbers of its probes and members ask for."""
-    probes, members = [0] * cells, [0] * cells
+    """Line the cells up, cut the line into blocks, and send each head to the blocks of its cells.
+
+    A crowded cell simply spans several blocks, and a much-probed block gets several tiles.
+    """
+    probes, sizes = np.zeros((2, cells), dtype=np.int64)
     visits = heads.select(F.posexplode("cells").alias("depth", "cell")).groupBy("cell")
     for cell, probing, at_home in visits.agg(F.count("*"), F.expr("count_if(depth = 0)")).collect():
-        probes[cell], members[cell] = probing, at_home
-    head_blocks = [max(1, math.ceil(count / block_rows)) for count in probes]
-    word_blocks = [max(1, math.ceil(count / block_rows)) for count in members]
-    *first_tiles, tiles = accumulate((h * w for h, w in zip(head_blocks, word_blocks)), initial=0)
-
-    def of_cell(values: list[int]) -> Column:
-        return F.expr(f"array({', '.join(map(str, values))})[cell]")
-
-    grid = {
-        "head_blocks": of_cell(head_blocks),
-        "word_blocks": of_cell(word_blocks),
-        "first_tile": of_cell(first_tiles),
-    }
-    heads = heads.selectExpr("word", "vector", "explode(cells) AS cell").withColumns(grid)
-    words = words.selectExpr("word", "vector", "cells[0] AS cell").withColumns(grid)
-    cores = heads.sparkSession.sparkContext.defaultParallelism
-    tasks = min(tiles, max(cores, math.ceil(sum(probes) / block_rows)))
-    return compare_in_grids(heads.drop("cell"), words, kernel, SCORED_PAIRS, tasks)
+        probes[cell], sizes[cell] = probing, at_home
+    sizes = sizes.clip(min=1)
+    starts = sizes.cumsum() - sizes
+    first_block, last_block = starts // block_rows, (starts + sizes - 1) // block_rows
+    blocks = range(last_block[-1] + 1)
+    visitors = (probes[(first_block <= block) & (block <= last_block)].sum() for block in blocks)
+    tiles = np.array([blocks_for(heads, min(n, sizes.sum()), len(blocks), block_rows) for n in visitors])
+
+    def pick(values: np.ndarray, index: str) -> str:
+        return f"array({', '.join(f'{value}L' for value in values)})[int({index})]"
+
+    first_tile, own_tiles = pick(tiles.cumsum() - tiles, "block"), pick(tiles, "block")
+    blocks_of_cell = f"sequence({pick(first_block, 'cell')}, {pick(last_block, 'cell')})"
+    place_in_line = f"{pick(starts, 'cell')} + pmod(xxhash64(word), {pick(sizes, 'cell')})"
+    heads = heads.selectExpr(
+        "*", f"explode(array_distinct(flatten(transform(cells, cell -> {blocks_of_cell})))) AS block"
+    ).selectExpr(*heads.columns, f"{first_tile} + pmod(xxhash64(word), {own_tiles}) AS tile")
+    words = (
+        words.selectExpr("word", "vector", "cells[0] AS cell")
+        .withColumn("block", F.expr(f"({place_in_line}) DIV {block_rows}"))
+        .withColumn("tile", F.expr(f"explode(sequence({first_tile}, {first_tile} + {own_tiles} - 1))"))
+    )
+    return compare_tiles(heads, words.drop("block"), int(tiles.sum()), kernel, SCORED_PAIRS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 65_536
 SCORED_PAIRS = "word string, synonym string, score double"
 
-_LEAST_BLOCK_ROWS = 256
-_STRIP_ROWS = 512
+_BATCH_ROWS = 1024
+_STRIP_ROWS = 256
 _SCALE = 10**SCORE_DECIMALS
 _NO_SCORE = -2 * _SCALE
 
@@ -40,127 +40,181 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(rows.type.value_type))
+
+
+def in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Non-empty batches that are short enough to be set against thousands of centres at once."""
+    for batch in batches:
+        yield from (batch.slice(row, _BATCH_ROWS) for row in range(0, len(batch), _BATCH_ROWS))
+
+
+def remoteness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance, less 1, of each unit vector from each centre."""
+    distances = units @ (-2 * centres.T)
+    distances += np.square(centres).sum(axis=1)
+    return distances
+
+
 @dataclass(frozen=True)
 class Tile:
-    """A block of heads and a block of words, the latter in code point order."""
+    """A block of heads and a block of words, the latter in code point order.
+
+    If the words have a ``cell``, each head meets only the words in the ``cells`` that it lists.
+    """
 
     heads: pa.Table
     words: pa.Table
 
-    def strips(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Scaled cosines in cache-sized pieces, each with the numbers of its first row and column.
-
-        A head scores lower with itself than any cosine can be.
-        """
-        heads = unit_matrix(self.heads["vector"]) * _SCALE
-        words = unit_matrix(self.words["vector"])
-        own_column = pc.index_in(self.heads["word"], self.words["word"]).fill_null(-1).to_numpy()
-        for row in range(0, len(heads), _STRIP_ROWS):
-            for column in range(0, len(words), _STRIP_ROWS):
-                scores = heads[row : row + _STRIP_ROWS] @ words[column : column + _STRIP_ROWS].T
-                own = own_column[row : row + _STRIP_ROWS] - column
-                in_strip = np.flatnonzero((own >= 0) & (own < _STRIP_ROWS))
-                scores[in_strip, own[in_strip]] = _NO_SCORE
-                yield row, column, scores
-
     def best(self, k: int) -> pa.Table:
         """Each head's ``k`` best words by rounded score, ties by code point."""
-        width = self.words.num_rows
+        size = self.words.num_rows
         # One integer orders by score and then by word, so ties cost nothing extra.
-        keys = np.full((self.heads.num_rows, k), _NO_SCORE * width, dtype=np.int64)
-        for row, column, scores in self.strips():
-            so_far = keys[row : row + len(scores)]
-            improved = np.flatnonzero(np.rint(scores.max(axis=1)) > so_far[:, 0] // width)
-            offered = np.rint(scores[improved]).astype(np.int64) * width
-            offered += width - 1 - column - np.arange(scores.shape[1])
-            so_far[improved] = np.partition(np.hstack([so_far[improved], offered]), -k)[:, -k:]
-        rows, places = np.nonzero(keys // width > _NO_SCORE)
-        scores, from_end = np.divmod(keys[rows, places], width)
-        return self._pairs(rows, width - 1 - from_end, scores)
+        keys = np.full((self.heads.num_rows, k), _NO_SCORE * size, dtype=np.int64)
+        for rows, columns, scores in self._strips():
+            precedence = size - 1 - columns
+            may_improve = np.rint(scores.max(axis=1)) * size + precedence[0] > keys[rows, 0]
+            rows = rows[may_improve]
+            offered = np.rint(scores[may_improve]).astype(np.int64) * size + precedence
+            keys[rows] = np.partition(np.hstack([keys[rows], offered]), -k)[:, -k:]
+        rows, places = np.nonzero(keys // size > _NO_SCORE)
+        scores, precedence = np.divmod(keys[rows, places], size)
+        return self._pairs(rows, size - 1 - precedence, scores)
 
     def at_least(self, least_score: float) -> Iterator[pa.Table]:
         """The pairs whose rounded score reaches the threshold, a strip at a time."""
-        for row, column, scores in self.strips():
-            close = np.flatnonzero(np.rint(scores.max(axis=1)) / _SCALE >= least_score)
-            rounded = np.rint(scores[close])
-            rows, columns = np.nonzero(rounded / _SCALE >= least_score)
-            if len(rows):
-                yield self._pairs(row + close[rows], column + columns, rounded[rows, columns])
+        for rows, columns, scores in self._strips():
+            has_any = np.rint(scores.max(axis=1)) / _SCALE >= least_score
+            rounded = np.rint(scores[has_any])
+            hits = np.nonzero(rounded / _SCALE >= least_score)
+            if has_any.any():
+                yield self._pairs(rows[has_any][hits[0]], columns[hits[1]], rounded[hits])
 
     def count_better(self) -> pa.Table:
         """The heads with ``better``: how many words beat the ``score`` that each comes with."""
         to_beat = np.rint(self.heads["score"].to_numpy() * _SCALE)[:, None] + 0.5
         better = np.zeros(self.heads.num_rows, dtype=np.int64)
-        for row, _, scores in self.strips():
-            strip = slice(row, row + len(scores))
-            better[strip] += np.count_nonzero(scores >= to_beat[strip], axis=1)
+        for rows, _, scores in self._strips():
+            better[rows] += np.count_nonzero(scores >= to_beat[rows], axis=1)
         return self.heads.drop_columns("vector").append_column("better", pa.array(better))
 
+    def _strips(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Cache-sized pieces of scaled cosines, with their head and word numbers in ascending order.
+
+        A head scores lower with itself than any cosine can be.
+        """
+        heads = unit_matrix(self.heads["vector"]) * _SCALE
+        words = unit_matrix(self.words["vector"])
+        itself = pc.index_in(self.heads["word"], self.words["word"]).fill_null(-1).to_numpy()
+        for all_rows, all_columns in self._meetings():
+            word_strips = [(columns, words[columns].T) for columns in _in_strips(all_columns)]
+            for rows in _in_strips(all_rows):
+                head_strip, own = heads[rows], itself[rows]
+                for columns, word_strip in word_strips:
+                    scores = head_strip @ word_strip
+                    places = np.searchsorted(columns, own).clip(max=len(columns) - 1)
+                    is_own = columns[places] == own
+                    scores[is_own, places[is_own]] = _NO_SCORE
+                    yield rows, columns, scores
+
+    def _meetings(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of some heads, each time with those of the words that they meet."""
+        if "cell" not in self.words.column_names:
+            return [(np.arange(self.heads.num_rows), np.arange(self.words.num_rows))]
+        residents = _positions_by_value(self.words["cell"].to_numpy())
+        visits = _positions_by_value(pc.list_flatten(self.heads["cells"]).to_numpy())
+        visitor = pc.list_parent_indices(self.heads["cells"]).to_numpy()
+        return [(visitor[visits[cell]], residents[cell]) for cell in visits.keys() & residents.keys()]
+
     def _pairs(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.Table:
         word, synonym = self.heads["word"].take(rows), self.words["word"].take(columns)
         return pa.table({"word": word, "synonym": synonym, "score": scores / _SCALE})
 
 
-Kernel = Callable[[Tile], Iterator[pa.Table] | list[pa.Table]]
+def _in_strips(numbers: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(numbers, math.ceil(len(numbers) / _STRIP_ROWS))
+
+
+def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+Kernel = Callable[[Tile], Iterable[pa.Table]]
 
 
 def compare_all(
     heads: DataFrame, words: DataFrame, kernel: Kernel, schema: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Run the kernel on tiles that bring every head together with every word exactly once."""
-    cores = heads.sparkSession.sparkContext.defaultParallelism
+    """Run the kernel on tiles that bring every head together with every word exactly once.
+
+    Rows fall into blocks by the hash of their names, so even equal vectors are spread evenly.
+    """
     head_count = heads.count()
     word_count = head_count if words is heads else words.count()
     word_blocks = max(1, math.ceil(word_count / block_rows))
-    to_fill_cores = min(math.ceil(cores / word_blocks), head_count // _LEAST_BLOCK_ROWS)
-    head_blocks = max(1, math.ceil(head_count / block_rows), to_fill_cores)
-    grid = {
-        "head_blocks": F.lit(head_blocks),
-        "word_blocks": F.lit(word_blocks),
-        "first_tile": F.lit(0),
-    }
-    tasks = min(head_blocks * word_blocks, 64 * cores)
-    return compare_in_grids(heads.withColumns(grid), words.withColumns(grid), kernel, schema, tasks)
-
-
-def compare_in_grids(
-    heads: DataFrame, words: DataFrame, kernel: Kernel, schema: str, tasks: int
-) -> DataFrame:
-    """Run the kernel on every tile of one or more grids.
+    head_blocks = blocks_for(heads, head_count, word_blocks, block_rows)
+    head_block = f"pmod(xxhash64({', '.join(heads.drop('vector').columns)}), {head_blocks})"
+    word_block = f"pmod(xxhash64(word), {word_blocks})"
+    tiles = head_blocks * word_blocks
+    across = f"sequence({head_block} * {word_blocks}, ({head_block} + 1) * {word_blocks} - 1)"
+    down = f"sequence({word_block}, {tiles - 1}, {word_blocks})"
+    heads = heads.withColumn("tile", F.explode(F.expr(across)))
+    return compare_tiles(heads, words.withColumn("tile", F.explode(F.expr(down))), tiles, kernel, schema)
+
+
+def blocks_for(heads: DataFrame, count: int, word_blocks: int, block_rows: int) -> int:
+    """Into how many blocks to cut ``count`` heads: enough to bound each, and to occupy all cores."""
+    cores = heads.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(math.ceil(cores / word_blocks), math.ceil(count / _STRIP_ROWS))
+    return max(1, math.ceil(count / block_rows), to_fill_cores)
 
-    Each row names its grid: ``head_blocks`` by ``word_blocks`` tiles, numbered from ``first_tile``.
-    Rows fall into blocks by the hash of their names, so even equal vectors are spread evenly.
-    """
-    head_columns = heads.drop("head_blocks", "word_blocks", "first_tile").columns
-    head_names = ", ".join(name for name in head_columns if name != "vector")
-    across = heads.selectExpr(
-        *head_columns,
-        "true AS is_head",
-        f"first_tile + pmod(xxhash64({head_names}), head_blocks) * word_blocks AS own_part",
-        "explode(sequence(0L, word_blocks - 1L)) AS other_part",
-    )
-    down = words.selectExpr(
-        "word",
-        "vector",
-        "false AS is_head",
-        "first_tile + pmod(xxhash64(word), word_blocks) AS own_part",
-        "explode(sequence(0L, (head_blocks - 1L) * word_blocks, word_blocks)) AS other_part",
-    )
+
+def compare_tiles(
+    heads: DataFrame, words: DataFrame, tiles: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run the kernel on the heads and words of each ``tile``, a number below ``tiles``."""
+    head_columns, word_columns = heads.drop("tile").columns, words.drop("tile").columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
         tile = Tile(
-            rows.filter(rows["is_head"]).select(head_columns),
-            rows.filter(pc.invert(rows["is_head"])).select(["word", "vector"]).sort_by("word"),
+            rows.filter(rows["is_head"]).select(head_columns).combine_chunks(),
+            rows.filter(pc.invert(rows["is_head"])).select(word_columns).sort_by("word"),
         )
         if tile.heads.num_rows and tile.words.num_rows:
             for answers in kernel(tile):
                 yield from answers.to_batches()
 
+    cores = heads.sparkSession.sparkContext.defaultParallelism
     return (
-        across.unionByName(down, allowMissingColumns=True)
-        .selectExpr(*head_columns, "is_head", "int(own_part + other_part) AS tile")
-        .repartitionById(tasks, "tile")
+        heads.withColumn("is_head", F.lit(True))
+        .unionByName(words.withColumn("is_head", F.lit(False)), allowMissingColumns=True)
+        .withColumn("tile", F.col("tile").cast("int"))
+        .repartitionById(min(tiles, 64 * cores), "tile")
         .groupBy("tile")
         .applyInArrow(run, schema)
     )
+
+
+def sum_over_vectors(
+    vectors: DataFrame, summand: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up what ``summand`` makes of each batch of unit vectors. Only that sum is collected."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in in_small_batches(batches):
+            total += summand(unit_matrix(batch["vector"]))
+        entries = np.flatnonzero(total)
+        yield pa.record_batch({"entry": entries, "value": total.flat[entries]})
+
+    partial = vectors.select("vector").mapInArrow(per_task, "entry bigint, value double")
+    entries, values = partial.groupBy("entry").agg(F.sum("value")).toArrow().columns
+    total = np.zeros(shape)
+    total.flat[entries.to_numpy()] = values.to_numpy()
+    return total

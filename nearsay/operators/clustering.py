@@ -1,44 +1,85 @@
-"""Grouping a model's words into themes with k-means."""
+"""K-means over word vectors scaled to length 1.
+
+Each task finds the nearest centres of its words with one matrix product, which keeps thousands of
+centres affordable. Only the centres are ever collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.vectors import squared_distance, vector_sum
-from nearsay.operators.neighbours import dimensions, unit_vectors
+from nearsay.operators.blocks import as_lists, remoteness, sum_over_vectors, unit_matrix
+from nearsay.operators.neighbours import directed
 from nearsay.sources.scratch import materialize
 
-_SEED = 7
-
-
-def as_features(vectors: DataFrame) -> DataFrame:
-    """The words with unit-length ``vector`` and the same as MLlib ``features``."""
-    return unit_vectors(vectors).withColumn("features", array_to_vector("vector"))
-
-
-def fit_kmeans(features: DataFrame, k: int, iterations: int, start: str) -> KMeansModel:
-    """At most ``k`` centres for at least one row. ``start`` is an MLlib ``initMode``."""
-    kmeans = KMeans(k=k, maxIter=iterations, initMode=start, seed=_SEED, predictionCol="cluster_no")
-    return kmeans.fit(features)
-
-
-def themes(vectors: DataFrame, k: int = 50, iterations: int = 30) -> tuple[DataFrame, DataFrame]:
-    """Each word's ``cluster_no`` and squared ``distance`` to its centre; and the centres."""
-    features = as_features(vectors)
-    if features.isEmpty():
-        assigned = features.withColumn("cluster_no", F.lit(0))
-    else:
-        assigned = fit_kmeans(features, k, iterations, "k-means||").transform(features)
-    # The fitted centres lag one step behind the final assignment, so the means are taken anew.
-    centres = materialize(
-        assigned.groupBy("cluster_no")
-        .agg(F.count("*").alias("words"), vector_sum("vector", dimensions(vectors)).alias("total"))
-        .selectExpr("cluster_no", "words", "transform(total, x -> x / words) AS centre")
-    )
-    members = assigned.join(F.broadcast(centres), "cluster_no").select(
-        "word", "cluster_no", squared_distance("vector", "centre").alias("distance")
-    )
-    return members, centres
+
+class Step(NamedTuple):
+    """The clusters around some ``centres``, and how many words ``moved`` to get into them."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    moved: int
+
+
+def first_centres(words: DataFrame, k: int) -> np.ndarray:
+    """Up to ``k`` different vectors of the words, drawn by hash so that row order plays no role."""
+    drawn = words.select(F.xxhash64("vector").alias("lot"), "vector").dropDuplicates(["lot"])
+    vectors = drawn.orderBy("lot").limit(2 * k).toArrow()["vector"]
+    if not len(vectors):
+        return np.zeros((1, 1))
+    candidates = unit_matrix(vectors)
+    _, different = np.unique(candidates.round(4), axis=0, return_index=True)
+    return candidates[np.sort(different)[:k]]
+
+
+def recentre(words: DataFrame, centres: np.ndarray, before: np.ndarray | None = None) -> Step:
+    """One k-means step. Moves are counted against ``before``; an empty cluster keeps its centre."""
+
+    def tally(vectors: np.ndarray) -> np.ndarray:
+        nearest = remoteness(vectors, centres).argmin(axis=1)
+        earlier = nearest if before is None else remoteness(vectors, before).argmin(axis=1)
+        totals = np.zeros(shape)
+        np.add.at(totals, nearest, np.column_stack([vectors, np.ones(len(vectors)), nearest != earlier]))
+        return totals
+
+    shape = (len(centres), centres.shape[1] + 2)
+    totals = sum_over_vectors(words, tally, shape)
+    sums, sizes, moved = totals[:, :-2], totals[:, -2:-1], totals[:, -1].sum()
+    means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+    return Step(centres, means, sizes.ravel().astype(np.int64), int(moved))
+
+
+def themes(
+    vectors: DataFrame, k: int = 50, unsettled_share: float = 0.02, most_steps: int = 100
+) -> tuple[DataFrame, DataFrame]:
+    """Each word's ``cluster_no`` and squared ``distance`` to its cluster's mean; and those means.
+
+    Steps go on until at most ``unsettled_share`` of the words have a nearer mean than their own.
+    """
+    words = materialize(directed(vectors))
+    step = recentre(words, first_centres(words, k))
+    for _ in range(most_steps):
+        following = recentre(words, step.means, before=step.centres)
+        if following.moved <= unsettled_share * step.sizes.sum():
+            break
+        step = following
+    assigning, means, sizes, _ = step
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = unit_matrix(batch["vector"])
+            cluster = remoteness(units, assigning).argmin(axis=1).astype(np.int32)
+            distance = np.square(units - means[cluster]).sum(axis=1)
+            yield pa.record_batch({"word": batch["word"], "cluster_no": cluster, "distance": distance})
+
+    used = np.flatnonzero(sizes).astype(np.int32)
+    centres = {"cluster_no": used, "words": sizes[used], "centre": as_lists(means[used])}
+    members = words.mapInArrow(assign, "word string, cluster_no int, distance double")
+    return members, vectors.sparkSession.createDataFrame(pa.table(centres))

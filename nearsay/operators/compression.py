@@ -8,10 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nearsay.operators.blocks import unit_matrix
-from nearsay.operators.neighbours import dimensions, directed
+from nearsay.operators.blocks import as_lists, sum_over_vectors, unit_matrix
+from nearsay.operators.neighbours import directed, width_of
 
 
 @dataclass(frozen=True)
@@ -24,20 +23,14 @@ class Projection:
     @classmethod
     def fit(cls, vectors: DataFrame, keep: int = 16) -> Projection:
         """The ``keep`` directions of greatest variance, from one distributed pass of sums."""
-        width = dimensions(vectors) + 1
 
-        def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def moments(units: np.ndarray) -> np.ndarray:
             # With a column of ones, one product holds the count, the sums and the cross products.
-            total = np.zeros((width, width))
-            for batch in batches:
-                rows = np.column_stack([unit_matrix(batch["vector"]), np.ones(len(batch))])
-                total += rows.T @ rows
-            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+            rows = np.column_stack([units, np.ones(len(units))])
+            return rows.T @ rows
 
-        partial = directed(vectors).select("vector").mapInArrow(moments, "cell bigint, value double")
-        sums = np.zeros((width, width))
-        for cell, value in partial.groupBy("cell").agg(F.sum("value")).collect():
-            sums.flat[cell] = value
+        size = width_of(vectors) + 1
+        sums = sum_over_vectors(directed(vectors), moments, (size, size))
         means = sums / max(sums[-1, -1], 1)
         mean = means[-1, :-1]
         _, weakest_first = np.linalg.eigh(means[:-1, :-1] - np.outer(mean, mean))
@@ -63,12 +56,11 @@ class Projection:
                 centred = unit_matrix(batch["vector"]) - mean
                 reduced = centred @ directions.T
                 squared_length = np.square(centred).sum(axis=1)
-                lists = pa.FixedSizeListArray.from_arrays(reduced.ravel(), len(directions))
                 yield pa.record_batch(
                     {
                         "word": batch["word"],
                         "squared_length": squared_length,
-                        "reduced": lists.cast(pa.list_(pa.float64())),
+                        "reduced": as_lists(reduced),
                         "residual": squared_length - np.square(reduced).sum(axis=1),
                     }
                 )

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import ascii_only
-from nearsay.functions.vectors import unit_cosine
 from nearsay.operators.index import post_count, posts_per_term
 from nearsay.operators.joins import skew_join
 from nearsay.operators.lines import accepted, parse_synonym_lines
-from nearsay.operators.neighbours import NEIGHBOURS, nearest_words, unit_vectors
+from nearsay.operators.neighbours import NEIGHBOURS, nearest_words, with_cosines
 from nearsay.sources.scratch import materialize_as_table
 
 FILE_SCORE = 1.0
@@ -147,15 +146,12 @@ def judge_by_usage(dictionary: DataFrame, posts: DataFrame, most_share: float =
 
 def rescore(dictionary: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each stored score beside the pair's cosine in the model, where the model has both words."""
-    units = unit_vectors(vectors)
-    pairs = skew_join(dictionary, units.toDF("word", "of_word"), ["word"], "left")
-    pairs = skew_join(pairs, units.toDF("synonym", "of_synonym"), ["synonym"], "left")
-    coverage = """CASE WHEN of_word IS NULL THEN if(of_synonym IS NULL, 'neither', 'synonym_only')
-                       ELSE if(of_synonym IS NULL, 'word_only', 'both') END"""
-    return pairs.select(
+    return with_cosines(dictionary, vectors, "left").selectExpr(
         "word",
         "synonym",
-        F.col("score").alias("stored_score"),
-        F.expr(coverage).alias("coverage"),
-        unit_cosine("of_word", "of_synonym").alias("model_score"),
-    ).withColumn("drift", F.expr("model_score - stored_score"))
+        "score AS stored_score",
+        """CASE WHEN of_word IS NULL THEN if(of_synonym IS NULL, 'neither', 'synonym_only')
+                ELSE if(of_synonym IS NULL, 'word_only', 'both') END AS coverage""",
+        "cosine AS model_score",
+        "cosine - score AS drift",
+    )

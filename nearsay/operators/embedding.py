@@ -1,7 +1,7 @@
 """Making and adjusting word vectors by passing them along weighted links between words.
 
 Every pass is a join and a sum, so the vocabulary and its vectors never have to fit on one machine.
-``links`` has ``word``, the ``source`` whose vector it takes in, and a ``weight``.
+A link has a ``word``, the ``source`` whose vector that word takes in, and a ``weight``.
 """
 
 from __future__ import annotations
@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import tokens
-from nearsay.functions.vectors import unit, vector_sum
+from nearsay.functions.vectors import divided, length, vector_sum
 from nearsay.operators.cooccurrence import associations
+from nearsay.operators.iteration import iterate
 from nearsay.operators.joins import skew_join
-from nearsay.operators.neighbours import NEIGHBOURS, dimensions, nearest_words, unit_vectors
+from nearsay.operators.neighbours import NEIGHBOURS, measured, nearest_words, width_of
 from nearsay.operators.ranking import number_rows
-from nearsay.sources.scratch import materialize, materialize_as_table
-
-_PASSES_PER_PLAN = 5
+from nearsay.sources.scratch import materialize
 
 
 def train(
@@ -25,9 +24,10 @@ def train(
 ) -> DataFrame:
     """Learn a vector for each frequent word of the ``tokens`` lists, and rank words by frequency.
 
-    Words start at pseudo-random points, and each pass moves them to the sum of the words that they
-    are used with, weighted by positive mutual information. This is a random projection of a power
-    of the matrix that skip-gram models factorize (Levy and Goldberg 2014; Chen et al. 2019).
+    Words start at pseudo-random points, and each pass moves them to the sum of the directions of the
+    words that they are used with, weighted by positive mutual information. This is a random
+    projection (Chen et al. 2019) of the matrix that skip-gram models factorize (Levy and Goldberg
+    2014).
     """
     sentences = materialize(sentences.select("tokens"))
     counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").count()
@@ -35,14 +35,19 @@ def train(
     vocabulary = number_rows(frequent, [F.desc("occurrences"), "word"], "word_rank")
 
     tied = associations(sentences).where("pmi > 0")
-    tied = tied.selectExpr("term AS word", "related AS source", "pmi AS weight")
-    tied = skew_join(tied, vocabulary.select("word"), ["word"], "left_semi")
-    links = materialize(tied.union(vocabulary.selectExpr("word", "word", "1D")))
+    tied = _among(tied.selectExpr("term AS word", "related AS source", "pmi AS weight"), vocabulary)
+    links = tied.unionByName(vocabulary.selectExpr("word", "word AS source", "1D AS weight"))
+
+    def with_length(vectors: DataFrame) -> DataFrame:
+        return vectors.withColumn("length", length("vector", width))
 
-    vectors = _starting_points(vocabulary, width)
-    for _ in range(passes):
-        vectors = unit_vectors(_sum(_taken_in(links, vectors), width))
-    return vocabulary.join(vectors, "word").withColumn("vector", F.col("vector").cast("array<float>"))
+    def gather(arrived: DataFrame) -> DataFrame:
+        return with_length(_sum(arrived.withColumn("weight", F.expr("weight / length")), width))
+
+    vectors = iterate(links, with_length(_scattered(vocabulary, width)), gather, passes)
+    return vocabulary.join(vectors, "word").select(
+        *vocabulary.columns, divided("vector", "length", width).cast("array<float>").alias("vector")
+    )
 
 
 def retrofit(vectors: DataFrame, pairs: DataFrame, passes: int = 10) -> DataFrame:
@@ -51,25 +56,22 @@ def retrofit(vectors: DataFrame, pairs: DataFrame, passes: int = 10) -> DataFram
     In each pass, a word with partners takes half its original and half the mean of theirs. Returns
     ``word``, ``word_rank`` and a ``vector`` of doubles.
     """
-    width = dimensions(vectors)
-    originals = materialize_as_table(
-        vectors.withColumn("vector", unit("vector")).where("vector IS NOT NULL")
+    width = width_of(vectors)
+    originals = materialize(
+        measured(vectors, width).select(
+            "word", "word_rank", divided("vector", "length", width).alias("vector")
+        )
     )
-    partners = pairs.where("word <> synonym")
-    for side in ("word", "synonym"):
-        partners = skew_join(partners, originals.selectExpr(f"word AS {side}"), [side], "left_semi")
-    partners = partners.selectExpr("stack(2, word, synonym, synonym, word) AS (word, source)")
-    partners = materialize(partners.distinct())
+    both_ways = pairs.selectExpr("stack(2, word, synonym, synonym, word) AS (word, source)")
+    partners = materialize(_among(both_ways.where("word <> source"), originals).distinct())
     shares = partners.groupBy("word").agg((0.5 / F.count("*")).alias("weight"))
-    links = materialize_as_table(skew_join(partners, shares, ["word"]))
-
-    current = materialize_as_table(originals.join(shares, "word", "left_semi").drop("word_rank"))
-    anchors = current.withColumn("weight", F.lit(0.5))
-    for done in range(1, passes + 1):
-        current = _sum(_taken_in(links, current).unionByName(anchors), width)
-        if done % _PASSES_PER_PLAN == 0:
-            current = materialize_as_table(current)
-    return originals.join(current.toDF("word", "adjusted"), "word", "left").selectExpr(
+    anchors = materialize(originals.join(shares, "word", "left_semi").drop("word_rank"))
+
+    def gather(arrived: DataFrame) -> DataFrame:
+        return _sum(arrived.unionByName(anchors.withColumn("weight", F.lit(0.5))), width)
+
+    adjusted = iterate(skew_join(partners, shares, ["word"]), anchors, gather, passes)
+    return originals.join(adjusted.toDF("word", "adjusted"), "word", "left").selectExpr(
         "word", "word_rank", "coalesce(adjusted, vector) AS vector"
     )
 
@@ -79,11 +81,11 @@ def synonyms_for_new_words(
 ) -> DataFrame:
     """For each frequent token that the model lacks, the ``k`` model words used most like it.
 
-    A word's usage is the sum of the model vectors of the words around it, weighted by local mutual
-    information. New and known words are compared by the cosine of their usage. A faint trace of its
-    own vector places a model word that no post uses.
+    A word's usage is the sum of the directions of the model words that it meets more than once,
+    weighted by local mutual information. New and known words are compared by the cosine of their
+    usage. Where posts say nothing, a faint trace of a word's own vector places it, or else chance.
     """
-    width = dimensions(vectors)
+    width = width_of(vectors)
     sentences = materialize(posts.select(tokens("text").alias("tokens")))
     new_words = (
         sentences.select(F.explode(F.array_distinct("tokens")).alias("word"))
@@ -92,33 +94,34 @@ def synonyms_for_new_words(
         .where(F.col("count") >= least_posts)
         .join(vectors, "word", "left_anti")
     )
-    words = materialize_as_table(
+    words = materialize(
         new_words.selectExpr("word", "true AS is_new").union(vectors.selectExpr("word", "false"))
     )
-    links = associations(sentences).where("pmi > 0")
+    links = associations(sentences, least_together=2).where("pmi > 0")
     links = links.selectExpr("term AS word", "related AS source", "together * pmi AS weight")
-    units = unit_vectors(vectors)
-    parts = (
-        _taken_in(skew_join(links, words, ["word"], "left_semi"), units)
-        .unionByName(units.withColumn("weight", F.lit(1e-3)))
-        .unionByName(_starting_points(words, width).withColumn("weight", F.lit(1e-6)))
-    )
-    usage = materialize(_sum(parts, width).join(words, "word"))
+    links = skew_join(links, words, ["word"], "left_semi")
+    links = links.unionByName(words.selectExpr("word", "word AS source", "1e-3 AS weight"))
+    model = measured(vectors, width).withColumnRenamed("word", "source")
+    parts = skew_join(links, model, ["source"]).selectExpr("word", "vector", "weight / length AS weight")
+    chance = _scattered(words, width).withColumn("weight", F.lit(1e-7))
+    usage = materialize(_sum(parts.unionByName(chance), width).join(words, "word"))
     return nearest_words(usage.where("is_new"), usage.where("NOT is_new"), k).selectExpr(
         "word", "neighbour_no AS suggestion_no", "synonym", "score"
     )
 
 
-def _starting_points(words: DataFrame, width: int) -> DataFrame:
-    """A unit vector that looks random but depends on the word alone, so retries agree."""
-    scattered = f"transform(sequence(1, {width}), i -> double(xxhash64(word, i))) AS vector"
-    return words.selectExpr("word", scattered).select("word", unit("vector").alias("vector"))
+def _among(links: DataFrame, words: DataFrame) -> DataFrame:
+    """The links with both ends among the words."""
+    for end in ("word", "source"):
+        links = skew_join(links, words.selectExpr(f"word AS {end}"), [end], "left_semi")
+    return links
 
 
-def _taken_in(links: DataFrame, vectors: DataFrame) -> DataFrame:
-    sources = vectors.selectExpr("word AS source", "vector")
-    return skew_join(links, sources, ["source"]).select("word", "vector", "weight")
+def _scattered(words: DataFrame, width: int) -> DataFrame:
+    """Components between -1 and 1 that look random but depend on the word alone, so retries agree."""
+    components = ", ".join(f"float(xxhash64(word, {i}) / {2**63}D)" for i in range(width))
+    return words.selectExpr("word", f"array({components}) AS vector")
 
 
 def _sum(parts: DataFrame, width: int) -> DataFrame:
-    return parts.groupBy("word").agg(vector_sum("vector", width, "weight").alias("vector"))
+    return parts.groupBy("word").agg(vector_sum("vector", "weight", width).alias("vector"))

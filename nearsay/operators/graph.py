@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.operators.dictionary import links
+from nearsay.operators.iteration import iterate
 from nearsay.operators.joins import skew_join
 from nearsay.sources.scratch import materialize, materialize_as_table
 
@@ -76,25 +77,36 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def hub_ranks(dictionary: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``hub_score`` of every linked word, and the number of words that list it."""
-    edges = links(dictionary).select("word", "synonym")
-    nodes = materialize_as_table(
-        edges.selectExpr("stack(2, word, 1, 0, synonym, 0, 1) AS (word, outgoing, incoming)")
+    """The PageRank ``hub_score`` of every linked word, and the number of words that list it.
+
+    A score is what a word receives over links plus a base, the same for all, that brings the total
+    to 1. The base travels as the value of one more node, the empty word, so that an iteration is a
+    single join and sum.
+    """
+    edges = links(dictionary).selectExpr("word AS source", "synonym AS word")
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, 1, 0, word, 0, 1) AS (word, outgoing, incoming)")
         .groupBy("word")
         .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("listed_under"))
     )
-    size = max(nodes.count(), 1)
-    ranks = nodes.withColumn("hub_score", F.lit(1 / size))
-    for _ in range(iterations):
-        stranded = ranks.where("outgoing = 0").selectExpr("coalesce(sum(hub_score), 0)").scalar()
-        shares = ranks.where("outgoing > 0").selectExpr("word", "hub_score / outgoing AS share")
-        passed_on = skew_join(edges, shares, ["word"]).selectExpr("synonym AS word", "share")
-        received = (
-            nodes.withColumn("share", F.lit(0.0))
-            .unionByName(passed_on, allowMissingColumns=True)
-            .groupBy("word")
-            .agg(*(F.sum(name).alias(name) for name in ("outgoing", "listed_under", "share")))
-        )
-        score = (1 - damping) / size + damping * (F.col("share") + stranded / size)
-        ranks = materialize(received.select(*nodes.columns, score.alias("hub_score")))
-    return ranks.select("word", "hub_score", "listed_under")
+    even_share = 1 / max(nodes.count(), 1)
+    shares = nodes.select(F.col("word").alias("source"), F.try_divide(F.lit(damping), "outgoing"))
+    flows = skew_join(edges, shares.toDF("source", "weight"), ["source"])
+    # Each link also carries its part of the source's base, and whatever it carries the base loses.
+    flows = (
+        flows.selectExpr("explode(array(source, '')) AS source", "word", "weight")
+        .selectExpr("source", f"stack(2, word, weight, '', -{even_share!r}D * weight) AS (word, weight)")
+        .groupBy("source", "word")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+    def gather(arrived: DataFrame) -> DataFrame:
+        value = f"sum(value * weight) + if(word = '', {even_share!r}D, 0) AS value"
+        return arrived.groupBy("word").agg(F.expr(value))
+
+    start = dictionary.sparkSession.sql("SELECT '' AS word, :base AS value", {"base": even_share})
+    values = iterate(flows, start, gather, iterations)
+    base = values.where("word = ''").select(F.sum("value")).scalar()
+    return nodes.join(values, "word", "left").select(
+        "word", (F.zeroifnull("value") + base).alias("hub_score"), "listed_under"
+    )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -42,9 +42,18 @@ def fan_out(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFra
     which adaptive execution does not see, so its listeners are salted into shards and its rows are
     sent to each shard. Keys that are hot among the rows are split by adaptive execution.
     """
-    if fits_broadcast(listeners):
-        return rows.join(F.broadcast(listeners), list(on))
+    return _join_for(listeners)(rows, listeners, on)
 
+
+def _join_for(listeners: DataFrame) -> Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]:
+    return _broadcast_join if fits_broadcast(listeners) else _sharded_join
+
+
+def _broadcast_join(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.join(F.broadcast(listeners), list(on))
+
+
+def _sharded_join(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*on).alias("_key_hash")
     crowded = F.broadcast(
         listeners.groupBy(key_hash)
@@ -54,7 +63,7 @@ def fan_out(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFra
         .limit(MOST_SHARDED_KEYS)
     )
 
-    def sharded(side: DataFrame, shard) -> DataFrame:
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
         sized = side.select("*", key_hash).join(crowded, "_key_hash", "left")
         return sized.select(*side.columns, shard.alias("_shard"))
 
@@ -87,11 +96,12 @@ def join_during(rows: DataFrame, periods: DataFrame, on: Sequence[str], at: str)
             coalesce(shiftright(unix_micros(valid_to) - 1, _cell_bits), 0)
         )) AS _cell""",
     )
-    probes = fan_out(rows, periods.select(*on, "_cell_bits").distinct(), on).selectExpr(
+    join = _join_for(cells)
+    probes = join(rows, periods.select(*on, "_cell_bits").distinct(), on).selectExpr(
         "*", f"shiftright(unix_micros({at}), _cell_bits) AS _cell"
     )
     return (
-        fan_out(probes, cells, [*on, "_cell_bits", "_cell"])
+        join(probes, cells, [*on, "_cell_bits", "_cell"])
         .where(f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)")
         .drop("_cell_bits", "_cell", "valid_from", "valid_to")
     )

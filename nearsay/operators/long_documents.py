@@ -11,21 +11,30 @@ from nearsay.operators.index import postings
 from nearsay.operators.joins import fan_out
 from nearsay.operators.neighbours import nearest_words
 from nearsay.operators.ranking import number_rows
+from nearsay.sources.inputs import on_all_cores
 from nearsay.sources.scratch import materialize
 
+_MASKS = [f"mask_{lane}" for lane in range(16)]
+
 
 def search_frequent_words(documents: DataFrame, embeddings: DataFrame, width: int = 64) -> DataFrame:
     """Give the most frequent tokens a vector each, and count their exact and expanded hits.
 
-    Postings are packed into bit masks of 64 consecutive document ids, so that expanding a word
-    unites masks instead of listing each document once per synonym.
+    Postings are packed into bit masks, one row per term and block of 1,024 document ids, so that
+    expanding a word unites masks instead of listing each document once per synonym.
     """
+    lanes = on_all_cores(documents.selectExpr("doc_id >> 6 AS lane", "doc_id", "text"), "lane")
     masks = materialize(
-        postings(documents.select("doc_id", "text"))
-        .groupBy("term", F.shiftright("doc_id", 6).alias("block"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS mask"))
+        postings(lanes)
+        .groupBy("term", "lane")
+        .agg(F.expr("bit_or(1L << int(doc_id & 63)) AS mask"))
+        .withColumn("block", F.expr("lane >> 4"))
+        .repartition("block")
+        .groupBy("term", "block")
+        .agg(*(F.expr(f"bit_or(if(lane & 15 = {i}, mask, 0)) AS {m}") for i, m in enumerate(_MASKS)))
     )
-    counts = masks.groupBy(F.col("term").alias("word")).agg(F.expr("sum(bit_count(mask)) AS exact_docs"))
+    documents_in = F.sum(F.expr(" + ".join(f"bit_count({mask})" for mask in _MASKS)))
+    counts = masks.groupBy(F.col("term").alias("word")).agg(documents_in.alias("exact_docs"))
     usable = embeddings.selectExpr("vec_id", "embedding AS vector").where(
         (F.size("vector") == width) & is_finite("vector") & has_direction("vector")
     )
@@ -36,13 +45,11 @@ def search_frequent_words(documents: DataFrame, embeddings: DataFrame, width: in
     )
     synonyms = usable_pairs(nearest_words(words, words)).select("word", "synonym")
     terms = materialize(words.selectExpr("word", "word AS term").union(synonyms))
-    return (
+    expanded = (
         fan_out(masks, terms, ["term"])
         .groupBy("word", "block")
-        .agg(F.expr("bit_or(if(term = word, mask, 0)) AS exact"), F.expr("bit_or(mask) AS expanded"))
+        .agg(*(F.bit_or(mask).alias(mask) for mask in _MASKS))
         .groupBy("word")
-        .agg(
-            F.expr("sum(bit_count(exact)) AS exact_docs"),
-            F.expr("sum(bit_count(expanded)) AS expanded_docs"),
-        )
+        .agg(documents_in.alias("expanded_docs"))
     )
+    return words.select("word", "exact_docs").join(expanded, "word")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.vectors import has_direction, unit, unit_cosine
+from nearsay.functions.vectors import cosine, has_direction, length
 from nearsay.operators.blocks import BLOCK_ROWS, SCORED_PAIRS, compare_all
 from nearsay.operators.joins import skew_join
 from nearsay.operators.ranking import top_k
@@ -19,17 +19,27 @@ def directed(vectors: DataFrame) -> DataFrame:
     return vectors.where(has_direction("vector")).select("word", "vector")
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """The words that have a direction, with their vectors scaled to length 1."""
-    return directed(vectors).select("word", unit("vector").alias("vector"))
+def measured(vectors: DataFrame, width: int) -> DataFrame:
+    """The words that have a direction, with the ``length`` of their vector."""
+    return vectors.where(has_direction("vector")).withColumn("length", length("vector", width))
 
 
-def dimensions(vectors: DataFrame) -> int:
-    """The length that all vectors of a model have; 1 for an empty model."""
+def width_of(vectors: DataFrame) -> int:
+    """The number of components that all vectors of a model have; 1 for an empty model."""
     some = vectors.select(F.size("vector")).first()
     return some[0] if some else 1
 
 
+def with_cosines(pairs: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the vectors ``of_word`` and ``of_synonym`` to each pair, and their ``cosine``."""
+    width = width_of(vectors)
+    model = measured(vectors, width).select("word", "vector", "length")
+    for side in ("word", "synonym"):
+        pairs = skew_join(pairs, model.toDF(side, f"of_{side}", f"{side}_length"), [side], how)
+    score = cosine("of_word", "of_synonym", "word_length * synonym_length", width)
+    return pairs.withColumn("cosine", score).drop("word_length", "synonym_length")
+
+
 def nearest_words(
     heads: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -47,11 +57,8 @@ def best_neighbours(scored: DataFrame, k: int) -> DataFrame:
 
 def neighbour_ranks(pairs: DataFrame, vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """How far down its word's neighbours each synonym comes, counted without sorting them."""
-    units = unit_vectors(vectors)
-    pairs = pairs.select("word", "synonym").where("word <> synonym")
-    pairs = skew_join(pairs, units, ["word"])
-    pairs = skew_join(pairs, units.toDF("synonym", "of_synonym"), ["synonym"])
-    heads = pairs.select("word", "synonym", unit_cosine("vector", "of_synonym").alias("score"), "vector")
+    scored = with_cosines(pairs.where("word <> synonym"), vectors)
+    heads = scored.selectExpr("word", "synonym", "cosine AS score", "of_word AS vector")
     per_tile = compare_all(
         materialize(heads),
         directed(vectors),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearsay.operators.index import postings
 from nearsay.operators.joins import fan_out, skew_join
-from nearsay.operators.registry import equivalence_groups, query_terms
-from nearsay.sources.scratch import materialize_as_table
+from nearsay.operators.matching import match
+from nearsay.operators.registry import equivalence_groups
+from nearsay.sources.scratch import materialize
 
 # Keeps floating-point error from making a filter stricter than the threshold.
 _SLACK = 1e-9
@@ -20,27 +20,25 @@ def overlapping_queries(
     """Every pair of queries whose sets of matched posts have at least this Jaccard similarity.
 
     Pairing all queries that share a post would be quadratic in the popularity of a term. So queries
-    with the same live terms are matched as one group, and candidates come only from each group's
-    least contested posts.
+    with the same terms are matched as one group, and a group looks for partners only through its
+    least contested posts. No pair is lost by either.
     """
     if not 0 < least_jaccard <= 1:
         raise ValueError("least_jaccard must be above 0 and at most 1")
-    terms = query_terms(registry)
-    found = materialize_as_table(fan_out(postings(posts), terms.select("term").distinct(), ["term"]))
-    live_terms = skew_join(terms, found.select("term").distinct(), ["term"], "left_semi")
-    live_registry = live_terms.groupBy("query_id").agg(F.collect_list("term").alias("terms"))
-    members = materialize_as_table(
-        equivalence_groups(live_registry).selectExpr("canonical_id AS group_id", "query_id")
+    members = materialize(equivalence_groups(registry).select("canonical_id", "query_id"))
+    leaders = registry.join(members.where("canonical_id = query_id"), "query_id", "left_semi")
+    matches = materialize(
+        match(posts, leaders).selectExpr(
+            "query_id AS group_id", "id", "count(*) OVER (PARTITION BY id) AS takers"
+        )
     )
-    leaders = members.where("group_id = query_id")
-    group_terms = query_terms(registry.join(leaders, "query_id", "left_semi")).toDF("group_id", "term")
-    matches = materialize_as_table(fan_out(found, group_terms, ["term"]).drop("term").distinct())
-    sizes = materialize_as_table(matches.groupBy("group_id").agg(F.count("*").alias("size")))
+    groups = materialize(_probe_limits(matches, least_jaccard))
 
-    within_groups = sizes.selectExpr(
+    within_groups = groups.selectExpr(
         "group_id", "group_id AS other_id", "size AS shared_posts", "1D AS jaccard"
     )
-    pairs = _similar_groups(matches, sizes, least_jaccard).unionByName(within_groups)
+    shared = materialize(skew_join(matches.where("takers > 1"), groups, ["group_id"]))
+    pairs = _similar_groups(shared, least_jaccard).unionByName(within_groups)
     pairs = fan_out(pairs, members.toDF("group_id", "one"), ["group_id"])
     pairs = fan_out(pairs.hint("rebalance", "one"), members.toDF("other_id", "other"), ["other_id"])
     return pairs.where("group_id <> other_id OR one < other").selectExpr(
@@ -48,28 +46,41 @@ def overlapping_queries(
     )
 
 
-def _similar_groups(matches: DataFrame, sizes: DataFrame, least_jaccard: float) -> DataFrame:
-    """Probe with part of the smaller set of a pair, then count the rest for those still in reach."""
-    contest = matches.groupBy("id").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    contested = materialize_as_table(
-        skew_join(skew_join(matches, contest, ["id"]), sizes, ["group_id"])
+def _probe_limits(matches: DataFrame, least_jaccard: float) -> DataFrame:
+    """Per group: its ``size``, the ``most_takers`` of a post that probes, and the ``unprobed`` rest.
+
+    The rest is less than ``least_jaccard`` of the set, too little to hold a whole overlap, so the
+    probes hit every similar set. The windows run over a histogram, never over a group's posts.
+    """
+    group = Window.partitionBy("group_id")
+    least_overlap = F.col("size") * (least_jaccard - _SLACK)
+    return (
+        matches.groupBy("group_id", "takers")
+        .count()
+        .withColumn("size", F.sum("count").over(group))
+        .withColumn("unprobed", F.sum("count").over(group.orderBy(F.desc("takers"))) - F.col("count"))
+        .where((F.col("unprobed") < least_overlap) & (F.expr("unprobed + count") >= least_overlap))
+        .selectExpr("group_id", "size", "takers AS most_takers", "unprobed")
     )
-    marked = skew_join(contested, _probe_limits(contested, least_jaccard), ["group_id"])
-    probes = marked.where("rivals <= most_rivals").select("id", "group_id", "size", "unprobed")
-    others = contested.selectExpr("id", "group_id AS other_id", "size AS other_size")
+
+
+def _similar_groups(shared: DataFrame, least_jaccard: float) -> DataFrame:
+    """Probe with part of the smaller set of a pair, then count the rest for those still in reach."""
+    probes = shared.where("takers <= most_takers").select("id", "group_id", "size", "unprobed")
+    rest = shared.where("takers > most_takers").select("id", "group_id")
+    others = shared.selectExpr("id", "group_id AS other_id", "size AS other_size")
 
     pair = ["group_id", "other_id", "size", "other_size"]
     least_shared = F.expr("size + other_size") * (least_jaccard / (1 + least_jaccard) - _SLACK)
-    candidates = materialize_as_table(
-        fan_out(probes, others, ["id"])
-        .where("(size < other_size OR size = other_size AND group_id < other_id)")
+    candidates = materialize(
+        skew_join(probes, others, ["id"])
+        .where("size < other_size OR size = other_size AND group_id < other_id")
         .where(F.col("size") >= least_shared)
         .groupBy(*pair, "unprobed")
         .agg(F.count("*").alias("shared_posts"))
         .where(F.expr("shared_posts + unprobed") >= least_shared)
         .drop("unprobed")
     )
-    rest = marked.where("rivals > most_rivals").select("group_id", "id")
     to_check = fan_out(rest, candidates.select(*pair), ["group_id"])
     confirmed = to_check.join(others, ["id", "other_id", "other_size"], "left_semi")
     return (
@@ -80,20 +91,3 @@ def _similar_groups(matches: DataFrame, sizes: DataFrame, least_jaccard: float)
         .where(F.col("jaccard") >= least_jaccard)
         .drop("size", "other_size")
     )
-
-
-def _probe_limits(contested: DataFrame, least_jaccard: float) -> DataFrame:
-    """Per group, the most rivals that a probing post may have, and the posts left ``unprobed``.
-
-    Less than ``least_jaccard`` of a set is left, too little to hold a whole overlap, so every
-    similar set is hit. The window runs over a histogram, never over the posts of a group.
-    """
-    most_contested_first = Window.partitionBy("group_id").orderBy(F.desc("rivals"))
-    return (
-        contested.groupBy("group_id", "size", "rivals")
-        .count()
-        .withColumn("unprobed", F.sum("count").over(most_contested_first) - F.col("count"))
-        .where(F.col("unprobed") < F.col("size") * (least_jaccard - _SLACK))
-        .where(F.expr("unprobed + count") >= F.col("size") * (least_jaccard - _SLACK))
-        .selectExpr("group_id", "rivals AS most_rivals", "unprobed")
-    )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import tokens
-from nearsay.functions.vectors import SCORE_DECIMALS, has_direction, unit, unit_cosine, vector_sum
+from nearsay.functions.vectors import SCORE_DECIMALS, cosine, length, vector_sum
+from nearsay.operators.index import postings
 from nearsay.operators.joins import fan_out, skew_join
 from nearsay.operators.matching import match
-from nearsay.operators.index import postings
-from nearsay.operators.neighbours import dimensions, unit_vectors
+from nearsay.operators.neighbours import measured, width_of
 from nearsay.operators.ranking import top_k
 from nearsay.operators.registry import query_terms
-from nearsay.sources.scratch import materialize, materialize_as_table
+from nearsay.sources.scratch import materialize
 
 
 def best_by_bm25(
@@ -29,7 +29,7 @@ def best_by_bm25(
         .groupBy("term", "id", "length")
         .agg(F.count("*").alias("frequency"))
     )
-    holding = F.count_if(F.col("frequency") > 0)
+    holding = F.count("*")
     rarity = frequencies.groupBy("term").agg(
         F.log(1 + (total - holding + 0.5) / (holding + 0.5)).alias("rarity")
     )
@@ -50,19 +50,20 @@ def best_by_meaning(
     posts: DataFrame, registry: DataFrame, vectors: DataFrame, k: int = 10
 ) -> DataFrame:
     """Each query's ``k`` matches whose summed word vectors lie closest to the vector of its body."""
-    units = materialize_as_table(unit_vectors(vectors))
-    bodies = registry.withColumn("word", F.get("terms", 0))
-    queries = skew_join(bodies, units, ["word"])
+    width = width_of(vectors)
+    model = materialize(measured(vectors, width).selectExpr("word AS term", "vector", "length"))
+    queries = materialize(skew_join(registry.withColumn("term", F.get("terms", 0)), model, ["term"]))
     meanings = (
-        skew_join(postings(posts), units.toDF("term", "vector"), ["term"])
+        skew_join(postings(posts), model.withColumn("weight", 1 / F.col("length")), ["term"])
         .groupBy("id")
-        .agg(vector_sum("vector", dimensions(vectors)).alias("total"))
-        .where(has_direction("total"))
-        .select("id", unit("total").alias("meaning"))
+        .agg(vector_sum("vector", "weight", width).alias("meaning"))
+        .withColumn("meaning_length", length("meaning", width))
     )
     matches = match(posts, queries).join(meanings, "id")
-    scores = skew_join(matches, queries.select("query_id", "vector"), ["query_id"])
-    return _best(scores.select("query_id", "id", unit_cosine("meaning", "vector").alias("score")), k)
+    matches = skew_join(matches, queries.select("query_id", "vector", "length"), ["query_id"])
+    score = cosine("meaning", "vector", "meaning_length * length", width)
+    # A post whose vectors cancel out has no score, and sorts last.
+    return _best(matches.select("query_id", "id", score.alias("score")), k).where("score IS NOT NULL")
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:

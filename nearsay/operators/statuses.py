@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions import geo
 from nearsay.functions.clock import utc_date
+from nearsay.sources.inputs import on_all_cores
 from nearsay.sources.schemas import STATUS_FIELDS
 
 LANGUAGE = "en"
@@ -25,8 +26,9 @@ _STRICT_JSON = {
 
 def searchable_posts(statuses: DataFrame, *extra: Column | str, lang: str = LANGUAGE) -> DataFrame:
     """``id``, ``text`` and any extra columns of the statuses in one language, each id once."""
-    in_language = statuses.where(F.col("lang") == lang)
-    return in_language.select("id", "text", *extra).dropDuplicates(["id"])
+    # Below a few megabytes, Spark would merge the deduplicated rows into too few partitions.
+    posts = on_all_cores(statuses.where(F.col("lang") == lang), "id", below_bytes=8 * 1024**2)
+    return posts.select("id", "text", *extra).dropDuplicates(["id"])
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:

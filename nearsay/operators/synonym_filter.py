@@ -13,17 +13,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.operators.dictionary import FILE_SCORE, rescore
+from nearsay.operators.dictionary import FILE_SCORE
 from nearsay.operators.joins import skew_join
+from nearsay.operators.neighbours import with_cosines
 
 FOLDS = 4
 
 # None of these looks at the hand-kept lists, so a later load can be scored without them.
 FEATURES = (
-    "model_score",
-    "model_score * model_score",
-    "stored_score",
-    f"stored_score = {FILE_SCORE}",
+    "cosine",
+    "cosine * cosine",
+    "score",
+    f"score = {FILE_SCORE}",
     "is_mutual",
     "contains(synonym, word)",
     "contains(word, synonym)",
@@ -69,14 +70,13 @@ def describe_pairs(dictionary: DataFrame, vectors: DataFrame) -> DataFrame:
     """The pairs of two different model words, with their ``cosine`` and ``features``."""
     reverse = dictionary.selectExpr("synonym AS word", "word AS synonym", "true AS is_mutual")
     return (
-        rescore(dictionary.where("word <> synonym"), vectors)
-        .where("coverage = 'both'")
+        with_cosines(dictionary.where("word <> synonym"), vectors)
         .join(reverse, ["word", "synonym"], "left")
         .fillna(False, "is_mutual")
         .selectExpr(
             "word",
             "synonym",
-            "model_score AS cosine",
+            "cosine",
             f"array({', '.join(f'double({feature})' for feature in FEATURES)}) AS features",
         )
     )

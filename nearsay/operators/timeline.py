@@ -1,8 +1,8 @@
 """Ordered passes over each key's events that stay parallel when one key has most of them.
 
-A window per key would sort a busy key in one task. Here the log is cut into even slices by key and
-time, windows run within a slice, and a summary row per key and slice carries the state across the
-cuts. No task sees more than one slice, or one summary per slice.
+A window per key sorts all of a key's events in one task. So if any key has more than
+``most_per_window`` of them, the log is cut into even slices by key and time. Windows then run within
+a slice, and a summary row per key and slice carries the state across the cuts.
 """
 
 from __future__ import annotations
@@ -14,64 +14,85 @@ from pyspark.sql import functions as F
 
 from nearsay.sources.scratch import materialize
 
+MOST_PER_WINDOW = 100_000
 
-def runs(events: DataFrame, keys: Sequence[str], state: Sequence[str]) -> DataFrame:
+
+def runs(
+    events: DataFrame,
+    keys: Sequence[str],
+    state: Sequence[str],
+    most_per_window: int = MOST_PER_WINDOW,
+) -> DataFrame:
     """Collapse each key's events, in order of ``(sent_at, seq)``, into runs of unchanged state.
 
     Returns the keys and the state with ``run_no`` (from 1), ``events``, ``valid_from`` and
     ``valid_to``, which is the start of the next run, or null for the last.
     """
-    stated = events.select(*keys, "sent_at", "seq", F.struct(*state).alias("state"))
-    sliced = _in_slices(stated, [*keys, "sent_at", "seq"])
-    piece = [*keys, "slice"]
+    events = events.select(*keys, "sent_at", "seq", F.struct(*state).alias("state"))
+    if _has_busy_key(events, keys, most_per_window):
+        sliced = _in_slices(events, [*keys, "sent_at", "seq"])
+        found = _stitch(_runs_within(sliced, [*keys, "slice"]), keys)
+    else:
+        found = _runs_within(events, keys)
+    return found.select(*keys, "run_no", "state.*", "events", "valid_from", "valid_to")
 
-    by_time = Window.partitionBy(*piece).orderBy("sent_at", "seq")
-    local_runs = (
-        sliced.withColumn("changed", ~F.lag("state").over(by_time).eqNullSafe(F.col("state")))
-        .withColumn("local_no", F.count_if("changed").over(by_time))
-        .groupBy(*piece, "local_no", "state")
+
+def _runs_within(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    by_time = Window.partitionBy(*keys).orderBy("sent_at", "seq")
+    return (
+        events.withColumn("changed", ~F.lag("state").over(by_time).eqNullSafe(F.col("state")))
+        .withColumn("run_no", F.count_if("changed").over(by_time))
+        .groupBy(*keys, "run_no", "state")
         .agg(F.count("*").alias("events"), F.min("sent_at").alias("valid_from"))
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("run_no")))
     )
 
+
+def _stitch(sliced_runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the runs of all slices through, and join the parts of those that a cut divided."""
     by_slice = Window.partitionBy(*keys).orderBy("slice")
     continued = F.lag("last_state").over(by_slice).eqNullSafe(F.col("first_state"))
     carried = (
-        local_runs.groupBy(*piece)
+        sliced_runs.groupBy(*keys, "slice")
         .agg(
             F.count("*").alias("runs"),
             F.min("valid_from").alias("starts_at"),
-            F.min_by("state", "local_no").alias("first_state"),
-            F.max_by("state", "local_no").alias("last_state"),
+            F.min_by("state", "run_no").alias("first_state"),
+            F.max_by("state", "run_no").alias("last_state"),
         )
         .withColumn("new_runs", F.col("runs") - continued.cast("int"))
         .select(
-            *piece,
+            *keys,
+            "slice",
             (F.sum("new_runs").over(by_slice) - F.col("runs")).alias("runs_before"),
             F.lead("starts_at").over(by_slice).alias("next_slice_at"),
         )
     )
-
-    next_run_at = F.lead("valid_from").over(Window.partitionBy(*piece).orderBy("local_no"))
     return (
-        local_runs.withColumn("next_run_at", next_run_at)
-        .join(carried, piece)
-        .groupBy(*keys, F.expr("runs_before + local_no").alias("run_no"), "state")
+        sliced_runs.join(carried, [*keys, "slice"])
+        .groupBy(*keys, F.expr("runs_before + run_no").alias("run_no"), "state")
         .agg(
             F.sum("events").alias("events"),
             F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("next_run_at", "next_slice_at"), "slice").alias("valid_to"),
+            F.max_by(F.coalesce("valid_to", "next_slice_at"), "slice").alias("valid_to"),
         )
-        .select(*keys, "run_no", "state.*", "events", "valid_from", "valid_to")
     )
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], at: str, amount: str, total: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    amount: str,
+    total: str,
+    most_per_window: int = MOST_PER_WINDOW,
 ) -> DataFrame:
     """Add ``total``: the sum of ``amount`` over the key's rows up to and including this one.
 
     There must be one row per key and value of ``at``.
     """
+    if not _has_busy_key(rows, keys, most_per_window):
+        return rows.withColumn(total, F.sum(amount).over(Window.partitionBy(*keys).orderBy(at)))
     sliced = _in_slices(rows, [*keys, at])
     piece = [*keys, "slice"]
     through_slice = F.sum("in_slice").over(Window.partitionBy(*keys).orderBy("slice"))
@@ -81,13 +102,15 @@ def running_total(
         .select(*piece, (through_slice - F.col("in_slice")).alias("carried"))
     )
     within_slice = F.sum(amount).over(Window.partitionBy(*piece).orderBy(at))
-    return (
-        sliced.join(carried, piece)
-        .withColumn(total, F.col("carried") + within_slice)
-        .drop("slice", "carried")
+    return sliced.join(carried, piece).select(
+        *rows.columns, (F.col("carried") + within_slice).alias(total)
     )
 
 
+def _has_busy_key(rows: DataFrame, keys: Sequence[str], most: int) -> bool:
+    return not rows.groupBy(*keys).count().where(F.col("count") > most).isEmpty()
+
+
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Tag each row with its range. The cuts are sampled, so they are fixed before anyone reads."""
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))

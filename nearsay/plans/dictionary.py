@@ -8,6 +8,7 @@ from nearsay import layouts
 from nearsay.jobs.dictionary import export_synonym_files, load_model_synonyms, load_synonym_lines
 from nearsay.operators import dictionary, graph
 from nearsay.operators.statuses import searchable_posts
+from nearsay.plans.starting_state import own_dictionary
 from nearsay.sources.inputs import input_path, read_input, read_inputs
 from nearsay.sources.scratch import materialize, new_folder
 from nearsay.sources.store import Table
@@ -22,9 +23,8 @@ def load_synonym_file(spark: SparkSession, data_dir: str, output: str | None = N
     Writes ``dictionary`` and ``quarantine``.
     """
     output = output or new_folder(spark)
-    pairs, lines = read_inputs(spark, data_dir, "synonym_pairs", "synonym_lines")
-    table = _dictionary_in(spark, output).start_with(pairs)
-    return load_synonym_lines(lines, table.path, f"{output}/quarantine").read()
+    lines, stored = read_input(spark, data_dir, "synonym_lines"), own_dictionary(spark, data_dir, output)
+    return load_synonym_lines(lines, stored, f"{output}/quarantine").read()
 
 
 def cache_model_synonyms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,9 +32,8 @@ def cache_model_synonyms(spark: SparkSession, data_dir: str, output: str | None
 
     Writes ``dictionary``.
     """
-    table = _dictionary_in(spark, output).start_with(read_input(spark, data_dir, "synonym_pairs"))
-    model = input_path(data_dir, "word_vectors")
-    return load_model_synonyms(spark, model, table.path, start_rank=FIRST_UNCACHED_RANK).read()
+    model, stored = input_path(data_dir, "word_vectors"), own_dictionary(spark, data_dir, output)
+    return load_model_synonyms(spark, model, stored, start_rank=FIRST_UNCACHED_RANK).read()
 
 
 def vocabulary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,12 @@ def word_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each word's ten nearest words, without comparing every pair."""
-    return approximate_neighbours.nearest_words(read_input(spark, data_dir, "word_vectors"))
+    return approximate_neighbours.nearest_words(_spread_model(spark, data_dir))
 
 
 def approx_similar_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of words with a cosine of 0.8 or more, without comparing every pair."""
-    return approximate_neighbours.similar_pairs(read_input(spark, data_dir, "word_vectors"))
+    return approximate_neighbours.similar_pairs(_spread_model(spark, data_dir))
 
 
 def rank_file_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def cluster_word_vectors(spark: SparkSession, data_dir: str, output: str | None
 
     Writes the ``centres``.
     """
-    members, centres = themes(read_input(spark, data_dir, "word_vectors"))
+    members, centres = themes(_spread_model(spark, data_dir))
     layouts.THEME_CENTRES.at(spark, f"{output or new_folder(spark)}/centres").replace(centres)
     return members
 
@@ -121,3 +121,7 @@ def learn_synonym_filter(spark: SparkSession, data_dir: str, output: str | None
     quality.replace(synonym_filter.held_out_quality(scored))
     _log.info("held-out quality: %s", quality.read().first().asDict())
     return scored.select("word", "synonym", "label", "probability")
+
+
+def _spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_input(spark, data_dir, "word_vectors"), "word")

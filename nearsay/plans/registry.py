@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearsay import layouts
 from nearsay.jobs import registry as jobs
 from nearsay.operators import expansion, registry
+from nearsay.plans.starting_state import own_registry
 from nearsay.sources.inputs import input_path, read_input, read_inputs
 from nearsay.sources.scratch import new_folder
 
@@ -76,9 +77,3 @@ def equivalent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatchable_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered terms that can never equal a token, and the queries that have no others."""
     return registry.unmatchable_terms(read_input(spark, data_dir, "standing_queries"))
-
-
-def own_registry(spark: SparkSession, data_dir: str, output: str | None) -> str:
-    """The path of ``registry`` in the output folder, which starts as a copy of the input's."""
-    table = layouts.REGISTRY.at(spark, f"{output or new_folder(spark)}/registry")
-    return table.start_with(read_input(spark, data_dir, "standing_queries")).path

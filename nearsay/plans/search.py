@@ -87,5 +87,4 @@ def rerank_matches_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the frequent words of long English documents, the hits without and with synonyms."""
     documents, embeddings = read_inputs(spark, data_dir, "documents", "embeddings")
-    english = on_all_cores(documents.where(F.col("lang") == LANGUAGE), "doc_id")
-    return search_frequent_words(english, embeddings)
+    return search_frequent_words(documents.where(F.col("lang") == LANGUAGE), embeddings)

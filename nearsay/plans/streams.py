@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nearsay import layouts
 from nearsay.operators.registry import list_entries
 from nearsay.operators.subscriptions import choices, last_choices
-from nearsay.plans.registry import own_registry
+from nearsay.plans.starting_state import own_dictionary, own_registry
 from nearsay.sources import schemas
 from nearsay.sources.inputs import input_path, read_input
 from nearsay.sources.scratch import new_folder
@@ -184,12 +184,10 @@ def stream_dictionary_loads(
     Also writes the ``dictionary`` with those pairs merged in.
     """
     output = output or new_folder(spark)
-    dictionary = layouts.DICTIONARY.at(spark, f"{output}/dictionary")
-    dictionary.start_with(read_input(spark, data_dir, "synonym_pairs"))
     upkeep.start_dictionary_loads(
         spark,
         lines=input_path(data_dir, "synonym_lines"),
-        dictionary=dictionary.path,
+        dictionary=own_dictionary(spark, data_dir, output),
         loads=f"{output}/loads",
         checkpoint=f"{output}/checkpoint",
         drain=True,

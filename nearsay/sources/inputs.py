@@ -40,10 +40,11 @@ def as_lines(text_scan: DataFrame) -> DataFrame:
     )
 
 
-def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a table of only a few files over all cores, ahead of costly work on each row.
+def on_all_cores(rows: DataFrame, key: str, below_bytes: int = 256 * 1024**2) -> DataFrame:
+    """Spread a small table over all cores by a key, ahead of costly work on each row.
 
-    A table with at least a file per core, as any large one has, is left unshuffled.
+    Spark would give it only a task or two. A large table has splits enough, and is left unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if len(rows.inputFiles()) < cores else rows
+    if rows.isStreaming or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() >= below_bytes:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

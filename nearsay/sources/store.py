@@ -65,7 +65,8 @@ class Table:
 
     def follow(self) -> DataFrame:
         """The appended rows as a stream. Those of a write that failed midway may come twice."""
-        return self.spark.readStream.schema(self.layout.schema).parquet(f"{self.path}/write=*")
+        appends = f"{self.path}/write=*-append-*"
+        return self.spark.readStream.schema(self.layout.schema).parquet(appends)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add rows, or upsert them if the layout folds. In that case a key may come only once.

@@ -27,7 +27,7 @@ class Topic(Protocol):
         """The records as a stream with exactly the declared columns."""
 
     def write_stream(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends the ``payload`` of each message, unchanged."""
+        """A writer that appends each message's ``payload`` unchanged, under its ``key`` if any."""
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class ParquetFolder:
         return _file_reader(spark, self.files_per_batch).schema(schema).parquet(path)
 
     def write_stream(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.drop("key").writeStream.format("parquet").option("path", self.path)
+        return messages.writeStream.format("parquet").option("path", self.path)
 
 
 @dataclass(frozen=True)

@@ -78,6 +78,18 @@ def start_deliver_once(
     return [matching, start(spark, writer, f"{checkpoint}/delivering", drain)]
 
 
+def start_publishing(
+    spark: SparkSession, deliveries: str, topic: Topic | str, checkpoint: str, drain: bool = False
+) -> StreamingQuery:
+    """Publish the text of each stored delivery to a topic, under its query id as the ``key``.
+
+    This is what live listeners read. After a failure of the matching job, a text may come twice.
+    """
+    delivered = layouts.DELIVERIES.at(spark, deliveries).follow()
+    messages = delivered.selectExpr("seq", "query_id AS key", "text AS payload")
+    return start(spark, open_topic(topic).write_stream(messages), checkpoint, drain)
+
+
 def start_subscriber_feeds(
     spark: SparkSession,
     statuses: Topic | str,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,6 @@ from nearsay.sources.schemas import INPUT_TABLES
 
 START = datetime(2024, 5, 6, tzinfo=UTC)
 
-# What a session looks like when no side of a join is small and no two partitions can be merged.
-LIKE_LARGE_DATA = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
@@ -45,6 +41,22 @@ def write_file(path: Path, rows: Iterable[Sequence | dict], schema: str) -> str:
     return str(path)
 
 
+def write_inputs(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
+    """A folder with every input table. Those that are not given are empty."""
+    for name, schema in INPUT_TABLES.items():
+        write_file(folder / f"{name}.parquet", tables.get(name, []), schema)
+    return str(folder)
+
+
+def status_json(status_id: int, text: str | None, lang: str | None = "en", **fields: object) -> str:
+    return json.dumps({"id": status_id, "text": text, "lang": lang, **fields})
+
+
+def unit_rows(vectors: Iterable[Sequence[float]]) -> np.ndarray:
+    matrix = np.array(list(vectors), dtype=np.float32).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
