@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay.functions.geo import Region
-from nearsay.jobs import corpus, dictionary, documents, maintenance, registry
+from nearsay.jobs import corpus, dictionary, documents, maintenance, registry, search
 from nearsay.plans.catalogue import all_queries
 from nearsay.session import build_session
 from nearsay.streaming import activity, delivery, feed, registration, service, upkeep
@@ -27,6 +27,7 @@ JOBS = (
     documents.backfill_archive,
     documents.compact_store,
     corpus.load_corpus_files,
+    search.search_index,
     maintenance.read_table,
     maintenance.compact_table,
     feed.start_region_feed,

@@ -1,12 +1,14 @@
-"""The whole search as one batch run, from raw inputs to matches."""
+"""Searching in batch: the whole run from raw inputs to matches, and one search of a stored index."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearsay import layouts
 from nearsay.operators.dictionary import file_dictionary, model_dictionary, upsert_pairs
-from nearsay.operators.expansion import expand
+from nearsay.operators.expansion import body_terms, expand
+from nearsay.operators.joins import fan_out
 from nearsay.operators.lines import parse_query_messages, parse_synonym_lines, rejected
 from nearsay.operators.matching import match_marking_exact
 from nearsay.operators.registry import current_registrations
@@ -14,6 +16,9 @@ from nearsay.operators.statuses import decode, documents
 from nearsay.sources.scratch import cached
 from nearsay.sources.store import Table
 
+# Up to this many terms are handed to the scan of the index, which then skips all other files.
+_MOST_LOOKUP_TERMS = 1000
+
 
 def search_from_scratch(
     vectors: DataFrame,
@@ -45,3 +50,18 @@ def search_from_scratch(
         )
     texts = store.read().select("id", "text")
     return deliveries.replace(match_marking_exact(texts, registry.read()))
+
+
+def search_index(spark: SparkSession, index: str, dictionary: str, word: str) -> DataFrame:
+    """The indexed posts that hold a word or one of its synonyms, and whether they hold the word."""
+    synonyms = layouts.DICTIONARY.at(spark, dictionary).require().read().where(F.col("word") == word)
+    terms = body_terms(spark.sql("SELECT :word AS body", {"word": word}), synonyms).drop("body")
+    entries = layouts.INDEX.at(spark, index).require().read()
+    few = [row.term for row in terms.take(_MOST_LOOKUP_TERMS + 1)]
+    if len(few) <= _MOST_LOOKUP_TERMS:
+        hits = entries.where(F.col("term").isin(few))
+    else:
+        hits = fan_out(entries, terms, ["term"])
+    return hits.groupBy("id").agg(
+        F.bool_or(F.col("term") == word).alias("is_exact"), F.sum("occurrences").alias("occurrences")
+    )

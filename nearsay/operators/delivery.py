@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.clock import utc_date, utc_hour
+from nearsay.functions.text import TOKEN_PATTERN
 from nearsay.operators.joins import fan_out, join_during, skew_join
 from nearsay.operators.matching import match, term_hits
 from nearsay.operators.ranking import top_k
@@ -20,9 +21,9 @@ PREVIEW_LENGTH = 10
 _TEXT_KEY = ["id", "text_hash"]
 
 
-def match_texts(documents: DataFrame, registry: DataFrame) -> DataFrame:
+def match_texts(documents: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
     """The matches of each distinct status and text, for :func:`address` and the match counts."""
-    return match(_keyed(documents).select(*_TEXT_KEY, "text").dropDuplicates(_TEXT_KEY), registry)
+    return match(_keyed(documents).select(*_TEXT_KEY, "text").dropDuplicates(_TEXT_KEY), registry, pattern)
 
 
 def address(documents: DataFrame, text_matches: DataFrame) -> DataFrame:

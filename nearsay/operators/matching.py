@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.clock import DAY, shifted, slot
-from nearsay.functions.text import TOKEN_PATTERN, phrase_tokens
+from nearsay.functions.text import TOKEN_PATTERN, phrase_tokens, tokens
+from nearsay.functions.word_boundaries import WORD_PATTERN
 from nearsay.operators.expansion import body_terms
 from nearsay.operators.index import index_entries, postings
 from nearsay.operators.joins import fan_out, join_during
@@ -62,6 +63,23 @@ def match_ignoring_case(posts: DataFrame, registry: DataFrame) -> DataFrame:
     return hits.groupBy("query_id", "id").agg(F.bool_and("was_folded").alias("is_new"))
 
 
+def compare_tokenizers(posts: DataFrame, registry: DataFrame) -> DataFrame:
+    """The matches under either tokenizer, ``found_by`` ``both``, ``simple`` or ``unicode`` alone."""
+    both_ways = posts.select("id", tokens("text").alias("simple"), tokens("text", WORD_PATTERN).alias("unicode"))
+    lists = both_ways.unpivot("id", ["simple", "unicode"], "tokenizer", "tokens")
+    terms = lists.select("id", "tokenizer", F.explode(F.array_distinct("tokens")).alias("term"))
+    return (
+        fan_out(terms, query_terms(registry), ["term"])
+        .groupBy("query_id", "id")
+        .agg(
+            F.expr(
+                """CASE WHEN bool_and(tokenizer = 'simple') THEN 'simple'
+                        WHEN bool_and(tokenizer = 'unicode') THEN 'unicode' ELSE 'both' END AS found_by"""
+            )
+        )
+    )
+
+
 def match_phrases(posts: DataFrame, registry: DataFrame) -> DataFrame:
     """The ``occurrences`` of each term of several words in each post that has it as a phrase.
 

@@ -89,6 +89,32 @@ def term_contribution(posts: DataFrame, registry: DataFrame) -> DataFrame:
     return terms.join(counts, ["query_id", "term"], "left").fillna(0)
 
 
+def unexpanded_searches(posts: DataFrame, queries: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The bodies that no synonym helps, with their ``queries`` and the ``reason``.
+
+    That is ``not_listed`` if the dictionary lacks the body, ``only_superstrings`` if expansion drops
+    all of its synonyms, and ``synonyms_unseen`` if no post holds any of the others.
+    """
+    wanted = queries.groupBy("body").agg(F.count("*").alias("queries"))
+    seen = postings(posts).selectExpr("term AS synonym", "true AS is_seen").distinct()
+    help_on_offer = (
+        skew_join(dictionary, seen, ["synonym"], "left")
+        .withColumn("is_usable", ~is_superstring())
+        .groupBy(F.col("word").alias("body"))
+        .agg(F.expr("bool_or(is_usable) AS has_usable"), F.expr("count_if(is_usable AND is_seen) AS helpful"))
+    )
+    return (
+        wanted.join(help_on_offer, "body", "left")
+        .where("coalesce(helpful, 0) = 0")
+        .selectExpr(
+            "body",
+            "queries",
+            """CASE WHEN has_usable THEN 'synonyms_unseen'
+                    WHEN NOT has_usable THEN 'only_superstrings' ELSE 'not_listed' END AS reason""",
+        )
+    )
+
+
 def estimated_volume(posts: DataFrame, dictionary: DataFrame, sketch_bits: int = 12) -> DataFrame:
     """About how many posts a search for each dictionary word would match.
 

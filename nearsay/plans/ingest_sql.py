@@ -23,6 +23,14 @@ SELECT seq, CASE WHEN body IS NULL THEN 'broken' WHEN id IS NULL THEN 'other' EL
 FROM objects LEFT JOIN fields USING (seq)
 """
 
+DAILY_LAGS = f"""
+WITH {PAYLOADS}
+SELECT (arrived_at AT TIME ZONE 'UTC')::DATE AS arrival_date,
+    list_sort(list(epoch_ms(arrived_at) - (body ->> '$.timestamp_ms')::BIGINT)) AS lags
+FROM payloads WHERE id IS NOT NULL AND regexp_full_match(body ->> '$.timestamp_ms', '[0-9]{{1,15}}')
+GROUP BY ALL
+"""
+
 REJECTED_RECORDS = f"""
 WITH {PAYLOADS}
 SELECT * FROM (

@@ -19,6 +19,12 @@ def expansion_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return recall.expansion_gain(searchable_posts(statuses), current_registrations(messages), pairs)
 
 
+def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searched words that no synonym helps, and why: where new synonym lines are needed."""
+    statuses, messages, pairs = read_inputs(spark, data_dir, "statuses", "query_messages", "synonym_pairs")
+    return recall.unexpanded_searches(searchable_posts(statuses), current_registrations(messages), pairs)
+
+
 def dictionary_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries that would gain terms from the waiting synonym files, and the posts they'd gain."""
     statuses, queries, pairs, lines = read_inputs(

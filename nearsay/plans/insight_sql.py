@@ -1,4 +1,4 @@
-"""DuckDB statements of the exact results of :mod:`nearsay.plans.insight`."""
+"""DuckDB statements of the results of :mod:`nearsay.plans.insight`, and of the figures it estimates."""
 
 from nearsay.plans.common_sql import (
     FILE_PAIRS,
@@ -23,6 +23,16 @@ SELECT query_id, body, count(id) FILTER (term = body) AS exact_posts,
 FROM terms LEFT JOIN postings USING (term) GROUP BY query_id, body
 """
 
+UNEXPANDED_SEARCHES = f"""
+WITH {POSTS}, {REGISTRATIONS}, {USABLE_PAIRS}
+SELECT body, count(*) AS queries,
+    CASE WHEN body NOT IN (SELECT word FROM synonym_pairs) THEN 'not_listed'
+        WHEN body NOT IN (SELECT body FROM usable) THEN 'only_superstrings'
+        ELSE 'synonyms_unseen' END AS reason
+FROM current_queries WHERE body NOT IN (SELECT body FROM usable JOIN postings USING (term))
+GROUP BY body
+"""
+
 LOAD_IMPACT = f"""
 WITH {POSTS}, {STORED_BODIES}, {USABLE_PAIRS}, {FILE_PAIRS},
 gained AS (
@@ -62,6 +72,22 @@ SELECT query_id, term, count(id) AS posts, count(id) FILTER (terms_hit = 1) AS s
 FROM hits GROUP BY query_id, term
 """
 
+EXACT_EXPANSION_VOLUME = f"""
+WITH {POSTS}, {USABLE_PAIRS},
+terms AS (SELECT word, word AS term FROM synonym_pairs UNION SELECT body, term FROM usable)
+SELECT word, count(DISTINCT term)::INT AS term_count, count(DISTINCT id) AS posts
+FROM terms LEFT JOIN postings USING (term) GROUP BY word
+"""
+
+EXACT_AUTHOR_REACH = f"""
+WITH {MATCHES}
+SELECT query_id, period, count(*) AS posts, count(DISTINCT user_id) AS authors FROM (
+    SELECT query_id, user_id,
+        unnest(['all', strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d')]) AS period
+    FROM matches JOIN posts USING (id, created_at)
+) GROUP BY ALL
+"""
+
 OVERLAPPING_PAIRS = f"""
 WITH {MATCHES},
 sized AS (SELECT query_id, id, count(*) OVER (PARTITION BY query_id) AS size FROM matches)

@@ -46,6 +46,12 @@ def match_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_ignoring_case(searchable_posts(statuses), queries)
 
 
+def match_unicode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches that stay, come and go when posts are cut at Unicode word boundaries."""
+    statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
+    return matching.compare_tokenizers(searchable_posts(statuses), queries)
+
+
 def match_phrase_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that have a term of several words as a phrase, and how often."""
     statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")

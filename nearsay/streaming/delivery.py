@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
+from nearsay.functions.text import TOKEN_PATTERN
+from nearsay.functions.word_boundaries import WORD_PATTERN
 from nearsay.operators.delivery import address, feeds, match_texts, with_match_count
 from nearsay.operators.lines import rejected
 from nearsay.operators.matching import match
@@ -28,10 +30,15 @@ def start_store_and_deliver(
     quarantine: str,
     checkpoint: str,
     lang: str = LANGUAGE,
+    unicode_words: bool = False,
     drain: bool = False,
     interval: str = POST_INTERVAL,
 ) -> StreamingQuery:
-    """Store every status in one language, and deliver it to each standing query that it matches."""
+    """Store every status in one language, and deliver it to each standing query that it matches.
+
+    With ``unicode_words``, texts are cut at Unicode word boundaries instead of into simple tokens.
+    """
+    pattern = WORD_PATTERN if unicode_words else TOKEN_PATTERN
     queries = layouts.REGISTRY.at(spark, registry)
     stored = layouts.DOCUMENTS.at(spark, store)
     delivered = layouts.DELIVERIES.at(spark, deliveries)
@@ -39,7 +46,7 @@ def start_store_and_deliver(
 
     def store_and_deliver(decoded: DataFrame, label: str) -> None:
         posts = documents(decoded, lang=lang)
-        with cached(match_texts(posts, queries.read())) as matches:
+        with cached(match_texts(posts, queries.read(), pattern)) as matches:
             stored.append(with_match_count(posts, matches), label)
             delivered.append(address(posts, matches), label)
         rejects.append(rejected(decoded, "status_messages"), label)

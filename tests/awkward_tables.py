@@ -51,7 +51,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         if dice.random() < 0.1:
             return json.dumps({"delete": {"status": {"id": 2**62 + dice.randrange(1, 70)}}})
         user = dice.choice([None, {"id": 5, "lang": "en"}, {"name": "Zoë"}, {"name": ""}])
-        return json.dumps({"user": user, **status(skewed(range(60)))}, ensure_ascii=dice.random() < 0.5)
+        created = skewed(["1714953595000", "1714953594999", "0", None, "", "-1", "12\n", "1" * 16, "١٢"])
+        fields = {"user": user, "timestamp_ms": created, **status(skewed(range(60)))}
+        return json.dumps(fields, ensure_ascii=dice.random() < 0.5)
 
     def vector() -> list[float]:
         theme = random.Random(dice.randrange(3))

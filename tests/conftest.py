@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,12 @@ from pyspark.sql import SparkSession
 
 from nearsay.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import write_inputs
+from tests.support import LIKE_LARGE_DATA, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("nearsay tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -35,15 +36,28 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module")
+def side_by_side(spark: SparkSession) -> Iterator[Callable]:
+    """Run ``check(session, query)`` for all selected cases of a test at once, and report one each.
+
+    On small tables a query spends most of its time in planning, on one core.
+    """
+    started = {}
+
+    def outcome(request: pytest.FixtureRequest, check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, spark.newSession(), case.callspec.params["query"])
+        started[request.node].result()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield outcome
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def like_large_data(spark: SparkSession) -> Iterator[None]:
-    """A session in which no side of a join is small and no two partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_LARGE_DATA):
         yield
 
 

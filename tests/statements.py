@@ -60,6 +60,7 @@ STATEMENTS = {
     search.rerank_matches_by_vector: search_sql.BEST_BY_MEANING,
     search.long_document_search: search_sql.LONG_DOCUMENT_HITS,
     insight.expansion_gain: insight_sql.EXPANSION_GAIN,
+    insight.dictionary_gaps: insight_sql.UNEXPANDED_SEARCHES,
     insight.dictionary_load_impact: insight_sql.LOAD_IMPACT,
     insight.superstring_filter_loss: insight_sql.SUPERSTRING_LOSS,
     insight.synonym_contribution: insight_sql.TERM_CONTRIBUTIONS,

@@ -20,6 +20,13 @@ from nearsay.sources.schemas import INPUT_TABLES
 
 START = datetime(2024, 5, 6, tzinfo=UTC)
 
+# A session in which no side of a join is small and no two partitions are merged.
+LIKE_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
@@ -92,10 +99,17 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 def assert_equals_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     expected = run_sql(statement, data_dir)
+    assert expected.num_rows, "the tables give this query nothing to do"
     assert result.columns == expected.column_names
     assert_rows(result, rows_of(expected))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run the query, and describe the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -5,22 +5,34 @@ import pytest
 from nearsay.plans.catalogue import all_queries
 from nearsay.session import session_settings
 from tests.statements import STATEMENTS
-from tests.support import assert_equals_sql, write_inputs
+from tests.support import LIKE_LARGE_DATA, assert_equals_sql, write_inputs
 
-BATCH_QUERIES = [query for query in STATEMENTS if not query.__name__.startswith("stream_")]
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_sample_tables(request, side_by_side, sample_dir, query):
+    def check(spark, query):
+        assert_equals_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_sample_tables(spark, sample_dir, query):
-    assert_equals_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+def test_awkward_tables_without_broadcasts_and_far_from_utc(request, side_by_side, awkward_dir, query):
+    def check(spark, query):
+        with session_settings(spark, {**LIKE_LARGE_DATA, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+            assert_equals_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
+    side_by_side(request, check)
 
-@pytest.mark.parametrize("query", BATCH_QUERIES)
-def test_awkward_tables_without_broadcasts_and_far_from_utc(spark, awkward_dir, like_large_data, query):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_equals_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("query", all_queries().values())
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_inputs(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(request, side_by_side, empty_dir, query):
+    def check(spark, query):
+        assert query(spark, empty_dir).collect() == []
+
+    side_by_side(request, check)
