@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from nearsay.operators.dictionary import (
     as_synonym_lines,
     file_dictionary,
     model_dictionary,
+    ranked_between,
     with_export_obstacle,
 )
 from nearsay.operators.lines import parse_synonym_lines, rejected
@@ -20,7 +23,7 @@ from nearsay.sources.inputs import read_lines
 from nearsay.sources.scratch import materialize
 from nearsay.sources.store import Table
 
-RANKS_PER_STEP = 10_000_000
+WORDS_PER_STEP = 1_000_000
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +48,7 @@ def load_model_synonyms(
     start_rank: int = 0,
     end_rank: int | None = None,
     neighbours: int = NEIGHBOURS,
-    ranks_per_step: int = RANKS_PER_STEP,
+    words_per_step: int = WORDS_PER_STEP,
 ) -> Table:
     """Merge the nearest words of the model words ranked in ``[start, end)`` into the dictionary.
 
@@ -54,15 +57,20 @@ def load_model_synonyms(
     """
     vectors = layouts.WORD_VECTORS.at(spark, model).require().read()
     table = layouts.DICTIONARY.at(spark, dictionary)
-    in_range = vectors if end_rank is None else vectors.where(F.col("word_rank") < end_rank)
-    while True:
-        to_do = in_range.where(F.col("word_rank") >= start_rank)
-        first, last = to_do.select(F.min("word_rank"), F.max("word_rank")).first()
-        if first is None:
-            return table
-        start_rank = min(first + ranks_per_step, last + 1)
-        table.append(model_dictionary(vectors, first, start_rank, neighbours))
-        _log.info("stored the synonyms of ranks below %d; a new run can start there", start_rank)
+    heads = ranked_between(vectors, start_rank, end_rank)
+    for start, end in pairwise(_step_boundaries(heads, words_per_step)):
+        table.append(model_dictionary(ranked_between(vectors, start, end), vectors, neighbours))
+        _log.info("stored the synonyms of ranks below %d; a new run can start there", end)
+    return table
+
+
+def _step_boundaries(heads: DataFrame, words_per_step: int) -> list[int]:
+    """Ranks that cut the heads into steps of about equal size, whatever gaps lie between them."""
+    count, first, last = heads.select(F.count("*"), F.min("word_rank"), F.max("word_rank")).first()
+    steps = math.ceil(count / words_per_step)
+    shares = [step / steps for step in range(1, steps)]
+    cuts = heads.approxQuantile("word_rank", shares, 0.1 / steps) if shares else []
+    return sorted({first, *(int(cut) for cut in cuts if first < cut <= last), last + 1}) if count else []
 
 
 def export_synonym_files(

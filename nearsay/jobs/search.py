@@ -39,7 +39,7 @@ def search_from_scratch(
     quarantine = layouts.QUARANTINE.at(spark, f"{output}/quarantine")
     deliveries = layouts.MATCHED_POSTS.at(spark, f"{output}/deliveries")
 
-    dictionary.replace(upsert_pairs(model_dictionary(vectors), file_dictionary(synonym_lines)))
+    dictionary.replace(upsert_pairs(model_dictionary(vectors, vectors), file_dictionary(synonym_lines)))
     registry.replace(expand(current_registrations(query_messages), dictionary.read()))
     with cached(decode(status_messages)) as decoded:
         store.replace(documents(decoded))

@@ -36,6 +36,11 @@ def _net(amount: str) -> Fold:
     return fold
 
 
+def _keep_all(rows: DataFrame) -> DataFrame:
+    """For a log that every batch reads: having a fold gets its small writes merged."""
+    return rows
+
+
 _POST = "id bigint, text string, username string, hashtags string"
 
 QUARANTINE = Layout("source_table string, record_id bigint, reason string, raw_text string")
@@ -76,7 +81,7 @@ REGISTRY = Layout(
     f"{schemas.STANDING_QUERIES}, seq bigint",
     fold=lambda rows: latest(rows, ["query_id"], ["seq", WRITE_NO]),
 )
-REGISTRATION_LOG = Layout(f"{schemas.STANDING_QUERIES}, seq bigint, sent_at timestamp")
+REGISTRATION_LOG = Layout(f"{schemas.STANDING_QUERIES}, seq bigint, sent_at timestamp", fold=_keep_all)
 REGISTRY_HISTORY = Layout(
     "query_id string, version_no int, body string, messages bigint,"
     " valid_from timestamp, valid_to timestamp"
@@ -85,12 +90,12 @@ REGISTRY_HISTORY = Layout(
 SUBSCRIPTIONS = Layout(
     "subscriber bigint, query_id string, seq bigint, follows boolean", fold=last_choices
 )
-SUBSCRIPTION_LOG = Layout(f"{SUBSCRIPTIONS.schema}, sent_at timestamp")
+SUBSCRIPTION_LOG = Layout(f"{SUBSCRIPTIONS.schema}, sent_at timestamp", fold=_keep_all)
 
 # Posts
 
 DOCUMENTS = Layout(f"seq bigint, {_POST}, matched_queries bigint")
-DATED_DOCUMENTS = Layout(f"seq bigint, {_POST}, arrived_at timestamp")
+DATED_DOCUMENTS = Layout(f"seq bigint, {_POST}, arrived_at timestamp", fold=_keep_all)
 CURRENT_DOCUMENTS = Layout(f"{_POST}, copies bigint, seq bigint")
 APPLIED_MESSAGES = Layout("seq bigint, id bigint, is_deletion boolean")
 INDEX = Layout("term string, id bigint, occurrences int, first_position int", sort_by=("term", "id"))

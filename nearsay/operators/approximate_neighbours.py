@@ -17,20 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.blocks import (
-    BLOCK_ROWS,
+from nearsay.operators.blocks import BLOCK_ROWS, Kernel, blocks_for, compare_all, compare_tiles
+from nearsay.operators.clustering import first_centres, recentre
+from nearsay.operators.matrices import (
     SCORED_PAIRS,
-    Kernel,
     Tile,
     as_lists,
-    blocks_for,
-    compare_all,
-    compare_tiles,
     in_small_batches,
     remoteness,
     unit_matrix,
 )
-from nearsay.operators.clustering import first_centres, recentre
 from nearsay.operators.neighbours import NEIGHBOURS, best_neighbours, directed
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
@@ -43,6 +39,7 @@ RECALL = 0.96
 _CELLS_PER_ROOT = 3
 _KMEANS_STEPS = 4
 _LEAST_DEPTH = 2
+_LEAST_TRIAL_PAIRS = 300
 
 
 def nearest_words(
@@ -53,12 +50,13 @@ def nearest_words(
     def kernel(tile: Tile) -> list[pa.Table]:
         return [tile.best(k)]
 
-    words, centres, trial_pairs = _prepare(vectors, kernel)
-    placed = _place(words, centres, _depth_for(best_neighbours(trial_pairs, k), recall))
+    cells = _Cells(vectors)
+    _, depth = _depth_for(best_neighbours(cells.trial(kernel), k), recall)
+    placed = cells.place(depth)
     # Among words with one and the same vector, only the first k + 1 can be anyone's neighbours.
     copies = placed.withColumn("vector_hash", F.xxhash64("vector"))
     eligible = top_k(copies, ["vector_hash"], ["word"], k + 1, "copy_no")
-    return best_neighbours(_search(placed, eligible, kernel, len(centres), block_rows), k)
+    return best_neighbours(cells.search(placed, eligible, kernel, block_rows), k)
 
 
 def similar_pairs(
@@ -70,83 +68,98 @@ def similar_pairs(
         for pairs in tile.at_least(least_score):
             yield pairs.filter(pc.less(pairs["word"], pairs["synonym"]))
 
-    words, centres, trial_pairs = _prepare(vectors, kernel)
-    placed = _place(words, centres, _depth_for(trial_pairs, recall))
-    return _search(placed, placed, kernel, len(centres), block_rows).toDF("word_a", "word_b", "score")
-
-
-def _prepare(vectors: DataFrame, kernel: Kernel) -> tuple[DataFrame, np.ndarray, DataFrame]:
-    """The words, the centres of the cells, and the exact trial answers with the ``depth`` of each."""
-    words = materialize(directed(vectors))
-    size = max(words.count(), 1)
-    centres = first_centres(words, min(MOST_CELLS, _CELLS_PER_ROOT * math.isqrt(size)))
-    for _ in range(_KMEANS_STEPS):
-        centres = recentre(words, centres).means
-
-    def with_depth(tile: Tile) -> Iterator[pa.Table]:
-        def from_centres(side: pa.Table, names: pa.Array) -> np.ndarray:
-            return remoteness(unit_matrix(side["vector"].take(pc.index_in(names, side["word"]))), centres)
-
-        for answers in kernel(tile):
-            for pairs in in_small_batches(answers.to_batches()):
-                of_head = from_centres(tile.heads, pairs["word"])
-                home = from_centres(tile.words, pairs["synonym"]).argmin(axis=1, keepdims=True)
-                depth = (of_head <= np.take_along_axis(of_head, home, axis=1)).sum(axis=1)
-                yield pa.table(pairs).append_column("depth", pa.array(depth))
-
-    trial = words.sample(min(1.0, TRIAL_WORDS / size), seed=1)
-    return words, centres, compare_all(trial, words, with_depth, f"{SCORED_PAIRS}, depth bigint")
+    cells = _Cells(vectors)
+    trial_pairs, depth = _depth_for(cells.trial(kernel), recall)
+    if trial_pairs < _LEAST_TRIAL_PAIRS and cells.word_count > TRIAL_WORDS:
+        # Too few to judge by. Nearest words then mostly lie further off, so their depth is a safe one.
+        nearest = best_neighbours(cells.trial(lambda tile: [tile.best(1)]), 1)
+        depth = max(depth, _depth_for(nearest, recall)[1])
+    placed = cells.place(depth)
+    return cells.search(placed, placed, kernel, block_rows).toDF("word_a", "word_b", "score")
 
 
-def _depth_for(trial_pairs: DataFrame, recall: float) -> int:
-    depth = trial_pairs.select(F.ceil(F.percentile("depth", recall))).first()[0]
-    return max(_LEAST_DEPTH, depth or 0)
+def _depth_for(trial_pairs: DataFrame, recall: float) -> tuple[int, int]:
+    """The number of trial pairs, and the depth at which ``recall`` of them are found."""
+    count, depth = trial_pairs.select(F.count("*"), F.percentile_approx("depth", recall)).first()
+    return count, max(_LEAST_DEPTH, depth or 0)
 
 
-def _place(words: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
-    """Add ``cells``: the ``depth`` nearest cells of each word, its home first."""
-    depth = min(depth, len(centres))
+class _Cells:
+    """A model's words, and the centres of the cells that they are divided into."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_small_batches(batches):
-            away = remoteness(unit_matrix(batch["vector"]), centres)
-            nearest = np.argpartition(away, depth - 1)[:, :depth]
-            nearest = np.take_along_axis(nearest, np.take_along_axis(away, nearest, 1).argsort(), 1)
-            yield batch.append_column("cells", as_lists(nearest.astype(np.int32)))
+    def __init__(self, vectors: DataFrame) -> None:
+        self.words = materialize(directed(vectors))
+        self.word_count = max(self.words.count(), 1)
+        cell_count = min(MOST_CELLS, _CELLS_PER_ROOT * math.isqrt(self.word_count))
+        self.centres = first_centres(self.words, cell_count)
+        for _ in range(_KMEANS_STEPS):
+            self.centres = recentre(self.words, self.centres).means
 
-    return materialize(words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>"))
+    def trial(self, kernel: Kernel) -> DataFrame:
+        """The exact answers of the trial words, each with the ``depth`` of probing that finds it."""
+        centres = self.centres
 
+        def from_centres(side: pa.Table, names: pa.Array) -> np.ndarray:
+            return remoteness(unit_matrix(side["vector"].take(pc.index_in(names, side["word"]))), centres)
 
-def _search(
-    heads: DataFrame, words: DataFrame, kernel: Kernel, cells: int, block_rows: int
-) -> DataFrame:
-    """Line the cells up, cut the line into blocks, and send each head to the blocks of its cells.
-
-    A crowded cell simply spans several blocks, and a much-probed block gets several tiles.
-    """
-    probes, sizes = np.zeros((2, cells), dtype=np.int64)
-    visits = heads.select(F.posexplode("cells").alias("depth", "cell")).groupBy("cell")
-    for cell, probing, at_home in visits.agg(F.count("*"), F.expr("count_if(depth = 0)")).collect():
-        probes[cell], sizes[cell] = probing, at_home
-    sizes = sizes.clip(min=1)
-    starts = sizes.cumsum() - sizes
-    first_block, last_block = starts // block_rows, (starts + sizes - 1) // block_rows
-    blocks = range(last_block[-1] + 1)
-    visitors = (probes[(first_block <= block) & (block <= last_block)].sum() for block in blocks)
-    tiles = np.array([blocks_for(heads, min(n, sizes.sum()), len(blocks), block_rows) for n in visitors])
-
-    def pick(values: np.ndarray, index: str) -> str:
-        return f"array({', '.join(f'{value}L' for value in values)})[int({index})]"
-
-    first_tile, own_tiles = pick(tiles.cumsum() - tiles, "block"), pick(tiles, "block")
-    blocks_of_cell = f"sequence({pick(first_block, 'cell')}, {pick(last_block, 'cell')})"
-    place_in_line = f"{pick(starts, 'cell')} + pmod(xxhash64(word), {pick(sizes, 'cell')})"
-    heads = heads.selectExpr(
-        "*", f"explode(array_distinct(flatten(transform(cells, cell -> {blocks_of_cell})))) AS block"
-    ).selectExpr(*heads.columns, f"{first_tile} + pmod(xxhash64(word), {own_tiles}) AS tile")
-    words = (
-        words.selectExpr("word", "vector", "cells[0] AS cell")
-        .withColumn("block", F.expr(f"({place_in_line}) DIV {block_rows}"))
-        .withColumn("tile", F.expr(f"explode(sequence({first_tile}, {first_tile} + {own_tiles} - 1))"))
-    )
-    return compare_tiles(heads, words.drop("block"), int(tiles.sum()), kernel, SCORED_PAIRS)
+        def with_depth(tile: Tile) -> Iterator[pa.Table]:
+            for answers in kernel(tile):
+                for pairs in in_small_batches(answers.to_batches()):
+                    of_head = from_centres(tile.heads, pairs["word"])
+                    home = from_centres(tile.words, pairs["synonym"]).argmin(axis=1, keepdims=True)
+                    depth = (of_head <= np.take_along_axis(of_head, home, axis=1)).sum(axis=1)
+                    yield pa.table(pairs).append_column("depth", pa.array(depth))
+
+        heads = self.words.sample(min(1.0, TRIAL_WORDS / self.word_count), seed=1)
+        return compare_all(heads, self.words, with_depth, f"{SCORED_PAIRS}, depth bigint")
+
+    def place(self, depth: int) -> DataFrame:
+        """The words with ``cells``: the ``depth`` nearest cells of each, its home first."""
+        centres, depth = self.centres, min(depth, len(self.centres))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_small_batches(batches):
+                away = remoteness(unit_matrix(batch["vector"]), centres)
+                nearest = np.argpartition(away, depth - 1)[:, :depth]
+                nearest = np.take_along_axis(nearest, np.take_along_axis(away, nearest, 1).argsort(), 1)
+                yield batch.append_column("cells", as_lists(nearest.astype(np.int32)))
+
+        return materialize(self.words.mapInArrow(place, f"{self.words.schema.toDDL()}, cells array<int>"))
+
+    def search(self, heads: DataFrame, words: DataFrame, kernel: Kernel, block_rows: int) -> DataFrame:
+        """Line the cells up, cut the line into blocks, and send each head to the blocks of its cells.
+
+        A crowded cell simply spans several blocks, and a much-probed block gets several tiles.
+        """
+        probes, sizes = self._traffic(heads)
+        starts = sizes.cumsum() - sizes
+        first_block, last_block = starts // block_rows, (starts + sizes - 1) // block_rows
+        blocks = range(last_block[-1] + 1)
+        visits = (probes[(first_block <= block) & (block <= last_block)].sum() for block in blocks)
+        tiles = np.array([blocks_for(heads, min(n, sizes.sum()), len(blocks), block_rows) for n in visits])
+
+        first_tile, own_tiles = _pick(tiles.cumsum() - tiles, "block"), _pick(tiles, "block")
+        blocks_of_cell = f"sequence({_pick(first_block, 'cell')}, {_pick(last_block, 'cell')})"
+        place_in_line = f"{_pick(starts, 'cell')} + pmod(xxhash64(word), {_pick(sizes, 'cell')})"
+        heads = heads.selectExpr(
+            "*", f"explode(array_distinct(flatten(transform(cells, cell -> {blocks_of_cell})))) AS block"
+        ).selectExpr(*heads.columns, f"{first_tile} + pmod(hash(word), {own_tiles}) AS tile")
+        words = (
+            words.selectExpr("word", "vector", "cells[0] AS cell")
+            .withColumn("block", F.expr(f"({place_in_line}) DIV {block_rows}"))
+            .withColumn("tile", F.expr(f"explode(sequence({first_tile}, {first_tile} + {own_tiles} - 1))"))
+        )
+        return compare_tiles(heads, words.drop("block"), int(tiles.sum()), kernel, SCORED_PAIRS)
+
+    def _traffic(self, placed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Per cell, the words that probe it, and those that live in it (counted as at least one)."""
+        probes, sizes = np.zeros((2, len(self.centres)), dtype=np.int64)
+        visits = placed.select(F.posexplode("cells").alias("depth", "cell")).groupBy("cell")
+        for cell, probing, at_home in visits.agg(F.count("*"), F.expr("count_if(depth = 0)")).collect():
+            probes[cell], sizes[cell] = probing, at_home
+        return probes, sizes.clip(min=1)
+
+
+def _pick(values: np.ndarray, index: str) -> str:
+    """SQL that looks a column up in a short list of integers."""
+    return f"array({', '.join(f'{value}L' for value in values)})[int({index})]"

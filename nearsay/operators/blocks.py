@@ -8,141 +8,17 @@ back only its answers, so the matrix of all scores never exists, as rows or in m
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.functions.vectors import SCORE_DECIMALS
-
-# Tasks get this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from nearsay.operators.matrices import STRIP_ROWS, Tile, in_small_batches, unit_matrix
 
 BLOCK_ROWS = 65_536
-SCORED_PAIRS = "word string, synonym string, score double"
-
-_BATCH_ROWS = 1024
-_STRIP_ROWS = 256
-_SCALE = 10**SCORE_DECIMALS
-_NO_SCORE = -2 * _SCALE
-
-
-def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of vectors as the unit-length rows of a matrix of doubles."""
-    flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
-    matrix = flat.astype(np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of arrays."""
-    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
-    return rows.cast(pa.list_(rows.type.value_type))
-
-
-def in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Non-empty batches that are short enough to be set against thousands of centres at once."""
-    for batch in batches:
-        yield from (batch.slice(row, _BATCH_ROWS) for row in range(0, len(batch), _BATCH_ROWS))
-
-
-def remoteness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The squared distance, less 1, of each unit vector from each centre."""
-    distances = units @ (-2 * centres.T)
-    distances += np.square(centres).sum(axis=1)
-    return distances
-
-
-@dataclass(frozen=True)
-class Tile:
-    """A block of heads and a block of words, the latter in code point order.
-
-    If the words have a ``cell``, each head meets only the words in the ``cells`` that it lists.
-    """
-
-    heads: pa.Table
-    words: pa.Table
-
-    def best(self, k: int) -> pa.Table:
-        """Each head's ``k`` best words by rounded score, ties by code point."""
-        size = self.words.num_rows
-        # One integer orders by score and then by word, so ties cost nothing extra.
-        keys = np.full((self.heads.num_rows, k), _NO_SCORE * size, dtype=np.int64)
-        for rows, columns, scores in self._strips():
-            precedence = size - 1 - columns
-            may_improve = np.rint(scores.max(axis=1)) * size + precedence[0] > keys[rows, 0]
-            rows = rows[may_improve]
-            offered = np.rint(scores[may_improve]).astype(np.int64) * size + precedence
-            keys[rows] = np.partition(np.hstack([keys[rows], offered]), -k)[:, -k:]
-        rows, places = np.nonzero(keys // size > _NO_SCORE)
-        scores, precedence = np.divmod(keys[rows, places], size)
-        return self._pairs(rows, size - 1 - precedence, scores)
-
-    def at_least(self, least_score: float) -> Iterator[pa.Table]:
-        """The pairs whose rounded score reaches the threshold, a strip at a time."""
-        for rows, columns, scores in self._strips():
-            has_any = np.rint(scores.max(axis=1)) / _SCALE >= least_score
-            rounded = np.rint(scores[has_any])
-            hits = np.nonzero(rounded / _SCALE >= least_score)
-            if has_any.any():
-                yield self._pairs(rows[has_any][hits[0]], columns[hits[1]], rounded[hits])
-
-    def count_better(self) -> pa.Table:
-        """The heads with ``better``: how many words beat the ``score`` that each comes with."""
-        to_beat = np.rint(self.heads["score"].to_numpy() * _SCALE)[:, None] + 0.5
-        better = np.zeros(self.heads.num_rows, dtype=np.int64)
-        for rows, _, scores in self._strips():
-            better[rows] += np.count_nonzero(scores >= to_beat[rows], axis=1)
-        return self.heads.drop_columns("vector").append_column("better", pa.array(better))
-
-    def _strips(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Cache-sized pieces of scaled cosines, with their head and word numbers in ascending order.
-
-        A head scores lower with itself than any cosine can be.
-        """
-        heads = unit_matrix(self.heads["vector"]) * _SCALE
-        words = unit_matrix(self.words["vector"])
-        itself = pc.index_in(self.heads["word"], self.words["word"]).fill_null(-1).to_numpy()
-        for all_rows, all_columns in self._meetings():
-            word_strips = [(columns, words[columns].T) for columns in _in_strips(all_columns)]
-            for rows in _in_strips(all_rows):
-                head_strip, own = heads[rows], itself[rows]
-                for columns, word_strip in word_strips:
-                    scores = head_strip @ word_strip
-                    places = np.searchsorted(columns, own).clip(max=len(columns) - 1)
-                    is_own = columns[places] == own
-                    scores[is_own, places[is_own]] = _NO_SCORE
-                    yield rows, columns, scores
-
-    def _meetings(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of some heads, each time with those of the words that they meet."""
-        if "cell" not in self.words.column_names:
-            return [(np.arange(self.heads.num_rows), np.arange(self.words.num_rows))]
-        residents = _positions_by_value(self.words["cell"].to_numpy())
-        visits = _positions_by_value(pc.list_flatten(self.heads["cells"]).to_numpy())
-        visitor = pc.list_parent_indices(self.heads["cells"]).to_numpy()
-        return [(visitor[visits[cell]], residents[cell]) for cell in visits.keys() & residents.keys()]
-
-    def _pairs(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.Table:
-        word, synonym = self.heads["word"].take(rows), self.words["word"].take(columns)
-        return pa.table({"word": word, "synonym": synonym, "score": scores / _SCALE})
-
-
-def _in_strips(numbers: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(numbers, math.ceil(len(numbers) / _STRIP_ROWS))
-
-
-def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
-
 
 Kernel = Callable[[Tile], Iterable[pa.Table]]
 
@@ -170,7 +46,7 @@ def compare_all(
 def blocks_for(heads: DataFrame, count: int, word_blocks: int, block_rows: int) -> int:
     """Into how many blocks to cut ``count`` heads: enough to bound each, and to occupy all cores."""
     cores = heads.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(math.ceil(cores / word_blocks), math.ceil(count / _STRIP_ROWS))
+    to_fill_cores = min(math.ceil(cores / word_blocks), math.ceil(count / STRIP_ROWS))
     return max(1, math.ceil(count / block_rows), to_fill_cores)
 
 

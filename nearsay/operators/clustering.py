@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.blocks import as_lists, remoteness, sum_over_vectors, unit_matrix
+from nearsay.operators.blocks import sum_over_vectors
+from nearsay.operators.matrices import as_lists, remoteness, unit_matrix
 from nearsay.operators.neighbours import directed
 from nearsay.sources.scratch import materialize
 

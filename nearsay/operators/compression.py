@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from nearsay.operators.blocks import as_lists, sum_over_vectors, unit_matrix
+from nearsay.operators.blocks import sum_over_vectors
+from nearsay.operators.matrices import as_lists, unit_matrix
 from nearsay.operators.neighbours import directed, width_of
 
 

@@ -132,8 +132,9 @@ def daily_digest(posts: DataFrame, registry: DataFrame, followers: DataFrame) ->
     )
     lesser = skew_join(received.drop("count"), digest.select(*day, "top_query"), day)
     offered = fan_out(matches, materialize(lesser.where("query_id <> top_query")), channel_day)
+    counted_already = matches.selectExpr("query_id AS top_query", "id")
     added = (
-        skew_join(offered, matches.selectExpr("query_id AS top_query", "id"), ["top_query", "id"], "left_anti")
+        skew_join(offered, counted_already, ["top_query", "id"], "left_anti")
         .groupBy(*day)
         .agg(F.count_distinct("id").alias("added_posts"))
     )

@@ -57,23 +57,19 @@ def key_audit(vectors: DataFrame) -> DataFrame:
     return audited.select(*keyed.columns, "key_words")
 
 
-def model_dictionary(
-    vectors: DataFrame,
-    start_rank: int | None = None,
-    end_rank: int | None = None,
-    k: int = NEIGHBOURS,
-) -> DataFrame:
-    """The ``k`` nearest words in the whole model for the heads ranked in ``[start, end)``.
+def ranked_between(vectors: DataFrame, start_rank: int, end_rank: int | None = None) -> DataFrame:
+    """The model words from one vocabulary rank up to, but not including, another."""
+    from_start = vectors.where(F.col("word_rank") >= start_rank)
+    return from_start if end_rank is None else from_start.where(F.col("word_rank") < end_rank)
+
+
+def model_dictionary(heads: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` nearest words in the whole model for each of the model words in ``heads``.
 
     Lists that land under one key merge, and the later-ranked head sets the score of a shared pair.
     """
-    heads = vectors.select("word", "word_rank")
-    if start_rank is not None:
-        heads = heads.where(F.col("word_rank") >= start_rank)
-    if end_rank is not None:
-        heads = heads.where(F.col("word_rank") < end_rank)
     sources = materialize_as_table(
-        dictionary_keys(heads, vectors)
+        dictionary_keys(heads.select("word", "word_rank"), vectors)
         .where("dictionary_key IS NOT NULL")
         .groupBy(F.col("cleaned").alias("word"), "dictionary_key")
         .agg(F.max("word_rank").alias("head_rank"))

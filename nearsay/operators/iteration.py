@@ -47,10 +47,11 @@ def iterate(
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    with session_settings(spark, fixed_plan), cached(links.repartition(tasks, *on)) as laid_out:
+    laid_out = links.repartition(tasks, *on).sortWithinPartitions(*on)
+    with session_settings(spark, fixed_plan), cached(laid_out):
         for done in range(1, passes + 1):
             sent = values.withColumnRenamed("word", "source").select("*", *to_every_part)
-            values = gather(laid_out.join(sent.hint("shuffle_hash"), on).drop("source", "part"))
+            values = gather(laid_out.join(sent.hint("merge"), on).drop("source", "part"))
             if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
                 values = materialize(values)
     return values

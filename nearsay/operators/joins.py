@@ -55,16 +55,16 @@ def _broadcast_join(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) ->
 
 def _sharded_join(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    crowded = F.broadcast(
-        listeners.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / LISTENERS_PER_SHARD).alias("_shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), "_key_hash")
-        .limit(MOST_SHARDED_KEYS)
-    )
+    keys = listeners.groupBy(key_hash).agg(F.ceil(F.count("*") / LISTENERS_PER_SHARD).alias("_shards"))
+    if fits_broadcast(keys):
+        # A list of all keys also stops the rows that nobody listens for ahead of the shuffle.
+        how = "inner"
+    else:
+        keys = keys.where("_shards > 1").orderBy(F.desc("_shards"), "_key_hash").limit(MOST_SHARDED_KEYS)
+        how = "left"
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        sized = side.select("*", key_hash).join(crowded, "_key_hash", "left")
+        sized = side.select("*", key_hash).join(F.broadcast(keys), "_key_hash", how)
         return sized.select(*side.columns, shard.alias("_shard"))
 
     shards = F.coalesce("_shards", F.lit(1))

@@ -65,7 +65,7 @@ def match_ignoring_case(posts: DataFrame, registry: DataFrame) -> DataFrame:
 
 def compare_tokenizers(posts: DataFrame, registry: DataFrame) -> DataFrame:
     """The matches under either tokenizer, ``found_by`` ``both``, ``simple`` or ``unicode`` alone."""
-    both_ways = posts.select("id", tokens("text").alias("simple"), tokens("text", WORD_PATTERN).alias("unicode"))
+    both_ways = posts.withColumns({"simple": tokens("text"), "unicode": tokens("text", WORD_PATTERN)})
     lists = both_ways.unpivot("id", ["simple", "unicode"], "tokenizer", "tokens")
     terms = lists.select("id", "tokenizer", F.explode(F.array_distinct("tokens")).alias("term"))
     return (

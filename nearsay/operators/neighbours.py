@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.vectors import cosine, has_direction, length
-from nearsay.operators.blocks import BLOCK_ROWS, SCORED_PAIRS, compare_all
+from nearsay.operators.blocks import BLOCK_ROWS, compare_all
 from nearsay.operators.joins import skew_join
+from nearsay.operators.matrices import SCORED_PAIRS
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
 

@@ -3,6 +3,9 @@
 Every write goes to a new numbered folder, and counts only once Spark has put its ``_SUCCESS``
 marker there. Nothing is overwritten, renamed or deleted, so readers always see a whole table and
 object stores work as well as HDFS. A table takes one writer at a time.
+
+Jobs touch storage only through :class:`Table`, so this is the one module to exchange on a cluster
+that has a table format with transactions.
 """
 
 from __future__ import annotations
@@ -11,16 +14,19 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nearsay.sources import files
+
 # Given to a layout's fold: the number of the write that a row came from.
 WRITE_NO = "write_no"
-WRITES_BETWEEN_COMPACTIONS = 32
+MOST_WRITES_TO_FOLD = 32
 
-_WRITE_FOLDER = re.compile(r"write=(?P<number>\d{10})-(?P<mode>append|replace)-(?P<label>[\w.-]+)")
+_FOLDER = re.compile(r"write=(?P<number>\d{10})-from-(?P<first>\d+)-(?P<label>[\w.-]+)")
 
 
 @dataclass(frozen=True)
@@ -30,7 +36,7 @@ class Layout:
     ``fold`` makes appends act as upserts: it reduces the rows of several writes to the current
     ones, say by keeping the newest per key or by adding counts up. An upsert therefore costs only
     its own rows, however large the table is. ``sort_by`` orders the files, so that a filter on its
-    first column skips most of them.
+    first column skips most of their content.
     """
 
     schema: str
@@ -41,6 +47,15 @@ class Layout:
         return Table(spark, str(path).rstrip("/"), self)
 
 
+class _Write(NamedTuple):
+    """Files that stand for all writes numbered from ``first`` to ``number``."""
+
+    number: int
+    first: int
+    label: str
+    paths: list[str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at a location. Plain Parquet files found there are its starting content."""
@@ -54,18 +69,11 @@ class Table:
 
         With ``keys``, a few rows of key columns, only the rows that have those keys are folded.
         """
-        parts = self._current_parts()
-        rows = self.spark.read.schema(self.layout.schema).parquet(*parts)
-        columns = rows.columns
-        if len(parts) < 2 or self.layout.fold is None:
-            return _having(rows, keys).select(columns)
-        folder = F.regexp_extract("_metadata.file_path", r"/write=(\d{10})-[^/]*/[^/]*$", 1)
-        numbered = rows.withColumn(WRITE_NO, F.coalesce(folder.try_cast("bigint"), F.lit(0)))
-        return self.layout.fold(_having(numbered, keys)).select(columns)
+        return self._read(self._current(), keys)
 
     def follow(self) -> DataFrame:
         """The appended rows as a stream. Those of a write that failed midway may come twice."""
-        appends = f"{self.path}/write=*-append-*"
+        appends = f"{self.path}/write=*-append.*"
         return self.spark.readStream.schema(self.layout.schema).parquet(appends)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
@@ -73,25 +81,21 @@ class Table:
 
         A write whose ``label`` has succeeded before is skipped, which makes a retry harmless.
         """
-        if label is not None and self.has_write(label):
-            return self
-        if self.layout.sort_by:
-            rows = rows.hint("rebalance", self.layout.sort_by[0])
-        self._write(rows, "append", label)
-        if self.layout.fold and len(self._current_parts()) > WRITES_BETWEEN_COMPACTIONS:
-            self.compact()
+        label = f"append.{label or uuid.uuid4().hex}"
+        if not any(write.label == label and self._succeeded(write) for write in self._writes()):
+            self._write(rows, label)
+        if self.layout.fold and len(current := self._current()) > MOST_WRITES_TO_FOLD:
+            self._merge_newest(current)
         return self
 
     def replace(self, rows: DataFrame) -> Table:
         """Make these rows the whole table. They may be computed from its present content."""
-        if self.layout.sort_by:
-            rows = rows.repartitionByRange(*self.layout.sort_by)
-        self._write(rows, "replace", None)
+        self._write(rows, "replace", first=0)
         return self
 
     def start_with(self, rows: DataFrame) -> Table:
         """Give the table its first content, unless it has some already."""
-        return self if self._current_parts() else self.replace(rows)
+        return self if self._current() else self.replace(rows)
 
     def compact(self) -> Table:
         """Rewrite the current rows as one folder, so that reading them takes no fold."""
@@ -99,68 +103,66 @@ class Table:
 
     def require(self) -> Table:
         """Fail if nothing is stored here, for inputs where a mistyped path must not pass as empty."""
-        if not self._current_parts():
+        if not self._current():
             raise FileNotFoundError(f"no table at {self.path}")
         return self
 
-    def has_write(self, label: str) -> bool:
-        """Whether a write with this label has succeeded."""
-        writes = _writes(self._list())
-        return any(name["label"] == label and self._succeeded(path) for path, name in writes)
-
     def superseded(self) -> list[str]:
-        """The paths that a later replacement has made obsolete, for a retention job to clear."""
-        parts = self._current_parts()
-        if not parts or not _writes(parts[:1]):
-            return []
-        entries = self._list()
-        return _plain_files(entries) + [path for path, _ in _writes(entries) if path < parts[0]]
-
-    def _current_parts(self) -> list[str]:
-        """The last replacement, or the starting files, and the appends since then."""
-        entries, newest_first = self._list(), []
-        for path, name in reversed(_writes(entries)):
-            if self._succeeded(path):
-                newest_first.append(path)
-                if name["mode"] == "replace":
-                    return newest_first[::-1]
-        return _plain_files(entries) + newest_first[::-1]
-
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
-        number = 1 + max((int(name["number"]) for _, name in _writes(self._list())), default=0)
-        folder = f"write={number:010d}-{mode}-{label or uuid.uuid4().hex}"
-        if not _WRITE_FOLDER.fullmatch(folder):
+        """The paths that later writes have made obsolete, for a retention job to clear."""
+        current = {write.number for write in self._current()}
+        older = (write for write in self._writes() if write.number < max(current, default=0))
+        return [path for write in older if write.number not in current for path in write.paths]
+
+    def _merge_newest(self, writes: list[_Write]) -> None:
+        """Fold the newest writes into one. Much larger ones stay, so a row is seldom rewritten."""
+        sizes = [sum(files.size(self.spark, path) for path in write.paths) for write in writes]
+        start = len(writes) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        self._write(self._read(writes[start:]), "merge", writes[start].first)
+
+    def _read(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
+        paths = [path for write in writes for path in write.paths]
+        rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
+        columns, must_fold = rows.columns, self.layout.fold and len(writes) > 1
+        if must_fold:
+            number = F.regexp_extract("_metadata.file_path", r"/write=(\d+)-[^/]*/[^/]*$", 1)
+            rows = rows.withColumn(WRITE_NO, F.zeroifnull(number.try_cast("bigint")))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self.layout.fold(rows) if must_fold else rows).select(columns)
+
+    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
+        number = 1 + max((write.number for write in self._writes()), default=0)
+        folder = f"write={number:010d}-from-{number if first is None else first}-{label}"
+        if not _FOLDER.fullmatch(folder):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*self.layout.sort_by)
-        target = f"{self.path}/{folder}"
-        rows.to(StructType.fromDDL(self.layout.schema)).write.parquet(target)
-        if not self._succeeded(target):
-            raise RuntimeError(f"the output committer left no _SUCCESS marker in {target}")
-
-    def _list(self) -> list[str]:
-        filesystem, root = self._locate(self.path)
-        if not filesystem.exists(root):
-            return []
-        return sorted(status.getPath().toString() for status in filesystem.listStatus(root))
-
-    def _succeeded(self, folder: str) -> bool:
-        filesystem, marker = self._locate(f"{folder}/_SUCCESS")
-        return filesystem.exists(marker)
-
-    def _locate(self, path: str):
-        located = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
-
-
-def _having(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
-
-def _writes(paths: list[str]) -> list[tuple[str, re.Match[str]]]:
-    named = ((path, _WRITE_FOLDER.fullmatch(path.rpartition("/")[2])) for path in paths)
-    return [(path, name) for path, name in named if name]
-
-
-def _plain_files(paths: list[str]) -> list[str]:
-    return [path for path in paths if not path.rpartition("/")[2].startswith(("write=", "_", "."))]
+        rows = rows.to(StructType.fromDDL(self.layout.schema))
+        if order := self.layout.sort_by:
+            # Ranges cost a sampling pass, which pays for a whole table but not for an addition.
+            rows = rows.repartitionByRange(*order) if first == 0 else rows.hint("rebalance", order[0])
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.path}/{folder}")
+        if not files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+            raise RuntimeError(f"the output committer left no _SUCCESS marker in {self.path}/{folder}")
+
+    def _current(self) -> list[_Write]:
+        """The successful writes that no later one stands for, oldest first."""
+        current: list[_Write] = []
+        for write in reversed(self._writes()):
+            if (not current or write.number < current[-1].first) and self._succeeded(write):
+                current.append(write)
+        return current[::-1]
+
+    def _writes(self) -> list[_Write]:
+        """All writes, finished or not, oldest first. The starting content counts as number 0."""
+        writes, plain = [], []
+        for path in files.listing(self.spark, self.path):
+            if name := _FOLDER.fullmatch(path.rpartition("/")[2]):
+                writes.append(_Write(int(name["number"]), int(name["first"]), name["label"], [path]))
+            else:
+                plain.append(path)
+        return sorted([*writes, _Write(0, 0, "", plain)] if plain else writes)
+
+    def _succeeded(self, write: _Write) -> bool:
+        return write.number == 0 or files.exists(self.spark, f"{write.paths[0]}/_SUCCESS")

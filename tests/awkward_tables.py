@@ -34,7 +34,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
 
     def instant():
         """Times collide often, and lie exactly on the edges of hours, days and burst gaps."""
-        return at(dice.choice([-86400, 0, 0, 3600, 86400]) + 300 * dice.randrange(8) + skewed([0, 0, 1, -0.5]))
+        hour = dice.choice([-86400, 0, 0, 3600, 86400])
+        return at(hour + 300 * dice.randrange(8) + skewed([0, 0, 1, -0.5]))
 
     def status(number: int) -> dict:
         pieces = [skewed(WORDS + NOT_TOKENS) + dice.choice("    ,!") for _ in range(dice.randrange(9))]
@@ -42,7 +43,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             "id": 2**62 + number,
             "text": dice.choice([None, "".join(pieces).upper(), *["".join(pieces)] * 8]),
             "lang": dice.choice([None, "EN", "en-gb", *["en"] * 12]),
-            "entities": dice.choice([None, {"hashtags": None}, *[{"hashtags": dice.choices(HASHTAGS, k=3)}] * 3]),
+            "entities": dice.choice(
+                [None, {"hashtags": None}, *[{"hashtags": dice.choices(HASHTAGS, k=3)}] * 3]
+            ),
             "coordinates": skewed([None] + [{"coordinates": point} for point in POINTS]),
             "place": skewed([None, {}] + [{"bounding_box": {"coordinates": rings}} for rings in OUTLINES]),
         }
@@ -75,6 +78,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     messages += [f"{skewed(QUERY_IDS)}:{skewed(strings[1:])}" for _ in range(60)]
     lines = ["", " ", ";", ";car", "car", "car;", "car;,,", "CAR;Auto,,auto, truck,car", "glad;a;b,happy"] * 2
     lines += [f"{skewed(strings)};{','.join(dice.choices(strings, k=3))}" for _ in range(15)]
+    channels = QUERY_IDS[4:] + QUERY_IDS + [None]
     actions = ["subscribe", "subscribe", "unsubscribe", "Subscribe"]
     return {
         "statuses": posts + posts[:10] + [{**posts[0], "id": -1, "lang": "en", "text": "go go go"}] * 50,
@@ -82,7 +86,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "query_messages": log([(instant(), message) for message in messages]),
         "subscription_events": log(
             [
-                (instant(), skewed([1, 2, 3, None]), skewed(QUERY_IDS[4:] + QUERY_IDS + [None]), skewed(actions))
+                (instant(), skewed([1, 2, 3, None]), skewed(channels), skewed(actions))
                 for _ in range(120)
             ]
         ),

@@ -18,7 +18,8 @@ def data_dir(request, data_root, awkward_dir):
 
 def assert_last_column_is_close(result, statement, data_dir, mostly, always):
     """Each bound is a share of the true number and an absolute slack, of which the larger holds."""
-    estimates, exact = ({row[:-1]: row[-1] for row in rows_of(t)} for t in (result, run_sql(statement, data_dir)))
+    estimates = {row[:-1]: row[-1] for row in rows_of(result)}
+    exact = {row[:-1]: row[-1] for row in rows_of(run_sql(statement, data_dir))}
     assert estimates.keys() == exact.keys()
 
     def within(share, slack):

@@ -32,15 +32,16 @@ def write_lines(path, *lines):
 
 
 def test_synonym_files_load_twice_and_export_back(spark, tmp_path, run):
-    write_file(tmp_path / "dictionary/old.parquet", [("car", "bus", 0.5), ("a;b", "c", 1.0)], schemas.SYNONYM_PAIRS)
+    old_pairs = [("car", "bus", 0.5), ("a;b", "c", 1.0)]
+    write_file(tmp_path / "dictionary/old.parquet", old_pairs, schemas.SYNONYM_PAIRS)
     write_lines(tmp_path / "folder/one.txt", "Car;Auto,Café", "no delimiter", ";orphan")
     for _ in range(2):
         run("load-synonym-files", "folder", "dictionary", "quarantine")
-    rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
-    assert_rows(rejects.select("raw_text", "reason"), [("no delimiter", "no_delimiter"), (";orphan", "empty_key")])
+    rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read().select("raw_text", "reason")
+    assert_rows(rejects, [("no delimiter", "no_delimiter"), (";orphan", "empty_key")])
 
-    places = [f"--dictionary={tmp_path}/dictionary", f"--folder={tmp_path}/out", f"--left-out={tmp_path}/rest"]
-    main(["export-synonym-files", *places])
+    places = [f"--dictionary={tmp_path}/dictionary", f"--folder={tmp_path}/out"]
+    main(["export-synonym-files", *places, f"--left-out={tmp_path}/rest"])
     assert_rows(spark.read.text(f"{tmp_path}/out"), [("car;bus,auto,café",)])
     assert_rows(layouts.LEFT_OUT_PAIRS.at(spark, tmp_path / "rest").read(), [("a;b", "c", 1.0, "delimiter")])
 
@@ -48,10 +49,10 @@ def test_synonym_files_load_twice_and_export_back(spark, tmp_path, run):
 def test_a_stopped_model_load_goes_on_from_a_later_rank(spark, tmp_path):
     words = {"car": [1, 0], "auto": [4, 3], "Car": [3, 4], "NASA": [0, 1], "Nasa": [-3, 4]}
     words |= {"café": [-1, 0], "日本": [0, -1]}
-    rows = [(word, rank, vector) for rank, (word, vector) in enumerate(words.items())]
+    rows = [(word, rank * 10**15, vector) for rank, (word, vector) in enumerate(words.items())]
     model, stored = write_file(tmp_path / "model.parquet", rows, schemas.WORD_VECTORS), f"{tmp_path}/pairs"
-    load_model_synonyms(spark, model, stored, end_rank=4, neighbours=3, ranks_per_step=3)
-    pairs = load_model_synonyms(spark, model, stored, start_rank=4, neighbours=3).read()
+    load_model_synonyms(spark, model, stored, end_rank=4 * 10**15, neighbours=3, words_per_step=3)
+    pairs = load_model_synonyms(spark, model, stored, start_rank=4 * 10**15, neighbours=3).read()
     expected = {
         "car": ["NASA", "Car", "auto"],
         "auto": ["NASA", "car", "Car"],
@@ -75,7 +76,8 @@ def test_a_repeated_backfill_adds_only_new_files(spark, tmp_path, run):
     assert_rows(stored.select("id", "matched_queries"), [(1, 2), (1, 2), (2, 0)])
     delivered = layouts.DELIVERIES.at(spark, tmp_path / "deliveries").read()
     assert_rows(delivered.select("query_id", "text"), [("q", "car"), ("r", "car")] * 2)
-    assert_rows(layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read().select("raw_text"), [("{bad",)])
+    rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
+    assert_rows(rejects.select("raw_text"), [("{bad",)])
 
 
 def test_compaction_remembers_copies_and_deletions_across_overlapping_runs(spark, tmp_path):
@@ -97,7 +99,8 @@ def test_corpus_files_are_loaded_compacted_and_read_from_the_command_line(spark,
     main(["read-table", "--layout=corpus", f"--path={tmp_path}/corpus", "--where=line_key = '7'"])
     shown = capsys.readouterr().out
     assert "[it, 5, 30]" in shown and "other" not in shown
-    assert_rows(layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read().select("raw_text"), [("no colon",)])
+    rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
+    assert_rows(rejects.select("raw_text"), [("no colon",)])
 
 
 @pytest.mark.parametrize("more_synonyms", [0, 2000])
@@ -114,7 +117,8 @@ def test_an_index_of_unicode_words_is_searched_with_all_synonyms(spark, tmp_path
 
 def test_a_query_is_saved_from_the_command_line(spark, tmp_path, awkward_dir):
     main(["query", "equivalent_queries", f"--data-dir={awkward_dir}", f"--save-to={tmp_path}/result"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/result"), rows_of(registry.equivalent_queries(spark, awkward_dir)))
+    expected = rows_of(registry.equivalent_queries(spark, awkward_dir))
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
 def test_a_stream_is_drained_from_the_command_line(spark, tmp_path):

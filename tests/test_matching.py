@@ -33,7 +33,8 @@ def test_expanded_queries_find_posts_without_the_searched_word(spark):
     texts = ["My CAR is a great auto", "Two cars and a racecar", "So glad about the #truck"]
     texts += ["joyful in New York", "the car's zebra stripes", "#new_york bound"]
     matches = matching.match_marking_exact(frame(spark, enumerate(texts, 1), POSTS), registry)
-    assert_rows(matches, [(1, "q1", True), (3, "q1", False), (3, "q2", False), (5, "q3", True), (6, "q5", False)])
+    by_synonym = [(3, "q1", False), (3, "q2", False), (6, "q5", False)]
+    assert_rows(matches, [(1, "q1", True), (5, "q3", True), *by_synonym])
 
 
 WORD = st.sampled_from(["a", "b", "c", "é", "A", ""])

@@ -30,11 +30,11 @@ def unit_model(data_dir):
 
 def ranked_neighbours(units):
     """For each word, all others as (score, word), best first."""
-    scores = (np.array(list(units.values())) @ np.array(list(units.values())).T).round(6).tolist()
-    return {
-        word: sorted(((s, other) for s, other in zip(row, units) if other != word), key=lambda p: (-p[0], p[1]))
-        for word, row in zip(units, scores)
-    }
+    matrix, ranked = np.array(list(units.values())), {}
+    for word, scores in zip(units, (matrix @ matrix.T).round(6).tolist()):
+        others = (pair for pair in zip(scores, units) if pair[1] != word)
+        ranked[word] = sorted(others, key=lambda pair: (-pair[0], pair[1]))
+    return ranked
 
 
 def assert_nearly_the_nearest(found, ranked):
@@ -85,6 +85,16 @@ def test_approximate_neighbours_reach_their_recall(spark, data_dir):
     assert len(set(found)) == len(found) >= 0.9 * len(true_pairs) > 0
 
 
+def test_a_few_similar_pairs_are_found_among_many_unrelated_words(spark):
+    noise = np.random.default_rng(0)
+    vectors = noise.normal(size=(3000, 64))
+    vectors[:40] = vectors[40:80] + noise.normal(scale=0.5, size=(40, 64))
+    rows = [(f"w{i:04}", i, vector) for i, vector in enumerate(vectors.tolist())]
+    found = rows_of(approximate_neighbours.similar_pairs(frame(spark, rows, schemas.WORD_VECTORS)))
+    assert {pair[:2] for pair in found} <= {(f"w{i:04}", f"w{i + 40:04}") for i in range(40)}
+    assert len(found) >= 36
+
+
 def test_themes_are_settled_around_their_means(spark, data_dir, tmp_path):
     units = unit_model(data_dir)
     words, clusters, distances = zip(*rows_of(model.cluster_word_vectors(spark, data_dir, str(tmp_path))))
@@ -97,7 +107,8 @@ def test_themes_are_settled_around_their_means(spark, data_dir, tmp_path):
     assert np.allclose(distances, own)
     assert np.mean(own <= to_means.min(axis=1)) >= 0.95
     assert set(used) <= set(range(50)) and (len(words) < 500 or len(used) >= 45)
-    assert len({(*point, number) for point, number in zip(points, clusters)}) == len(np.unique(points, axis=0))
+    placements = {(*point, number) for point, number in zip(points, clusters)}
+    assert len(placements) == len(np.unique(points, axis=0))
     centres = sorted(rows_of(layouts.THEME_CENTRES.at(spark, tmp_path / "centres").read()))
     assert np.allclose([centre for _, _, centre in centres], means)
 
@@ -118,7 +129,8 @@ def test_compression_loses_the_least_possible_and_can_be_reloaded(spark, data_di
 
 def test_trained_vectors_put_unseen_dictionary_pairs_close(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
-    trained = sorted(rows_of(model.train_word_vectors(spark, data_dir, str(tmp_path))), key=lambda row: row[2])
+    trained = rows_of(model.train_word_vectors(spark, data_dir, str(tmp_path)))
+    trained.sort(key=lambda row: row[2])
     counts = Counter(token for *_, tokens in rows_of(run_sql(TOKENIZED_LINES, data_dir)) for token in tokens)
     frequent = sorted((-count, word) for word, count in counts.items() if count >= 5)
     assert [row[:3] for row in trained] == [(word, -count, n) for n, (count, word) in enumerate(frequent)]
@@ -145,11 +157,11 @@ def test_a_word_that_always_stands_alone_still_gets_a_vector(spark, tmp_path):
 def suggestions(spark, data_dir):
     """The suggestions per new word, checked for their form."""
     known = {word for (word,) in rows_of(run_sql("SELECT word FROM word_vectors", data_dir))}
-    frequent = run_sql(f"WITH {POSTS} SELECT term FROM postings GROUP BY term HAVING count(*) >= 20", data_dir)
+    frequent = f"WITH {POSTS} SELECT term FROM postings GROUP BY term HAVING count(*) >= 20"
     lists = defaultdict(list)
     for word, *entry in sorted(rows_of(model.learn_synonyms_for_new_words(spark, data_dir))):
         lists[word].append(entry)
-    assert set(lists) == {term for (term,) in rows_of(frequent)} - known
+    assert set(lists) == {term for (term,) in rows_of(run_sql(frequent, data_dir))} - known
     for entries in lists.values():
         numbers, synonyms, scores = zip(*entries)
         assert numbers == tuple(range(1, min(10, len(known)) + 1))
@@ -201,7 +213,8 @@ def test_the_pair_classifier_labels_all_pairs_and_beats_the_cosine(spark, data_d
     report = layouts.CLASSIFIER_QUALITY.at(spark, tmp_path / "quality").read().first()
     assert report.area_under_roc == pytest.approx(area_under_roc(probabilities), abs=0.01)
 
-    saved = synonym_filter.PairClassifier.from_row(layouts.PAIR_CLASSIFIER.at(spark, tmp_path / "classifier").read())
+    stored = layouts.PAIR_CLASSIFIER.at(spark, tmp_path / "classifier").read()
+    saved = synonym_filter.PairClassifier.from_row(stored)
     later_load = synonym_filter.describe_pairs(*read_inputs(spark, data_dir, "synonym_pairs", "word_vectors"))
     assert later_load.where(saved.probability().between(0, 1)).count() == len(found)
 
@@ -210,7 +223,8 @@ def test_a_words_probabilities_do_not_depend_on_its_own_labels(spark):
     def probabilities(own_label):
         rows = [("own", own_label, [1.0] * len(synonym_filter.FEATURES))]
         rows += [(f"w{i}", 1, [i / 20] * len(synonym_filter.FEATURES)) for i in range(20)]
-        scored, _ = synonym_filter.cross_fit(frame(spark, rows, "word string, label int, features array<double>"))
+        pairs = frame(spark, rows, "word string, label int, features array<double>")
+        scored, _ = synonym_filter.cross_fit(pairs)
         return dict(rows_of(scored.select("word", "probability")))
 
     as_synonym, as_other = probabilities(1), probabilities(0)

@@ -98,7 +98,8 @@ def test_synonym_lines(spark):
 
 def test_keyed_lines(spark):
     valid = [("42:Time: 5pm", "42", ["time", "5pm"]), (":", "", [])]
-    assert_rows(lines.accepted(lines.parse_keyed_lines(frame(spark, [*valid, ("42",)], "line string"))), valid)
+    parsed = lines.parse_keyed_lines(frame(spark, [*valid, ("42",)], "line string"))
+    assert_rows(lines.accepted(parsed), valid)
 
 
 def test_topic_addresses():
@@ -117,6 +118,7 @@ def test_kafka_records_take_the_declared_columns_and_back(spark):
 
     messages = from_kafka_records(records, schemas.STATUS_MESSAGES)
     assert_rows(messages, [(seq, 3, 2, at(5), request)])
-    assert_rows(from_kafka_records(records, schemas.SUBSCRIPTION_EVENTS), [(seq, at(5), 7, "café", "subscribe")])
+    events = from_kafka_records(records, schemas.SUBSCRIPTION_EVENTS)
+    assert_rows(events, [(seq, at(5), 7, "café", "subscribe")])
     assert_rows(to_kafka_records(messages), [(None, request)])
     assert_rows(to_kafka_records(messages.withColumn("key", F.lit("k"))), [("k", request)])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearsay.operators.matching import match
 from nearsay.operators.statuses import decode, documents, searchable_posts
@@ -29,7 +30,8 @@ def test_matching_reads_three_columns_and_shuffles_once(spark, sample_dir):
 
 @pytest.mark.parametrize("query", [search.explain_matches, search.match_as_of, search.match_phrase_terms])
 def test_large_matching_is_equi_joins_without_python(spark, sample_dir, like_large_data, query):
-    assert not re.search("NestedLoop|Cartesian|Python|Arrow|SinglePartition", executed_plan(query(spark, sample_dir)))
+    plan = executed_plan(query(spark, sample_dir))
+    assert not re.search("NestedLoop|Cartesian|Python|Arrow|SinglePartition", plan)
 
 
 def test_filters_do_not_repeat_the_json_parse(spark, sample_dir):
@@ -40,7 +42,7 @@ def test_filters_do_not_repeat_the_json_parse(spark, sample_dir):
 def test_an_index_lookup_reaches_the_sorted_files(spark, sample_dir, like_large_data):
     entries = index.build_inverted_index(spark, sample_dir)
     assert "EqualTo(term,car)" in executed_plan(entries.where("term = 'car'"))
-    by_file = entries.selectExpr("input_file_name() AS file", "term", "term AS last").groupBy("file")
-    spans = sorted((row["min(term)"], row["max(last)"]) for row in by_file.agg({"term": "min", "last": "max"}).collect())
+    by_file = entries.withColumn("file", F.input_file_name()).groupBy("file")
+    spans = sorted(by_file.agg(F.min("term"), F.max("term")).drop("file").collect())
     assert len(spans) > 1
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))

@@ -83,13 +83,15 @@ def test_queries_apply_from_the_next_batch_and_keep_their_expansion(spark, tmp_p
 
 
 def test_subscribe_requests_reach_the_registry(spark, tmp_path, send):
-    events = [(1, at(0), 7, "car", "subscribe"), (2, at(1), 7, "bus", "unsubscribe"), (3, at(2), 7, "", "subscribe")]
+    events = [(1, at(0), 7, "car", "subscribe"), (2, at(1), 7, "bus", "unsubscribe")]
+    events += [(3, at(2), 7, "", "subscribe")]
     requests, topic = send("requests", schemas.SUBSCRIPTION_EVENTS, *events), f"{tmp_path}/topic"
     dictionary = write_file(tmp_path / "pairs.parquet", [("car", "auto", 1.0)], schemas.SYNONYM_PAIRS)
     registry, quarantine = f"{tmp_path}/registry", f"{tmp_path}/quarantine"
 
     start_subscription_requests(spark, requests, topic, f"{tmp_path}/a", drain=True).awaitTermination()
-    start_registration(spark, topic, dictionary, registry, quarantine, f"{tmp_path}/b", True).awaitTermination()
+    job = start_registration(spark, topic, dictionary, registry, quarantine, f"{tmp_path}/b", drain=True)
+    job.awaitTermination()
 
     assert_rows(layouts.REGISTRY.at(spark, registry).read(), [("car", ["car", "auto"], 1)])
     assert_rows(layouts.QUARANTINE.at(spark, quarantine).read(), [("query_messages", 3, "empty_key", ":")])
@@ -99,10 +101,12 @@ def test_a_late_post_joins_two_bursts(spark, tmp_path, send, car_registry):
     def bursts_after(*seconds):
         statuses = send("statuses", schemas.STATUSES, *car_posts(*seconds))
         places = f"{tmp_path}/runs", f"{tmp_path}/bursts", f"{tmp_path}/checkpoint"
-        start_match_bursts(spark, statuses, car_registry, *places, least_posts=2, drain=True).awaitTermination()
+        job = start_match_bursts(spark, statuses, car_registry, *places, least_posts=2, drain=True)
+        job.awaitTermination()
         return layouts.MATCH_RUNS.at(spark, tmp_path / "bursts").read()
 
-    assert_rows(bursts_after(0, 600, 1800, 1801, 2402), [("q", at(0), at(600), 2), ("q", at(1800), at(1801), 2)])
+    apart = [("q", at(0), at(600), 2), ("q", at(1800), at(1801), 2)]
+    assert_rows(bursts_after(0, 600, 1800, 1801, 2402), apart)
     assert_rows(bursts_after(1200, 0), [("q", at(0), at(1801), 5)])
 
 
@@ -111,7 +115,8 @@ def test_late_posts_take_a_query_out_of_the_next_hours_trends(spark, tmp_path, s
         statuses = send("statuses", schemas.STATUSES, *car_posts(*seconds))
         places = f"{tmp_path}/counts", f"{tmp_path}/trends", f"{tmp_path}/checkpoint"
         start_trending_queries(spark, statuses, car_registry, *places, drain=True).awaitTermination()
-        return layouts.TRENDS.at(spark, tmp_path / "trends").read().selectExpr("hour_start", "inline(leaders)")
+        trends = layouts.TRENDS.at(spark, tmp_path / "trends").read()
+        return trends.selectExpr("hour_start", "inline(leaders)")
 
     assert_rows(trends_after(3600), [(at(3600), 1, "q", 1, 0)])
     assert_rows(trends_after(10), [(at(0), 1, "q", 1, 0)])

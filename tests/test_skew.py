@@ -1,7 +1,7 @@
 """The building blocks for hot keys: right results, and work that really is spread."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, cycle, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +43,15 @@ def test_a_crowded_key_fans_out_in_several_tasks(spark, like_large_data):
     assert max(per_task) < 0.6 * sum(per_task)
 
 
+def test_rows_without_listeners_stop_before_the_shuffle_if_the_keys_alone_are_small(spark):
+    rows = spark.range(20_000).selectExpr("id AS key")
+    listeners = spark.range(3000).selectExpr("id % 3 AS key", "id AS listener")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        pairs = fan_out(rows, listeners, ["key"])
+        assert "LeftOuter" not in executed_plan(pairs)
+        assert_rows(pairs, listeners.collect())
+
+
 def test_broadcast_is_decided_by_the_exploded_size(spark):
     few = spark.range(10)
     many = few.select(F.explode(F.array_repeat(F.lit("x" * 100), 1000)))
@@ -56,8 +65,8 @@ def test_rows_meet_exactly_the_periods_around_them(spark, any_join_strategy):
     lengths = [0, 1e-6, 1, 1.048576, 17, 5000, 4e8, None]
     starts = [dice.choice([0, -2e9]) + dice.uniform(0, 9000) for _ in range(120)]
     periods = [
-        (dice.randrange(2), i, at(start), None if (length := dice.choice(lengths)) is None else at(start + length))
-        for i, start in enumerate(starts)
+        (dice.randrange(2), i, at(start), None if length is None else at(start + length))
+        for i, (start, length) in enumerate(zip(starts, cycle(lengths)))
     ]
     edges = [edge for period in periods for edge in period[2:] if edge]
     rows = [(key, instant) for key in (0, 1, 2) for instant in edges + [at(-3e9), at(3e9)]]
@@ -85,8 +94,10 @@ def test_runs_are_the_same_whole_and_in_slices(spark, like_large_data, most_per_
     for key, of_key in groupby(events, lambda event: event[0]):
         found = [list(run) for _, run in groupby(of_key, lambda event: event[3])]
         ends = [run[0][1] for run in found[1:]] + [None]
-        expected += [(key, n, r[0][3], len(r), r[0][1], end) for n, (r, end) in enumerate(zip(found, ends), 1)]
-    log = frame(spark, dice.sample(events, len(events)), "key string, sent_at timestamp, seq int, body string")
+        for number, (run, end) in enumerate(zip(found, ends), 1):
+            expected.append((key, number, run[0][3], len(run), run[0][1], end))
+    dice.shuffle(events)
+    log = frame(spark, events, "key string, sent_at timestamp, seq int, body string")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
         assert_rows(runs(log, ["key"], ["body"], most_per_window), expected)
 

@@ -50,7 +50,7 @@ def test_a_failed_replacement_leaves_the_table_readable(table, pairs):
 
 
 def test_many_upserts_are_compacted_and_nothing_is_deleted(table, pairs, monkeypatch):
-    monkeypatch.setattr(store, "WRITES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(store, "MOST_WRITES_TO_FOLD", 2)
     for score in (0.1, 0.2, 0.3):
         assert table.superseded() == []
         table.append(pairs(("a", "b", score)))
@@ -59,12 +59,25 @@ def test_many_upserts_are_compacted_and_nothing_is_deleted(table, pairs, monkeyp
     assert len(list(Path(table.path).glob("write=*/_SUCCESS"))) == 4
 
 
+def test_merging_small_writes_leaves_a_large_one_alone_and_keeps_withdrawals(spark, tmp_path, monkeypatch):
+    def runs(ids, posts):
+        instants = (f"timestamp_seconds(id) AS {name}" for name in ("started_at", "ended_at"))
+        return ids.selectExpr("md5(string(id)) AS query_id", *instants, f"{posts}L AS posts")
+
+    monkeypatch.setattr(store, "MOST_WRITES_TO_FOLD", 2)
+    table = layouts.MATCH_RUNS.at(spark, tmp_path).append(runs(spark.range(5000), 7), "large")
+    table.append(runs(spark.range(0, 1), -7)).append(runs(spark.range(1, 2), -7))
+    assert len(table.superseded()) == 2 and not any(path.endswith("large") for path in table.superseded())
+    assert table.read().count() == 4998
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_on_a_cluster_scratch_space_is_the_shared_folder_or_nothing():
-    assert new_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/n")
+    folder = new_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}))
+    assert folder.startswith("hdfs:///shared/nearsay-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(cluster_session({}))

@@ -38,15 +38,16 @@ def failing_outputs():
     """Under the folders in this set, each table's next append dies just short of its marker."""
     folders, has_failed, write = set(), set(), Table._write
 
-    def write_or_fail(table, rows, mode, label):
-        write(table, rows, mode, label)
-        if label and table.path not in has_failed and folders & set(Path(table.path).parents):
+    def write_or_fail(table, rows, label, first=None):
+        write(table, rows, label, first)
+        if first is None and table.path not in has_failed and folders & set(Path(table.path).parents):
             has_failed.add(table.path)
             (max(Path(table.path).glob("write=*")) / "_SUCCESS").unlink()
             raise OSError("staged failure")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_write", write_or_fail)
+        patch.setattr("nearsay.sources.store.MOST_WRITES_TO_FOLD", 2)
         yield folders
 
 
@@ -71,7 +72,7 @@ def test_shuffled_instalments_with_failures(
             if instalment == 1:
                 failing_outputs.add(output)
             result = run_until_it_succeeds(lambda: query(spark, str(data), str(output)))
-        appends = list(output.rglob("write=*-append-*"))
+        appends = list(output.rglob("write=*-append.*"))
         assert not appends or not all((folder / "_SUCCESS").exists() for folder in appends)
         if query is streams.stream_deliver_once:
             assert_delivered_once(result, awkward_dir)
