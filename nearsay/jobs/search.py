@@ -13,6 +13,7 @@ from nearsay.operators.lines import parse_query_messages, parse_synonym_lines, r
 from nearsay.operators.matching import match_marking_exact
 from nearsay.operators.registry import current_registrations
 from nearsay.operators.statuses import decode, documents
+from nearsay.session import concurrently
 from nearsay.sources.scratch import cached
 from nearsay.sources.store import Table
 
@@ -39,15 +40,20 @@ def search_from_scratch(
     quarantine = layouts.QUARANTINE.at(spark, f"{output}/quarantine")
     deliveries = layouts.MATCHED_POSTS.at(spark, f"{output}/deliveries")
 
-    dictionary.replace(upsert_pairs(model_dictionary(vectors, vectors), file_dictionary(synonym_lines)))
-    registry.replace(expand(current_registrations(query_messages), dictionary.read()))
-    with cached(decode(status_messages)) as decoded:
-        store.replace(documents(decoded))
-        quarantine.replace(
-            rejected(decoded, "status_messages")
-            .union(rejected(parse_query_messages(query_messages), "query_messages"))
-            .union(rejected(parse_synonym_lines(synonym_lines), "synonym_lines"))
-        )
+    def prepare_queries() -> None:
+        dictionary.replace(upsert_pairs(model_dictionary(vectors, vectors), file_dictionary(synonym_lines)))
+        registry.replace(expand(current_registrations(query_messages), dictionary.read()))
+
+    def take_in_posts() -> None:
+        with cached(decode(status_messages)) as decoded:
+            store.replace(documents(decoded))
+            quarantine.replace(
+                rejected(decoded, "status_messages")
+                .union(rejected(parse_query_messages(query_messages), "query_messages"))
+                .union(rejected(parse_synonym_lines(synonym_lines), "synonym_lines"))
+            )
+
+    concurrently(spark, prepare_queries, take_in_posts)
     texts = store.read().select("id", "text")
     return deliveries.replace(match_marking_exact(texts, registry.read()))
 

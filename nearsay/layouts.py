@@ -5,8 +5,6 @@ Open one with ``LAYOUT.at(spark, path)``, and get its current rows with ``.read(
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +12,17 @@ from nearsay.operators.delivery import newest_entries
 from nearsay.operators.ranking import latest
 from nearsay.operators.subscriptions import last_choices
 from nearsay.sources import schemas
-from nearsay.sources.store import WRITE_NO, Layout
-
-Fold = Callable[[DataFrame], DataFrame]
+from nearsay.sources.store import WRITE_NO, Layout, Transform
 
 
-def _per(*keys: str, **aggregates: str) -> Fold:
+def _per(*keys: str, **aggregates: str) -> Transform:
     """Combine the rows of each key, with one SQL aggregate for every other column."""
     return lambda rows: rows.groupBy(*keys).agg(
         *(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
     )
 
 
-def _net(amount: str) -> Fold:
+def _net(amount: str) -> Transform:
     """Add up signed amounts, so that a row is withdrawn by writing it again with the opposite."""
 
     def fold(rows: DataFrame) -> DataFrame:
@@ -43,7 +39,7 @@ def _keep_all(rows: DataFrame) -> DataFrame:
 
 _POST = "id bigint, text string, username string, hashtags string"
 
-QUARANTINE = Layout("source_table string, record_id bigint, reason string, raw_text string")
+QUARANTINE = Layout("source_table string, record_id bigint, reason string, raw_text string, file string")
 INPUT_COUNTS = Layout("source_table string, accepted bigint, rejected bigint")
 
 # Words and synonyms
@@ -109,6 +105,7 @@ TERM_STATISTICS = Layout(
         last_seen="max(last_seen)",
     ),
 )
+BATCH_SIZES = Layout("batch string, records bigint")
 TOPIC_FLOW = Layout(
     "topic_partition int, hour_start timestamp, records bigint,"
     " first_offset bigint, last_offset bigint",

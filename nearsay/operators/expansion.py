@@ -32,7 +32,12 @@ def usable_pairs(dictionary: DataFrame, queries: DataFrame | None = None) -> Dat
 
 def expand(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the list ``terms`` that the registry stores: the body, then synonyms by ascending score."""
-    lists = synonym_lists(usable_pairs(dictionary, queries)).selectExpr("word AS body", "synonyms")
+    return expand_with(queries, usable_pairs(dictionary, queries))
+
+
+def expand_with(queries: DataFrame, usable: DataFrame) -> DataFrame:
+    """Like :func:`expand`, from pairs that :func:`usable_pairs` has picked already."""
+    lists = synonym_lists(usable).selectExpr("word AS body", "synonyms")
     return skew_join(queries, lists, ["body"], "left").selectExpr(
         *queries.columns, "concat(array(body), coalesce(synonyms, array())) AS terms"
     )

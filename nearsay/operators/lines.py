@@ -58,6 +58,7 @@ def rejected(parsed: DataFrame, source: str) -> DataFrame:
         F.col(record_id).alias("record_id"),
         "reason",
         F.col(raw_text).alias("raw_text"),
+        F.expr("file" if "file" in parsed.columns else "string(NULL) AS file"),
     )
 
 

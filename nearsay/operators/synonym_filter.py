@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from nearsay.operators.dictionary import FILE_SCORE
 from nearsay.operators.joins import skew_join
 from nearsay.operators.neighbours import with_cosines
+from nearsay.session import concurrently
 
 FOLDS = 4
 
@@ -99,9 +99,8 @@ def cross_fit(pairs: DataFrame, folds: int = FOLDS) -> tuple[DataFrame, PairClas
     pairs = pairs.withColumn("fold", F.pmod(F.xxhash64("word"), F.lit(folds)))
     labelled = pairs.where("label IS NOT NULL")
     training_sets = [labelled.where(F.col("fold") != fold) for fold in range(folds)] + [labelled]
-    with ThreadPoolExecutor(len(training_sets)) as pool:
-        fit = inheritable_thread_target(pairs.sparkSession)(PairClassifier.fit)
-        *held_out, final = pool.map(fit, training_sets)
+    fits = (partial(PairClassifier.fit, examples) for examples in training_sets)
+    *held_out, final = concurrently(pairs.sparkSession, *fits)
     by_fold = (F.when(F.col("fold") == fold, model.probability()) for fold, model in enumerate(held_out))
     return pairs.withColumn("probability", F.coalesce(*by_fold)).drop("fold"), final
 

@@ -33,7 +33,7 @@ def quarantine_bad_input(spark: SparkSession, data_dir: str, output: str | None
     output = output or new_folder(spark)
     inputs = {name: read_input(spark, data_dir, name) for name in PARSERS}
     table = validate_inputs(spark, inputs, f"{output}/quarantine", f"{output}/counts")
-    return table.read().drop("raw_text")
+    return table.read().select("source_table", "record_id", "reason")
 
 
 def backfill_archive_to_store(

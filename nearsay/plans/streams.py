@@ -36,12 +36,16 @@ def stream_region_feed_to_topic(
 def stream_topic_record_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The post topic's records and offsets per partition and hour, as kept in ``flow``."""
+    """The post topic's records and offsets per partition and hour, as kept in ``flow``.
+
+    Also writes the size of each of the ``batches``.
+    """
     output = output or new_folder(spark)
     feed.start_topic_monitor(
         spark,
         topic=input_path(data_dir, "status_messages"),
         flow=f"{output}/flow",
+        batches=f"{output}/batches",
         checkpoint=f"{output}/checkpoint",
         drain=True,
     ).awaitTermination()

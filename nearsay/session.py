@@ -1,12 +1,17 @@
-"""The Spark session that the command line uses. The library works with any other session too."""
+"""Starting and steering Spark sessions. The library works with any session that it is given."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_Result = TypeVar("_Result")
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,6 +46,13 @@ def unset_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
+    """Run independent steps as concurrent Spark jobs. An error is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and put the earlier values back after it."""

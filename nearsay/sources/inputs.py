@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearsay.sources.schemas import INPUT_TABLES
 
@@ -24,19 +23,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of UTF-8 text files: ``line_id``, ``loaded_at`` and ``line``."""
-    return as_lines(spark.read.text(folder))
+    """The lines of a folder of UTF-8 text files, each with its ``file``.
 
-
-def as_lines(text_scan: DataFrame) -> DataFrame:
-    """Shape a scan of text files like a table of lines.
-
-    Files are read in parallel splits, so a line has no number; it is dated by its file.
+    Files are read in parallel splits, so a line has no ``line_id``. ``loaded_at`` is its file's time.
     """
-    return text_scan.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        F.col("value").alias("line"),
+    return spark.read.text(folder).selectExpr(
+        "bigint(NULL) AS line_id",
+        "_metadata.file_modification_time AS loaded_at",
+        "value AS line",
+        "_metadata.file_path AS file",
     )
 
 
@@ -45,6 +40,6 @@ def on_all_cores(rows: DataFrame, key: str, below_bytes: int = 256 * 1024**2) ->
 
     Spark would give it only a task or two. A large table has splits enough, and is left unshuffled.
     """
-    if rows.isStreaming or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() >= below_bytes:
+    if rows._jdf.queryExecution().analyzed().stats().sizeInBytes() >= below_bytes:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

@@ -28,6 +28,8 @@ MOST_WRITES_TO_FOLD = 32
 
 _FOLDER = re.compile(r"write=(?P<number>\d{10})-from-(?P<first>\d+)-(?P<label>[\w.-]+)")
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,7 +42,7 @@ class Layout:
     """
 
     schema: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
+    fold: Transform | None = None
     sort_by: tuple[str, ...] = ()
 
     def at(self, spark: SparkSession, path: str) -> Table:
@@ -64,12 +66,12 @@ class Table:
     path: str
     layout: Layout
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The current rows, which later writes leave alone; none if nothing is stored yet.
 
-        With ``keys``, a few rows of key columns, only the rows that have those keys are folded.
+        ``narrow`` picks the keys of interest ahead of the fold, so that no others are shuffled.
         """
-        return self._read(self._current(), keys)
+        return self._read(self._current(), narrow)
 
     def follow(self) -> DataFrame:
         """The appended rows as a stream. Those of a write that failed midway may come twice."""
@@ -121,15 +123,15 @@ class Table:
             start -= 1
         self._write(self._read(writes[start:]), "merge", writes[start].first)
 
-    def _read(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
+    def _read(self, writes: list[_Write], narrow: Transform | None = None) -> DataFrame:
         paths = [path for write in writes for path in write.paths]
         rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
         columns, must_fold = rows.columns, self.layout.fold and len(writes) > 1
         if must_fold:
             number = F.regexp_extract("_metadata.file_path", r"/write=(\d+)-[^/]*/[^/]*$", 1)
             rows = rows.withColumn(WRITE_NO, F.zeroifnull(number.try_cast("bigint")))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if narrow:
+            rows = narrow(rows)
         return (self.layout.fold(rows) if must_fold else rows).select(columns)
 
     def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:

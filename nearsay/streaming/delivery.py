@@ -15,6 +15,7 @@ from nearsay.operators.delivery import address, feeds, match_texts, with_match_c
 from nearsay.operators.lines import rejected
 from nearsay.operators.matching import match
 from nearsay.operators.statuses import LANGUAGE, decode, documents, in_language
+from nearsay.session import concurrently
 from nearsay.sources import schemas
 from nearsay.sources.scratch import cached
 from nearsay.sources.topics import Topic, open_topic
@@ -47,9 +48,12 @@ def start_store_and_deliver(
     def store_and_deliver(decoded: DataFrame, label: str) -> None:
         posts = documents(decoded, lang=lang)
         with cached(match_texts(posts, queries.read(), pattern)) as matches:
-            stored.append(with_match_count(posts, matches), label)
-            delivered.append(address(posts, matches), label)
-        rejects.append(rejected(decoded, "status_messages"), label)
+            concurrently(
+                spark,
+                lambda: stored.append(with_match_count(posts, matches), label),
+                lambda: delivered.append(address(posts, matches), label),
+                lambda: rejects.append(rejected(decoded, "status_messages"), label),
+            )
 
     decoded = decode(open_topic(topic).read_stream(spark, schemas.MESSAGES))
     return for_each_batch(decoded, store_and_deliver, checkpoint, drain, interval)

@@ -10,6 +10,7 @@ from nearsay import layouts
 from nearsay.functions.clock import utc_hour
 from nearsay.functions.geo import FEED_REGION, Region
 from nearsay.operators.statuses import LANGUAGE, decode, in_language, in_region
+from nearsay.session import concurrently
 from nearsay.sources import schemas
 from nearsay.sources.topics import Topic, open_topic
 from nearsay.streaming.runner import for_each_batch, start
@@ -32,10 +33,11 @@ def start_region_feed(
 
 
 def start_topic_monitor(
-    spark: SparkSession, topic: Topic | str, flow: str, checkpoint: str, drain: bool = False
+    spark: SparkSession, topic: Topic | str, flow: str, batches: str, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
-    """Count a topic's records and offsets per partition and hour, and log each batch's size."""
+    """Count a topic's records and offsets per partition and hour, and the records of each batch."""
     table = layouts.TOPIC_FLOW.at(spark, flow)
+    sizes = layouts.BATCH_SIZES.at(spark, batches)
 
     def count(records: DataFrame, label: str) -> None:
         counts = records.groupBy("topic_partition", utc_hour("arrived_at").alias("hour_start")).agg(
@@ -43,7 +45,8 @@ def start_topic_monitor(
             F.min("topic_offset").alias("first_offset"),
             F.max("topic_offset").alias("last_offset"),
         )
-        table.append(counts, label)
+        size = records.select(F.lit(label).alias("batch"), F.count("*").alias("records"))
+        concurrently(spark, lambda: table.append(counts, label), lambda: sizes.append(size, label))
 
     addresses = open_topic(topic).read_stream(spark, schemas.STATUS_MESSAGES).drop("seq", "payload")
     return for_each_batch(addresses, count, checkpoint, drain)

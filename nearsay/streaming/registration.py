@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
-from nearsay.operators.expansion import expand
+from nearsay.operators.expansion import expand_with, usable_pairs
 from nearsay.operators.lines import parse_query_messages, rejected
 from nearsay.operators.registry import current_registrations
 from nearsay.operators.subscriptions import choices, last_choices, registration_requests
+from nearsay.session import concurrently
 from nearsay.sources import schemas
 from nearsay.sources.store import Table
 from nearsay.sources.topics import Topic, open_topic
@@ -37,8 +38,11 @@ def start_registration(
     rejects = layouts.QUARANTINE.at(spark, quarantine)
 
     def register(messages: DataFrame, label: str) -> None:
-        rejects.append(rejected(parse_query_messages(messages), "query_messages"), label)
-        queries.append(expand_from(current_registrations(messages), synonyms), label)
+        concurrently(
+            spark,
+            lambda: queries.append(expand_from(current_registrations(messages), synonyms), label),
+            lambda: rejects.append(rejected(parse_query_messages(messages), "query_messages"), label),
+        )
 
     messages = open_topic(topic).read_stream(spark, schemas.MESSAGES)
     return for_each_batch(messages, register, checkpoint, drain, interval)
@@ -46,7 +50,7 @@ def start_registration(
 
 def expand_from(queries: DataFrame, dictionary: Table) -> DataFrame:
     """Expand a batch of queries, taking from the stored dictionary only the words they ask for."""
-    return expand(queries, dictionary.read(keys=queries.selectExpr("body AS word").distinct()))
+    return expand_with(queries, dictionary.read(lambda pairs: usable_pairs(pairs, queries)))
 
 
 def start_subscription_requests(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nearsay.operators.statuses import searchable_posts
+from nearsay.operators.statuses import LANGUAGE
 from nearsay.session import session_settings, unset_settings
 from nearsay.sources import schemas
 from nearsay.sources.scratch import cached
@@ -75,9 +75,12 @@ def for_each_batch(
     return start(stream.sparkSession, stream.writeStream.foreachBatch(run), checkpoint, drain, interval)
 
 
-def new_posts(spark: SparkSession, statuses: Topic | str) -> DataFrame:
+def new_posts(spark: SparkSession, statuses: Topic | str, lang: str = LANGUAGE) -> DataFrame:
     """A stream of ``id``, ``text`` and ``created_at`` that has each post once. State is the ids."""
-    return searchable_posts(open_topic(statuses).read_stream(spark, schemas.STATUSES), "created_at")
+    stream = open_topic(statuses).read_stream(spark, schemas.STATUSES).where(F.col("lang") == lang)
+    # Only under a new name does a batch remember that it is partitioned by id, which saves a shuffle.
+    unseen = stream.selectExpr("id AS status_id", "text", "created_at").dropDuplicates(["status_id"])
+    return unseen.withColumnRenamed("status_id", "id")
 
 
 def time_span(rows: DataFrame, instant: Column | str) -> tuple[Column, Column]:

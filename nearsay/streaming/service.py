@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
-from nearsay.operators.index import postings
 from nearsay.operators.joins import join_during, skew_join
 from nearsay.operators.lines import accepted, parse_query_messages, rejected
+from nearsay.operators.matching import match_terms
 from nearsay.operators.statuses import decode, documents
 from nearsay.operators.subscriptions import choices, periods, registration_requests
 from nearsay.operators.timeline import runs
+from nearsay.session import concurrently
 from nearsay.sources import schemas
+from nearsay.sources.scratch import materialize
 from nearsay.sources.store import Table
 from nearsay.sources.topics import Topic, open_topic
 from nearsay.streaming.delivery import start_store_and_deliver
 from nearsay.streaming.registration import expand_from, start_registration
 from nearsay.streaming.runner import POST_INTERVAL, QUERY_INTERVAL, for_each_batch, time_span
 
+# A query, and the hash of a list of terms that it has had.
+_VERSION = ["query_id", "expansion"]
+
 
 def start_live_service(
     spark: SparkSession,
@@ -111,39 +116,49 @@ class _EventTimeService:
         posts = documents(decoded, "arrived_at")
         rejects = rejected(messages, "subscription_events").union(rejected(decoded, "status_messages"))
 
-        self.quarantine.append(rejects, label)
-        self.registry.append(expand_from(accepted(messages), self.dictionary), label)
-        self.subscriptions.append(choices(events), label)
-        self.store.append(posts, label)
+        concurrently(
+            batch.sparkSession,
+            lambda: self.registry.append(expand_from(accepted(messages), self.dictionary), label),
+            lambda: self.subscriptions.append(choices(events), label),
+            lambda: self.store.append(posts, label),
+            lambda: self.quarantine.append(rejects, label),
+        )
         # Last, so that a replay finds the logs with this batch and the deliveries without it.
         touched = choices(events).select("query_id", "sent_at")
         touched = touched.union(accepted(messages).select("query_id", "sent_at"))
         self.deliveries.append(self._delivery_changes(posts, touched), label)
 
     def _delivery_changes(self, new_posts: DataFrame, touched: DataFrame) -> DataFrame:
-        """Deliver the new posts, and settle the earlier ones anew for the touched queries."""
+        """Deliver the new posts, and settle earlier ones anew for the queries that were ``touched``.
+
+        Only the posts that arrived since the batch's oldest request are read again, and only the
+        histories of the queries that some post hits are put in order.
+        """
         since, _ = time_span(touched, "sent_at")
         may_change = F.col("arrived_at") >= since
-        touched = touched.select("query_id").distinct()
         earlier_posts = self.store.read().where(may_change).join(new_posts, "seq", "left_anti")
-        posts = new_posts.withColumn("is_new", F.lit(True)).unionByName(
-            earlier_posts.withColumn("is_new", F.lit(False))
-        )
 
-        versions = runs(self.registry.read(), ["query_id"], ["terms"])
-        versions = skew_join(versions, touched.withColumn("is_touched", F.lit(True)), ["query_id"], "left")
-        terms = versions.selectExpr(
-            "query_id",
-            "valid_from",
-            "valid_to",
-            "explode(terms) AS term",
-            "explode(if(is_touched, array(true, false), array(true))) AS is_new",
-        )
-        tokens = postings(posts.select("seq", "id", "arrived_at", "is_new", "text"))
-        matches = join_during(tokens, terms, ["term", "is_new"], "arrived_at")
-        matches = matches.drop("term", "is_new").distinct()
-        following = periods(self.subscriptions.read()).drop("period_no")
+        log = self.registry.read().withColumn("expansion", F.xxhash64("terms"))
+        hits = _hits(new_posts, log)
+        if not earlier_posts.isEmpty():
+            hits = hits.unionByName(_hits(earlier_posts, _of_queries(log, touched)))
+        hits = materialize(hits)
+
+        versions = runs(_of_queries(log, hits), ["query_id"], ["expansion"]).drop("run_no", "events")
+        matches = join_during(hits, versions, _VERSION, "arrived_at").drop("expansion")
+        following = periods(_of_queries(self.subscriptions.read(), hits)).drop("period_no")
         due = join_during(matches, following, ["query_id"], "arrived_at").withColumn("sign", F.lit(1))
 
-        made = self.deliveries.read(keys=touched).where(may_change).withColumn("sign", F.lit(-1))
-        return self.deliveries.layout.fold(due.unionByName(made))
+        made = self.deliveries.read(lambda rows: _of_queries(rows.where(may_change), touched))
+        return self.deliveries.layout.fold(due.unionByName(made.withColumn("sign", F.lit(-1))))
+
+
+def _hits(posts: DataFrame, log: DataFrame) -> DataFrame:
+    """The posts with each expansion that they match, whether or not it was in force."""
+    expansions = log.select(*_VERSION, "terms").distinct()
+    terms = expansions.select(*_VERSION, F.explode("terms").alias("term"))
+    return match_terms(posts.select("seq", "id", "arrived_at", "text"), terms)
+
+
+def _of_queries(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    return skew_join(rows, queries.select("query_id").distinct(), ["query_id"], "left_semi")

@@ -35,9 +35,9 @@ def start_dictionary_loads(
             F.count("*").alias("line_count"),
         )
         with cached(per_pair) as pairs:
-            known = synonyms.read(keys=pairs.select(*pair)).toDF(*pair, "previous_score")
+            known = synonyms.read(lambda stored: stored.join(pairs, pair, "left_semi"))
             # The record goes first, as the previous scores are gone once the dictionary is written.
-            record.append(pairs.join(known, pair, "left"), label)
+            record.append(pairs.join(known.toDF(*pair, "previous_score"), pair, "left"), label)
             synonyms.append(pairs, label)
 
     listed = file_pairs(open_topic(lines).read_stream(spark, schemas.SYNONYM_LINES))

@@ -100,7 +100,7 @@ def test_corpus_files_are_loaded_compacted_and_read_from_the_command_line(spark,
     shown = capsys.readouterr().out
     assert "[it, 5, 30]" in shown and "other" not in shown
     rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
-    assert_rows(rejects.select("raw_text"), [("no colon",)])
+    assert_rows(rejects.selectExpr("raw_text", "right(file, 7)"), [("no colon", "one.txt")])
 
 
 @pytest.mark.parametrize("more_synonyms", [0, 2000])

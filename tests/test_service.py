@@ -1,7 +1,6 @@
 """The running service, step by step. The posts are made up for the tests."""
 
 import itertools
-import logging
 
 import pytest
 
@@ -94,7 +93,8 @@ def test_subscribe_requests_reach_the_registry(spark, tmp_path, send):
     job.awaitTermination()
 
     assert_rows(layouts.REGISTRY.at(spark, registry).read(), [("car", ["car", "auto"], 1)])
-    assert_rows(layouts.QUARANTINE.at(spark, quarantine).read(), [("query_messages", 3, "empty_key", ":")])
+    rejects = layouts.QUARANTINE.at(spark, quarantine).read()
+    assert_rows(rejects, [("query_messages", 3, "empty_key", ":", None)])
 
 
 def test_a_late_post_joins_two_bursts(spark, tmp_path, send, car_registry):
@@ -132,13 +132,12 @@ def test_arriving_text_files_update_the_dictionary(spark, tmp_path):
     assert_rows(dictionary.read(), [("car", "auto", 1.0), ("car", "bus", 0.25), ("car", "café", 1.0)])
 
 
-def test_each_batch_is_reported_and_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path, send, caplog):
+def test_each_batch_is_reported_and_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path, send):
     send("topic", schemas.STATUS_MESSAGES, (1, 0, 5, at(0), None), (2, 0, 9, at(1), "x"))
     topic = ParquetFolder(send("topic", schemas.STATUS_MESSAGES, (3, 0, 2, at(2), "x")), files_per_batch=1)
     other = send("other", schemas.STATUS_MESSAGES, (4, 0, 11, at(3), "x"))
-    flow = f"{tmp_path}/flow"
-    with caplog.at_level(logging.INFO, "nearsay"):
-        start_topic_monitor(spark, topic, flow, f"{tmp_path}/a", drain=True).awaitTermination()
-        start_topic_monitor(spark, other, flow, f"{tmp_path}/b", drain=True).awaitTermination()
-    assert sorted(line.args[-1] for line in caplog.records if line.name.startswith("nearsay")) == [1, 1, 2]
+    flow, batches = f"{tmp_path}/flow", f"{tmp_path}/batches"
+    start_topic_monitor(spark, topic, flow, batches, f"{tmp_path}/a", drain=True).awaitTermination()
+    start_topic_monitor(spark, other, flow, batches, f"{tmp_path}/b", drain=True).awaitTermination()
+    assert_rows(layouts.BATCH_SIZES.at(spark, batches).read().select("records"), [(2,), (1,), (1,)])
     assert_rows(layouts.TOPIC_FLOW.at(spark, flow).read(), [(0, at(0), 4, 2, 11)])

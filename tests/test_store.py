@@ -26,11 +26,11 @@ def test_a_missing_table_is_empty_unless_required(table):
         table.require()
 
 
-def test_upserts_build_on_plain_files_and_the_newest_wins(spark, table, pairs):
+def test_upserts_build_on_plain_files_and_the_newest_wins(table, pairs):
     write_file(Path(table.path, "old.parquet"), [("a", "b", 0.9), ("x", "y", 0.9)], schemas.SYNONYM_PAIRS)
     table.append(pairs(("a", "b", 0.5), ("a", "c", 0.5))).append(pairs(("a", "c", 0.1)))
     assert_rows(table.read(), [("a", "b", 0.5), ("a", "c", 0.1), ("x", "y", 0.9)])
-    assert_rows(table.read(keys=frame(spark, [("x",)], "word string")), [("x", "y", 0.9)])
+    assert_rows(table.read(lambda rows: rows.where("word = 'x'")), [("x", "y", 0.9)])
 
 
 def test_a_label_is_written_once_even_after_compaction(table, pairs):
