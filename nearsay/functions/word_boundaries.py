@@ -8,22 +8,22 @@ Segments without a letter or digit, such as emoji, are not tokens.
 Java has no Word_Break property, so the classes are spelled out as the annex defines them.
 """
 
-_EXTEND = r"[\p{M}\p{Cf}ﾞﾟ\x{1F3FB}-\x{1F3FF}&&[^​]]"
-_KATAKANA = r"[\p{IsKatakana}〱-〵゛゜゠ーｰ]"
+_EXTEND = r"[\p{M}\p{Cf}\uFF9E\uFF9F\x{1F3FB}-\x{1F3FF}&&[^\u200B]]"
+_KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70]"
 _STANDS_ALONE = r"[\p{IsIdeographic}\p{IsHiragana}]"
 _UNSPACED = (
     r"[\p{L}&&[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}"
     r"\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsAhom}]]"
 )
-_LETTER = rf"[a-z[\p{{IsAlphabetic}}&&[^{_EXTEND}{_KATAKANA}{_STANDS_ALONE}{_UNSPACED}]]׳]"
+_LETTER = rf"[a-z[\p{{IsAlphabetic}}&&[^{_EXTEND}{_KATAKANA}{_STANDS_ALONE}{_UNSPACED}]]\u05F3]"
 _HEBREW_LETTER = r"[\p{IsHebrew}&&\p{Lo}]"
-_DIGIT = r"[\p{Nd}٫]"
-_CONNECTOR = r"[\p{Pc} ]"
+_DIGIT = r"[\p{Nd}\u066B]"
+_CONNECTOR = r"[\p{Pc}\u202F]"
 
 # Punctuation that doesn't end a token when it stands between two letters, two digits or either.
-_MID_LETTER = r":··՟״‧︓﹕："
-_MID_NUMBER = r",;;։،؍٬߸⁄﹐﹔，；"
-_MID_EITHER = r"'.‘’․﹒＇．"
+_MID_LETTER = r":\u00B7\u0387\u055F\u05F4\u2027\uFE13\uFE55\uFF1A"
+_MID_NUMBER = r",;\u037E\u0589\u060C\u060D\u066C\u07F8\u2044\uFE50\uFE54\uFF0C\uFF1B"
+_MID_EITHER = r"'.\u2018\u2019\u2024\uFE52\uFF07\uFF0E"
 
 
 def _run_of(characters: str) -> str:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearsay.functions.literals import look_up
 from nearsay.operators.blocks import BLOCK_ROWS, Kernel, blocks_for, compare_all, compare_tiles
 from nearsay.operators.clustering import first_centres, recentre
 from nearsay.operators.matrices import (
@@ -71,7 +72,7 @@ def similar_pairs(
     cells = _Cells(vectors)
     trial_pairs, depth = _depth_for(cells.trial(kernel), recall)
     if trial_pairs < _LEAST_TRIAL_PAIRS and cells.word_count > TRIAL_WORDS:
-        # Too few to judge by. Nearest words then mostly lie further off, so their depth is a safe one.
+        # Too few to go by. Nearest words then mostly lie further off, so their depth is a safe one.
         nearest = best_neighbours(cells.trial(lambda tile: [tile.best(1)]), 1)
         depth = max(depth, _depth_for(nearest, recall)[1])
     placed = cells.place(depth)
@@ -138,9 +139,9 @@ class _Cells:
         visits = (probes[(first_block <= block) & (block <= last_block)].sum() for block in blocks)
         tiles = np.array([blocks_for(heads, min(n, sizes.sum()), len(blocks), block_rows) for n in visits])
 
-        first_tile, own_tiles = _pick(tiles.cumsum() - tiles, "block"), _pick(tiles, "block")
-        blocks_of_cell = f"sequence({_pick(first_block, 'cell')}, {_pick(last_block, 'cell')})"
-        place_in_line = f"{_pick(starts, 'cell')} + pmod(xxhash64(word), {_pick(sizes, 'cell')})"
+        first_tile, own_tiles = look_up(tiles.cumsum() - tiles, "block"), look_up(tiles, "block")
+        blocks_of_cell = f"sequence({look_up(first_block, 'cell')}, {look_up(last_block, 'cell')})"
+        place_in_line = f"{look_up(starts, 'cell')} + pmod(xxhash64(word), {look_up(sizes, 'cell')})"
         heads = heads.selectExpr(
             "*", f"explode(array_distinct(flatten(transform(cells, cell -> {blocks_of_cell})))) AS block"
         ).selectExpr(*heads.columns, f"{first_tile} + pmod(hash(word), {own_tiles}) AS tile")
@@ -158,8 +159,3 @@ class _Cells:
         for cell, probing, at_home in visits.agg(F.count("*"), F.expr("count_if(depth = 0)")).collect():
             probes[cell], sizes[cell] = probing, at_home
         return probes, sizes.clip(min=1)
-
-
-def _pick(values: np.ndarray, index: str) -> str:
-    """SQL that looks a column up in a short list of integers."""
-    return f"array({', '.join(f'{value}L' for value in values)})[int({index})]"

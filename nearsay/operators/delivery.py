@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.clock import utc_date, utc_hour
@@ -151,5 +151,5 @@ def _followed(registry: DataFrame, followers: DataFrame) -> DataFrame:
     return registry.join(followers.select("query_id").distinct(), "query_id", "left_semi")
 
 
-def _newest_first():
+def _newest_first() -> list[Column]:
     return [F.desc("created_at"), F.desc("id")]

@@ -128,7 +128,7 @@ def as_synonym_lines(dictionary: DataFrame) -> DataFrame:
     return lists.selectExpr("word", "concat(word, ';', array_join(synonyms, ',')) AS line")
 
 
-def judge_by_usage(dictionary: DataFrame, posts: DataFrame, most_share: float = 0.05) -> DataFrame:
+def usage_verdicts(dictionary: DataFrame, posts: DataFrame, most_share: float = 0.05) -> DataFrame:
     """Add the ``posts`` that hold each synonym and a ``verdict``: unseen, too_common or keep."""
     usage = posts_per_term(posts).toDF("synonym", "posts")
     verdict = (

@@ -15,6 +15,9 @@ from nearsay.operators.iteration import iterate
 from nearsay.operators.joins import skew_join
 from nearsay.sources.scratch import materialize, materialize_as_table
 
+# The node that holds the base of all PageRank scores. No link has an empty word at either end.
+_BASE = ""
+
 
 def synonym_groups(dictionary: DataFrame, least_score: float = 0.7) -> DataFrame:
     """The connected components of the strong links, each named by its least word.
@@ -23,9 +26,9 @@ def synonym_groups(dictionary: DataFrame, least_score: float = 0.7) -> DataFrame
     at the least of its group. Their number grows with the logarithm of a chain's length.
     """
     strong = links(dictionary).where(F.col("score") >= least_score)
-    edges = _contract(strong.selectExpr("word", "synonym AS parent"))
+    edges = _collapse(strong.selectExpr("word", "synonym AS parent"))
     while not _are_stars(edges):
-        edges = _contract(_small_star(materialize(_large_star(edges))))
+        edges = _collapse(_small_star(materialize(_large_star(edges))))
     sizes = edges.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
     members = edges.union(sizes.select("parent", "parent"))
     return skew_join(members, sizes, ["parent"]).selectExpr("word", "parent AS group_word", "group_size")
@@ -48,10 +51,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     """Replace the edges in each partition by stars that join the same words, ahead of any shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -67,7 +70,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         children = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch({"word": names.take(children), "parent": names.take(root[children])})
 
-    return materialize_as_table(edges.mapInArrow(contract, "word string, parent string"))
+    return materialize_as_table(edges.mapInArrow(collapse, "word string, parent string"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -80,8 +83,8 @@ def hub_ranks(dictionary: DataFrame, iterations: int = 20, damping: float = 0.85
     """The PageRank ``hub_score`` of every linked word, and the number of words that list it.
 
     A score is what a word receives over links plus a base, the same for all, that brings the total
-    to 1. The base travels as the value of one more node, the empty word, so that an iteration is a
-    single join and sum.
+    to 1. The base travels as the value of one more node, so that an iteration is a single join and
+    sum.
     """
     edges = links(dictionary).selectExpr("word AS source", "synonym AS word")
     nodes = materialize(
@@ -90,23 +93,22 @@ def hub_ranks(dictionary: DataFrame, iterations: int = 20, damping: float = 0.85
         .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("listed_under"))
     )
     even_share = 1 / max(nodes.count(), 1)
-    shares = nodes.select(F.col("word").alias("source"), F.try_divide(F.lit(damping), "outgoing"))
-    flows = skew_join(edges, shares.toDF("source", "weight"), ["source"])
-    # Each link also carries its part of the source's base, and whatever it carries the base loses.
+    shares = nodes.select("word", F.try_divide(F.lit(damping), "outgoing")).toDF("source", "weight")
+    to_word = F.struct("word", "weight")
+    off_the_base = F.struct(F.lit(_BASE).alias("word"), (-even_share * F.col("weight")).alias("weight"))
+    # A link carries a share of both parts of its source's score, and what it carries the base loses.
     flows = (
-        flows.selectExpr("explode(array(source, '')) AS source", "word", "weight")
-        .selectExpr("source", f"stack(2, word, weight, '', -{even_share!r}D * weight) AS (word, weight)")
+        skew_join(edges, shares, ["source"])
+        .withColumn("source", F.explode(F.array("source", F.lit(_BASE))))
+        .select("source", F.inline(F.array(to_word, off_the_base)))
         .groupBy("source", "word")
         .agg(F.sum("weight").alias("weight"))
     )
-
-    def gather(arrived: DataFrame) -> DataFrame:
-        value = f"sum(value * weight) + if(word = '', {even_share!r}D, 0) AS value"
-        return arrived.groupBy("word").agg(F.expr(value))
-
-    start = dictionary.sparkSession.sql("SELECT '' AS word, :base AS value", {"base": even_share})
-    values = iterate(flows, start, gather, iterations)
-    base = values.where("word = ''").select(F.sum("value")).scalar()
+    is_base = F.col("word") == _BASE
+    next_value = (F.expr("sum(value * weight)") + F.when(is_base, even_share).otherwise(0)).alias("value")
+    start = dictionary.sparkSession.sql("SELECT ? AS word, ? AS value", [_BASE, even_share])
+    values = iterate(flows, start, lambda arrived: arrived.groupBy("word").agg(next_value), iterations)
+    base = values.where(is_base).select(F.sum("value")).scalar()
     return nodes.join(values, "word", "left").select(
         "word", (F.zeroifnull("value") + base).alias("hub_score"), "listed_under"
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearsay.functions.literals import look_up
 from nearsay.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,7 +33,9 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _pick(F.min_by, rows, keys, order)
 
 
-def _pick(choose, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("picked"))
     return picked.select(*keys, "picked.*")
@@ -50,10 +52,10 @@ def number_rows(rows: DataFrame, order: Order, number: str) -> DataFrame:
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    found = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
-    sizes, first_serials = ([0] * (1 + max((row[0] for row in found), default=0)) for _ in "ab")
-    for range_no, size, first_serial in found:
-        sizes[range_no], first_serials[range_no] = size, first_serial
-    shifts = (start - first for start, first in zip(accumulate(sizes, initial=0), first_serials))
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
+    shifts, rows_before = {0: 0}, 0
+    summaries = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial"))
+    for range_no, size, first_serial in sorted(summaries.collect()):
+        shifts[range_no] = rows_before - first_serial
+        rows_before += size
+    shift = F.expr(look_up([shifts.get(range_no, 0) for range_no in range(max(shifts) + 1)], "_range"))
     return ranges.withColumn(number, F.col("_serial") + shift).drop("_range", "_serial")

@@ -33,8 +33,8 @@ def best_by_bm25(
     rarity = frequencies.groupBy("term").agg(
         F.log(1 + (total - holding + 0.5) / (holding + 0.5)).alias("rarity")
     )
-    frequency, length = F.col("frequency"), F.col("length")
-    saturation = (k1 + 1) * frequency / (frequency + k1 * (1 - b + b * length / (mean_length or 1.0)))
+    frequency, relative_length = F.col("frequency"), F.col("length") / (mean_length or 1.0)
+    saturation = (k1 + 1) * frequency / (frequency + k1 * (1 - b + b * relative_length))
     weights = skew_join(frequencies, rarity, ["term"]).select(
         "term", "id", (F.col("rarity") * saturation).alias("weight")
     )

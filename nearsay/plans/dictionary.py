@@ -74,9 +74,9 @@ def prune_dictionary(spark: SparkSession, data_dir: str, output: str | None = No
     Writes the ``dictionary`` of the pairs to keep.
     """
     pairs, statuses = read_inputs(spark, data_dir, "synonym_pairs", "statuses")
-    judged = materialize(dictionary.judge_by_usage(pairs, searchable_posts(statuses)))
-    _dictionary_in(spark, output).replace(judged.where("verdict = 'keep'"))
-    return judged.drop("score")
+    rated = materialize(dictionary.usage_verdicts(pairs, searchable_posts(statuses)))
+    _dictionary_in(spark, output).replace(rated.where("verdict = 'keep'"))
+    return rated.drop("score")
 
 
 def rescore_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

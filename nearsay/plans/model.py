@@ -94,7 +94,7 @@ def train_word_vectors(spark: SparkSession, data_dir: str, output: str | None =
 def learn_synonyms_for_new_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Ten model words for each frequent token that the model lacks, judged by how posts use them.
+    """Ten model words for each frequent token that the model lacks, chosen by how posts use them.
 
     Writes the ``suggestions`` as a dictionary.
     """

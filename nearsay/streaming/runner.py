@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearsay.operators.statuses import LANGUAGE
-from nearsay.session import session_settings, unset_settings
+from nearsay.session import is_single_machine, session_settings, unset_settings
 from nearsay.sources import schemas
 from nearsay.sources.scratch import cached
 from nearsay.sources.topics import Topic, open_topic
@@ -44,7 +44,11 @@ def start(
 ) -> StreamingQuery:
     """Start a configured writer."""
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
-    with session_settings(spark, unset_settings(spark, _STATE_SETTINGS)):
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every partition commits its state with every batch, and none are ever merged.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, unset_settings(spark, defaults)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

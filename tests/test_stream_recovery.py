@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from nearsay.plans import streams
 from nearsay.plans.streams_sql import DELIVERED_MESSAGES
 from nearsay.sources.store import Table
+from nearsay.streaming.runner import for_each_batch, new_posts
 from tests.statements import STATEMENTS
 from tests.support import assert_equals_sql, rows_of, run_sql
 
@@ -86,6 +87,21 @@ def test_sample_statuses_are_delivered_once(spark, sample_dir):
     assert_delivered_once(streams.stream_deliver_once(spark, sample_dir), sample_dir)
 
 
+def test_a_batch_whose_cached_blocks_are_lost_is_deduplicated_alike_again(spark, awkward_dir, tmp_path):
+    seen = []
+
+    def lose_blocks_between_two_reads(posts, label):
+        seen.append(rows_of(posts.select("id")))
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        seen.append(rows_of(posts.select("id")))
+
+    posts = new_posts(spark, f"{awkward_dir}/statuses.parquet")
+    for_each_batch(posts, lose_blocks_between_two_reads, str(tmp_path), drain=True).awaitTermination()
+    assert seen == [rows_of(run_sql("SELECT DISTINCT id FROM statuses WHERE lang = 'en'", awkward_dir))] * 2
+
+
 def run_until_it_succeeds(job):
     while True:
         try:

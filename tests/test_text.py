@@ -21,17 +21,17 @@ EXAMPLES = {
     tokens: {
         "My CAR's #Fast @bob e-mail new_york": "my car's fast bob e mail new_york",
         "3.14 1,000 U.S.A. http://t.co/Ab1 café don’t": "3.14 1 000 u.s.a http t.co ab1 café don’t",
-        "ΟΔΟΣ cafés a..b 🔥": "οδος cafe s a b",
+        "ΟΔΟΣ cafe\u0301s a..b 🔥": "οδος cafe s a b",
     },
     phrase_tokens: {"New_York _a__b": "new york a b"},
     ascii_tokens: {
         "John's café-bar isn't O'Shea's #1!": "john caf bar isn't ohea 1",
         "'sup 's ''ss": "up 's",
-        "it’s a b x'és Kİ": "its ab x ki",
+        "it’s a\u00A0b x'és \u212A\u0130": "its ab x ki",
     },
     words: {
         "1,000.5 x.1 a:b 3:15 Can’t": "1,000.5 x 1 a:b 3 15 can’t",
-        "cafés नमस्ते co­op": "cafés नमस्ते co­op",
+        "cafe\u0301s नमस्ते co\u00ADop": "cafe\u0301s नमस्ते co\u00ADop",
         "東京タワーへ ภาษาไทย 한국어": "東 京 タワー へ ภาษาไทย 한국어",
         "_a_1 ___ 👍🏽 צה\"ל": "_a_1 צה\"ל",
     },
@@ -52,7 +52,7 @@ def test_a_very_long_token_stays_whole(spark, tokenizer):
 
 def test_word_pattern_agrees_with_the_boundary_rules_on_random_text(spark):
     dice = random.Random(0)
-    alphabet = "aabéя한𝒳א12٣__''’.:,;\"- \nカーひ字́‍​🔥"
+    alphabet = "aabéя한𝒳א12٣__''’.:,;\"- \nカーひ字\u0301\u200D\u200B🔥"
     texts = ["".join(dice.choices(alphabet, k=dice.randrange(12))) for _ in range(5000)]
     for text, found in zip(texts, tokenize(spark, words, texts)):
         assert found == cut_by_the_rules(text), repr(text)
