@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.vectors import SCORE_DECIMALS
 from nearsay.operators.dictionary import file_pairs, synonym_lists
-from nearsay.operators.joins import fan_out, skew_join
+from nearsay.operators.joins import fan_out, fan_out_method, skew_join
 from nearsay.sources.scratch import materialize
 
 
@@ -78,9 +78,10 @@ def multi_hop_terms(
     steps = steps.where("score > 0").selectExpr("word AS term", "synonym AS next_term", "score")
     bodies = queries.select("body").distinct()
     found = [bodies.selectExpr("body", "body AS term", "0 AS hops", "1D AS strength")]
+    join = fan_out_method(steps)
     for hop in range(1, most_hops + 1):
         walked = (
-            fan_out(found[-1], steps, ["term"])
+            join(found[-1], steps, ["term"])
             .selectExpr("body", "next_term AS term", f"{hop} AS hops", "strength * score AS strength")
             .where(_reaches(F.col("strength"), least_strength))
         )

@@ -42,10 +42,11 @@ def fan_out(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFra
     which adaptive execution does not see, so its listeners are salted into shards and its rows are
     sent to each shard. Keys that are hot among the rows are split by adaptive execution.
     """
-    return _join_for(listeners)(rows, listeners, on)
+    return fan_out_method(listeners)(rows, listeners, on)
 
 
-def _join_for(listeners: DataFrame) -> Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]:
+def fan_out_method(listeners: DataFrame) -> Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]:
+    """The form of :func:`fan_out` that suits these listeners, to measure once and join often."""
     return _broadcast_join if fits_broadcast(listeners) else _sharded_join
 
 
@@ -96,7 +97,7 @@ def join_during(rows: DataFrame, periods: DataFrame, on: Sequence[str], at: str)
             coalesce(shiftright(unix_micros(valid_to) - 1, _cell_bits), 0)
         )) AS _cell""",
     )
-    join = _join_for(cells)
+    join = fan_out_method(cells)
     probes = join(rows, periods.select(*on, "_cell_bits").distinct(), on).selectExpr(
         "*", f"shiftright(unix_micros({at}), _cell_bits) AS _cell"
     )

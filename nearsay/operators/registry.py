@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import tokens
 from nearsay.operators.expansion import expand
-from nearsay.operators.joins import skew_join
+from nearsay.operators.joins import fan_out, skew_join
 from nearsay.operators.lines import accepted, parse_query_messages
 from nearsay.operators.ranking import latest
 from nearsay.operators.timeline import runs
+from nearsay.sources.scratch import materialize
 
 _DISTINCT_TERMS = "array_distinct(array_compact(terms))"
+_TOLERATED_SHARE_OF_COPIES = 0.25
 
 
 def registrations(messages: DataFrame) -> DataFrame:
@@ -92,6 +96,22 @@ def equivalence_groups(registry: DataFrame) -> DataFrame:
     )
 
 
+def once_per_term_list(registry: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``report(registry)``, for a report whose rows per ``query_id`` depend only on the query's terms.
+
+    If many queries are copies of others, only one of each kind is matched, and its rows are handed to
+    the rest. A popular search would otherwise cost its matches once for every client that sent it.
+    """
+    queries, kinds = registry.selectExpr("count(*)", "approx_count_distinct(xxhash64(terms))").first()
+    if kinds >= (1 - _TOLERATED_SHARE_OF_COPIES) * queries:
+        return report(registry)
+    leaders = materialize(registry.groupBy("terms").agg(F.min("query_id").alias("query_id")))
+    members = skew_join(registry.selectExpr("terms", "query_id AS member"), leaders, ["terms"])
+    rows = report(leaders)
+    handed_on = fan_out(rows, members.drop("terms"), ["query_id"])
+    return handed_on.withColumn("query_id", F.col("member")).select(rows.columns)
+
+
 def unmatchable_terms(registry: DataFrame) -> DataFrame:
     """The terms that no token can equal, why, and whether their query has no other kind."""
 

@@ -6,9 +6,9 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ class PairClassifier:
             f"array_repeat(0D, {len(FEATURES)}) AS features", "int(id) AS label"
         )
         examples = labelled.select("features", "label").union(prior)
-        regression = LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial")
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2)
         model = regression.fit(examples.withColumn("features", array_to_vector("features")))
         return cls(model.intercept, model.coefficients.toArray().tolist())
 
@@ -114,10 +114,12 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
         return F.lit(evaluator.evaluate(labelled) if has_both_labels else None).cast("double")
 
+    areas = (partial(area_under_roc, score) for score in ("probability", "cosine"))
+    of_probability, of_cosine = concurrently(scored.sparkSession, *areas)
     return labelled.select(
         F.count("*").alias("labelled_pairs"),
         F.avg("label").alias("mean_label"),
         F.avg("probability").alias("mean_probability"),
-        area_under_roc("probability").alias("area_under_roc"),
-        area_under_roc("cosine").alias("cosine_area_under_roc"),
+        of_probability.alias("area_under_roc"),
+        of_cosine.alias("cosine_area_under_roc"),
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.operators import match_profile, overlap, recall
 from nearsay.operators.dictionary import file_pairs
-from nearsay.operators.registry import current_registrations
+from nearsay.operators.registry import current_registrations, once_per_term_list
 from nearsay.operators.statuses import searchable_posts
 from nearsay.sources.inputs import read_inputs
 
@@ -42,7 +44,7 @@ def superstring_filter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def synonym_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query and term, the posts that the term finds and those that only it finds."""
     statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
-    return recall.term_contribution(searchable_posts(statuses), queries)
+    return once_per_term_list(queries, partial(recall.term_contribution, searchable_posts(statuses)))
 
 
 def approx_expansion_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +67,22 @@ def term_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query, the matches that the feed's region keeps, drops, or cannot place."""
     statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
-    return match_profile.region_coverage(statuses, queries)
+    return once_per_term_list(queries, partial(match_profile.region_coverage, statuses))
 
 
 def match_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each query's matches come from, in cells of one degree."""
-    return match_profile.map_cells(*read_inputs(spark, data_dir, "statuses", "standing_queries"))
+    statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
+    return once_per_term_list(queries, partial(match_profile.map_cells, statuses))
 
 
 def top_hashtags_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hashtags that each query's matches use most."""
-    return match_profile.top_hashtags(*read_inputs(spark, data_dir, "statuses", "standing_queries"))
+    statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
+    return once_per_term_list(queries, partial(match_profile.top_hashtags, statuses))
 
 
 def approx_query_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many authors each query's matches come from, per day and overall."""
-    return match_profile.author_reach(*read_inputs(spark, data_dir, "statuses", "standing_queries"))
+    statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
+    return once_per_term_list(queries, partial(match_profile.author_reach, statuses))

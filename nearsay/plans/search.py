@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.jobs.search import search_from_scratch
 from nearsay.operators import matching, relevance
 from nearsay.operators.long_documents import search_frequent_words
-from nearsay.operators.registry import exact_queries, registrations
+from nearsay.operators.registry import exact_queries, once_per_term_list, registrations
 from nearsay.operators.statuses import LANGUAGE, searchable_posts
 from nearsay.sources.inputs import on_all_cores, read_inputs
 from nearsay.sources.scratch import new_folder
@@ -79,7 +81,7 @@ def new_query_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_synonym_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten most relevant posts by BM25."""
     statuses, queries = read_inputs(spark, data_dir, "statuses", "standing_queries")
-    return relevance.best_by_bm25(searchable_posts(statuses), queries)
+    return once_per_term_list(queries, partial(relevance.best_by_bm25, searchable_posts(statuses)))
 
 
 def rerank_matches_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,8 @@ def rerank_matches_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses, queries, vectors = read_inputs(
         spark, data_dir, "statuses", "standing_queries", "word_vectors"
     )
-    return relevance.best_by_meaning(searchable_posts(statuses), queries, vectors)
+    rerank = partial(relevance.best_by_meaning, searchable_posts(statuses), vectors=vectors)
+    return once_per_term_list(queries, rerank)
 
 
 def long_document_search(spark: SparkSession, data_dir: str) -> DataFrame:

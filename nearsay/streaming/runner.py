@@ -9,8 +9,10 @@ No job sets a watermark: a row counts however late it comes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -83,8 +85,22 @@ def new_posts(spark: SparkSession, statuses: Topic | str, lang: str = LANGUAGE)
     """A stream of ``id``, ``text`` and ``created_at`` that has each post once. State is the ids."""
     stream = open_topic(statuses).read_stream(spark, schemas.STATUSES).where(F.col("lang") == lang)
     # Only under a new name does a batch remember that it is partitioned by id, which saves a shuffle.
-    unseen = stream.selectExpr("id AS status_id", "text", "created_at").dropDuplicates(["status_id"])
-    return unseen.withColumnRenamed("status_id", "id")
+    posts = stream.selectExpr("id AS status_id", "text", "created_at")
+    return _first_of_each(posts, "status_id").withColumnRenamed("status_id", "id")
+
+
+def _first_of_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeated keys, first within each task and then against the stream's state.
+
+    On a stream Spark has no map-side step of its own, and would send all copies of a key to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def time_span(rows: DataFrame, instant: Column | str) -> tuple[Column, Column]:

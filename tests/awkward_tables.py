@@ -73,6 +73,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     pairs = sorted({(skewed(strings[1:]), skewed(strings)) for _ in range(130)})
     term_lists = [[], [None], [None, "car"], ["car", "car", ""], ["", "car"], ["the"], ["the", "Car"]]
     term_lists += [dice.choices(strings, k=dice.randrange(1, 6)) for _ in range(16)]
+    term_lists = [["car", "glad"]] * 12 + term_lists
     query_ids = [f"other{i}" for i in range(len(term_lists) - len(QUERY_IDS))] + QUERY_IDS
     messages = [None, "", ":", "q1:", ":car", "q1::car", "car", "q1: ", "fresh:car:more", "newer:the"]
     messages += [f"{skewed(QUERY_IDS)}:{skewed(strings[1:])}" for _ in range(60)]
