@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay.functions.geo import Region
-from nearsay.jobs import corpus, dictionary, documents, maintenance, registry, search
+from nearsay.jobs import corpus, dictionary, documents, maintenance, model, registry, search
 from nearsay.plans.catalogue import all_queries
 from nearsay.session import build_session
 from nearsay.streaming import activity, delivery, feed, registration, service, upkeep
 
 JOBS = (
+    model.import_word_vectors,
     dictionary.load_model_synonyms,
     dictionary.load_synonym_files,
     dictionary.export_synonym_files,

@@ -1,4 +1,4 @@
-"""The three delimited input formats: ``query_id:body``, ``word;syn1,syn2`` and ``key:text``.
+"""The delimited input formats: ``query_id:body``, ``word;syn1,syn2``, ``key:text`` and word vectors.
 
 Each parser keeps every row and adds ``reason``, which is null unless the row is unusable. Nothing
 is trimmed, so a space counts as content.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import ascii_tokens
+from nearsay.functions.vectors import is_finite
 
 
 def parse_query_messages(messages: DataFrame) -> DataFrame:
@@ -45,6 +46,19 @@ def parse_keyed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_vector_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Add the ``word`` of each ``line``, and the ``vector`` of the numbers that follow it."""
+    word, numbers = _cut(F.rtrim("line"), " ")
+    fields = lines.withColumns({"word": word, "vector": F.split(numbers, " ").try_cast("array<float>")})
+    reason = (
+        _undelimited("line", " ")
+        .when(F.col("word") == "", "empty_key")
+        .when((F.array_size("vector") == width) & is_finite("vector"), None)
+        .otherwise("bad_vector")
+    )
+    return fields.withColumn("reason", reason)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows that a parser found no fault with."""
     return parsed.where("reason IS NULL").drop("reason")

@@ -20,19 +20,10 @@ _MASKS = [f"mask_{lane}" for lane in range(16)]
 def search_frequent_words(documents: DataFrame, embeddings: DataFrame, width: int = 64) -> DataFrame:
     """Give the most frequent tokens a vector each, and count their exact and expanded hits.
 
-    Postings are packed into bit masks, one row per term and block of 1,024 document ids, so that
+    Postings are packed into bit masks, one row per term and block of 1,024 documents, so that
     expanding a word unites masks instead of listing each document once per synonym.
     """
-    lanes = on_all_cores(documents.selectExpr("doc_id >> 6 AS lane", "doc_id", "text"), "lane")
-    masks = materialize(
-        postings(lanes)
-        .groupBy("term", "lane")
-        .agg(F.expr("bit_or(1L << int(doc_id & 63)) AS mask"))
-        .withColumn("block", F.expr("lane >> 4"))
-        .repartition("block")
-        .groupBy("term", "block")
-        .agg(*(F.expr(f"bit_or(if(lane & 15 = {i}, mask, 0)) AS {m}") for i, m in enumerate(_MASKS)))
-    )
+    masks = materialize(_packed_postings(documents))
     documents_in = F.sum(F.expr(" + ".join(f"bit_count({mask})" for mask in _MASKS)))
     counts = masks.groupBy(F.col("term").alias("word")).agg(documents_in.alias("exact_docs"))
     usable = embeddings.selectExpr("vec_id", "embedding AS vector").where(
@@ -45,11 +36,26 @@ def search_frequent_words(documents: DataFrame, embeddings: DataFrame, width: in
     )
     synonyms = usable_pairs(nearest_words(words, words)).select("word", "synonym")
     terms = materialize(words.selectExpr("word", "word AS term").union(synonyms))
+    # With each block in one task, the masks of a word's synonyms are united before any shuffle.
     expanded = (
-        fan_out(masks, terms, ["term"])
+        fan_out(masks.repartitionByRange("block"), terms, ["term"])
         .groupBy("word", "block")
         .agg(*(F.bit_or(mask).alias(mask) for mask in _MASKS))
         .groupBy("word")
         .agg(documents_in.alias("expanded_docs"))
     )
     return words.select("word", "exact_docs").join(expanded, "word")
+
+
+def _packed_postings(documents: DataFrame) -> DataFrame:
+    # Serial numbers are dense, whatever the ids are. The sort makes a retried task give the same ones.
+    numbered = (
+        on_all_cores(documents.select("doc_id", "text"), "doc_id")
+        .sortWithinPartitions("doc_id")
+        .select(F.monotonically_increasing_id().alias("serial"), "text")
+    )
+    placed = numbered.selectExpr(
+        "serial >> 10 AS block", "(serial >> 6) & 15 AS lane", "1L << int(serial & 63) AS bit", "text"
+    )
+    masks = (F.expr(f"bit_or(if(lane = {lane}, bit, 0)) AS {mask}") for lane, mask in enumerate(_MASKS))
+    return postings(placed).groupBy("term", "block").agg(*masks)

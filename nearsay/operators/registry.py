@@ -31,7 +31,9 @@ def current_registrations(messages: DataFrame) -> DataFrame:
 
 def query_terms(registry: DataFrame, mark_body: bool = False) -> DataFrame:
     """One row per query and distinct ``term``; with ``mark_body``, flagged by ``is_body``."""
-    terms = registry.selectExpr("query_id", "get(terms, 0) AS body", f"explode({_DISTINCT_TERMS}) AS term")
+    # The body is taken first, or the whole list would be copied along with each of its terms.
+    lists = registry.selectExpr("query_id", "get(terms, 0) AS body", "terms")
+    terms = lists.selectExpr("query_id", "body", f"explode({_DISTINCT_TERMS}) AS term")
     return terms.selectExpr("query_id", "term", *(["term <=> body AS is_body"] if mark_body else []))
 
 

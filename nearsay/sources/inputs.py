@@ -25,13 +25,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of UTF-8 text files, each with its ``file``.
 
-    Files are read in parallel splits, so a line has no ``line_id``. ``loaded_at`` is its file's time.
+    Files are read in parallel splits, so a line has no ``line_id``, only a ``position`` that sorts in
+    file order. ``loaded_at`` is its file's time.
     """
     return spark.read.text(folder).selectExpr(
         "bigint(NULL) AS line_id",
         "_metadata.file_modification_time AS loaded_at",
         "value AS line",
         "_metadata.file_path AS file",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS position",
     )
 
 

@@ -50,7 +50,10 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class TextFolder:
-    """Text files with one payload per line. Lines have no ``seq``, and are dated by their file."""
+    """Text files with one payload per line, dated by their file.
+
+    Lines have no ``seq``, so this suits archives and synonym files, but no log whose order matters.
+    """
 
     path: str
     files_per_batch: int | None = None

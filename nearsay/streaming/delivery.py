@@ -110,7 +110,10 @@ def start_subscriber_feeds(
     checkpoint: str,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep each subscriber's feed of the newest posts on the queries that they follow."""
+    """Keep each subscriber's feed of the newest posts on the queries that they follow.
+
+    A post goes to those who follow a query when its batch runs, and stays if they leave later.
+    """
     queries = layouts.REGISTRY.at(spark, registry)
     following = layouts.SUBSCRIPTIONS.at(spark, subscriptions)
     table = layouts.FEEDS.at(spark, feed_table)

@@ -35,6 +35,7 @@ def start_live_service(
     dictionary: str,
     output: str,
     checkpoint: str,
+    unicode_words: bool = False,
     drain: bool = False,
     query_interval: str = QUERY_INTERVAL,
     post_interval: str = POST_INTERVAL,
@@ -64,6 +65,7 @@ def start_live_service(
         deliveries=f"{output}/deliveries",
         quarantine=f"{output}/rejected_posts",
         checkpoint=f"{checkpoint}/delivery",
+        unicode_words=unicode_words,
         drain=drain,
         interval=post_interval,
     )

@@ -12,9 +12,11 @@ from nearsay.cli import build_parser, main
 from nearsay.functions.geo import Region
 from nearsay.jobs.dictionary import load_model_synonyms
 from nearsay.jobs.documents import compact_store
+from nearsay.jobs.model import import_word_vectors
 from nearsay.jobs.search import search_index
 from nearsay.operators.dictionary import synonym_lists
 from nearsay.plans import dictionary, index, ingest, registry, search
+from nearsay.session import session_settings
 from nearsay.sources import schemas
 from nearsay.sources.inputs import read_input
 from tests.support import assert_rows, rows_of, status_json, write_file, write_inputs
@@ -46,6 +48,17 @@ def test_synonym_files_load_twice_and_export_back(spark, tmp_path, run):
     assert_rows(layouts.LEFT_OUT_PAIRS.at(spark, tmp_path / "rest").read(), [("a;b", "c", 1.0, "delimiter")])
 
 
+def test_a_text_model_keeps_its_line_order_across_file_splits(spark, tmp_path):
+    words = [(f"w{i * 37 % 100}", i, [i / 4, -1.0]) for i in range(100)]
+    unusable = ["100 2", "short 1 ", "text 1 x", "endless 1 inf", " 1 2", "alone ", ""]
+    lines = [f"{word} {x} {y} " for word, _, (x, y) in words]
+    write_lines(tmp_path / "files/model.txt", *unusable, *lines, "w0 9 9")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        model = import_word_vectors(spark, f"{tmp_path}/files", 2, f"{tmp_path}/model", f"{tmp_path}/rest")
+    assert_rows(model.read(), words)
+    assert_rows(layouts.QUARANTINE.at(spark, tmp_path / "rest").read().select("raw_text"), zip(unusable))
+
+
 def test_a_stopped_model_load_goes_on_from_a_later_rank(spark, tmp_path):
     words = {"car": [1, 0], "auto": [4, 3], "Car": [3, 4], "NASA": [0, 1], "Nasa": [-3, 4]}
     words |= {"café": [-1, 0], "日本": [0, -1]}

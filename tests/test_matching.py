@@ -54,6 +54,13 @@ def test_a_match_is_any_shared_word(spark, texts, term_lists):
     assert_rows(matching.match(posts, frame(spark, queries, schemas.STANDING_QUERIES)), expected)
 
 
+def test_the_last_word_of_a_huge_post_matches_the_last_term_of_a_huge_query(spark):
+    size = 200_000
+    posts = frame(spark, [(1, " ".join(f"w{i}" for i in range(size)) + " needle")], POSTS)
+    registry = frame(spark, [("q", [*(f"t{i}" for i in range(size)), "needle"])], schemas.STANDING_QUERIES)
+    assert_rows(matching.explain(posts, registry), [("q", 1, False, 1, "needle", size + 1)])
+
+
 def test_the_two_tokenizers_differ_on_numbers_and_unspaced_scripts(spark):
     posts = frame(spark, [(1, "1,000 cars"), (2, "日本"), (3, None)], POSTS)
     queries = [(term, [term, None]) for term in ("1,000", "000", "cars", "本")] + [("either", ["日", "日本"])]
