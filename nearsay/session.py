@@ -20,6 +20,10 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let all batches and streams share their compiled code, instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SQL_DEFAULTS = {
