@@ -1,7 +1,7 @@
 """Vector algebra over array columns, in double precision. Arguments are column names.
 
 The components are spelled out, ``width`` of them, because Spark compiles such expressions. It only
-interprets ``aggregate`` and ``zip_with``, which is five times slower or more.
+interprets ``aggregate`` and ``zip_with``, which is several times slower.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # Scores are compared after rounding, so that ties don't hang on the order of a floating-point sum.
 SCORE_DECIMALS = 6
 
+# Whole-stage code generation would put all components in one method, too long for the JVM ever to
+# compile. A step that holds a lambda is left out of it, and gets code cut into short methods.
+_ZERO_FROM_A_LAMBDA = "aggregate(array(0D), 0D, (sum, x) -> sum + x)"
+
 
 def has_direction(vector: str) -> Column:
     """Whether the vector is anything but all zero, and so has a cosine with others."""
@@ -24,7 +28,8 @@ def is_finite(vector: str) -> Column:
 
 
 def dot(left: str, right: str, width: int) -> Column:
-    return F.expr(_sum_of([f"double({left}[{i}]) * {right}[{i}]" for i in range(width)]))
+    products = [f"double({left}[{i}]) * {right}[{i}]" for i in range(width)]
+    return F.expr(_sum_of([*products, _ZERO_FROM_A_LAMBDA]))
 
 
 def length(vector: str, width: int) -> Column:
@@ -37,7 +42,8 @@ def cosine(left: str, right: str, lengths: str, width: int) -> Column:
 
 
 def divided(vector: str, divisor: str, width: int) -> Column:
-    return _array_of([f"{vector}[{i}] / {divisor}" for i in range(width)])
+    first, *others = (f"{vector}[{i}] / {divisor}" for i in range(width))
+    return _array_of([f"{first} + {_ZERO_FROM_A_LAMBDA}", *others])
 
 
 def vector_sum(vector: str, weight: str, width: int) -> Column:

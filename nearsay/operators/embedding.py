@@ -119,8 +119,8 @@ def _among(links: DataFrame, words: DataFrame) -> DataFrame:
 
 def _scattered(words: DataFrame, width: int) -> DataFrame:
     """Components between -1 and 1 that look random but depend on the word alone, so retries agree."""
-    components = ", ".join(f"float(xxhash64(word, {i}) / {2**63}D)" for i in range(width))
-    return words.selectExpr("word", f"array({components}) AS vector")
+    components = f"transform(sequence(1, {width}), i -> float(xxhash64(word, i) / {2**63}D))"
+    return words.selectExpr("word", f"{components} AS vector")
 
 
 def _sum(parts: DataFrame, width: int) -> DataFrame:

@@ -39,6 +39,12 @@ def test_filters_do_not_repeat_the_json_parse(spark, sample_dir):
     assert plan.count("StructField(hashtags") == 1
 
 
+def test_vector_arithmetic_stays_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        search.rerank_matches_by_vector(spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_an_index_lookup_reaches_the_sorted_files(spark, sample_dir, like_large_data):
     entries = index.build_inverted_index(spark, sample_dir)
     assert "EqualTo(term,car)" in executed_plan(entries.where("term = 'car'"))
