@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from nearsay.operators.expansion import body_terms, is_superstring, usable_pairs
 from nearsay.operators.index import postings
-from nearsay.operators.joins import skew_join
+from nearsay.operators.joins import fan_out, skew_join
 from nearsay.operators.matching import term_hits
 from nearsay.operators.registry import query_terms, with_body
 from nearsay.sources.scratch import materialize
 
+HUB_BODIES = 1000
+
 
 def expansion_gain(posts: DataFrame, queries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per query, the posts that its body finds alone and with its synonyms."""
     queries = materialize(queries.select("query_id", "body"))
     terms = body_terms(queries, dictionary).withColumn("is_core", F.expr("term = body"))
-    return skew_join(queries, _compare_term_sets(posts, terms), ["body"]).selectExpr(
+    return skew_join(queries, compare_term_sets(posts, terms), ["body"]).selectExpr(
         "query_id",
         "body",
         "core_posts AS exact_posts",
@@ -37,7 +39,7 @@ def load_impact(
     before = body_terms(queries, dictionary).withColumn("is_core", F.lit(True))
     offered = usable_pairs(new_pairs, queries).selectExpr("word", "synonym", "false")
     terms = before.union(offered).groupBy("body", "term").agg(F.bool_or("is_core").alias("is_core"))
-    gains = _compare_term_sets(posts, terms).where("extra_terms > 0")
+    gains = compare_term_sets(posts, terms).where("extra_terms > 0")
     return skew_join(queries, gains, ["body"]).selectExpr(
         "query_id", "extra_terms AS added_terms", "core_posts AS posts_before", "all_posts AS posts_after"
     )
@@ -49,7 +51,7 @@ def superstring_loss(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
         "word AS body", "synonym AS term", "false AS is_core"
     )
     kept = body_terms(dropped, dictionary).withColumn("is_core", F.lit(True))
-    return _compare_term_sets(posts, kept.unionByName(dropped)).selectExpr(
+    return compare_term_sets(posts, kept.unionByName(dropped)).selectExpr(
         "body AS word",
         "extra_terms AS dropped_synonyms",
         "core_posts AS matched_posts",
@@ -57,24 +59,54 @@ def superstring_loss(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _compare_term_sets(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per body, the posts that all its terms find and those that its ``is_core`` terms find."""
+def compare_term_sets(posts: DataFrame, terms: DataFrame, hub_bodies: int = HUB_BODIES) -> DataFrame:
+    """Per body, the posts that all its terms find, those that its ``is_core`` terms find, and how many
+    ``extra_terms`` it has besides these.
+
+    A hub is a term of more than ``hub_bodies`` bodies. Its posts are not listed for each of them.
+    """
     terms = materialize(terms)
-    found = (
-        term_hits(posts, terms)
-        .groupBy("body", "id")
-        .agg(F.bool_or("is_core").alias("is_core"))
-        .selectExpr("body", "is_core", "true AS is_post")
-    )
+    hubs = terms.groupBy("term").count().where(F.col("count") > hub_bodies)
+    if hubs.isEmpty():
+        found = _found(postings(posts), terms, "body").selectExpr("body", "1L", "bigint(is_core)")
+    else:
+        found = _count_around_hubs(postings(posts), terms, hubs)
     return (
-        found.union(terms.selectExpr("body", "is_core", "false"))
+        terms.selectExpr("body", "0L AS posts", "0L AS core", "bigint(NOT is_core) AS extra")
+        .union(found.withColumn("extra", F.lit(0)))
         .groupBy("body")
-        .agg(
-            F.expr("count_if(is_post) AS all_posts"),
-            F.expr("count_if(is_post AND is_core) AS core_posts"),
-            F.expr("count_if(NOT is_post AND NOT is_core) AS extra_terms"),
-        )
+        .sum("posts", "core", "extra")
+        .toDF("body", "all_posts", "core_posts", "extra_terms")
+    )
+
+
+def _count_around_hubs(tokens: DataFrame, terms: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Partial counts of each body's posts and core posts: those of its hubs, and what the rest add.
+
+    Bodies with the same hubs form a ``family``, whose posts are found once for all of them.
+    """
+    hub_lists = (
+        skew_join(terms, hubs, ["term"], "left_semi")
+        .groupBy("body")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "is_core"))).alias("hubs"))
+    )
+    families = materialize(hub_lists.withColumn("family", F.sha2(F.to_json("hubs"), 256)))
+    family_terms = families.dropDuplicates(["family"]).select("family", F.inline("hubs"))
+    shared = materialize(_found(tokens, family_terms, "family").toDF("family", "id", "is_shared_core"))
+    totals = shared.groupBy("family").agg(F.count("*"), F.count_if("is_shared_core"))
+    inherited = skew_join(families.drop("hubs"), totals, ["family"]).drop("family")
+
+    own = _found(tokens, skew_join(terms, hubs, ["term"], "left_anti"), "body")
+    own = skew_join(own, families.drop("hubs"), ["body"], "left")
+    added = skew_join(own, shared, ["family", "id"], "left").selectExpr(
+        "body", "bigint(is_shared_core IS NULL)", "bigint(is_core AND is_shared_core IS NOT TRUE)"
     )
+    return inherited.union(added)
+
+
+def _found(tokens: DataFrame, terms: DataFrame, owner: str) -> DataFrame:
+    hits = fan_out(tokens, terms, ["term"])
+    return hits.groupBy(owner, "id").agg(F.bool_or("is_core").alias("is_core"))
 
 
 def term_contribution(posts: DataFrame, registry: DataFrame) -> DataFrame:

@@ -141,6 +141,8 @@ def _as_records(raw: DataFrame, schema: str, text: str, time: str, **known: str)
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a file dated a week before the newest, as a copied archive may well be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)

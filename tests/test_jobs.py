@@ -4,6 +4,7 @@ The posts and the broken lines are made up for the tests.
 """
 
 import json
+import os
 
 import pytest
 
@@ -76,13 +77,14 @@ def test_a_stopped_model_load_goes_on_from_a_later_rank(spark, tmp_path):
     assert ("nasa", "Car", 0.28) in rows_of(pairs)
 
 
-def test_a_repeated_backfill_adds_only_new_files(spark, tmp_path, run):
+def test_a_repeated_backfill_adds_only_new_files_however_they_are_dated(spark, tmp_path, run):
     write_file(tmp_path / "registry/all.parquet", [("q", ["car"]), ("r", ["car"])], schemas.STANDING_QUERIES)
     places = "archive", "registry", "store", "deliveries", "quarantine", "checkpoint"
     write_lines(tmp_path / "archive/one.txt", status_json(1, "car"), status_json(1, "car"), "{bad", "{}")
     run("backfill-archive", *places)
     run("backfill-archive", *places)
     write_lines(tmp_path / "archive/two.txt", status_json(2, "bus"))
+    os.utime(tmp_path / "archive/two.txt", (0, 0))
     run("backfill-archive", *places)
 
     stored = layouts.DOCUMENTS.at(spark, tmp_path / "store").read()

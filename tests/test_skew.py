@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nearsay.operators.iteration import iterate
 from nearsay.operators.joins import fan_out, fits_broadcast, join_during, skew_join
 from nearsay.operators.ranking import number_rows, top_k
+from nearsay.operators.recall import compare_term_sets
 from nearsay.operators.timeline import running_total, runs
 from nearsay.session import session_settings
 from tests.support import assert_rows, at, executed_plan, frame
@@ -114,6 +115,26 @@ def test_running_totals_are_the_same_whole_and_in_slices(spark, like_large_data,
     assert_rows(running_total(rows, ["key"], "at", "amount", "total", most_per_window), expected)
 
 
+@pytest.mark.parametrize("hub_bodies", [0, 12, 1000])
+def test_posts_are_counted_alike_with_and_without_hub_terms(spark, any_join_strategy, hub_bodies):
+    dice = random.Random(0)
+    texts = [set(dice.choices("aaabbcdefgh", k=dice.randrange(4))) for _ in range(60)]
+    lists = {f"b{i}": dice.choices("aaaabbbcdefgz", k=3) for i in range(40)}
+    bodies = {body: {term: dice.random() < 0.5 for term in terms} for body, terms in lists.items()}
+
+    def posts_with(terms):
+        return sum(not text.isdisjoint(terms) for text in texts)
+
+    expected = []
+    for body, terms in bodies.items():
+        core = [term for term in terms if terms[term]]
+        expected.append((body, posts_with(terms), posts_with(core), len(terms) - len(core)))
+    posts = frame(spark, enumerate(map(" ".join, texts)), "id bigint, text string")
+    rows = [(body, *entry) for body, terms in bodies.items() for entry in terms.items()]
+    terms = frame(spark, rows, "body string, term string, is_core boolean")
+    assert_rows(compare_term_sets(posts, terms, hub_bodies), expected)
+
+
 def test_rows_are_numbered_through_all_ranges(spark, like_large_data):
     rows = spark.range(500).selectExpr("id", "id % 3 AS tie")
     numbered = number_rows(rows, [F.desc("tie"), "id"], "place")
