@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.llm.corpus import read_table, spread
+from nearsay.llm.corpus import read_table, spread, tokenizer_file
+from nearsay.llm.licenses import find_licenses
 from nearsay.llm.secrets import BASE_RULES, find_secrets
+from nearsay.llm.sentence_pieces import encode_documents
+from nearsay.llm.token_store import read_token_store, write_token_store
+from nearsay.sources.scratch import new_folder
+
+WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +35,34 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses that it states, and where and how exactly it does."""
+    return find_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("licenses"),
+        F.col("licenses").alias("findings"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from a token store of them all."""
+    store = new_folder(spark)
+    documents = read_table(spark, data_dir, "documents")
+    write_token_store(documents, store, tokenizer_file(WORD_VOCABULARY), end_id=2)
+    stored = read_token_store(spark, store)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of its SentencePiece ids, and digests of them and of their decoding."""
+    encoded = encode_documents(_texts(spark, data_dir), tokenizer_file(PIECE_VOCABULARY), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents")).select("doc_id", "text")
