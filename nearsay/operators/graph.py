@@ -2,83 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearsay.operators.components import connected_components
 from nearsay.operators.dictionary import links
 from nearsay.operators.iteration import iterate
 from nearsay.operators.joins import skew_join
-from nearsay.sources.scratch import materialize, materialize_as_table
+from nearsay.sources.scratch import materialize
 
 # The node that holds the base of all PageRank scores. No link has an empty word at either end.
 _BASE = ""
 
 
 def synonym_groups(dictionary: DataFrame, least_score: float = 0.7) -> DataFrame:
-    """The connected components of the strong links, each named by its least word.
-
-    Large-star and small-star steps (Kiveris et al. 2014) alternate until every word points straight
-    at the least of its group. Their number grows with the logarithm of a chain's length.
-    """
+    """The connected components of the strong links, each named by its least word."""
     strong = links(dictionary).where(F.col("score") >= least_score)
-    edges = _collapse(strong.selectExpr("word", "synonym AS parent"))
-    while not _are_stars(edges):
-        edges = _collapse(_small_star(materialize(_large_star(edges))))
-    sizes = edges.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
-    members = edges.union(sizes.select("parent", "parent"))
-    return skew_join(members, sizes, ["parent"]).selectExpr("word", "parent AS group_word", "group_size")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each word past its parent, at the least parent that that one has."""
-    lowest = edges.groupBy(F.col("word").alias("parent")).agg(F.min("parent").alias("lowest"))
-    skipped = skew_join(edges, lowest, ["parent"], "left")
-    return skipped.selectExpr("word", "coalesce(lowest, parent) AS parent")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each word only its least parent, and point its other parents at that one."""
-    lowest = edges.groupBy("word").agg(F.min("parent").alias("lowest"))
-    return (
-        skew_join(edges, lowest, ["word"])
-        .selectExpr("if(parent = lowest, word, parent) AS word", "lowest AS parent")
-        .distinct()
+    stars = connected_components(strong.select("word", "synonym"))
+    sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
+    members = stars.union(sizes.select("parent", "parent"))
+    return skew_join(members, sizes, ["parent"]).selectExpr(
+        "node AS word", "parent AS group_word", "group_size"
     )
 
 
-def _collapse(edges: DataFrame) -> DataFrame:
-    """Replace the edges in each partition by stars that join the same words, ahead of any shuffle."""
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.chunked_array([batch[side] for side in ("word", "parent") for batch in batches])
-        names = pc.unique(ends).sort()
-        one, other = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[one] != root[other]).any():
-            lower, higher = np.minimum(root[one], root[other]), np.maximum(root[one], root[other])
-            np.minimum.at(root, higher, lower)
-            while (root != root[root]).any():
-                root = root[root]
-        children = np.flatnonzero(root != np.arange(len(names)))
-        yield pa.record_batch({"word": names.take(children), "parent": names.take(root[children])})
-
-    return materialize_as_table(edges.mapInArrow(collapse, "word string, parent string"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    roles = edges.selectExpr("stack(2, word, true, parent, false) AS (word, is_child)")
-    tangled = roles.groupBy("word").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_tangled"))
-    return tangled.where("is_tangled").isEmpty()
-
-
 def hub_ranks(dictionary: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``hub_score`` of every linked word, and the number of words that list it.
 
