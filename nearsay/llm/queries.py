@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from nearsay.llm.corpus import read_table, spread, tokenizer_file
 from nearsay.llm.licenses import find_licenses
+from nearsay.llm.near_duplicates import Likeness, near_duplicate_groups
+from nearsay.llm.packing import cut_documents, pack_pieces
 from nearsay.llm.secrets import BASE_RULES, find_secrets
 from nearsay.llm.sentence_pieces import encode_documents
 from nearsay.llm.token_store import read_token_store, write_token_store
+from nearsay.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
+from nearsay.llm.toxicity_model import ToxicityModel
+from nearsay.llm.vector_search import nearest_neighbours
 from nearsay.sources.scratch import new_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -35,6 +40,41 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes among sequences of 2048 tokens, with its checksum."""
+    return packing_plan(_texts(spark, data_dir))
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Cut and pack any documents, keeping a checksum of each piece in place of its ids."""
+    pieces = cut_documents(documents, tokenizer_file(WORD_VOCABULARY), end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their three-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), Likeness(shingle_words=3, percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was withheld from training."""
+    scored = score_toxicity(_texts(spark, data_dir), corpus_toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned from two thirds of the labels. The other third is left for measuring it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity_model(_texts(spark, data_dir), labels)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licenses that it states, and where and how exactly it does."""
     return find_licenses(_texts(spark, data_dir)).select(
@@ -64,5 +104,9 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents")).select("doc_id", "text")
