@@ -29,6 +29,12 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{schema}>>")))
 
 
+def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
+    """The caller's columns, kept from harm in the struct ``row``, and new ones that may replace some."""
+    kept = (name for name in wrapped.schema["row"].dataType.names if name.lower() not in added)
+    return wrapped.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+
+
 def running_sums(numbers: Column) -> Column:
     """The sum of an integer array up to each element. Subtotals keep long arrays affordable."""
 

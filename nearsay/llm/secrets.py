@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.llm.corpus import join_marks
-from nearsay.llm.expressions import bind, running_sums
+from nearsay.llm.expressions import bind, running_sums, unwrap
 from nearsay.llm.trigram_index import candidates, passes, trigram_postings
 from nearsay.llm.trigram_query import ANY_TEXT, trigram_query
 from nearsay.sources.scratch import materialize_as_table
@@ -87,8 +87,7 @@ def find_secrets(
         F.sort_array(F.concat(*found)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
-    others = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() != "secrets"]
-    return marked.select(*others, secrets.alias("secrets"))
+    return unwrap(marked.withColumn("secrets", secrets), "secrets")
 
 
 def redact_secrets(
