@@ -29,9 +29,8 @@ _FINDINGS = (
     "array<struct<license: string, start: int, end: int, reduction: double, similarity: double,"
     " changes: array<struct<expected: string, found: string>>>>"
 )
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_WORD = re.compile(r"(?i:v(?:ersion)?\.?\s*(?=\d))?(\d+(?:\.\d+)*|[^\W\d_]+)")
 _SPELLINGS = {"licence": "license", "licenced": "licensed"}
-_FILLERS = ("v", "version")
 
 _MARGIN_CHARS = 400
 _LEADERS = 6
@@ -176,8 +175,8 @@ class _Template:
 
 def _words(text: str, start: int, end: int) -> list[_Word]:
     """Words in a form that is the same for ``Licence, Version 2.0`` and ``license v2``."""
-    spelled = ((match[0].lower().removesuffix(".0"), match) for match in _WORD.finditer(text, start, end))
-    return [_Word(_SPELLINGS.get(word, word), *match.span()) for word, match in spelled if word not in _FILLERS]
+    spelled = ((match[1].lower().removesuffix(".0"), match) for match in _WORD.finditer(text, start, end))
+    return [_Word(_SPELLINGS.get(word, word), *match.span()) for word, match in spelled]
 
 
 def _spelled(words: list[_Word]) -> bytes:
