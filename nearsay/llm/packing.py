@@ -15,6 +15,7 @@ Only counts per size and per range are collected, so a length may hold any share
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +25,15 @@ from pyspark.sql import functions as F
 
 from nearsay.llm.batches import document_slices, offsets_of, pack_bytes, ranges
 from nearsay.llm.corpus import join_marks
-from nearsay.llm.expressions import constant
+from nearsay.llm.expressions import constant, unwrap
 from nearsay.llm.tokens import ship_tokenizer, text_encoder
 from nearsay.operators.ranking import number_rows
 from nearsay.sources.scratch import materialize, materialize_as_table
 
 SEQUENCE_TOKENS = 2048
 
-# Pieces this many times shorter than the longest waiting one sit out a step: they are what fills the
-# last gaps.
-_SPREAD_PER_STEP = 4
+# Pieces are long if at most this many of their length fit in a sequence.
+_LONG_PER_SEQUENCE = 3
 
 
 def cut_documents(
@@ -78,14 +78,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     numbered = materialize_as_table(
         pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
     )
-    entries = numbered.selectExpr("id", "int(row.length) AS size", "false AS is_gap")
-    entries = entries.where(F.col("size").between(1, capacity))
+    fitting = numbered.where(F.col("row.length").between(1, capacity))
+    entries = fitting.selectExpr("id", "int(row.length) AS size", "false AS is_gap")
     placed = spark.range(0).selectExpr("id", "id AS sequence_id", "id AS offset")
     opened = 0
     while (counts := _counts_by_size(entries, capacity))[0].any():
         waiting, gaps = counts
-        longest = int(np.flatnonzero(waiting)[-1])
-        waiting[: longest // _SPREAD_PER_STEP] = 0
         new = _sequences_needed(waiting, gaps)
         entries = entries.union(spark.range(opened, opened + new).select("id", F.lit(capacity), F.lit(True)))
         gaps[capacity] += new
@@ -95,9 +93,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         entries = step.where("sequence_id IS NULL OR room > 0").selectExpr(
             "coalesce(sequence_id, id) AS id", "coalesce(room, size) AS size", "room IS NOT NULL AS is_gap"
         )
-    added = ("sequence_id", "offset")
-    others = [F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in added]
-    return join_marks(numbered, materialize(placed.hint("rebalance")), ["id"], "left").select(*others, *added)
+    placed = materialize(placed.hint("rebalance"))
+    return unwrap(join_marks(numbered, placed, ["id"], "left"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -125,53 +122,53 @@ def _counts_by_size(entries: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
-    """A lower bound: the pieces from any length up need both their number of places and their room."""
-    sizes, capacity, needed = np.arange(len(gaps)), len(gaps) - 1, 0
-    for length in np.flatnonzero(waiting):
-        lacking_places = waiting[length:].sum() - gaps @ (sizes // length)
-        lacking_room = (waiting - gaps)[length:] @ sizes[length:]
-        needed = max(needed, -(-lacking_places // (capacity // length)), -(-lacking_room // capacity))
-    return int(needed)
+    """A lower bound: the pieces from any length up need both their number of seats and their room.
+
+    Long pieces are the hard ones to combine. While there are any, sequences are opened only to seat the
+    longest kind, so that shorter pieces go to the gaps that these leave.
+    """
+    sizes, capacity, lengths = np.arange(len(gaps)), len(gaps) - 1, np.flatnonzero(waiting)
+    bounds, fewest = [0], capacity // lengths[-1]
+    if fewest <= _LONG_PER_SEQUENCE:
+        lengths = lengths[capacity // lengths == fewest]
+    else:
+        bounds.append(np.cumsum(((waiting - gaps) * sizes)[::-1]).max() / capacity)
+    for length in lengths:
+        bounds.append((waiting[length:].sum() - gaps @ (sizes // length)) / (capacity // length))
+    return math.ceil(max(bounds))
 
 
 def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
     """Add the ``sequence_id`` of each gap, and of each piece that finds one.
 
-    A gap that holds the longest piece several times is first split into as many, so that a corpus of
-    short documents needs no more steps than one of long ones.
+    A gap that holds the longest piece several times takes part as that many seats, so that a corpus
+    of short documents needs no more steps than one of long ones.
     """
-    sizes, (shortest, longest) = np.arange(len(gaps)), np.flatnonzero(waiting)[[0, -1]].tolist()
-    extra_parts = np.maximum(sizes // longest - 1, 0)
-    parts = np.zeros_like(gaps)
-    np.add.at(parts, sizes - extra_parts * longest, gaps)
-    parts[longest] += extra_parts @ gaps
-
     size, is_gap, place = F.col("size"), F.col("is_gap"), F.col("place")
-    extra = F.when(is_gap, F.greatest((size / longest).cast("int") - 1, F.lit(0))).otherwise(0)
-    split = F.array_append(F.array_repeat(F.lit(longest), extra), size - extra * longest)
-    taking_part = entries.where(size >= shortest).withColumn("size", F.explode(split))
-    in_order = number_rows(taking_part, [size.desc(), is_gap.desc(), "id"], "place")
+    longest = int(np.flatnonzero(waiting)[-1])
+    seats = gaps * np.maximum(np.arange(len(gaps)) // longest, 1)
+    copies = F.array_repeat(size, F.greatest((size / longest).cast("int"), F.lit(1)))
+    in_order = number_rows(
+        entries.withColumn("size", F.explode(copies)), [size.desc(), is_gap.desc(), "id"], "place"
+    )
 
     # Whatever comes before an entry and isn't of the other kind is of its own: that gives its depth.
-    parts_before = constant(np.cumsum(parts[::-1])[::-1].tolist(), "array<long>")[size]
+    seats_before = constant(np.cumsum(seats[::-1])[::-1].tolist(), "array<long>")[size]
     pieces_before = constant((np.cumsum(waiting[::-1])[::-1] - waiting).tolist(), "array<long>")[size]
-    depth = F.when(is_gap, place + 1 - 2 * pieces_before).otherwise(2 * parts_before - place)
+    depth = F.when(is_gap, place + 1 - 2 * pieces_before).otherwise(2 * seats_before - place)
     nearest_gap = F.lag("id").over(Window.partitionBy("depth").orderBy("place"))
     sequence = F.when(is_gap, F.col("id")).otherwise(nearest_gap)
-    matched = in_order.withColumn("depth", depth).select(*entries.columns, sequence.alias("sequence_id"))
-    return matched.union(entries.where(size < shortest).select("*", F.when(is_gap, F.col("id"))))
+    return in_order.withColumn("depth", depth).select(*entries.columns, sequence.alias("sequence_id"))
 
 
 def _fill(matched: DataFrame, capacity: int) -> DataFrame:
     """Add the ``offset`` of each placed piece, and to each sequence's last row the ``room`` left."""
     size, is_gap, is_placed = F.col("size"), F.col("is_gap"), F.col("sequence_id").isNotNull()
-    own_if_waiting = F.when(~is_placed, F.col("id"))
-    in_turn = Window.partitionBy("sequence_id", own_if_waiting).orderBy(is_gap.desc(), size.desc(), "id")
+    in_turn = Window.partitionBy("sequence_id", "waiting_id").orderBy(is_gap.desc(), size.desc(), "id")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    room = F.sum(F.when(is_gap, size).otherwise(-size)).over(so_far)
-    return matched.withColumns(
-        {
-            "offset": F.when(is_placed & ~is_gap, capacity - room - size),
-            "room": F.when(is_placed & F.lead(size).over(in_turn).isNull(), room.cast("int")),
-        }
+    room = F.first(size).over(so_far) - F.sum(F.when(is_gap, 0).otherwise(size)).over(so_far)
+    return matched.withColumn("waiting_id", F.when(~is_placed, F.col("id"))).select(
+        *matched.columns,
+        F.when(is_placed & ~is_gap, capacity - room - size).alias("offset"),
+        F.when(is_placed & F.lead(size).over(in_turn).isNull(), room.cast("int")).alias("room"),
     )
