@@ -8,27 +8,37 @@ slot borders nearest to it, so those buckets are probed too, the likeliest first
 from __future__ import annotations
 
 import heapq
+from dataclasses import dataclass
 
 import numpy as np
 
 
+@dataclass
 class StableHasher:
-    def __init__(self, dimensions: int, tables: int, hashes: int, width: float, probes: int, seed: int) -> None:
-        random = np.random.default_rng(seed)
-        self.tables, self.hashes = tables, hashes
-        self._directions = random.standard_normal((tables, dimensions, hashes)) / width
+    dimensions: int
+    tables: int
+    hashes: int
+    width: float
+    probes: int
+    seed: int
+
+    def __post_init__(self) -> None:
+        if not self.hashes:
+            self.tables = 1
+        random, tables, hashes = np.random.default_rng(self.seed), self.tables, self.hashes
+        self._directions = random.standard_normal((tables, self.dimensions, hashes)) / self.width
         self._shifts = random.random((tables, 1, hashes))
         # A bucket's key is a random linear form of its slots, so a step across a border is an addition.
         self._factors = random.integers(-(2**63), 2**63, (tables, 1, hashes))
         self._salts = random.integers(-(2**63), 2**63, (tables, 1))
-        self._perturbations = perturbation_sets(hashes, probes)
+        self._perturbations = perturbation_sets(hashes, self.probes)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """The key of each vector's bucket, as ``[table, vector]``."""
         slots = np.floor(self._project(units)).astype(np.int64)
         return (slots * self._factors).sum(axis=2) + self._salts
 
-    def probes(self, units: np.ndarray) -> np.ndarray:
+    def probed_buckets(self, units: np.ndarray) -> np.ndarray:
         """The keys of the buckets to visit, as ``[table, vector, probe]``, starting with its own."""
         within = self._project(units) % 1
         nearest_first = np.argsort(np.concatenate([within, 1 - within], axis=2), axis=2)

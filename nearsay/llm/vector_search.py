@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +69,16 @@ def nearest_neighbours(
     hasher, _ = fit_hasher(queries, items, dimensions, k, settings)
 
     cells = max(1, math.ceil(items.count() / settings.cell_rows))
-    index, visits = _index(items, hasher, cells), materialize(_visits(queries, hasher, cells))
-    index, visits = _split_crowded_cells(index, visits, 2 * settings.cell_rows)
-    tile = ["table", "cell", "item_part", "query_part"]
-    found = visits.groupBy(*tile).cogroup(index.groupBy(*tile))
-    merged = found.applyInArrow(lambda asked, held: _search_cell(asked, held, k), _SCORES).distinct()
-    return _best(merged, k).select("query_id", "rank", "vec_id", "score")
+    answers = []
+    while True:
+        found = materialize(_search(queries, items, hasher, cells, 2 * settings.cell_rows, k))
+        served = materialize(found.where(F.col("rank") == k).select("query_id"))
+        queries = materialize(join_marks(queries, served.toDF("vec_id"), ["vec_id"], "left_anti"))
+        if not hasher.hashes or queries.isEmpty():
+            return reduce(DataFrame.union, [*answers, found])
+        # The buckets of some queries held fewer than k items. Those try again with coarser ones.
+        answers.append(join_marks(found, served, ["query_id"], "left_semi"))
+        hasher = replace(hasher, hashes=hasher.hashes // 4)
 
 
 def fit_hasher(
@@ -100,7 +105,7 @@ def fit_hasher(
     for hashes in reversed(range(_MOST_HASHES + 1 if len(truth) else 1)):
         shape = (dimensions, settings.tables, hashes)
         hasher = StableHasher(*shape, _SLOT_RADII * radius, settings.probes, settings.seed)
-        is_found = (hasher.probes(asked) == hasher.buckets(wanted)[..., None]).any(axis=(0, 2))
+        is_found = (hasher.probed_buckets(asked) == hasher.buckets(wanted)[..., None]).any(axis=(0, 2))
         if is_found.sum() >= settings.recall * len(truth):
             break
     return hasher, float(is_found.mean()) if len(truth) else 1.0
@@ -116,6 +121,17 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return top_k(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
+def _search(
+    queries: DataFrame, items: DataFrame, hasher: StableHasher, cells: int, most_rows: int, k: int
+) -> DataFrame:
+    visits = materialize(_visits(queries, hasher, cells))
+    index, visits = _split_crowded_cells(_index(items, hasher, cells), visits, most_rows)
+    tile = ["table", "cell", "item_part", "query_part"]
+    tiles = visits.groupBy(*tile).cogroup(index.groupBy(*tile))
+    merged = tiles.applyInArrow(lambda asked, held: _search_cell(asked, held, k), _SCORES).distinct()
+    return _best(merged, k).select("query_id", "rank", "vec_id", "score")
+
+
 def _index(items: DataFrame, hasher: StableHasher, cells: int) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +150,7 @@ def _visits(queries: DataFrame, hasher: StableHasher, cells: int) -> DataFrame:
         for whole in batches:
             for first in range(0, len(whole), _VECTORS_AT_ONCE):
                 batch = whole.slice(first, _VECTORS_AT_ONCE)
-                for table, keys in enumerate(hasher.probes(_units(_matrix(batch["embedding"])))):
+                for table, keys in enumerate(hasher.probed_buckets(_units(_matrix(batch["embedding"])))):
                     stops = (np.arange(len(batch))[:, None] * cells + (keys >> 24) % cells).reshape(-1)
                     order = np.argsort(stops, kind="stable")
                     distinct, starts = np.unique(stops[order], return_index=True)
