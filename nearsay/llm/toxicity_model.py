@@ -129,6 +129,9 @@ class ToxicityModel:
             slowing = min(1, 2 * (1 - step / steps))
             gradients = self._learn(reading, reading.windows[:, worst[chosen]], labels, random, slowing)
             optimizer.step(gradients, _RATE * slowing)
+        # Batches were half toxic, which the corpus is not.
+        clean, toxic = self.vocabulary.totals
+        self.weights["output_bias"] += np.log(toxic / clean)
 
     def _held_out_logits(self, reading: Reading, is_toxic: np.ndarray, by_counts: bool) -> np.ndarray:
         """Rate all windows without their own text's counts; at first, by their worst word alone."""
