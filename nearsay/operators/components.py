@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.operators.joins import skew_join
+from nearsay.session import share_library
 from nearsay.sources.scratch import materialize, materialize_as_table
 
 EDGES_PER_CHUNK = 500_000
@@ -24,6 +25,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     al. 2014) alternate until all components are stars. Their number grows with the logarithm of a
     chain's length. Between them, each bounded chunk of edges is contracted where it lies.
     """
+    share_library(edges.sparkSession)
     edges = _collapse(edges.toDF("node", "parent"), edges_per_chunk)
     while not _are_stars(edges):
         edges = _collapse(_small_star(materialize(_large_star(edges))), edges_per_chunk)

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.session import session_settings
-from nearsay.sources.scratch import cached, materialize
+from nearsay.session import session_with
+from nearsay.sources.scratch import cached, materialize, materialize_as_table
 
 LINKS_PER_TASK = 500_000
 
@@ -28,10 +28,14 @@ def iterate(
     source with more links than one task's share has them spread over all tasks, and its values are
     sent to each.
     """
-    spark = links.sparkSession
-    links = materialize(links)
+    # The layout will be balanced, so all passes can share one plan and one compiled class.
+    caller = links.sparkSession
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+    spark = session_with(caller, fixed_plan)
+    links, values = materialize_as_table(links, spark), materialize_as_table(values, spark)
     size = links.count()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / LINKS_PER_TASK))
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
     # Fewer sources than there are tasks can be above that share.
     above_share = links.groupBy("source").count().where(F.col("count") > size / tasks)
     crowded = [row.source for row in above_share.collect()]
@@ -41,17 +45,10 @@ def iterate(
     on = ["source", "part"] if crowded else ["source"]
     to_every_part = [F.explode(F.sequence(F.lit(0), last_part)).alias("part")] if crowded else []
 
-    # The layout is balanced already, and all passes can share one plan and one compiled class.
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(tasks),
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    laid_out = links.repartition(tasks, *on).sortWithinPartitions(*on)
-    with session_settings(spark, fixed_plan), cached(laid_out):
-        for done in range(1, passes + 1):
+    with cached(links.repartition(tasks, *on).sortWithinPartitions(*on)) as laid_out:
+        for done in range(passes):
+            if done and done % _PASSES_PER_CHECKPOINT == 0:
+                values = materialize(values)
             sent = values.withColumnRenamed("word", "source").select("*", *to_every_part)
             values = gather(laid_out.join(sent.hint("merge"), on).drop("source", "part"))
-            if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
-                values = materialize(values)
-    return values
+        return materialize_as_table(values, caller)

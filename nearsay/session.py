@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +52,24 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the tasks of a single machine import this package. A cluster gets it with ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = list(filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)))
+    if is_single_machine(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that other jobs are not affected by them."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        other.conf.set(key, value)
+    for key, value in settings.items():
+        other.conf.set(key, value)
+    return other
+
+
 def unset_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which nobody has chosen a value in this session."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -36,11 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but columnar, and with a size that the optimizer can see."""
+def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`materialize`, but columnar, of a size that the optimizer sees, and for any session."""
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
