@@ -29,6 +29,7 @@ from nearsay.llm.shingle_sets import band_keys, join_similar, shingle_sets, simi
 from nearsay.operators.components import connected_components
 from nearsay.operators.joins import skew_join
 from nearsay.operators.ranking import earliest
+from nearsay.session import share_library
 from nearsay.sources.scratch import materialize_as_table
 
 
@@ -65,6 +66,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     counts; rows without an id are left out. Other columns are ignored, and an empty table gives an
     empty one.
     """
+    share_library(documents.sparkSession)
     documents = one_row_per_id(documents.select("doc_id", "text"))
     sketches = materialize_as_table(_sketches(documents, likeness))
     worded = sketches.where("n_shingles > 0")

@@ -14,12 +14,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from nearsay.llm.batches import code_points, document_slices, offsets_of, pack, pack_bytes, unpack
 from nearsay.llm.pair_agenda import FIRST_PIECE, GONE, PairAgenda
 from nearsay.llm.word_memo import WordMemo
+from nearsay.session import share_library
 
 
 def encode_documents(
@@ -34,7 +36,7 @@ def encode_documents(
     Each row gives one row, even a repeated one or one without an id. A null or empty text has no ids.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    model = documents.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    model = _ship_model(documents.sparkSession, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in document_slices(batches):
@@ -54,7 +56,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list gives an empty text, null ids are skipped, and an id that the vocabulary lacks reads
     as its unknown piece.
     """
-    model = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    model = _ship_model(encoded.sparkSession, model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,6 +66,11 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, text string")
 
 
+def _ship_model(spark: SparkSession, path: str) -> Broadcast:
+    share_library(spark)
+    return spark.sparkContext.broadcast(Path(path).read_bytes())
+
+
 @lru_cache(maxsize=1)
 def piece_codec(model: bytes) -> PieceCodec:
     """The codec of this process, whose memo serves all of its tasks."""

@@ -14,6 +14,7 @@ from nearsay.llm.corpus import join_marks, one_row_per_id
 from nearsay.llm.expressions import constant_table
 from nearsay.llm.shingle_sets import band_keys, shingle_sets, similarity_sketches
 from nearsay.llm.toxicity_model import ToxicityModel, Vocabulary, words_of
+from nearsay.session import share_library
 from nearsay.sources.scratch import materialize, materialize_as_table
 
 THRESHOLD = 0.7
@@ -40,6 +41,7 @@ def train_toxicity_model(
     Null ids and labels are ignored, and an id with both labels is toxic. If a label has no examples,
     as in an empty table, the model finds nothing toxic.
     """
+    share_library(documents.sparkSession)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     documents = one_row_per_id(documents.select("doc_id", "text"))
     examples = materialize_as_table(_without_copies(join_marks(documents, materialize(marks), ["doc_id"])))
@@ -75,6 +77,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    share_library(spark)
     shipped = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
