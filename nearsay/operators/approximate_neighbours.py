@@ -1,9 +1,10 @@
 """Neighbour search that compares each word only with the words of a few nearby cells.
 
-The cells are k-means clusters, whose number grows with the square root of the vocabulary. How many
-of them a word must probe depends on the model, so it is measured: some trial words are searched
-exactly, and the depth that finds ``recall`` of their answers is then used for all words. Every score
-that is returned is a true cosine.
+The sphere is divided several times over into the cells around random directions. A word lives in the
+cell of its nearest direction, and probes those of its nearest few. Since the directions are random,
+the chance of finding a word in this way depends on its cosine alone, however the model is clustered
+and whatever its size. So the depth of probing follows from the least cosine that matters, and no part
+of the model is sampled. Every score that is returned is a true cosine.
 """
 
 from __future__ import annotations
@@ -18,126 +19,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.literals import look_up
-from nearsay.operators.blocks import BLOCK_ROWS, Kernel, blocks_for, compare_all, compare_tiles
-from nearsay.operators.clustering import first_centres, recentre
-from nearsay.operators.matrices import (
-    SCORED_PAIRS,
-    Tile,
-    as_lists,
-    in_small_batches,
-    remoteness,
-    unit_matrix,
-)
-from nearsay.operators.neighbours import NEIGHBOURS, best_neighbours, directed
+from nearsay.operators.blocks import BLOCK_ROWS, Kernel, blocks_for, compare_tiles
+from nearsay.operators.matrices import SCORED_PAIRS, Tile, in_small_batches, random_directions, unit_matrix
+from nearsay.operators.neighbours import NEIGHBOURS, best_neighbours, directed, width_of
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
 
-# Bounds the matrix of centres that every task gets.
-MOST_CELLS = 16_384
-TRIAL_WORDS = 1000
 RECALL = 0.96
 
-_CELLS_PER_ROOT = 3
-_KMEANS_STEPS = 4
-_LEAST_DEPTH = 2
-_LEAST_TRIAL_PAIRS = 300
+_DIVISIONS = 4
+_CELLS_PER_ROOT = 2
+_COSINES = np.linspace(-1, 1, 81).round(3)
+_SIMULATED_PAIRS = 2000
 
 
 def nearest_words(
-    vectors: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    k: int = NEIGHBOURS,
+    recall: float = RECALL,
+    block_rows: int = BLOCK_ROWS,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
-    """Nearly all of each word's ``k`` nearest words, as ``synonym``, ``score``, ``neighbour_no``."""
+    """The ``k`` nearest words found for each word or head, as ``synonym``, ``score``, ``neighbour_no``.
+
+    A word first searches its own cells. No true neighbour scores below the k-th that it finds there,
+    so it then probes as deep as that score needs. Each is found with the probability ``recall``.
+    """
 
     def kernel(tile: Tile) -> list[pa.Table]:
-        return [tile.best(k)]
+        best = tile.best(k)
+        floors = tile.heads["floor"].take(pc.index_in(best["word"], tile.heads["word"]))
+        return [best.filter(pc.greater_equal(best["score"], floors))]
 
-    cells = _Cells(vectors)
-    _, depth = _depth_for(best_neighbours(cells.trial(kernel), k), recall)
-    placed = cells.place(depth)
     # Among words with one and the same vector, only the first k + 1 can be anyone's neighbours.
-    copies = placed.withColumn("vector_hash", F.xxhash64("vector"))
-    eligible = top_k(copies, ["vector_hash"], ["word"], k + 1, "copy_no")
-    return best_neighbours(cells.search(placed, eligible, kernel, block_rows), k)
+    eligible = top_k(directed(vectors), ["vector"], ["word"], k + 1, "copy_no").drop("copy_no")
+    cells, heads = _Cells(eligible, block_rows), directed(vectors if heads is None else heads)
+    at_home = cells.search(heads.withColumn("floor", F.lit(-1.0)), np.ones(len(_COSINES), int), kernel)
+    first = materialize(best_neighbours(at_home, k))
+    floors = first.where(F.col("neighbour_no") == k).selectExpr("word", "score AS floor")
+    bounded = heads.join(floors, "word", "left").fillna(-1.0, "floor")
+    return best_neighbours(cells.search(bounded, cells.depths(recall), kernel), k)
 
 
 def similar_pairs(
     vectors: DataFrame, least_score: float = 0.8, recall: float = RECALL, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Nearly all pairs ``word_a < word_b`` whose cosine ``score`` is at least ``least_score``."""
+    """The pairs ``word_a < word_b`` with a cosine ``score`` of at least ``least_score``.
+
+    Each is found with the probability ``recall``, or more if it is above the threshold.
+    """
 
     def kernel(tile: Tile) -> Iterator[pa.Table]:
         for pairs in tile.at_least(least_score):
-            yield pairs.filter(pc.less(pairs["word"], pairs["synonym"]))
-
-    cells = _Cells(vectors)
-    trial_pairs, depth = _depth_for(cells.trial(kernel), recall)
-    if trial_pairs < _LEAST_TRIAL_PAIRS and cells.word_count > TRIAL_WORDS:
-        # Too few to go by. Nearest words then mostly lie further off, so their depth is a safe one.
-        nearest = best_neighbours(cells.trial(lambda tile: [tile.best(1)]), 1)
-        depth = max(depth, _depth_for(nearest, recall)[1])
-    placed = cells.place(depth)
-    return cells.search(placed, placed, kernel, block_rows).toDF("word_a", "word_b", "score")
-
+            ends = pairs["word"], pairs["synonym"]
+            yield pa.table([pc.min_element_wise(*ends), pc.max_element_wise(*ends), pairs["score"]], pairs.schema)
 
-def _depth_for(trial_pairs: DataFrame, recall: float) -> tuple[int, int]:
-    """The number of trial pairs, and the depth at which ``recall`` of them are found."""
-    count, depth = trial_pairs.select(F.count("*"), F.percentile_approx("depth", recall)).first()
-    return count, max(_LEAST_DEPTH, depth or 0)
+    cells = _Cells(directed(vectors), block_rows)
+    heads = cells.words.select("word", "vector", F.lit(least_score).alias("floor"))
+    return cells.search(heads, cells.depths(recall), kernel).toDF("word_a", "word_b", "score")
 
 
 class _Cells:
-    """A model's words, and the centres of the cells that they are divided into."""
-
-    def __init__(self, vectors: DataFrame) -> None:
-        self.words = materialize(directed(vectors))
-        self.word_count = max(self.words.count(), 1)
-        cell_count = min(MOST_CELLS, _CELLS_PER_ROOT * math.isqrt(self.word_count))
-        self.centres = first_centres(self.words, cell_count)
-        for _ in range(_KMEANS_STEPS):
-            self.centres = recentre(self.words, self.centres).means
-
-    def trial(self, kernel: Kernel) -> DataFrame:
-        """The exact answers of the trial words, each with the ``depth`` of probing that finds it."""
-        centres = self.centres
-
-        def from_centres(side: pa.Table, names: pa.Array) -> np.ndarray:
-            return remoteness(unit_matrix(side["vector"].take(pc.index_in(names, side["word"]))), centres)
-
-        def with_depth(tile: Tile) -> Iterator[pa.Table]:
-            for answers in kernel(tile):
-                for pairs in in_small_batches(answers.to_batches()):
-                    of_head = from_centres(tile.heads, pairs["word"])
-                    home = from_centres(tile.words, pairs["synonym"]).argmin(axis=1, keepdims=True)
-                    depth = (of_head <= np.take_along_axis(of_head, home, axis=1)).sum(axis=1)
-                    yield pa.table(pairs).append_column("depth", pa.array(depth))
-
-        heads = self.words.sample(min(1.0, TRIAL_WORDS / self.word_count), seed=1)
-        return compare_all(heads, self.words, with_depth, f"{SCORED_PAIRS}, depth bigint")
-
-    def place(self, depth: int) -> DataFrame:
-        """The words with ``cells``: the ``depth`` nearest cells of each, its home first."""
-        centres, depth = self.centres, min(depth, len(self.centres))
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_small_batches(batches):
-                away = remoteness(unit_matrix(batch["vector"]), centres)
-                nearest = np.argpartition(away, depth - 1)[:, :depth]
-                nearest = np.take_along_axis(nearest, np.take_along_axis(away, nearest, 1).argsort(), 1)
-                yield batch.append_column("cells", as_lists(nearest.astype(np.int32)))
-
-        return materialize(self.words.mapInArrow(place, f"{self.words.schema.toDDL()}, cells array<int>"))
-
-    def search(self, heads: DataFrame, words: DataFrame, kernel: Kernel, block_rows: int) -> DataFrame:
+    """A model's words with their ``cells``, one in each division. Their number grows with the model."""
+
+    def __init__(self, words: DataFrame, block_rows: int) -> None:
+        words = materialize(words)
+        self._block_rows, self._width = block_rows, width_of(words)
+        self._per_division = _CELLS_PER_ROOT * math.isqrt(words.count() + 1)
+        self.words = self._place(words.withColumn("floor", F.lit(1.0)), np.ones(len(_COSINES), int))
+        self._sizes = self._count_by_cell(self.words).clip(min=1)
+
+    def depths(self, recall: float) -> np.ndarray:
+        """For each of ``_COSINES``, the depth that finds ``recall`` of all conceivable pairs at it."""
+        centres = random_directions(self._per_division, self._width, seed=0)
+        one, aside = (random_directions(_SIMULATED_PAIRS, self._width, _DIVISIONS + n) for n in (0, 1))
+        aside -= one * (one * aside).sum(axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-12)
+        turns = np.column_stack([_COSINES, np.sqrt(1 - _COSINES**2)])
+        needed = []
+        for plane in np.stack([one, aside], axis=1):
+            nearness = plane @ centres.T
+            homes = (turns @ nearness).argmax(axis=1)
+            needed.append(len(centres) - np.searchsorted(np.sort(nearness[0]), nearness[0, homes]))
+        return np.quantile(needed, 1 - (1 - recall) ** (1 / _DIVISIONS), axis=0, method="higher")
+
+    def search(self, heads: DataFrame, depths: np.ndarray, kernel: Kernel) -> DataFrame:
         """Line the cells up, cut the line into blocks, and send each head to the blocks of its cells.
 
-        A crowded cell simply spans several blocks, and a much-probed block gets several tiles.
+        A crowded cell simply spans several blocks, and a much-probed block gets several tiles. Each
+        division starts a new block, so that no tile has a word twice.
         """
-        probes, sizes = self._traffic(heads)
-        starts = sizes.cumsum() - sizes
+        heads, block_rows = self._place(heads, depths), self._block_rows
+        probes, head_count = self._count_by_cell(heads), heads.count()
+        sizes, ends = self._sizes, self._sizes.reshape(_DIVISIONS, -1).cumsum(axis=1)
+        span = math.ceil(ends.max() / block_rows) * block_rows
+        starts = (ends + span * np.arange(_DIVISIONS)[:, None]).ravel() - sizes
         first_block, last_block = starts // block_rows, (starts + sizes - 1) // block_rows
         blocks = range(last_block[-1] + 1)
         visits = (probes[(first_block <= block) & (block <= last_block)].sum() for block in blocks)
-        tiles = np.array([blocks_for(heads, min(n, sizes.sum()), len(blocks), block_rows) for n in visits])
+        tiles = np.array([blocks_for(heads, min(n, head_count), len(blocks), block_rows) for n in visits])
 
         first_tile, own_tiles = look_up(tiles.cumsum() - tiles, "block"), look_up(tiles, "block")
         blocks_of_cell = f"sequence({look_up(first_block, 'cell')}, {look_up(last_block, 'cell')})"
@@ -146,16 +126,36 @@ class _Cells:
             "*", f"explode(array_distinct(flatten(transform(cells, cell -> {blocks_of_cell})))) AS block"
         ).selectExpr(*heads.columns, f"{first_tile} + pmod(hash(word), {own_tiles}) AS tile")
         words = (
-            words.selectExpr("word", "vector", "cells[0] AS cell")
+            self.words.selectExpr("word", "vector", "explode(cells) AS cell")
             .withColumn("block", F.expr(f"({place_in_line}) DIV {block_rows}"))
             .withColumn("tile", F.expr(f"explode(sequence({first_tile}, {first_tile} + {own_tiles} - 1))"))
         )
-        return compare_tiles(heads, words.drop("block"), int(tiles.sum()), kernel, SCORED_PAIRS)
-
-    def _traffic(self, placed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Per cell, the words that probe it, and those that live in it (counted as at least one)."""
-        probes, sizes = np.zeros((2, len(self.centres)), dtype=np.int64)
-        visits = placed.select(F.posexplode("cells").alias("depth", "cell")).groupBy("cell")
-        for cell, probing, at_home in visits.agg(F.count("*"), F.expr("count_if(depth = 0)")).collect():
-            probes[cell], sizes[cell] = probing, at_home
-        return probes, sizes.clip(min=1)
+        found = compare_tiles(heads, words.drop("block"), int(tiles.sum()), kernel, SCORED_PAIRS)
+        return found.dropDuplicates(["word", "synonym"])
+
+    def _place(self, words: DataFrame, depths: np.ndarray) -> DataFrame:
+        """Add each word's nearest ``cells`` in every division, as many as its ``floor`` score needs.
+
+        A word that would probe more cells than a division has searches the first one whole instead.
+        """
+        count, width = self._per_division, self._width
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centres = np.stack([random_directions(count, width, seed) for seed in range(_DIVISIONS)])
+            for batch in in_small_batches(batches):
+                depth = depths[np.searchsorted(_COSINES[1:], batch["floor"].to_numpy(), side="right")]
+                is_whole, units = (depth > 1) & (depth * _DIVISIONS >= count), unit_matrix(batch["vector"])
+                is_probed = np.zeros((len(batch), _DIVISIONS, count), bool)
+                for division in range(_DIVISIONS):
+                    nearness = units @ centres[division].T
+                    least = np.sort(nearness)[np.arange(len(batch)), -depth]
+                    is_probed[:, division] = np.where(is_whole[:, None], division == 0, nearness >= least[:, None])
+                offsets = np.append(0, is_probed.sum(axis=(1, 2)).cumsum()).astype(np.int32)
+                cells = is_probed.reshape(len(batch), -1).nonzero()[1].astype(np.int32)
+                yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
+
+        return materialize(words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>"))
+
+    def _count_by_cell(self, placed: DataFrame) -> np.ndarray:
+        cells, counts = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count().toArrow().columns
+        return np.bincount(cells.to_numpy(), counts.to_numpy(), _DIVISIONS * self._per_division).astype(int)

@@ -62,7 +62,8 @@ def themes(
 ) -> tuple[DataFrame, DataFrame]:
     """Each word's ``cluster_no`` and squared ``distance`` to its cluster's mean; and those means.
 
-    Steps go on until at most ``unsettled_share`` of the words have a nearer mean than their own.
+    Steps go on until at most ``unsettled_share`` of the words have a nearer mean than their own. It
+    is an error if that takes more than ``most_steps``.
     """
     words = materialize(directed(vectors))
     step = recentre(words, first_centres(words, k))
@@ -71,6 +72,8 @@ def themes(
         if following.moved <= unsettled_share * step.sizes.sum():
             break
         step = following
+    else:
+        raise RuntimeError(f"the themes have not settled after {most_steps} steps")
     assigning, means, sizes, _ = step
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from nearsay.functions.text import tokens
 from nearsay.functions.vectors import divided, length, vector_sum
+from nearsay.operators.approximate_neighbours import nearest_words
 from nearsay.operators.cooccurrence import associations
 from nearsay.operators.iteration import iterate
 from nearsay.operators.joins import skew_join
-from nearsay.operators.neighbours import NEIGHBOURS, measured, nearest_words, width_of
+from nearsay.operators.neighbours import NEIGHBOURS, measured, width_of
 from nearsay.operators.ranking import number_rows
 from nearsay.sources.scratch import materialize
 
@@ -105,7 +106,7 @@ def synonyms_for_new_words(
     parts = skew_join(links, model, ["source"]).selectExpr("word", "vector", "weight / length AS weight")
     chance = _scattered(words, width).withColumn("weight", F.lit(1e-7))
     usage = materialize(_sum(parts.unionByName(chance), width).join(words, "word"))
-    return nearest_words(usage.where("is_new"), usage.where("NOT is_new"), k).selectExpr(
+    return nearest_words(usage.where("NOT is_new"), k, heads=usage.where("is_new")).selectExpr(
         "word", "neighbour_no AS suggestion_no", "synonym", "score"
     )
 

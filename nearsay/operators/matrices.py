@@ -32,6 +32,12 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def random_directions(count: int, width: int, seed: int) -> np.ndarray:
+    """Unit vectors that are spread evenly over the sphere, and the same wherever they are drawn."""
+    points = np.random.default_rng([seed, count, width]).standard_normal((count, width))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
@@ -86,12 +92,16 @@ class Tile:
                 yield self._pairs(rows[has_any][hits[0]], columns[hits[1]], rounded[hits])
 
     def count_better(self) -> pa.Table:
-        """The heads with ``better``: how many words beat the ``score`` that each comes with."""
-        to_beat = np.rint(self.heads["score"].to_numpy() * _SCALE)[:, None] + 0.5
-        better = np.zeros(self.heads.num_rows, dtype=np.int64)
+        """Each ``synonym`` and ``score`` that a head has ``listed``, with the words that do ``better``."""
+        lists = self.heads["listed"].combine_chunks()
+        listed, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        to_beat = np.rint(listed.field("score").to_numpy() * _SCALE)[:, None] + 0.5
+        better = np.zeros(len(listed), dtype=np.int64)
         for rows, _, scores in self._strips():
-            better[rows] += np.count_nonzero(scores >= to_beat[rows], axis=1)
-        return self.heads.drop_columns("vector").append_column("better", pa.array(better))
+            own = slice(*np.searchsorted(owners, [rows[0], rows[-1] + 1]))
+            better[own] += np.count_nonzero(scores[owners[own] - rows[0]] >= to_beat[own], axis=1)
+        columns = [self.heads["word"].take(owners), *listed.flatten(), better]
+        return pa.table(columns, ["word", "synonym", "score", "better"])
 
     def _strips(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Cache-sized pieces of scaled cosines, with their head and word numbers in ascending order.

@@ -14,6 +14,8 @@ from nearsay.sources.scratch import materialize
 
 NEIGHBOURS = 10
 
+_SYNONYMS_PER_HEAD = 128
+
 
 def directed(vectors: DataFrame) -> DataFrame:
     """``word`` and ``vector`` of the words that have a cosine: all but the all-zero ones."""
@@ -57,11 +59,20 @@ def best_neighbours(scored: DataFrame, k: int) -> DataFrame:
 
 
 def neighbour_ranks(pairs: DataFrame, vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """How far down its word's neighbours each synonym comes, counted without sorting them."""
+    """How far down its word's neighbours each synonym comes, counted without sorting them.
+
+    A word is set against the vocabulary once for all of its synonyms, or once per few hundred.
+    """
     scored = with_cosines(pairs.where("word <> synonym"), vectors)
-    heads = scored.selectExpr("word", "synonym", "cosine AS score", "of_word AS vector")
+    scored = materialize(scored.selectExpr("word", "synonym", "cosine AS score"))
+    shards = scored.groupBy("word").agg(F.ceil(F.count("*") / _SYNONYMS_PER_HEAD).alias("shards"))
+    lists = (
+        skew_join(scored, shards, ["word"])
+        .groupBy("word", F.pmod(F.xxhash64("synonym"), F.col("shards")).alias("shard"))
+        .agg(F.collect_list(F.struct("synonym", "score")).alias("listed"))
+    )
     per_tile = compare_all(
-        materialize(heads),
+        materialize(lists.join(directed(vectors), "word")),
         directed(vectors),
         lambda tile: [tile.count_better()],
         f"{SCORED_PAIRS}, better bigint",

@@ -8,6 +8,7 @@ import pytest
 
 from nearsay import layouts
 from nearsay.operators import approximate_neighbours, graph, neighbours, synonym_filter
+from nearsay.operators.clustering import themes
 from nearsay.operators.compression import Projection
 from nearsay.plans import model
 from nearsay.plans.common_sql import FILE_PAIRS, MODEL, POSTS
@@ -95,6 +96,26 @@ def test_a_few_similar_pairs_are_found_among_many_unrelated_words(spark):
     assert len(found) >= 36
 
 
+def test_recall_holds_in_a_clustered_model_with_isolated_pairs(spark):
+    noise = np.random.default_rng(0)
+    clustered = noise.normal(size=(300, 64))[np.arange(20_000) % 300] + noise.normal(0, 1.1, (20_000, 64))
+    planes = np.linalg.qr(noise.normal(size=(200, 64, 2))).Q
+    vectors = np.vstack([planes @ [1, 0], planes @ [0.83, (1 - 0.83**2) ** 0.5], clustered])
+    rows = frame(spark, [(f"{i:05}", i, v) for i, v in enumerate(vectors.tolist())], schemas.WORD_VECTORS)
+    found = {pair[:2] for pair in rows_of(approximate_neighbours.similar_pairs(rows))}
+    assert len(found & {(f"{i:05}", f"{i + 200:05}") for i in range(200)}) >= 190
+
+    units, nearest = unit_rows(vectors), approximate_neighbours.nearest_words(rows)
+    tenth_best = np.sort(units[::20] @ units.T)[:, -11].round(6)
+    scores = rows_of(nearest.where("int(word) % 20 = 0").select("word", "score"))
+    assert sum(score >= tenth_best[int(word) // 20] for word, score in scores) >= 0.9 * 10 * len(tenth_best)
+
+
+def test_themes_that_do_not_settle_are_an_error(model_with_copies):
+    with pytest.raises(RuntimeError, match="not settled"):
+        themes(model_with_copies[0], unsettled_share=0, most_steps=1)
+
+
 def test_themes_are_settled_around_their_means(spark, data_dir, tmp_path):
     units = unit_model(data_dir)
     words, clusters, distances = zip(*rows_of(model.cluster_word_vectors(spark, data_dir, str(tmp_path))))
