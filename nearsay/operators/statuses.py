@@ -38,23 +38,24 @@ def decode(messages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> Data
     one of the two is null. A status is a body with an ``id``; notices have none.
     """
     body_type = ", ".join(f"`{name}`: {STATUS_FIELDS[name]}" for name in ("id", *fields))
-    # The parser ignores whatever follows the first value. Inside an envelope it has to read on.
-    envelope = F.concat(F.lit('{"values":['), "payload", F.lit('],"closed":true}'))
+    # The parser ignores whatever follows the first value. Inside a list it has to read on. A payload
+    # that leaves the list parts two seals, which it can't forge without containing its own hash.
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"values":['), sealed, F.lit(","), "payload", F.lit(","), sealed, F.lit("]}"))
 
     def parse(value_fields: str) -> Column:
-        schema = f"values array<struct<{value_fields}>>, closed boolean, error string"
-        return F.from_json(envelope, schema, _STRICT_JSON)
+        return F.from_json(envelope, f"values array<struct<{value_fields}>>, error string", _STRICT_JSON)
 
     # A field of an unexpected type is an error too. Parsing for no field tells it from bad syntax.
     syntax_is_good = F.when(F.isnull("_parsed.error"), True).otherwise(parse("")["error"].isNull())
-    is_object = F.when(
-        F.expr("_parsed.closed AND size(_parsed.values) = 1 AND _parsed.values[0] IS NOT NULL"),
-        syntax_is_good,
-    )
+    first, value, last = (F.get("_parsed.values", place) for place in range(3))
+    is_sealed = (F.size("_parsed.values") == 3) & (first["seal"] == seal) & (last["seal"] == seal)
+    is_object = F.when(is_sealed & value.isNotNull(), syntax_is_good)
     # Filters are not pushed through a generator, so none of them repeats the parse.
-    return messages.withColumn("_parsed", F.explode(F.array(parse(body_type)))).select(
+    return messages.withColumn("_parsed", F.explode(F.array(parse(f"{body_type}, seal: bigint")))).select(
         *messages.columns,
-        F.when(is_object, F.expr("_parsed.values[0]")).alias("body"),
+        F.when(is_object, value).alias("body"),
         F.when(is_object, None)
         .when(F.expr("payload <> ''"), "not_json_object")
         .otherwise("empty")
