@@ -1,7 +1,9 @@
-"""Read-only questions to any file system that the session can reach."""
+"""Small file operations on any file system that the session can reach."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,12 +13,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, located = _locate(spark, path)
+    return filesystem.isFile(located)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in everything under a folder."""
     filesystem, located = _locate(spark, path)
     return filesystem.getContentSummary(located).getLength()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that doesn't exist yet."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new path. If a folder with content is there already, that content stays."""
+    (filesystem, source), (_, located) = _locate(spark, folder), _locate(spark, target)
+    filesystem.mkdirs(located.getParent())
+    filesystem.rename(source, located)
+
+
 def listing(spark: SparkSession, path: str) -> list[str]:
     """The paths in a folder that Spark does not treat as hidden. A file lists itself."""
     filesystem, located = _locate(spark, path)

@@ -1,18 +1,21 @@
-"""Parquet tables that a job can write again after a failure without harm.
+"""Parquet tables that several jobs can write at once, and write again after a failure, without harm.
 
-Every write goes to a new numbered folder, and counts only once Spark has put its ``_SUCCESS``
-marker there. Nothing is overwritten, renamed or deleted, so readers always see a whole table and
-object stores work as well as HDFS. A table takes one writer at a time.
+A write fills a hidden folder, which gets its name once it is complete. It joins the table through a
+small numbered record of the live folders and of each stream's last batch. Only one writer can get a
+number; the others look at its record and try the next. Readers need only the newest record, so their
+cost doesn't grow with the table's history. Nothing is overwritten or deleted.
 
-Jobs touch storage only through :class:`Table`, so this is the one module to exchange on a cluster
-that has a table format with transactions.
+Concurrent writers need a file system that renames folders atomically, as HDFS does. Jobs touch storage
+only through :class:`Table`, so this is the one module to exchange for a table format with transactions.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,40 +25,51 @@ from pyspark.sql.types import StructType
 
 from nearsay.sources import files
 
-# Given to a layout's fold: the number of the write that a row came from.
+# Given to a layout's fold: a number that is greater for the rows of a later write.
 WRITE_NO = "write_no"
-MOST_WRITES_TO_FOLD = 32
+MOST_WRITES_TO_FOLD = 16
 
-_FOLDER = re.compile(r"write=(?P<number>\d{10})-from-(?P<first>\d+)-(?P<label>[\w.-]+)")
+_RECORDS_PER_FOLDER = 250
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class ConcurrentRewrite(RuntimeError):
+    """Another job has rewritten the rows that this one meant to. The table is as that job left it."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """What a kind of table holds.
 
     ``fold`` makes appends act as upserts: it reduces the rows of several writes to the current
     ones, say by keeping the newest per key or by adding counts up. An upsert therefore costs only
-    its own rows, however large the table is. ``sort_by`` orders the files, so that a filter on its
+    its own rows, however large the table is. Rows that fail the SQL condition ``visible``, such as the
+    marks of deletions, are folded but not shown. ``sort_by`` orders the files, so that a filter on its
     first column skips most of their content.
     """
 
     schema: str
     fold: Transform | None = None
     sort_by: tuple[str, ...] = ()
+    visible: str = "true"
 
     def at(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, str(path).rstrip("/"), self)
 
 
-class _Write(NamedTuple):
-    """Files that stand for all writes numbered from ``first`` to ``number``."""
+class _Part(NamedTuple):
+    """The folder of one write, or the table's starting files, by their names within the table."""
+
+    names: list[str]
+    size: int
 
-    number: int
-    first: int
-    label: str
-    paths: list[str]
+
+class _Record(NamedTuple):
+    version: int
+    parts: list[_Part]
+    last_batches: dict[str, int]
+    retired: list[str]
 
 
 @dataclass(frozen=True)
@@ -71,100 +85,153 @@ class Table:
 
         ``narrow`` picks the keys of interest ahead of the fold, so that no others are shuffled.
         """
-        return self._read(self._current(), narrow)
+        return self._read(self._record().parts, narrow).where(self.layout.visible)
 
     def follow(self) -> DataFrame:
-        """The appended rows as a stream. Those of a write that failed midway may come twice."""
-        appends = f"{self.path}/write=*-append.*"
-        return self.spark.readStream.schema(self.layout.schema).parquet(appends)
+        """The rows of each complete append, once, as a stream."""
+        return self.spark.readStream.schema(self.layout.schema).parquet(f"{self.path}/write=append.*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add rows, or upsert them if the layout folds. In that case a key may come only once.
 
-        A write whose ``label`` has succeeded before is skipped, which makes a retry harmless.
+        A write whose ``label`` has succeeded before is skipped, which makes a retry harmless. A label
+        ``NAME.N`` also stands for those of that name with smaller numbers.
         """
-        label = f"append.{label or uuid.uuid4().hex}"
-        if not any(write.label == label and self._succeeded(write) for write in self._writes()):
-            self._write(rows, label)
-        if self.layout.fold and len(current := self._current()) > MOST_WRITES_TO_FOLD:
-            self._merge_newest(current)
+        if label and not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+        if not _has_label(record := self._record(), label):
+            record = self._commit(self._write(rows, f"append.{label or uuid.uuid4().hex}"), [], label)
+        if len(record.parts) > MOST_WRITES_TO_FOLD:
+            self._merge_newest(record.parts)
         return self
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make these rows the whole table. They may be computed from its present content."""
-        self._write(rows, "replace", first=0)
+    def rewrite(self, change: Transform) -> Table:
+        """Put ``change`` of the current rows in their place. What is appended meanwhile stays."""
+        parts = self._record().parts
+        rows = change(self._read(parts))
+        self._commit(self._write(rows, f"whole.{uuid.uuid4().hex}", in_ranges=True), parts)
         return self
 
+    def replace(self, rows: DataFrame) -> Table:
+        """Make these rows the whole table. For rows that derive from it, use :meth:`rewrite`."""
+        return self.rewrite(lambda _: rows)
+
     def start_with(self, rows: DataFrame) -> Table:
         """Give the table its first content, unless it has some already."""
-        return self if self._current() else self.replace(rows)
+        return self if self._record().parts else self.replace(rows)
 
     def compact(self) -> Table:
         """Rewrite the current rows as one folder, so that reading them takes no fold."""
-        return self.replace(self.read())
+        return self.rewrite(lambda rows: rows)
 
     def require(self) -> Table:
         """Fail if nothing is stored here, for inputs where a mistyped path must not pass as empty."""
-        if not self._current():
+        if not self._record().parts:
             raise FileNotFoundError(f"no table at {self.path}")
         return self
 
-    def superseded(self) -> list[str]:
-        """The paths that later writes have made obsolete, for a retention job to clear."""
-        current = {write.number for write in self._current()}
-        older = (write for write in self._writes() if write.number < max(current, default=0))
-        return [path for write in older if write.number not in current for path in write.paths]
+    def version(self) -> int:
+        """A number that every write raises."""
+        return self._record().version
 
-    def _merge_newest(self, writes: list[_Write]) -> None:
+    def size(self) -> int:
+        """The bytes that reading the table takes."""
+        return sum(part.size for part in self._record().parts)
+
+    def superseded(self) -> list[str]:
+        """The paths that later writes have made obsolete, to be cleared once no stream still follows them."""
+        if not self.version():
+            return []
+        records = self.spark.read.schema("retired array<string>").json(f"{self.path}/_log/*/*/record.json")
+        retired = {name for (name,) in records.select(F.explode("retired")).collect()}
+        return [path for path in files.listing(self.spark, self.path) if path.rpartition("/")[2] in retired]
+
+    def _merge_newest(self, parts: list[_Part]) -> None:
         """Fold the newest writes into one. Much larger ones stay, so a row is seldom rewritten."""
-        sizes = [sum(files.size(self.spark, path) for path in write.paths) for write in writes]
-        start = len(writes) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+        start = len(parts) - 2
+        while start > 0 and parts[start - 1].size <= 2 * sum(part.size for part in parts[start:]):
             start -= 1
-        self._write(self._read(writes[start:]), "merge", writes[start].first)
+        merged = self._write(self._read(parts[start:]), f"merge.{uuid.uuid4().hex}", in_ranges=start == 0)
+        with suppress(ConcurrentRewrite):
+            self._commit(merged, parts[start:])
 
-    def _read(self, writes: list[_Write], narrow: Transform | None = None) -> DataFrame:
-        paths = [path for write in writes for path in write.paths]
+    def _read(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
+        paths = [f"{self.path}/{name}".rstrip("/") for part in parts for name in part.names]
         rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
-        columns, must_fold = rows.columns, self.layout.fold and len(writes) > 1
+        columns, must_fold = rows.columns, self.layout.fold and len(parts) > 1
         if must_fold:
-            number = F.regexp_extract("_metadata.file_path", r"/write=(\d+)-[^/]*/[^/]*$", 1)
-            rows = rows.withColumn(WRITE_NO, F.zeroifnull(number.try_cast("bigint")))
+            later = ", ".join(f"'{part.names[0]}'" for part in parts[1:])
+            place = f"array_position(array({later}), split_part(_metadata.file_path, '/', -2))"
+            rows = rows.withColumn(WRITE_NO, F.expr(place))
         if narrow:
             rows = narrow(rows)
         return (self.layout.fold(rows) if must_fold else rows).select(columns)
 
-    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        folder = f"write={number:010d}-from-{number if first is None else first}-{label}"
-        if not _FOLDER.fullmatch(folder):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        rows = rows.to(StructType.fromDDL(self.layout.schema))
-        if order := self.layout.sort_by:
-            # Ranges cost a sampling pass, which pays for a whole table but not for an addition.
-            rows = rows.repartitionByRange(*order) if first == 0 else rows.hint("rebalance", order[0])
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.parquet(f"{self.path}/{folder}")
-        if not files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
-            raise RuntimeError(f"the output committer left no _SUCCESS marker in {self.path}/{folder}")
-
-    def _current(self) -> list[_Write]:
-        """The successful writes that no later one stands for, oldest first."""
-        current: list[_Write] = []
-        for write in reversed(self._writes()):
-            if (not current or write.number < current[-1].first) and self._succeeded(write):
-                current.append(write)
-        return current[::-1]
-
-    def _writes(self) -> list[_Write]:
-        """All writes, finished or not, oldest first. The starting content counts as number 0."""
-        writes, plain = [], []
-        for path in files.listing(self.spark, self.path):
-            if name := _FOLDER.fullmatch(path.rpartition("/")[2]):
-                writes.append(_Write(int(name["number"]), int(name["first"]), name["label"], [path]))
-            else:
-                plain.append(path)
-        return sorted([*writes, _Write(0, 0, "", plain)] if plain else writes)
-
-    def _succeeded(self, write: _Write) -> bool:
-        return write.number == 0 or files.exists(self.spark, f"{write.paths[0]}/_SUCCESS")
+    def _write(self, rows: DataFrame, name: str, in_ranges: bool = False) -> _Part:
+        """Fill a folder, unless an earlier attempt got that far."""
+        folder = f"{self.path}/write={name}"
+        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+            rows = rows.to(StructType.fromDDL(self.layout.schema))
+            if order := self.layout.sort_by:
+                # Ranges cost a sampling pass, which pays for a whole table but not for an addition.
+                rows = rows.repartitionByRange(*order) if in_ranges else rows.hint("rebalance", order[0])
+                rows = rows.sortWithinPartitions(*order)
+            rows.write.parquet(draft := self._new_draft())
+            files.rename(self.spark, draft, folder)
+        return _Part([f"write={name}"], files.size(self.spark, folder))
+
+    def _commit(self, added: _Part, replaced: list[_Part], label: str | None = None) -> _Record:
+        """Put a part in the place of some others, or at the end, on top of whichever record is newest."""
+        while not _has_label(record := self._record(), label):
+            live = [part.names for part in record.parts]
+            rival = _is_whole(added) and live and _is_whole(record.parts[0]) and not replaced
+            if rival or any(part.names not in live for part in replaced):
+                raise ConcurrentRewrite(f"{self.path} was rewritten by another job")
+            start = live.index(replaced[0].names) if replaced else 0 if _is_whole(added) else len(live)
+            following = _Record(
+                record.version + 1,
+                [*record.parts[:start], added, *record.parts[start + len(replaced) :]],
+                record.last_batches | dict([_batch_of(label)] if label else []),
+                [name for part in replaced for name in part.names],
+            )
+            text, draft = json.dumps(following._asdict()), self._new_draft()
+            folder = f"{self.path}/_log/{following.version // _RECORDS_PER_FOLDER:09}/{following.version:012}"
+            files.write_text(self.spark, f"{draft}/record.json", text)
+            # A rename never replaces a folder that has content, so the first writer's record stays.
+            files.rename(self.spark, draft, folder)
+            if files.read_text(self.spark, f"{folder}/record.json") == text:
+                return following
+        return record
+
+    def _record(self) -> _Record:
+        for page in sorted(files.listing(self.spark, f"{self.path}/_log"), reverse=True):
+            if folders := files.listing(self.spark, page):
+                record = _Record(**json.loads(files.read_text(self.spark, f"{max(folders)}/record.json")))
+                return record._replace(parts=[_Part(*part) for part in record.parts])
+        return _Record(0, self._starting_parts(), {}, [])
+
+    def _starting_parts(self) -> list[_Part]:
+        names = (path.rpartition("/")[2] for path in files.listing(self.spark, self.path))
+        plain = sorted(name for name in names if not name.startswith("write="))
+        if len(plain) == 1 and files.is_file(self.spark, self.path):
+            plain = [""]
+        return [_Part(plain, files.size(self.spark, self.path))] if plain else []
+
+    def _new_draft(self) -> str:
+        return f"{self.path}/_drafts/_{uuid.uuid4().hex}"
+
+
+def _is_whole(part: _Part) -> bool:
+    return part.names[0].startswith("write=whole.")
+
+
+def _batch_of(label: str) -> tuple[str, int]:
+    writer, _, number = label.rpartition(".")
+    return (writer, int(number)) if writer and number.isdecimal() else (label, 0)
+
+
+def _has_label(record: _Record, label: str | None) -> bool:
+    if not label:
+        return False
+    writer, number = _batch_of(label)
+    return record.last_batches.get(writer, -1) >= number

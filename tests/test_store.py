@@ -1,11 +1,14 @@
+import shutil
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from nearsay import layouts
-from nearsay.sources import schemas, store
+from nearsay.session import concurrently
+from nearsay.sources import files, schemas, store
 from nearsay.sources.scratch import new_folder, scratch_root
 from tests.support import assert_rows, frame, write_file
 
@@ -71,6 +74,57 @@ def test_merging_small_writes_leaves_a_large_one_alone_and_keeps_withdrawals(spa
     assert table.read().count() == 4998
 
 
+def test_concurrent_appends_all_survive_their_merges(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(store, "MOST_WRITES_TO_FOLD", 3)
+    rows, all_ready, write = [(f"w{n}", "s", 1.0) for n in range(8)], Barrier(8), store.Table._write
+
+    def write_and_wait(table, rows, name, **options):
+        part = write(table, rows, name, **options)
+        if name.startswith("append"):
+            all_ready.wait(timeout=120)
+        return part
+
+    monkeypatch.setattr(store.Table, "_write", write_and_wait)
+    concurrently(spark, *(lambda row=row: table.append(pairs(row)) for row in rows))
+    assert_rows(table.read(), rows)
+
+
+def test_a_rewrite_keeps_what_is_appended_meanwhile_and_yields_to_another_rewrite(table, pairs):
+    def halved_during(interruption):
+        def change(rows):
+            interruption()
+            return rows.withColumn("score", F.col("score") / 2)
+
+        return change
+
+    table.append(pairs(("a", "b", 1.0), ("a", "c", 1.0)))
+    table.rewrite(halved_during(lambda: table.append(pairs(("a", "c", 0.9)))))
+    with pytest.raises(store.ConcurrentRewrite):
+        table.rewrite(halved_during(table.compact))
+    assert_rows(table.read(), [("a", "b", 0.5), ("a", "c", 0.9)])
+
+
+def test_a_replay_is_recognized_after_its_folder_is_cleared(spark, tmp_path):
+    table, batch = layouts.BATCH_SIZES.at(spark, tmp_path), spark.sql("SELECT 'b' AS batch, 1L AS records")
+    for obsolete in table.append(batch, "stream.0").append(batch, "stream.1").compact().superseded():
+        shutil.rmtree(obsolete.removeprefix("file:"))
+    assert table.append(batch, "stream.1").append(batch, "stream.0").read().count() == 2
+    assert table.append(batch, "stream.2").read().count() == 3
+
+
+def test_a_long_history_is_not_listed_to_append_or_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MOST_WRITES_TO_FOLD", 2)
+    monkeypatch.setattr(store, "_RECORDS_PER_FOLDER", 5)
+    table, batch = layouts.BATCH_SIZES.at(spark, tmp_path), spark.sql("SELECT 'b' AS batch, 1L AS records")
+    listed, listing = [], files.listing
+    monkeypatch.setattr(files, "listing", lambda *place: listed.append(listing(*place)) or listed[-1])
+    for number in range(12):
+        table.append(batch, f"stream.{number}")
+    assert table.read().count() == 12
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    assert max(map(len, listed)) <= 5
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
