@@ -39,6 +39,7 @@ JOBS = (
     delivery.start_store_and_deliver,
     delivery.start_deliver_once,
     delivery.start_publishing,
+    delivery.start_match_and_publish,
     delivery.start_subscriber_feeds,
     service.start_live_service,
     service.start_event_time_service,

@@ -8,6 +8,8 @@ Segments without a letter or digit, such as emoji, are not tokens.
 Java has no Word_Break property, so the classes are spelled out as the annex defines them.
 """
 
+from nearsay.functions.text import TOKEN_PATTERN
+
 _EXTEND = r"[\p{M}\p{Cf}\uFF9E\uFF9F\x{1F3FB}-\x{1F3FF}&&[^\u200B]]"
 _KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70]"
 _STANDS_ALONE = r"[\p{IsIdeographic}\p{IsHiragana}]"
@@ -43,3 +45,8 @@ _LEADING_CONNECTORS = f"(?:(?<!{_CONNECTOR}){_run_of(_CONNECTOR)})?+"
 _WORD = f"{_LEADING_CONNECTORS}{_CORE}(?:{_run_of(_CONNECTOR)}{_CORE}?+)*+(?:{_HEBREW_APOSTROPHE})?+"
 
 WORD_PATTERN = f"(?! )(?:{_WORD}|{_STANDS_ALONE}{_EXTEND}*+|{_run_of(_UNSPACED)})"
+
+
+def token_pattern(unicode_words: bool) -> str:
+    """The pattern for the ``unicode_words`` option, which all jobs over the same tables should share."""
+    return WORD_PATTERN if unicode_words else TOKEN_PATTERN

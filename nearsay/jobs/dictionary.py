@@ -19,6 +19,7 @@ from nearsay.operators.dictionary import (
 )
 from nearsay.operators.lines import parse_synonym_lines, rejected
 from nearsay.operators.neighbours import NEIGHBOURS
+from nearsay.sources import files
 from nearsay.sources.inputs import read_lines
 from nearsay.sources.scratch import materialize
 from nearsay.sources.store import Table
@@ -76,14 +77,29 @@ def _step_boundaries(heads: DataFrame, words_per_step: int) -> list[int]:
 def export_synonym_files(
     spark: SparkSession, dictionary: str, folder: str, left_out: str
 ) -> DataFrame:
-    """Write the dictionary to a new folder of UTF-8 text files. Returns each word's line.
+    """Write the dictionary to a folder of UTF-8 text files. Returns each word's line.
 
-    The pairs that the format can't hold go to the table ``left_out``, with the reason.
+    The pairs that the format can't hold go to the table ``left_out``, with the reason. Files are never
+    overwritten: a folder that has these very lines is left as it is, and if it has anything else, the
+    lines go to ``FOLDER-2``, ``FOLDER-3`` and so on.
     """
     pairs = layouts.DICTIONARY.at(spark, dictionary).require().read()
     unfit = with_export_obstacle(pairs).where("reason IS NOT NULL")
     report = layouts.LEFT_OUT_PAIRS.at(spark, left_out).replace(unfit)
     lines = materialize(as_synonym_lines(pairs))
-    lines.select("line").write.text(folder)
-    _log.info("exported to %s; %d pairs left out, see %s", folder, report.read().count(), left_out)
+    target = _write_lines_once(lines.select("line"), folder.rstrip("/"))
+    _log.info("exported to %s; %d pairs left out, see %s", target, report.read().count(), left_out)
     return lines
+
+
+def _write_lines_once(lines: DataFrame, folder: str) -> str:
+    spark, target, attempt = lines.sparkSession, folder, 1
+    while files.exists(spark, target):
+        if files.exists(spark, f"{target}/_SUCCESS"):
+            there = spark.read.text(target)
+            if there.exceptAll(lines).union(lines.exceptAll(there)).isEmpty():
+                return target
+        attempt += 1
+        target = f"{folder}-{attempt}"
+    lines.write.text(target)
+    return target

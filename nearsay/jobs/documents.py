@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from nearsay import layouts
+from nearsay.operators.joins import among
 from nearsay.operators.ranking import latest
 from nearsay.operators.statuses import DOCUMENT_FIELDS, decode, deletions, documents
 from nearsay.sources import schemas
 from nearsay.sources.inputs import on_all_cores
-from nearsay.sources.scratch import cached
+from nearsay.sources.scratch import cached, materialize
 from nearsay.sources.store import Table
 from nearsay.sources.topics import TextFolder, Topic
 from nearsay.streaming.delivery import start_store_and_deliver
@@ -24,6 +25,7 @@ def backfill_archive(
     deliveries: str,
     quarantine: str,
     checkpoint: str,
+    unicode_words: bool = False,
 ) -> Table:
     """Put a folder of text files, one JSON status per line, through the job for live posts.
 
@@ -31,7 +33,7 @@ def backfill_archive(
     """
     lines = TextFolder(archive) if isinstance(archive, str) else archive
     start_store_and_deliver(
-        spark, lines, registry, store, deliveries, quarantine, checkpoint, drain=True
+        spark, lines, registry, store, deliveries, quarantine, checkpoint, unicode_words=unicode_words, drain=True
     ).awaitTermination()
     return layouts.DOCUMENTS.at(spark, store)
 
@@ -41,7 +43,8 @@ def compact_store(spark: SparkSession, messages: str, store: str, ledger: str) -
 
     The ``ledger`` holds the number and the status id of every message applied so far. Thanks to it a
     message counts once however often it is applied, and a deletion also removes a status that comes
-    in a later run. Readers see the earlier store until the new one is complete.
+    in a later run. Only the statuses that the messages name are written, in one upsert, so readers see
+    the earlier store until it is complete.
     """
     current = layouts.CURRENT_DOCUMENTS.at(spark, store)
     applied = layouts.APPLIED_MESSAGES.at(spark, ledger)
@@ -51,12 +54,11 @@ def compact_store(spark: SparkSession, messages: str, store: str, ledger: str) -
         entries = arrivals.selectExpr("seq", "id", "false AS is_deletion").union(
             deletions(decoded).withColumn("is_deletion", F.lit(True))
         )
-        applied.append(entries.join(applied.read(), "seq", "left_anti"))
-        standing = (
-            applied.read()
-            .groupBy("id")
-            .agg(F.count("*").alias("copies"), F.bool_or("is_deletion").alias("is_deleted"))
-            .where("NOT is_deleted")
-        )
-        newest = latest(arrivals.unionByName(current.read().drop("copies")), ["id"], ["seq"])
-        return current.replace(newest.join(standing, "id"))
+        known = materialize(among(applied.read(), entries, ["id"]))
+        new = materialize(entries.join(known, ["seq", "id"], "left_anti"))
+        applied.append(new)
+        copies = F.when(~F.bool_or("is_deletion"), F.count("*")).alias("copies")
+        counted = known.unionByName(new).groupBy("id").agg(copies)
+        earlier = current.read(lambda stored: among(stored, known, ["id"])).drop("copies")
+        newest = latest(arrivals.unionByName(earlier), ["id"], ["seq"]).withColumnRenamed("id", "kept_id")
+        return current.append(counted.join(newest, F.expr("id = kept_id AND copies IS NOT NULL"), "left"))

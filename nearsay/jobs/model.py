@@ -19,5 +19,5 @@ def import_word_vectors(spark: SparkSession, files: str, width: int, model: str,
     """
     parsed = parse_vector_lines(read_lines(spark, files), width)
     layouts.QUARANTINE.at(spark, quarantine).replace(rejected(parsed, "word_vectors"))
-    words = earliest(accepted(parsed).select("word", "vector", "position"), ["word"], ["position"])
-    return layouts.WORD_VECTORS.at(spark, model).replace(number_rows(words, ["position"], "word_rank"))
+    words = earliest(accepted(parsed).select("word", "vector", "line_id"), ["word"], ["line_id"])
+    return layouts.WORD_VECTORS.at(spark, model).replace(number_rows(words, ["line_id"], "word_rank"))

@@ -1,11 +1,11 @@
-"""Bulk changes to the stored registry. Stop the registration stream while one of these runs."""
+"""Bulk changes to the stored registry. The registration stream can keep running meanwhile."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearsay import layouts
-from nearsay.operators.registry import exact_queries, stale_queries, term_changes, upsert_queries
+from nearsay.operators.registry import exact_queries, stale_queries, term_changes
 from nearsay.operators.subscriptions import audience
 from nearsay.sources import schemas
 from nearsay.sources.scratch import materialize
@@ -16,7 +16,7 @@ def register_dictionary_words(spark: SparkSession, dictionary: str, registry: st
     """Register one exact, unexpanded query for every word of the dictionary."""
     words = exact_queries(layouts.DICTIONARY.at(spark, dictionary).require().read())
     table = layouts.REGISTRY.at(spark, registry)
-    return table.replace(upsert_queries(table.read(), words))
+    return _set_terms(table, table.read(), words)
 
 
 def refresh_queries(spark: SparkSession, dictionary: str, registry: str) -> DataFrame:
@@ -25,7 +25,7 @@ def refresh_queries(spark: SparkSession, dictionary: str, registry: str) -> Data
     stored = table.read()
     synonyms = layouts.DICTIONARY.at(spark, dictionary).require().read()
     stale = materialize(stale_queries(stored, synonyms))
-    table.replace(upsert_queries(stored, stale))
+    _set_terms(table, stored, stale)
     return term_changes(stale)
 
 
@@ -33,6 +33,17 @@ def retire_queries(spark: SparkSession, requests: str, registry: str) -> DataFra
     """Remove the queries whose subscribers have all left. Returns the audience of every query."""
     table = layouts.REGISTRY.at(spark, registry).require()
     events = spark.read.schema(schemas.SUBSCRIPTION_EVENTS).parquet(requests)
-    queries = materialize(audience(table.read(), events))
-    table.replace(queries.where("state <> 'retired'"))
+    queries = None
+
+    def without_retired(stored: DataFrame) -> DataFrame:
+        nonlocal queries
+        queries = materialize(audience(stored, events))
+        return queries.where("state <> 'retired'")
+
+    table.rewrite(without_retired)
     return queries.select("query_id", "followers", "state", "last_event_at")
+
+
+def _set_terms(registry: Table, stored: DataFrame, queries: DataFrame) -> Table:
+    """Upsert under the ``seq`` that each query was stored with, so that any later message still wins."""
+    return registry.append(queries.join(stored.select("query_id", "seq"), "query_id", "left"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay import layouts
+from nearsay.functions.word_boundaries import token_pattern
 from nearsay.operators.dictionary import file_dictionary, model_dictionary, upsert_pairs
 from nearsay.operators.expansion import body_terms, expand
 from nearsay.operators.joins import fan_out
@@ -14,7 +15,7 @@ from nearsay.operators.matching import match_marking_exact
 from nearsay.operators.registry import current_registrations
 from nearsay.operators.statuses import decode, documents
 from nearsay.session import concurrently
-from nearsay.sources.scratch import cached
+from nearsay.sources.scratch import cached, materialize
 from nearsay.sources.store import Table
 
 # Up to this many terms are handed to the scan of the index, which then skips all other files.
@@ -27,6 +28,7 @@ def search_from_scratch(
     query_messages: DataFrame,
     status_messages: DataFrame,
     output: str,
+    unicode_words: bool = False,
 ) -> Table:
     """Build ``dictionary``, ``registry``, ``store``, ``quarantine`` and ``deliveries`` in ``output``.
 
@@ -44,18 +46,22 @@ def search_from_scratch(
         dictionary.replace(upsert_pairs(model_dictionary(vectors, vectors), file_dictionary(synonym_lines)))
         registry.replace(expand(current_registrations(query_messages), dictionary.read()))
 
-    def take_in_posts() -> None:
-        with cached(decode(status_messages)) as decoded:
-            store.replace(documents(decoded))
-            quarantine.replace(
-                rejected(decoded, "status_messages")
-                .union(rejected(parse_query_messages(query_messages), "query_messages"))
-                .union(rejected(parse_synonym_lines(synonym_lines), "synonym_lines"))
-            )
+    def set_rejects_aside() -> None:
+        quarantine.replace(
+            rejected(decoded, "status_messages")
+            .union(rejected(parse_query_messages(query_messages), "query_messages"))
+            .union(rejected(parse_synonym_lines(synonym_lines), "synonym_lines"))
+        )
 
-    concurrently(spark, prepare_queries, take_in_posts)
-    texts = store.read().select("id", "text")
-    return deliveries.replace(match_marking_exact(texts, registry.read()))
+    with cached(decode(status_messages)) as decoded:
+        concurrently(spark, prepare_queries, set_rejects_aside)
+        posts, pattern = documents(decoded), token_pattern(unicode_words)
+        matches = materialize(match_marking_exact(posts.select("seq", "id", "text"), registry.read(), pattern))
+        counts = matches.groupBy("seq", "id").agg(F.count("*").alias("matched_queries"))
+        counted = posts.join(counts, ["seq", "id"], "left").fillna(0, "matched_queries")
+        pooled = matches.groupBy("query_id", "id").agg(F.bool_or("is_exact").alias("is_exact"))
+        concurrently(spark, lambda: store.replace(counted), lambda: deliveries.replace(pooled))
+    return deliveries
 
 
 def search_index(spark: SparkSession, index: str, dictionary: str, word: str) -> DataFrame:

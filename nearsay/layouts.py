@@ -5,10 +5,10 @@ Open one with ``LAYOUT.at(spark, path)``, and get its current rows with ``.read(
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearsay.operators.delivery import newest_entries
+from nearsay.operators.delivery import newest_entries, newest_per_query
 from nearsay.operators.ranking import latest
 from nearsay.operators.subscriptions import last_choices
 from nearsay.sources import schemas
@@ -32,9 +32,13 @@ def _net(amount: str) -> Transform:
     return fold
 
 
-def _keep_all(rows: DataFrame) -> DataFrame:
-    """For a log that every batch reads: having a fold gets its small writes merged."""
-    return rows
+def _since_last_rebuild(rows: DataFrame) -> DataFrame:
+    """Keep each subscriber's last mark, and the newest of the entries that came with it or later."""
+    is_mark = F.col("query_id").isNull()
+    rebuilt_in = F.max(F.when(is_mark, F.col(WRITE_NO))).over(Window.partitionBy("subscriber"))
+    standing = rows.withColumn("since", F.zeroifnull(rebuilt_in)).where(F.col(WRITE_NO) >= F.col("since"))
+    entries = standing.where(~is_mark).dropDuplicates(["subscriber", "query_id", "id"])
+    return newest_entries(entries).unionByName(standing.where(is_mark))
 
 
 _POST = "id bigint, text string, username string, hashtags string"
@@ -77,7 +81,7 @@ REGISTRY = Layout(
     f"{schemas.STANDING_QUERIES}, seq bigint",
     fold=lambda rows: latest(rows, ["query_id"], ["seq", WRITE_NO]),
 )
-REGISTRATION_LOG = Layout(f"{schemas.STANDING_QUERIES}, seq bigint, sent_at timestamp", fold=_keep_all)
+REGISTRATION_LOG = Layout(f"{schemas.STANDING_QUERIES}, seq bigint, sent_at timestamp")
 REGISTRY_HISTORY = Layout(
     "query_id string, version_no int, body string, messages bigint,"
     " valid_from timestamp, valid_to timestamp"
@@ -86,15 +90,23 @@ REGISTRY_HISTORY = Layout(
 SUBSCRIPTIONS = Layout(
     "subscriber bigint, query_id string, seq bigint, follows boolean", fold=last_choices
 )
-SUBSCRIPTION_LOG = Layout(f"{SUBSCRIPTIONS.schema}, sent_at timestamp", fold=_keep_all)
+SUBSCRIPTION_LOG = Layout(f"{SUBSCRIPTIONS.schema}, sent_at timestamp")
 
 # Posts
 
 DOCUMENTS = Layout(f"seq bigint, {_POST}, matched_queries bigint")
-DATED_DOCUMENTS = Layout(f"seq bigint, {_POST}, arrived_at timestamp", fold=_keep_all)
-CURRENT_DOCUMENTS = Layout(f"{_POST}, copies bigint, seq bigint")
+DATED_DOCUMENTS = Layout(f"seq bigint, {_POST}, arrived_at timestamp")
+# A deleted status leaves a row without ``copies``.
+CURRENT_DOCUMENTS = Layout(
+    f"{_POST}, copies bigint, seq bigint",
+    fold=lambda rows: latest(rows, ["id"], [WRITE_NO]),
+    visible="copies IS NOT NULL",
+)
 APPLIED_MESSAGES = Layout("seq bigint, id bigint, is_deletion boolean")
 INDEX = Layout("term string, id bigint, occurrences int, first_position int", sort_by=("term", "id"))
+DATED_POSTINGS = Layout(
+    "term string, seq bigint, id bigint, arrived_at timestamp", sort_by=("term", "arrived_at")
+)
 TERM_STATISTICS = Layout(
     "term string, posts bigint, occurrences bigint, first_seen timestamp, last_seen timestamp",
     fold=_per(
@@ -132,11 +144,15 @@ ROUTED_MESSAGES = Layout(
     fold=_net("sign"),
     sort_by=("subscriber", "seq"),
 )
+NEWEST_MATCHES = Layout("query_id string, id bigint, text string, created_at timestamp", fold=newest_per_query)
+# A row without a query marks that a feed was built anew. Its ``id`` is a hash of the followed queries.
 FEEDS = Layout(
     "subscriber bigint, entry_no int, query_id string, id bigint, text string, created_at timestamp",
-    fold=newest_entries,
+    fold=_since_last_rebuild,
     sort_by=("subscriber", "entry_no"),
+    visible="query_id IS NOT NULL",
 )
+FEED_MARKS = Layout(FEEDS.schema, fold=_since_last_rebuild, visible="query_id IS NULL")
 MATCH_RATES = Layout(
     "query_id string, window_start timestamp, posts bigint, synonym_only_posts bigint",
     fold=_per(

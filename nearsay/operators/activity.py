@@ -55,6 +55,13 @@ def slot_runs(matches: DataFrame, gap: int = BURST_GAP) -> DataFrame:
     )
 
 
+def runs_near(runs: DataFrame, fresh: DataFrame, gap: int = BURST_GAP) -> DataFrame:
+    """The runs that a fresh run of the same query overlaps, or comes within ``gap`` seconds of."""
+    reach = fresh.select("query_id", shifted("started_at", -gap), shifted("ended_at", gap))
+    is_near = F.expr("query_id = owner AND ended_at >= since AND started_at <= until")
+    return runs.join(reach.toDF("owner", "since", "until"), is_near, "left_semi")
+
+
 def join_runs(runs: DataFrame, gap: int = BURST_GAP) -> DataFrame:
     """Join each query's runs that overlap or lie at most ``gap`` seconds apart.
 

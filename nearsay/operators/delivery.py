@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearsay.functions.clock import utc_date, utc_hour
@@ -17,25 +17,24 @@ from nearsay.sources.scratch import materialize, materialize_as_table
 FEED_LENGTH = 100
 PREVIEW_LENGTH = 10
 
-# Tells apart the messages of one status whose texts differ, so that true copies share their matches.
-_TEXT_KEY = ["id", "text_hash"]
 
+def address(documents: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+    """A copy of each document per matching ``query_id``, or one with a null if nothing matches.
 
-def match_texts(documents: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """The matches of each distinct status and text, for :func:`address` and the match counts."""
-    return match(_keyed(documents).select(*_TEXT_KEY, "text").dropDuplicates(_TEXT_KEY), registry, pattern)
-
-
-def address(documents: DataFrame, text_matches: DataFrame) -> DataFrame:
-    """A copy of each document for every ``query_id`` that it matches."""
-    return skew_join(_keyed(documents), text_matches, _TEXT_KEY).drop("text_hash")
-
-
-def with_match_count(documents: DataFrame, text_matches: DataFrame) -> DataFrame:
-    """Add ``matched_queries``, the number of queries that each document matches."""
-    counts = text_matches.groupBy(*_TEXT_KEY).agg(F.count("*").alias("matched_queries"))
-    counted = skew_join(_keyed(documents), counts, _TEXT_KEY, "left")
-    return counted.fillna(0, "matched_queries").drop("text_hash")
+    Copies are numbered from 1 as ``copy_no``, and have the document's number of ``matched_queries``.
+    Each row is matched under its own address, so its text is shuffled once at most, and a status that
+    was sent a million times makes no hot key. ``documents`` must come from a cached or stored table.
+    """
+    messages = documents.withColumn("message", F.monotonically_increasing_id())
+    matches = match(messages.select("message", "text"), registry, pattern)
+    per_message = Window.partitionBy("message").orderBy("query_id")
+    all_copies = per_message.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return messages.join(matches, "message", "left").select(
+        *documents.columns,
+        "query_id",
+        F.row_number().over(per_message).alias("copy_no"),
+        F.count("query_id").over(all_copies).alias("matched_queries"),
+    )
 
 
 def bundles(posts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -67,17 +66,23 @@ def preview(
 
 def route(posts: DataFrame, registry: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per match and ``subscriber`` who followed its query when the post was written."""
-    routed = join_during(match(posts, registry), periods.drop("period_no"), ["query_id"], "created_at")
+    periods = materialize(periods.drop("period_no"))
+    routed = join_during(match(posts, _followed(registry, periods)), periods, ["query_id"], "created_at")
     return routed.select("subscriber", "query_id", "id", "created_at")
 
 
-def feeds(posts: DataFrame, registry: DataFrame, followers: DataFrame) -> DataFrame:
-    """Each subscriber's newest entries among these posts, with their ``text``."""
-    # Only a query's own newest matches can be among the newest of anyone who follows it.
-    matches = match(posts, _followed(registry, followers))
-    newest = top_k(matches, ["query_id"], _newest_first(), FEED_LENGTH, "place").drop("place")
-    entries = newest_entries(fan_out(newest, followers, ["query_id"]))
-    return skew_join(entries, posts.select("id", "text"), ["id"])
+def newest_matches(posts: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
+    """Each query's newest matches with their ``text``. No others can be in the feed of a follower."""
+    return skew_join(newest_per_query(match(posts, registry, pattern)), posts.select("id", "text"), ["id"])
+
+
+def newest_per_query(matches: DataFrame) -> DataFrame:
+    return top_k(matches, ["query_id"], _newest_first(), FEED_LENGTH, "place").drop("place")
+
+
+def feeds(newest: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each subscriber's feed out of the :func:`newest_matches` of the queries that they follow."""
+    return newest_entries(fan_out(newest, followers, ["query_id"]))
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:
@@ -143,10 +148,6 @@ def daily_digest(posts: DataFrame, registry: DataFrame, followers: DataFrame) ->
     )
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("text_hash", F.xxhash64("text"))
-
-
 def _followed(registry: DataFrame, followers: DataFrame) -> DataFrame:
     return registry.join(followers.select("query_id").distinct(), "query_id", "left_semi")
 

@@ -34,6 +34,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is wanted. If those keys fit a broadcast, the rows are not shuffled."""
+    keys = materialize(wanted.select(*on).distinct())
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_semi")
+    return skew_join(rows, keys, on, "left_semi")
+
+
 def fan_out(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair each row with every listener of its key: tokens with queries, matches with followers.
 
@@ -82,6 +90,11 @@ def join_during(rows: DataFrame, periods: DataFrame, on: Sequence[str], at: str)
     touches, in a grid no coarser than its own length, and a row looks up one cell in each grid that
     its key uses. The work then follows the size of the result.
     """
+    return periods_joiner(periods, on, at)(rows)
+
+
+def periods_joiner(periods: DataFrame, on: Sequence[str], at: str) -> Callable[[DataFrame], DataFrame]:
+    """The part of :func:`join_during` that needs only the periods, to be done ahead or side by side."""
     periods = materialize(
         periods.where("valid_to IS NULL OR valid_to > valid_from").selectExpr(
             "*",
@@ -98,14 +111,18 @@ def join_during(rows: DataFrame, periods: DataFrame, on: Sequence[str], at: str)
         )) AS _cell""",
     )
     join = fan_out_method(cells)
-    probes = join(rows, periods.select(*on, "_cell_bits").distinct(), on).selectExpr(
-        "*", f"shiftright(unix_micros({at}), _cell_bits) AS _cell"
-    )
-    return (
-        join(probes, cells, [*on, "_cell_bits", "_cell"])
-        .where(f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)")
-        .drop("_cell_bits", "_cell", "valid_from", "valid_to")
-    )
+
+    def with_periods(rows: DataFrame) -> DataFrame:
+        probes = join(rows, periods.select(*on, "_cell_bits").distinct(), on).selectExpr(
+            "*", f"shiftright(unix_micros({at}), _cell_bits) AS _cell"
+        )
+        return (
+            join(probes, cells, [*on, "_cell_bits", "_cell"])
+            .where(f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)")
+            .drop("_cell_bits", "_cell", "valid_from", "valid_to")
+        )
+
+    return with_periods
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

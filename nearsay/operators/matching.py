@@ -14,7 +14,7 @@ from nearsay.functions.text import TOKEN_PATTERN, phrase_tokens, tokens
 from nearsay.functions.word_boundaries import WORD_PATTERN
 from nearsay.operators.expansion import body_terms
 from nearsay.operators.index import index_entries, postings
-from nearsay.operators.joins import fan_out, join_during
+from nearsay.operators.joins import fan_out, join_during, skew_join
 from nearsay.operators.ranking import earliest
 from nearsay.operators.registry import query_terms
 from nearsay.operators.timeline import runs
@@ -36,9 +36,9 @@ def match(posts: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -
     return match_terms(posts, query_terms(registry), pattern)
 
 
-def match_marking_exact(posts: DataFrame, registry: DataFrame) -> DataFrame:
+def match_marking_exact(posts: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
     """Matches with ``is_exact``: whether the body matches, so that no synonym was needed."""
-    hits = term_hits(posts, query_terms(registry, mark_body=True))
+    hits = term_hits(posts, query_terms(registry, mark_body=True), pattern)
     matched = hits.drop("term", "is_body").columns
     return hits.groupBy(*matched).agg(F.bool_or("is_body").alias("is_exact"))
 
@@ -113,14 +113,26 @@ def _word_pairs(rows: DataFrame, key: str, text: str) -> DataFrame:
 def match_as_of(posts: DataFrame, registrations: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Match each post against the version of each query that was in force at its ``created_at``.
 
-    Posts are matched once per distinct body, however many versions of how many queries use it.
+    Posts are matched once per distinct body, however many versions of how many queries use it, and only
+    within the span of time in which some query did.
     """
-    versions = runs(registrations, ["query_id"], ["seq", "body"]).drop("run_no", "events")
-    matched_bodies = match_terms(posts, materialize(body_terms(registrations, dictionary)))
+    versions = materialize(runs(registrations, ["query_id"], ["seq", "body"]).drop("run_no", "events"))
+    matched_bodies = match_bodies_in_use(posts, versions, dictionary)
     matches = join_during(matched_bodies, versions, ["body"], "created_at")
     return matches.select("query_id", "id", "seq", "body")
 
 
+def match_bodies_in_use(posts: DataFrame, versions: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each post with the bodies that match it, from a body's first use to the end of its last."""
+    spans = versions.groupBy("body").agg(
+        F.min("valid_from").alias("since"),
+        F.expr("if(count(valid_to) = count(*), max(valid_to), NULL) AS until"),
+    )
+    terms = materialize(skew_join(body_terms(versions, dictionary), spans, ["body"]))
+    hits = term_hits(posts, terms).where("since <= created_at AND (until IS NULL OR created_at < until)")
+    return hits.drop("term", "since", "until").distinct()
+
+
 def look_back(
     posts: DataFrame,
     registrations: DataFrame,

@@ -16,7 +16,6 @@ from nearsay.operators.timeline import runs
 from nearsay.sources.scratch import materialize
 
 _DISTINCT_TERMS = "array_distinct(array_compact(terms))"
-_TOLERATED_SHARE_OF_COPIES = 0.25
 
 
 def registrations(messages: DataFrame) -> DataFrame:
@@ -47,12 +46,6 @@ def exact_queries(dictionary: DataFrame) -> DataFrame:
     return dictionary.select("word").distinct().selectExpr("word AS query_id", "array(word) AS terms")
 
 
-def upsert_queries(registry: DataFrame, queries: DataFrame) -> DataFrame:
-    """Add queries to a registry. A stored query with the same id loses its whole list."""
-    merged = registry.join(queries.selectExpr("query_id", "terms AS new_terms"), "query_id", "full")
-    return merged.withColumn("terms", F.coalesce("new_terms", "terms")).drop("new_terms")
-
-
 def list_entries(registry: DataFrame) -> DataFrame:
     """The registry as stored, one row per list entry, numbered from 1 as ``term_no``."""
     entries = registry.select("query_id", F.posexplode("terms").alias("offset", "term"))
@@ -101,12 +94,9 @@ def equivalence_groups(registry: DataFrame) -> DataFrame:
 def once_per_term_list(registry: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``report(registry)``, for a report whose rows per ``query_id`` depend only on the query's terms.
 
-    If many queries are copies of others, only one of each kind is matched, and its rows are handed to
-    the rest. A popular search would otherwise cost its matches once for every client that sent it.
+    Only one query with each list of terms is matched, and its rows are handed to the rest. A popular
+    search would otherwise cost its matches once for every client that sent it.
     """
-    queries, kinds = registry.selectExpr("count(*)", "approx_count_distinct(xxhash64(terms))").first()
-    if kinds >= (1 - _TOLERATED_SHARE_OF_COPIES) * queries:
-        return report(registry)
     leaders = materialize(registry.groupBy("terms").agg(F.min("query_id").alias("query_id")))
     members = skew_join(registry.selectExpr("terms", "query_id AS member"), leaders, ["terms"])
     rows = report(leaders)

@@ -9,6 +9,7 @@ from nearsay.jobs.dictionary import export_synonym_files, load_model_synonyms, l
 from nearsay.operators import dictionary, graph
 from nearsay.operators.statuses import searchable_posts
 from nearsay.plans.starting_state import own_dictionary
+from nearsay.session import concurrently
 from nearsay.sources.inputs import input_path, read_input, read_inputs
 from nearsay.sources.scratch import materialize, new_folder
 from nearsay.sources.store import Table
@@ -36,6 +37,26 @@ def cache_model_synonyms(spark: SparkSession, data_dir: str, output: str | None
     return load_model_synonyms(spark, model, stored, start_rank=FIRST_UNCACHED_RANK).read()
 
 
+def concurrent_dictionary_loads(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The dictionary after two ranges of the model and the synonym lines are merged into it at once.
+
+    Writes ``dictionary`` and ``quarantine``. If a load fails, the others finish before its error is
+    raised, and its job can be run again alone.
+    """
+    output = output or new_folder(spark)
+    model, stored = input_path(data_dir, "word_vectors"), own_dictionary(spark, data_dir, output)
+    lines = read_input(spark, data_dir, "synonym_lines")
+    concurrently(
+        spark,
+        lambda: load_model_synonyms(spark, model, stored, start_rank=-(2**63), end_rank=FIRST_UNCACHED_RANK),
+        lambda: load_model_synonyms(spark, model, stored, start_rank=FIRST_UNCACHED_RANK),
+        lambda: load_synonym_lines(lines, stored, f"{output}/quarantine"),
+    )
+    return layouts.DICTIONARY.at(spark, stored).read()
+
+
 def vocabulary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary key of each model word, and which words get none or share one."""
     return dictionary.key_audit(read_input(spark, data_dir, "word_vectors"))

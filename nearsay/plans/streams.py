@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay import layouts
+from nearsay.jobs.registry import register_dictionary_words
 from nearsay.operators.registry import list_entries
 from nearsay.operators.subscriptions import choices, last_choices
 from nearsay.plans.starting_state import own_dictionary, own_registry
+from nearsay.session import concurrently
 from nearsay.sources import schemas
 from nearsay.sources.inputs import input_path, read_input
 from nearsay.sources.scratch import new_folder
@@ -104,6 +106,23 @@ def stream_register_queries(
     return list_entries(layouts.REGISTRY.at(spark, registry).read())
 
 
+def stream_register_during_bulk_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The ``registry`` after the registration stream and a load of all dictionary words ran at once.
+
+    Also writes ``quarantine``.
+    """
+    output = output or new_folder(spark)
+    registry = own_registry(spark, data_dir, output)
+    concurrently(
+        spark,
+        lambda: stream_register_queries(spark, data_dir, output),
+        lambda: register_dictionary_words(spark, input_path(data_dir, "synonym_pairs"), registry),
+    )
+    return layouts.REGISTRY.at(spark, registry).read().drop("seq")
+
+
 def stream_store_and_deliver(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -125,6 +144,28 @@ def stream_store_and_deliver(
     return layouts.DELIVERIES.at(spark, f"{output}/deliveries").read()
 
 
+def stream_publish_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The text of each delivery under its query id, as published to the folder ``topic``.
+
+    Also writes ``store``, ``deliveries`` and ``rejected_posts``.
+    """
+    output = output or new_folder(spark)
+    _, publishing = delivery.start_match_and_publish(
+        spark,
+        post_topic=input_path(data_dir, "status_messages"),
+        registry=input_path(data_dir, "standing_queries"),
+        target_topic=f"{output}/topic",
+        output=output,
+        checkpoint=f"{output}/checkpoint",
+        drain=True,
+    )
+    publishing.awaitTermination()
+    published = spark.read.schema("key string, payload string").parquet(f"{output}/topic")
+    return published.withColumnRenamed("key", "query_id")
+
+
 def stream_deliver_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ``deliveries`` when a status reaches each query only once, however often it is sent."""
     output = output or new_folder(spark)
@@ -185,7 +226,7 @@ def stream_dictionary_loads(
 ) -> DataFrame:
     """When each pair of the synonym files was first and last loaded, as kept in ``loads``.
 
-    Also writes the ``dictionary`` with those pairs merged in.
+    Also writes the ``dictionary`` with those pairs merged in, and ``quarantine``.
     """
     output = output or new_folder(spark)
     upkeep.start_dictionary_loads(
@@ -193,6 +234,7 @@ def stream_dictionary_loads(
         lines=input_path(data_dir, "synonym_lines"),
         dictionary=own_dictionary(spark, data_dir, output),
         loads=f"{output}/loads",
+        quarantine=f"{output}/quarantine",
         checkpoint=f"{output}/checkpoint",
         drain=True,
     ).awaitTermination()

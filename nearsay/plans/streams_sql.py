@@ -53,6 +53,8 @@ SELECT DISTINCT seq, query_id, id, text, username, hashtags
 FROM english JOIN message_terms USING (seq, id) JOIN query_terms USING (term)
 """
 
+PUBLISHED_TEXTS = f"SELECT query_id, text AS payload FROM ({DELIVERED_MESSAGES})"
+
 SUBSCRIBER_FEEDS = f"""
 WITH {MATCHES}, {FOLLOWERS}
 SELECT subscriber,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nearsay.operators.ranking import number_rows
 from nearsay.sources.schemas import INPUT_TABLES
 
 
@@ -25,16 +27,22 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of UTF-8 text files, each with its ``file``.
 
-    Files are read in parallel splits, so a line has no ``line_id``, only a ``position`` that sorts in
-    file order. ``loaded_at`` is its file's time.
+    ``line_id`` counts through all files in the order of their names. ``loaded_at`` is the file's time.
     """
-    return spark.read.text(folder).selectExpr(
-        "bigint(NULL) AS line_id",
+    lines = spark.read.text(folder).selectExpr(
         "_metadata.file_modification_time AS loaded_at",
         "value AS line",
         "_metadata.file_path AS file",
-        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS position",
+        "_metadata.file_block_start AS split",
     )
+    return number_lines(lines, "line_id")
+
+
+def number_lines(lines: DataFrame, number: str, first: int = 0) -> DataFrame:
+    """Number lines that still lie as they were read, by their ``file`` and ``split``."""
+    in_reading_order = lines.withColumn("serial", F.monotonically_increasing_id())
+    numbered = number_rows(in_reading_order, ["file", "split", "serial"], number)
+    return numbered.withColumn(number, F.col(number) + first).drop("split", "serial")
 
 
 def on_all_cores(rows: DataFrame, key: str, below_bytes: int = 256 * 1024**2) -> DataFrame:

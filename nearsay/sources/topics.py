@@ -18,13 +18,13 @@ from pyspark.sql.types import StructType
 BYTES_PER_BATCH = 64 * 1024**3
 RECORDS_PER_BATCH = 100_000_000
 
-# A record's ``seq`` is its offset, followed by this many bits for its partition.
-_PARTITION_BITS = 16
+# A Kafka record's ``seq`` is its time in milliseconds, followed by this many bits of its address.
+_ADDRESS_BITS = 21
 
 
 class Topic(Protocol):
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The records as a stream with exactly the declared columns."""
+        """The records as a stream with the declared columns."""
 
     def write_stream(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends each message's ``payload`` unchanged, under its ``key`` if any."""
@@ -52,7 +52,8 @@ class ParquetFolder:
 class TextFolder:
     """Text files with one payload per line, dated by their file.
 
-    Lines have no ``seq``, so this suits archives and synonym files, but no log whose order matters.
+    Each line comes with its ``file`` and the ``split`` of it that it is in. Jobs that work in batches
+    number the lines from these, in the order of batches, file names and lines.
     """
 
     path: str
@@ -60,7 +61,14 @@ class TextFolder:
 
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
         lines = _file_reader(spark, self.files_per_batch).text(self.path)
-        return _as_records(lines, schema, text="value", time="_metadata.file_modification_time")
+        return _as_records(
+            lines,
+            f"{schema}, file string, split bigint",
+            text="value",
+            time="_metadata.file_modification_time",
+            file="_metadata.file_path",
+            split="_metadata.file_block_start",
+        )
 
     def write_stream(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select("payload").writeStream.format("text").option("path", self.path)
@@ -105,16 +113,18 @@ def open_topic(topic: Topic | str) -> Topic:
 def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
     """Give Kafka records the declared columns.
 
-    ``seq`` follows the order within a partition, so the messages about one query or subscriber must
-    be sent under one key.
+    Offsets of different partitions can't be compared, so ``seq`` orders records by their time. Within a
+    millisecond it follows the low bits of the offset, which wrap once in two million records.
     """
+    address = f"pmod(offset + bigint(partition) * 65537, {2**_ADDRESS_BITS})"
+    seq = f"shiftleft(unix_millis(timestamp), {_ADDRESS_BITS}) + {address}"
     return _as_records(
         records,
         schema,
         text="string(value)",
         time="timestamp",
-        seq=f"shiftleft(offset, {_PARTITION_BITS}) + partition",
-        line_id=f"shiftleft(offset, {_PARTITION_BITS}) + partition",
+        seq=seq,
+        line_id=seq,
         topic_partition="partition",
         topic_offset="offset",
     )

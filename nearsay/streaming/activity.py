@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
-from nearsay.functions.clock import HOUR, shifted, utc_hour
+from nearsay.functions.clock import HOUR, shifted
+from nearsay.functions.word_boundaries import token_pattern
 from nearsay.operators import activity
+from nearsay.operators.joins import among
 from nearsay.operators.matching import match, match_marking_exact
-from nearsay.sources.scratch import cached
+from nearsay.sources.scratch import cached, materialize
 from nearsay.sources.topics import Topic
+from nearsay.streaming.matching import queries_for
 from nearsay.streaming.runner import for_each_batch, new_posts, time_span
 
 
@@ -21,14 +24,16 @@ def start_match_rates(
     registry: str,
     rates: str,
     checkpoint: str,
+    unicode_words: bool = False,
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep each query's match counts over a sliding hour."""
-    queries = layouts.REGISTRY.at(spark, registry)
+    queries, pattern = layouts.REGISTRY.at(spark, registry), token_pattern(unicode_words)
     table = layouts.MATCH_RATES.at(spark, rates)
 
     def update(posts: DataFrame, label: str) -> None:
-        table.append(activity.sliding_counts(match_marking_exact(posts, queries.read())), label)
+        matches = match_marking_exact(posts, queries_for(posts, queries, pattern), pattern)
+        table.append(activity.sliding_counts(matches), label)
 
     return for_each_batch(new_posts(spark, statuses), update, checkpoint, drain)
 
@@ -40,27 +45,33 @@ def start_trending_queries(
     hourly_counts: str,
     trends: str,
     checkpoint: str,
+    unicode_words: bool = False,
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep, for each hour, the ``leaders``: the queries whose matches rose most in it."""
-    queries = layouts.REGISTRY.at(spark, registry)
+    queries, pattern = layouts.REGISTRY.at(spark, registry), token_pattern(unicode_words)
     counts = layouts.HOURLY_MATCHES.at(spark, hourly_counts)
     rankings = layouts.TRENDS.at(spark, trends)
 
     def update(posts: DataFrame, label: str) -> None:
-        counts.append(activity.hourly_counts(match(posts, queries.read())), label)
-        # A post bears on its own hour and the next, and each of those is set against the one before.
-        hour = utc_hour("created_at")
-        revised = posts.select(F.explode(F.array(hour, shifted(hour, HOUR))).alias("hour_start"))
-        first, last = time_span(posts, hour)
-        nearby = F.col("hour_start").between(shifted(first, -HOUR), shifted(last, HOUR))
+        fresh = materialize(activity.hourly_counts(match(posts, queries_for(posts, queries, pattern), pattern)))
+        counts.append(fresh, label)
+
+        def hours_around(*steps: int) -> DataFrame:
+            hours = F.array(*(shifted("hour_start", step * HOUR) for step in steps))
+            return fresh.select(F.explode(hours).alias("hour_start")).distinct()
+
+        # A match bears on its own hour and the next, and each of those is set against the one before.
+        first, last = time_span(fresh, "hour_start")
+        in_span = F.col("hour_start").between(shifted(first, -HOUR), shifted(last, HOUR))
+        nearby = counts.read(lambda rows: among(rows.where(in_span), hours_around(-1, 0, 1), ["hour_start"]))
         entry = F.struct("trend_no", "query_id", "posts", "previous_posts")
         leaders = (
-            activity.rising_queries(counts.read().where(nearby))
+            activity.rising_queries(nearby)
             .groupBy("hour_start")
             .agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
         )
-        rankings.append(revised.distinct().join(leaders, "hour_start", "left"), label)
+        rankings.append(hours_around(0, 1).join(leaders, "hour_start", "left"), label)
 
     return for_each_batch(new_posts(spark, statuses), update, checkpoint, drain)
 
@@ -74,21 +85,23 @@ def start_match_bursts(
     checkpoint: str,
     gap_seconds: int = activity.BURST_GAP,
     least_posts: int = activity.BURST_POSTS,
+    unicode_words: bool = False,
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep all ``runs`` of closely spaced matches per query, and the long ones as ``bursts``."""
-    queries = layouts.REGISTRY.at(spark, registry)
+    queries, pattern = layouts.REGISTRY.at(spark, registry), token_pattern(unicode_words)
     runs_table = layouts.MATCH_RUNS.at(spark, runs)
     bursts_table = layouts.MATCH_RUNS.at(spark, bursts)
     net = layouts.MATCH_RUNS.fold
 
     def update(posts: DataFrame, label: str) -> None:
+        matches = match(posts, queries_for(posts, queries, pattern), pattern)
+        fresh = materialize(activity.slot_runs(matches, gap_seconds))
         first, last = time_span(posts, "created_at")
-        within_reach = runs_table.read().where(
-            (F.col("ended_at") >= shifted(first, -gap_seconds))
-            & (F.col("started_at") <= shifted(last, gap_seconds))
+        in_span = (F.col("ended_at") >= shifted(first, -gap_seconds)) & (
+            F.col("started_at") <= shifted(last, gap_seconds)
         )
-        fresh = activity.slot_runs(match(posts, queries.read()), gap_seconds)
+        within_reach = runs_table.read(lambda rows: activity.runs_near(rows.where(in_span), fresh, gap_seconds))
         joined = activity.join_runs(fresh.unionByName(within_reach), gap_seconds)
         withdrawn = within_reach.withColumn("posts", -F.col("posts"))
         with cached(joined.unionByName(withdrawn)) as changes:

@@ -6,19 +6,20 @@ Each reads the registry anew for every batch, so a change to it applies from the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
-from nearsay.functions.text import TOKEN_PATTERN
-from nearsay.functions.word_boundaries import WORD_PATTERN
-from nearsay.operators.delivery import address, feeds, match_texts, with_match_count
+from nearsay.functions.word_boundaries import token_pattern
+from nearsay.operators.delivery import address, feeds, newest_matches
 from nearsay.operators.lines import rejected
 from nearsay.operators.matching import match
 from nearsay.operators.statuses import LANGUAGE, decode, documents, in_language
 from nearsay.session import concurrently
 from nearsay.sources import schemas
-from nearsay.sources.scratch import cached
+from nearsay.sources.scratch import cached, materialize
 from nearsay.sources.topics import Topic, open_topic
+from nearsay.streaming.matching import queries_for
 from nearsay.streaming.runner import POST_INTERVAL, for_each_batch, new_posts, start
 
 
@@ -39,7 +40,7 @@ def start_store_and_deliver(
 
     With ``unicode_words``, texts are cut at Unicode word boundaries instead of into simple tokens.
     """
-    pattern = WORD_PATTERN if unicode_words else TOKEN_PATTERN
+    pattern = token_pattern(unicode_words)
     queries = layouts.REGISTRY.at(spark, registry)
     stored = layouts.DOCUMENTS.at(spark, store)
     delivered = layouts.DELIVERIES.at(spark, deliveries)
@@ -47,11 +48,11 @@ def start_store_and_deliver(
 
     def store_and_deliver(decoded: DataFrame, label: str) -> None:
         posts = documents(decoded, lang=lang)
-        with cached(match_texts(posts, queries.read(), pattern)) as matches:
+        with cached(address(posts, queries_for(posts, queries, pattern), pattern)) as copies:
             concurrently(
                 spark,
-                lambda: stored.append(with_match_count(posts, matches), label),
-                lambda: delivered.append(address(posts, matches), label),
+                lambda: stored.append(copies.where("copy_no = 1"), label),
+                lambda: delivered.append(copies.where("query_id IS NOT NULL"), label),
                 lambda: rejects.append(rejected(decoded, "status_messages"), label),
             )
 
@@ -66,6 +67,7 @@ def start_deliver_once(
     deliveries: str,
     checkpoint: str,
     lang: str = LANGUAGE,
+    unicode_words: bool = False,
     drain: bool = False,
 ) -> list[StreamingQuery]:
     """Deliver each status to a query only once, however often and however late it is resent.
@@ -76,12 +78,14 @@ def start_deliver_once(
     queries = layouts.REGISTRY.at(spark, registry)
     matched = layouts.MATCHED_MESSAGES.at(spark, f"{checkpoint}/matches")
 
-    def match_batch(posts: DataFrame, label: str) -> None:
-        matched.append(match(posts, queries.read()).dropDuplicates(["query_id", "id"]), label)
+    def match_batch(decoded: DataFrame, label: str) -> None:
+        posts, pattern = decoded.select("seq", "body.id", "body.text"), token_pattern(unicode_words)
+        matches = match(posts, queries_for(posts, queries, pattern), pattern)
+        matched.append(matches.dropDuplicates(["query_id", "id"]), label)
 
     decoded = decode(open_topic(topic).read_stream(spark, schemas.MESSAGES), ["lang", "text"])
-    posts = in_language(decoded, lang).select("seq", "body.id", "body.text")
-    matching = for_each_batch(posts, match_batch, f"{checkpoint}/matching", drain)
+    statuses = in_language(decoded, lang).drop("payload", "reason")
+    matching = for_each_batch(statuses, match_batch, f"{checkpoint}/matching", drain)
     if drain:
         matching.awaitTermination()
     unseen = matched.follow().dropDuplicates(["query_id", "id"])
@@ -90,15 +94,54 @@ def start_deliver_once(
 
 
 def start_publishing(
-    spark: SparkSession, deliveries: str, topic: Topic | str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    deliveries: str,
+    topic: Topic | str,
+    checkpoint: str,
+    drain: bool = False,
+    interval: str = POST_INTERVAL,
 ) -> StreamingQuery:
     """Publish the text of each stored delivery to a topic, under its query id as the ``key``.
 
-    This is what live listeners read. After a failure of the matching job, a text may come twice.
+    This is what live listeners read. A write of deliveries is published once, when it is complete.
     """
     delivered = layouts.DELIVERIES.at(spark, deliveries).follow()
     messages = delivered.selectExpr("seq", "query_id AS key", "text AS payload")
-    return start(spark, open_topic(topic).write_stream(messages), checkpoint, drain)
+    return start(spark, open_topic(topic).write_stream(messages), checkpoint, drain, interval)
+
+
+def start_match_and_publish(
+    spark: SparkSession,
+    post_topic: Topic | str,
+    registry: str,
+    target_topic: Topic | str,
+    output: str,
+    checkpoint: str,
+    unicode_words: bool = False,
+    drain: bool = False,
+    interval: str = POST_INTERVAL,
+) -> list[StreamingQuery]:
+    """Store and match the posts of one topic, and publish the deliveries on another as they are made.
+
+    ``output`` holds the tables ``store``, ``deliveries`` and ``rejected_posts``.
+    """
+    deliveries = f"{output}/deliveries"
+    delivering = start_store_and_deliver(
+        spark,
+        post_topic,
+        registry,
+        store=f"{output}/store",
+        deliveries=deliveries,
+        quarantine=f"{output}/rejected_posts",
+        checkpoint=f"{checkpoint}/delivery",
+        unicode_words=unicode_words,
+        drain=drain,
+        interval=interval,
+    )
+    if drain:
+        delivering.awaitTermination()
+    publishing = start_publishing(spark, deliveries, target_topic, f"{checkpoint}/publishing", drain, interval)
+    return [delivering, publishing]
 
 
 def start_subscriber_feeds(
@@ -108,18 +151,43 @@ def start_subscriber_feeds(
     subscriptions: str,
     feed_table: str,
     checkpoint: str,
+    unicode_words: bool = False,
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep each subscriber's feed of the newest posts on the queries that they follow.
 
-    A post goes to those who follow a query when its batch runs, and stays if they leave later.
+    The newest matches of every query are kept beside the checkpoint. When the job starts, and with
+    the first batch after ``subscriptions`` has changed, the feeds of those who joined or left a query
+    are built anew from them. All other feeds only gain the batch's own matches.
     """
+    pattern = token_pattern(unicode_words)
     queries = layouts.REGISTRY.at(spark, registry)
     following = layouts.SUBSCRIPTIONS.at(spark, subscriptions)
-    table = layouts.FEEDS.at(spark, feed_table)
+    newest = layouts.NEWEST_MATCHES.at(spark, f"{checkpoint}/newest_matches")
+    table, marks = layouts.FEEDS.at(spark, feed_table), layouts.FEED_MARKS.at(spark, feed_table)
+    applied_version = None
+
+    def rebuild_changed_feeds() -> DataFrame:
+        """Returns the followers whose feeds were left as they are."""
+        nonlocal applied_version
+        version = following.version()
+        followers = following.read().where("follows").select("subscriber", "query_id")
+        if version == applied_version:
+            return followers
+        wanted = followers.groupBy("subscriber").agg(F.bit_xor(F.xxhash64("query_id")).alias("id"))
+        built = marks.read(lambda rows: rows.where(marks.layout.visible)).selectExpr("subscriber", "id AS was")
+        changed = materialize(wanted.join(built, "subscriber", "full").where("NOT id <=> was").drop("was"))
+        entries = feeds(newest.read(), followers.join(changed, "subscriber", "left_semi"))
+        table.append(entries.unionByName(changed, allowMissingColumns=True))
+        applied_version = version
+        return followers.join(changed, "subscriber", "left_anti")
 
     def update(posts: DataFrame, label: str) -> None:
-        followers = following.read().where("follows").select("subscriber", "query_id")
-        table.append(feeds(posts, queries.read(), followers), label)
+        with cached(newest_matches(posts, queries_for(posts, queries, pattern), pattern)) as fresh:
+            newest.append(fresh, label)
+            if not (others := rebuild_changed_feeds()).isEmpty():
+                table.append(feeds(fresh, others), label)
 
+    if newest.version():
+        rebuild_changed_feeds()
     return for_each_batch(new_posts(spark, statuses), update, checkpoint, drain)

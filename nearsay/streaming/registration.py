@@ -27,13 +27,15 @@ def start_registration(
     checkpoint: str,
     drain: bool = False,
     interval: str = QUERY_INTERVAL,
+    allow_missing_dictionary: bool = False,
 ) -> StreamingQuery:
     """Turn ``query_id:body`` messages into expanded standing queries in the registry.
 
     A query is expanded once, with the dictionary as it stands at that batch. Its message with the
-    highest ``seq`` wins, in whichever batch it comes.
+    highest ``seq`` wins, in whichever batch it comes. A mistyped dictionary path would freeze every
+    query without synonyms, so the dictionary must exist unless ``allow_missing_dictionary`` is set.
     """
-    synonyms = layouts.DICTIONARY.at(spark, dictionary)
+    synonyms = open_dictionary(spark, dictionary, allow_missing_dictionary)
     queries = layouts.REGISTRY.at(spark, registry)
     rejects = layouts.QUARANTINE.at(spark, quarantine)
 
@@ -48,6 +50,11 @@ def start_registration(
     return for_each_batch(messages, register, checkpoint, drain, interval)
 
 
+def open_dictionary(spark: SparkSession, path: str, allow_missing: bool) -> Table:
+    dictionary = layouts.DICTIONARY.at(spark, path)
+    return dictionary if allow_missing else dictionary.require()
+
+
 def expand_from(queries: DataFrame, dictionary: Table) -> DataFrame:
     """Expand a batch of queries, taking from the stored dictionary only the words they ask for."""
     return expand_with(queries, dictionary.read(lambda pairs: usable_pairs(pairs, queries)))

@@ -9,10 +9,8 @@ No job sets a watermark: a row counts however late it comes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,12 +18,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from nearsay.operators.statuses import LANGUAGE
 from nearsay.session import is_single_machine, session_settings, unset_settings
 from nearsay.sources import schemas
+from nearsay.sources.inputs import number_lines
 from nearsay.sources.scratch import cached
 from nearsay.sources.topics import Topic, open_topic
 
 POST_INTERVAL = "5 seconds"
 QUERY_INTERVAL = "10 seconds"
 
+_SALTS = 256
+_LINES_PER_BATCH = 2**38
+
 _log = logging.getLogger(__name__)
 
 # State that only ever grows belongs on disk, not on the executors' heaps.
@@ -76,11 +78,18 @@ def for_each_batch(
             size = batch.count()
             _log.info("stream %s, batch %d: %d records", stream_id, batch_no, size)
             if size:
-                handle(batch, f"{stream_id}.{batch_no}")
+                handle(_with_line_numbers(batch, batch_no), f"{stream_id}.{batch_no}")
 
     return start(stream.sparkSession, stream.writeStream.foreachBatch(run), checkpoint, drain, interval)
 
 
+def _with_line_numbers(batch: DataFrame, batch_no: int) -> DataFrame:
+    """Give the lines of text files the number that other topics' records come with."""
+    if "split" not in batch.columns:
+        return batch
+    return number_lines(batch, "seq" if "seq" in batch.columns else "line_id", batch_no * _LINES_PER_BATCH)
+
+
 def new_posts(spark: SparkSession, statuses: Topic | str, lang: str = LANGUAGE) -> DataFrame:
     """A stream of ``id``, ``text`` and ``created_at`` that has each post once. State is the ids."""
     stream = open_topic(statuses).read_stream(spark, schemas.STATUSES).where(F.col("lang") == lang)
@@ -90,17 +99,12 @@ def new_posts(spark: SparkSession, statuses: Topic | str, lang: str = LANGUAGE)
 
 
 def _first_of_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeated keys, first within each task and then against the stream's state.
+    """Drop repeated keys in two steps, since Spark has no map-side step of its own on a stream.
 
-    On a stream Spark has no map-side step of its own, and would send all copies of a key to one task.
+    The first spreads the copies of a key over several tasks, and passes on one from each.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates([key, "salt"])
+    return salted.drop("salt").dropDuplicates([key])
 
 
 def time_span(rows: DataFrame, instant: Column | str) -> tuple[Column, Column]:

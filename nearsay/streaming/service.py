@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
-from nearsay.operators.joins import join_during, skew_join
+from nearsay.functions.word_boundaries import token_pattern
+from nearsay.operators.index import postings
+from nearsay.operators.joins import fan_out, periods_joiner, skew_join
 from nearsay.operators.lines import accepted, parse_query_messages, rejected
-from nearsay.operators.matching import match_terms
 from nearsay.operators.statuses import decode, documents
 from nearsay.operators.subscriptions import choices, periods, registration_requests
 from nearsay.operators.timeline import runs
@@ -20,8 +21,8 @@ from nearsay.sources import schemas
 from nearsay.sources.scratch import materialize
 from nearsay.sources.store import Table
 from nearsay.sources.topics import Topic, open_topic
-from nearsay.streaming.delivery import start_store_and_deliver
-from nearsay.streaming.registration import expand_from, start_registration
+from nearsay.streaming.delivery import start_match_and_publish
+from nearsay.streaming.registration import expand_from, open_dictionary, start_registration
 from nearsay.streaming.runner import POST_INTERVAL, QUERY_INTERVAL, for_each_batch, time_span
 
 # A query, and the hash of a list of terms that it has had.
@@ -39,11 +40,14 @@ def start_live_service(
     drain: bool = False,
     query_interval: str = QUERY_INTERVAL,
     post_interval: str = POST_INTERVAL,
+    target_topic: Topic | str | None = None,
+    allow_missing_dictionary: bool = False,
 ) -> list[StreamingQuery]:
-    """Run registration and matching side by side on one registry.
+    """Run registration, matching and publishing side by side on one registry.
 
     A query that is registered or replaced applies from the next batch of posts on. ``output`` holds
     the tables ``registry``, ``store``, ``deliveries``, ``rejected_queries`` and ``rejected_posts``.
+    Deliveries are published on ``target_topic``, by default the folder ``channels`` there.
     """
     registering = start_registration(
         spark,
@@ -54,22 +58,22 @@ def start_live_service(
         checkpoint=f"{checkpoint}/registration",
         drain=drain,
         interval=query_interval,
+        allow_missing_dictionary=allow_missing_dictionary,
     )
     if drain:
         registering.awaitTermination()
-    delivering = start_store_and_deliver(
+    delivering = start_match_and_publish(
         spark,
         post_topic,
         registry=f"{output}/registry",
-        store=f"{output}/store",
-        deliveries=f"{output}/deliveries",
-        quarantine=f"{output}/rejected_posts",
-        checkpoint=f"{checkpoint}/delivery",
+        target_topic=target_topic or f"{output}/channels",
+        output=output,
+        checkpoint=checkpoint,
         unicode_words=unicode_words,
         drain=drain,
         interval=post_interval,
     )
-    return [registering, delivering]
+    return [registering, *delivering]
 
 
 def start_event_time_service(
@@ -79,19 +83,23 @@ def start_event_time_service(
     dictionary: str,
     output: str,
     checkpoint: str,
+    unicode_words: bool = False,
     drain: bool = False,
+    allow_missing_dictionary: bool = False,
 ) -> StreamingQuery:
     """Register what people subscribe to, and deliver each status to the followers at its arrival.
 
     The outcome depends on the times in the two logs alone. A request that comes late adds and
     withdraws deliveries of the statuses that arrived after it was sent. ``output`` holds the tables
-    ``registry``, ``subscriptions``, ``store``, ``deliveries`` and ``quarantine``.
+    ``registry``, ``subscriptions``, ``store``, ``postings``, ``deliveries`` and ``quarantine``.
     """
     service = _EventTimeService(
-        dictionary=layouts.DICTIONARY.at(spark, dictionary),
+        pattern=token_pattern(unicode_words),
+        dictionary=open_dictionary(spark, dictionary, allow_missing_dictionary),
         registry=layouts.REGISTRATION_LOG.at(spark, f"{output}/registry"),
         subscriptions=layouts.SUBSCRIPTION_LOG.at(spark, f"{output}/subscriptions"),
         store=layouts.DATED_DOCUMENTS.at(spark, f"{output}/store"),
+        index=layouts.DATED_POSTINGS.at(spark, f"{output}/postings"),
         deliveries=layouts.ROUTED_MESSAGES.at(spark, f"{output}/deliveries"),
         quarantine=layouts.QUARANTINE.at(spark, f"{output}/quarantine"),
     )
@@ -105,10 +113,12 @@ def start_event_time_service(
 
 @dataclass(frozen=True)
 class _EventTimeService:
+    pattern: str
     dictionary: Table
     registry: Table
     subscriptions: Table
     store: Table
+    index: Table
     deliveries: Table
     quarantine: Table
 
@@ -117,49 +127,64 @@ class _EventTimeService:
         messages = parse_query_messages(registration_requests(events))
         posts = documents(decoded, "arrived_at")
         rejects = rejected(messages, "subscription_events").union(rejected(decoded, "status_messages"))
+        entries = postings(posts.select("seq", "id", "arrived_at", "text"), self.pattern)
+        sent = choices(events).select("query_id", "sent_at")
+        sent = sent.union(accepted(messages).select("query_id", "sent_at"))
+        spark = batch.sparkSession
+
+        def deliver() -> None:
+            touched, *_ = concurrently(
+                spark,
+                lambda: materialize(sent.groupBy("query_id").agg(F.min("sent_at").alias("since"))),
+                lambda: self.registry.append(expand_from(accepted(messages), self.dictionary), label),
+                lambda: self.subscriptions.append(choices(events), label),
+            )
+            # Last, so that a replay finds the logs with this batch and the deliveries without it.
+            self.deliveries.append(self._delivery_changes(entries, touched), label)
 
         concurrently(
-            batch.sparkSession,
-            lambda: self.registry.append(expand_from(accepted(messages), self.dictionary), label),
-            lambda: self.subscriptions.append(choices(events), label),
+            spark,
+            deliver,
             lambda: self.store.append(posts, label),
+            lambda: self.index.append(entries, label),
             lambda: self.quarantine.append(rejects, label),
         )
-        # Last, so that a replay finds the logs with this batch and the deliveries without it.
-        touched = choices(events).select("query_id", "sent_at")
-        touched = touched.union(accepted(messages).select("query_id", "sent_at"))
-        self.deliveries.append(self._delivery_changes(posts, touched), label)
 
-    def _delivery_changes(self, new_posts: DataFrame, touched: DataFrame) -> DataFrame:
+    def _delivery_changes(self, new_entries: DataFrame, touched: DataFrame) -> DataFrame:
         """Deliver the new posts, and settle earlier ones anew for the queries that were ``touched``.
 
-        Only the posts that arrived since the batch's oldest request are read again, and only the
-        histories of the queries that some post hits are put in order.
+        Each of those looks up its own terms in the stored postings, ``since`` its own oldest request.
+        No text is read again, and only the histories of queries that some post hits are put in order.
         """
-        since, _ = time_span(touched, "sent_at")
-        may_change = F.col("arrived_at") >= since
-        earlier_posts = self.store.read().where(may_change).join(new_posts, "seq", "left_anti")
-
-        log = self.registry.read().withColumn("expansion", F.xxhash64("terms"))
-        hits = _hits(new_posts, log)
-        if not earlier_posts.isEmpty():
-            hits = hits.unionByName(_hits(earlier_posts, _of_queries(log, touched)))
-        hits = materialize(hits)
-
-        versions = runs(_of_queries(log, hits), ["query_id"], ["expansion"]).drop("run_no", "events")
-        matches = join_during(hits, versions, _VERSION, "arrived_at").drop("expansion")
-        following = periods(_of_queries(self.subscriptions.read(), hits)).drop("period_no")
-        due = join_during(matches, following, ["query_id"], "arrived_at").withColumn("sign", F.lit(1))
-
-        made = self.deliveries.read(lambda rows: _of_queries(rows.where(may_change), touched))
-        return self.deliveries.layout.fold(due.unionByName(made.withColumn("sign", F.lit(-1))))
+        spark, log = touched.sparkSession, self.registry.read().withColumn("expansion", F.xxhash64("terms"))
+        oldest, _ = time_span(touched, "since")
+
+        def reopened(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+            recent = rows.where(F.col("arrived_at") >= oldest)
+            return fan_out(recent, keys, [on]).where("arrived_at >= since").drop("since")
+
+        terms = log.select(*_VERSION, F.explode("terms").alias("term")).distinct()
+        new_hits, earlier_hits, made = concurrently(
+            spark,
+            lambda: fan_out(new_entries, terms, ["term"]),
+            lambda: reopened(self.index.read(), terms.join(touched, "query_id"), "term"),
+            lambda: self.deliveries.read(lambda rows: reopened(rows, touched, "query_id")),
+        )
+        hits = materialize(new_hits.unionByName(earlier_hits).drop("term").distinct())
 
+        def in_force() -> DataFrame:
+            return runs(_of_queries(log, hits), ["query_id"], ["expansion"]).drop("run_no", "events")
 
-def _hits(posts: DataFrame, log: DataFrame) -> DataFrame:
-    """The posts with each expansion that they match, whether or not it was in force."""
-    expansions = log.select(*_VERSION, "terms").distinct()
-    terms = expansions.select(*_VERSION, F.explode("terms").alias("term"))
-    return match_terms(posts.select("seq", "id", "arrived_at", "text"), terms)
+        def following() -> DataFrame:
+            return periods(_of_queries(self.subscriptions.read(), hits)).drop("period_no")
+
+        with_versions, with_followers = concurrently(
+            spark,
+            lambda: periods_joiner(in_force(), _VERSION, "arrived_at"),
+            lambda: periods_joiner(following(), ["query_id"], "arrived_at"),
+        )
+        due = with_followers(with_versions(hits).drop("expansion")).withColumn("sign", F.lit(1))
+        return self.deliveries.layout.fold(due.unionByName(made.withColumn("sign", F.lit(-1))))
 
 
 def _of_queries(rows: DataFrame, queries: DataFrame) -> DataFrame:

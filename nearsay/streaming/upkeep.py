@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearsay import layouts
+from nearsay.functions.word_boundaries import token_pattern
 from nearsay.operators.dictionary import file_pairs
 from nearsay.operators.index import index_entries
+from nearsay.operators.lines import parse_synonym_lines, rejected
 from nearsay.sources import schemas
 from nearsay.sources.scratch import cached
 from nearsay.sources.topics import Topic, open_topic
@@ -20,16 +22,19 @@ def start_dictionary_loads(
     lines: Topic | str,
     dictionary: str,
     loads: str,
+    quarantine: str,
     checkpoint: str,
     drain: bool = False,
 ) -> StreamingQuery:
     """Merge synonym files into the dictionary as they arrive, and record when each pair came."""
     synonyms = layouts.DICTIONARY.at(spark, dictionary)
     record = layouts.DICTIONARY_LOADS.at(spark, loads)
+    rejects = layouts.QUARANTINE.at(spark, quarantine)
     pair = ["word", "synonym"]
 
-    def load(listed: DataFrame, label: str) -> None:
-        per_pair = listed.groupBy(*pair, "score").agg(
+    def load(batch: DataFrame, label: str) -> None:
+        rejects.append(rejected(parse_synonym_lines(batch), "synonym_lines"), label)
+        per_pair = file_pairs(batch).groupBy(*pair, "score").agg(
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
             F.count("*").alias("line_count"),
@@ -40,8 +45,8 @@ def start_dictionary_loads(
             record.append(pairs.join(known.toDF(*pair, "previous_score"), pair, "left"), label)
             synonyms.append(pairs, label)
 
-    listed = file_pairs(open_topic(lines).read_stream(spark, schemas.SYNONYM_LINES))
-    return for_each_batch(listed, load, checkpoint, drain, QUERY_INTERVAL)
+    arriving = open_topic(lines).read_stream(spark, schemas.SYNONYM_LINES)
+    return for_each_batch(arriving, load, checkpoint, drain, QUERY_INTERVAL)
 
 
 def start_index_updates(
@@ -50,6 +55,7 @@ def start_index_updates(
     index: str,
     statistics: str,
     checkpoint: str,
+    unicode_words: bool = False,
     drain: bool = False,
 ) -> StreamingQuery:
     """Add each new post to the search index, and to the statistics of its terms."""
@@ -57,7 +63,7 @@ def start_index_updates(
     statistics_table = layouts.TERM_STATISTICS.at(spark, statistics)
 
     def update(posts: DataFrame, label: str) -> None:
-        with cached(index_entries(posts)) as entries:
+        with cached(index_entries(posts, token_pattern(unicode_words))) as entries:
             entries_table.append(entries, label)
             per_term = entries.groupBy("term").agg(
                 F.count("*").alias("posts"),

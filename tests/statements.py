@@ -85,6 +85,7 @@ STATEMENTS = {
     streams.stream_subscription_state: streams_sql.CURRENT_FOLLOWERS,
     streams.stream_register_queries: streams_sql.REGISTRY_WITH_MESSAGES,
     streams.stream_store_and_deliver: streams_sql.DELIVERED_MESSAGES,
+    streams.stream_publish_deliveries: streams_sql.PUBLISHED_TEXTS,
     streams.stream_subscriber_feeds: streams_sql.SUBSCRIBER_FEEDS,
     streams.stream_subscribe_to_delivery: streams_sql.DELIVERIES_BY_EVENT_TIME,
     streams.stream_dictionary_loads: streams_sql.DICTIONARY_LOADS,

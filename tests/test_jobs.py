@@ -5,21 +5,25 @@ The posts and the broken lines are made up for the tests.
 
 import json
 import os
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearsay import layouts
 from nearsay.cli import build_parser, main
 from nearsay.functions.geo import Region
 from nearsay.jobs.dictionary import load_model_synonyms
-from nearsay.jobs.documents import compact_store
+from nearsay.jobs.documents import backfill_archive, compact_store
 from nearsay.jobs.model import import_word_vectors
 from nearsay.jobs.search import search_index
-from nearsay.operators.dictionary import synonym_lists
-from nearsay.plans import dictionary, index, ingest, registry, search
+from nearsay.operators.dictionary import file_dictionary, synonym_lists
+from nearsay.operators.expansion import expand
+from nearsay.operators.registry import current_registrations, exact_queries
+from nearsay.plans import dictionary, index, ingest, registry, search, streams
 from nearsay.session import session_settings
 from nearsay.sources import schemas
-from nearsay.sources.inputs import read_input
+from nearsay.sources.inputs import read_input, read_inputs
 from tests.support import assert_rows, rows_of, status_json, write_file, write_inputs
 
 
@@ -44,10 +48,16 @@ def test_synonym_files_load_twice_and_export_back(spark, tmp_path, run):
     assert_rows(rejects, [("no delimiter", "no_delimiter"), (";orphan", "empty_key")])
 
     places = [f"--dictionary={tmp_path}/dictionary", f"--folder={tmp_path}/out"]
-    main(["export-synonym-files", *places, f"--left-out={tmp_path}/rest"])
-    assert_rows(spark.read.text(f"{tmp_path}/out"), [("car;bus,auto,café",)])
+    for _ in range(2):
+        main(["export-synonym-files", *places, f"--left-out={tmp_path}/rest"])
+    assert_rows(spark.read.text(f"{tmp_path}/out*"), [("car;bus,auto,café",)])
     assert_rows(layouts.LEFT_OUT_PAIRS.at(spark, tmp_path / "rest").read(), [("a;b", "c", 1.0, "delimiter")])
 
+    write_lines(tmp_path / "folder/one.txt", "car;van")
+    run("load-synonym-files", "folder", "dictionary", "quarantine")
+    main(["export-synonym-files", *places, f"--left-out={tmp_path}/rest"])
+    assert_rows(spark.read.text(f"{tmp_path}/out-2"), [("car;bus,auto,café,van",)])
+
 
 def test_a_text_model_keeps_its_line_order_across_file_splits(spark, tmp_path):
     words = [(f"w{i * 37 % 100}", i, [i / 4, -1.0]) for i in range(100)]
@@ -92,7 +102,15 @@ def test_a_repeated_backfill_adds_only_new_files_however_they_are_dated(spark, t
     delivered = layouts.DELIVERIES.at(spark, tmp_path / "deliveries").read()
     assert_rows(delivered.select("query_id", "text"), [("q", "car"), ("r", "car")] * 2)
     rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
-    assert_rows(rejects.select("raw_text"), [("{bad",)])
+    assert_rows(rejects.selectExpr("record_id", "raw_text", "right(file, 7)"), [(2, "{bad", "one.txt")])
+    assert stored.select("seq").dropna().distinct().count() == 3
+
+
+def test_a_backfill_can_cut_words_like_the_live_service(spark, tmp_path):
+    write_file(tmp_path / "registry/all.parquet", [("q", ["車"])], schemas.STANDING_QUERIES)
+    write_lines(tmp_path / "archive/one.txt", status_json(1, "車両"))
+    places = (f"{tmp_path}/{name}" for name in ("archive", "registry", "store", "out", "rejects", "checkpoint"))
+    assert_rows(backfill_archive(spark, *places, unicode_words=True).read().select("matched_queries"), [(1,)])
 
 
 def test_compaction_remembers_copies_and_deletions_across_overlapping_runs(spark, tmp_path):
@@ -115,7 +133,9 @@ def test_corpus_files_are_loaded_compacted_and_read_from_the_command_line(spark,
     shown = capsys.readouterr().out
     assert "[it, 5, 30]" in shown and "other" not in shown
     rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
-    assert_rows(rejects.selectExpr("raw_text", "right(file, 7)"), [("no colon", "one.txt")])
+    assert_rows(rejects.selectExpr("record_id", "raw_text", "right(file, 7)"), [(2, "no colon", "one.txt")])
+    corpus = layouts.CORPUS.at(spark, tmp_path / "corpus").read()
+    assert_rows(corpus.select("line_id", "line_key"), [(0, "7"), (1, "8")])
 
 
 @pytest.mark.parametrize("more_synonyms", [0, 2000])
@@ -202,3 +222,38 @@ def test_the_whole_search_gives_the_same_tables_when_run_again(spark, tmp_path,
 
     first = tables()
     assert all(first) and tables() == first
+    store = layouts.DOCUMENTS.at(spark, tmp_path / "store").read()
+    sent_once = store.groupBy("id").agg(F.count("*"), F.max("matched_queries")).where("`count(1)` = 1")
+    delivered = Counter(status_id for _, status_id, _ in first[-1])
+    assert all(matched == delivered[status_id] for status_id, _, matched in sent_once.collect())
+
+
+def test_simultaneous_dictionary_loads_lose_no_pair(spark, tmp_path, sample_dir):
+    model = f"{sample_dir}/word_vectors.parquet"
+    loaded = [
+        *rows_of(load_model_synonyms(spark, model, f"{tmp_path}/a", end_rank=32070).read()),
+        *rows_of(load_model_synonyms(spark, model, f"{tmp_path}/b", start_rank=32070).read()),
+        *rows_of(file_dictionary(read_input(spark, sample_dir, "synonym_lines"))),
+    ]
+    stored = rows_of(read_input(spark, sample_dir, "synonym_pairs"))
+    assert_one_writer_wins(dictionary.concurrent_dictionary_loads(spark, sample_dir), stored, loaded)
+
+
+def test_a_bulk_load_beside_the_stream_loses_no_query(spark, tmp_path, sample_dir):
+    messages, pairs, stored = read_inputs(spark, sample_dir, "query_messages", "synonym_pairs", "standing_queries")
+    streamed = expand(current_registrations(messages), pairs).select("query_id", "terms")
+    written = rows_of(streamed.union(exact_queries(pairs)))
+    for _ in range(2):
+        result = streams.stream_register_during_bulk_load(spark, sample_dir, str(tmp_path))
+        assert_one_writer_wins(result, rows_of(stored), written)
+
+
+def assert_one_writer_wins(result, stored, written):
+    """Every key is there once: with one of the values written to it, or else as it was stored."""
+    allowed = defaultdict(list)
+    for *key, value in written:
+        allowed[tuple(key)].append(value)
+    allowed = {tuple(key): [value] for *key, value in stored} | allowed
+    rows = rows_of(result)
+    assert sorted(row[:-1] for row in rows) == sorted(allowed)
+    assert all(row[-1] in allowed[row[:-1]] for row in rows)

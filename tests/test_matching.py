@@ -103,6 +103,15 @@ def test_a_feed_keeps_the_newest_hundred_across_queries(spark):
     rows = [(i, "car" if i % 3 else "car bus", at(i // 2)) for i in range(300)]
     registry = frame(spark, [("car", ["car"]), ("bus", ["bus"])], schemas.STANDING_QUERIES)
     followers = frame(spark, [(1, "car"), (1, "bus")], "subscriber bigint, query_id string")
-    feed = delivery.feeds(frame(spark, rows, f"{POSTS}, created_at timestamp"), registry, followers)
+    newest = delivery.newest_matches(frame(spark, rows, f"{POSTS}, created_at timestamp"), registry)
+    feed = delivery.feeds(newest, followers)
     newest = [(i, word) for i, text, _ in reversed(rows) for word in sorted(text.split())][:100]
     assert_rows(feed.select("entry_no", "id", "query_id"), [(n, *entry) for n, entry in enumerate(newest, 1)])
+
+
+def test_a_body_is_matched_only_while_some_query_used_it(spark):
+    posts = frame(spark, [(n, "car bus", at(n)) for n in range(6)], f"{POSTS}, created_at timestamp")
+    spans = [("car", at(1), at(2)), ("car", at(2), at(3)), ("bus", at(4), None)]
+    versions = frame(spark, spans, "body string, valid_from timestamp, valid_to timestamp")
+    candidates = matching.match_bodies_in_use(posts, versions, frame(spark, [], schemas.SYNONYM_PAIRS))
+    assert_rows(candidates.select("body", "id"), [("car", 1), ("car", 2), ("bus", 4), ("bus", 5)])

@@ -1,10 +1,14 @@
 """Raw payloads and lines. The corrupted ones are made up for the tests."""
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from nearsay.functions.geo import FEED_REGION, Region, in_region
 from nearsay.operators import lines, statuses
+from nearsay.operators.registry import current_registrations
 from nearsay.sources import schemas
 from nearsay.sources.topics import (
     KafkaTopic,
@@ -36,6 +40,13 @@ KINDS = {
     '{"id":1,"x":"raw\ttab"}': "broken",
     '{"id":1,"user":{"name":tru},"lang":"en"}': "broken",
     '{"id":1,"user":{"name":"cut"}': "broken",
+    '{"id":1,"lang":"en","text":"car"}],"x":[1': "broken",
+    '{"id":2,"lang":"en","text":"car"}],"closed":true} junk': "broken",
+    '{"delete":{"status":{"id":3}}}],"x":[': "broken",
+    '{"id":1},{"seal":0}]} junk': "broken",
+    '{"id":1}],"values":[{"id":2}': "broken",
+    '],"x":1,"values":[{"id":2}': "broken",
+    '{"id":1,"seal":"a field of its own"}': "status",
     '""': "broken",
     "null": "broken",
     None: "broken",
@@ -47,6 +58,26 @@ def test_only_whole_json_objects_with_an_integer_id_are_statuses(spark):
     assert_rows(decoded.select("seq", "kind"), enumerate(KINDS.values()))
 
 
+def test_cut_and_spliced_payloads_are_judged_like_a_strict_parser_does(spark):
+    # The payloads are corrupted on purpose.
+    whole = ['{"id":1,"text":"a","user":{"name":"b"}}', '{"entities":{"hashtags":[{"text":"c"}]}}', "{}"]
+    scraps = ["", " ", "]", "}", "]}", ",", "[", "{", '"', '],"x":[', '],"values":[', ',"user":[1]', "null"]
+    dice, payloads = random.Random(0), []
+    for _ in range(4000):
+        one, other = dice.choices(whole, k=2)
+        cut, rest = dice.choice([len(one), dice.randrange(len(one))]), dice.randrange(len(other))
+        payloads.append(one[:cut] + "".join(dice.choices(scraps, k=2)) + dice.choice([one[cut:], other, other[rest:]]))
+
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    decoded = statuses.decode(frame(spark, enumerate(payloads), schemas.MESSAGES))
+    assert_rows(decoded.selectExpr("payload", "reason IS NULL"), zip(payloads, map(is_object, payloads)))
+
+
 def test_stored_record(spark):
     hashtags = {"hashtags": [{"text": "a"}, {}, None, {"text": "b"}]}
     payloads = [
@@ -114,11 +145,18 @@ def test_kafka_records_take_the_declared_columns_and_back(spark):
     request = '{"subscriber":7,"query_id":"café","action":"subscribe"}'
     layout = "value binary, partition int, offset bigint, timestamp timestamp"
     records = frame(spark, [(request.encode(), 3, 2, at(5))], layout)
-    seq = 2 * 65536 + 3
 
     messages = from_kafka_records(records, schemas.STATUS_MESSAGES)
+    seq = messages.first().seq
     assert_rows(messages, [(seq, 3, 2, at(5), request)])
     events = from_kafka_records(records, schemas.SUBSCRIPTION_EVENTS)
     assert_rows(events, [(seq, at(5), 7, "café", "subscribe")])
     assert_rows(to_kafka_records(messages), [(None, request)])
     assert_rows(to_kafka_records(messages.withColumn("key", F.lit("k"))), [("k", request)])
+
+
+def test_the_later_kafka_record_wins_across_partitions_and_within_one(spark):
+    sent = [(b"q:old", 0, 900, at(0)), (b"q:new", 1, 5, at(3600)), (b"r:old", 2, 7, at(9)), (b"r:new", 2, 8, at(9))]
+    records = frame(spark, sent, "value binary, partition int, offset bigint, timestamp timestamp")
+    current = current_registrations(from_kafka_records(records, schemas.MESSAGES))
+    assert_rows(current.drop("seq"), [("q", "new"), ("r", "new")])

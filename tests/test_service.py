@@ -5,15 +5,18 @@ import itertools
 import pytest
 
 from nearsay import layouts
+from nearsay.functions.text import TOKEN_PATTERN
+from nearsay.operators.activity import runs_near
+from nearsay.plans import streams
 from nearsay.sources import schemas
 from nearsay.sources.topics import ParquetFolder
+from nearsay.streaming import matching
 from nearsay.streaming.activity import start_match_bursts, start_trending_queries
-from nearsay.streaming.delivery import start_publishing
 from nearsay.streaming.feed import start_topic_monitor
 from nearsay.streaming.registration import start_registration, start_subscription_requests
-from nearsay.streaming.service import start_live_service
+from nearsay.streaming.service import start_event_time_service, start_live_service
 from nearsay.streaming.upkeep import start_dictionary_loads
-from tests.support import assert_rows, at, frame, status_json, write_file
+from tests.support import assert_rows, at, frame, status_json, write_file, write_inputs
 
 
 @pytest.fixture
@@ -46,7 +49,7 @@ def test_queries_apply_from_the_next_batch_and_keep_their_expansion(spark, tmp_p
     topics = send("queries", schemas.MESSAGES), send("posts", schemas.MESSAGES)
     places = dictionary.path, f"{tmp_path}/out", f"{tmp_path}/checkpoint"
     pace = {"query_interval": "50 milliseconds", "post_interval": "50 milliseconds"}
-    registering, delivering = start_live_service(spark, *topics, *places, **pace)
+    registering, delivering, publishing = start_live_service(spark, *topics, *places, **pace)
 
     def register(*payloads):
         send("queries", schemas.MESSAGES, *((next(seq), payload) for payload in payloads))
@@ -66,6 +69,7 @@ def test_queries_apply_from_the_next_batch_and_keep_their_expansion(spark, tmp_p
     finally:
         registering.stop()
         delivering.stop()
+        publishing.stop()
     start_live_service(spark, *topics, *places, drain=True)[-1].awaitTermination()
 
     expected = [("q1", 11), ("q2", 11), ("q2", 13), ("q3", 13), ("q1", 14), ("q3", 16)]
@@ -75,9 +79,7 @@ def test_queries_apply_from_the_next_batch_and_keep_their_expansion(spark, tmp_p
     stored = layouts.DOCUMENTS.at(spark, tmp_path / "out/store").read()
     assert_rows(stored.select("id", "matched_queries"), zip(range(10, 17), [0, 2, 0, 2, 1, 50, 1]))
 
-    channels = f"{tmp_path}/channels"
-    start_publishing(spark, deliveries.path, channels, f"{tmp_path}/published", True).awaitTermination()
-    published = spark.read.parquet(channels).where("key = 'q1'")
+    published = spark.read.parquet(f"{tmp_path}/out/channels").where("key = 'q1'")
     assert_rows(published.select("payload"), [("an auto",), ("glad",)])
 
 
@@ -126,10 +128,48 @@ def test_arriving_text_files_update_the_dictionary(spark, tmp_path):
     dictionary = layouts.DICTIONARY.at(spark, tmp_path / "dictionary")
     dictionary.replace(frame(spark, [("car", "auto", 0.5), ("car", "bus", 0.25)], schemas.SYNONYM_PAIRS))
     (tmp_path / "files").mkdir()
-    (tmp_path / "files/new.txt").write_text("Car;Auto,Café\n", encoding="utf-8")
-    places = dictionary.path, f"{tmp_path}/loads", f"{tmp_path}/checkpoint"
+    (tmp_path / "files/new.txt").write_text("Car;Auto,Café\nno delimiter\n", encoding="utf-8")
+    places = dictionary.path, f"{tmp_path}/loads", f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint"
     start_dictionary_loads(spark, f"text:{tmp_path}/files", *places, drain=True).awaitTermination()
     assert_rows(dictionary.read(), [("car", "auto", 1.0), ("car", "bus", 0.25), ("car", "café", 1.0)])
+    rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
+    assert_rows(rejects.selectExpr("record_id", "raw_text", "right(file, 7)"), [(1, "no delimiter", "new.txt")])
+
+
+def test_a_mistyped_dictionary_path_stops_the_jobs_before_they_start(spark, tmp_path):
+    places = [f"{tmp_path}/{name}" for name in "abcde"]
+    for job in (start_registration, start_live_service, start_event_time_service):
+        with pytest.raises(FileNotFoundError):
+            job(spark, *places, drain=True)
+
+
+def test_a_resumed_feed_follows_changed_subscriptions(spark, tmp_path):
+    posts = [*car_posts(1), {"id": 2, "created_at": at(2), "text": "bus", "lang": "en"}]
+    data_dir = write_inputs(tmp_path, statuses=posts, standing_queries=[("car", ["car"]), ("bus", ["bus"])])
+
+    def feeds_when_following(*choices):
+        events = [(seq, at(0), *choice, "subscribe") for seq, choice in enumerate(choices)]
+        write_file(tmp_path / "subscription_events.parquet", events, schemas.SUBSCRIPTION_EVENTS)
+        return streams.stream_subscriber_feeds(spark, data_dir, f"{tmp_path}/out").select("subscriber", "text")
+
+    for choices in ([(7, "car"), (8, "car"), (9, "car")], [(7, "bus"), (9, "car")], [(7, "car"), (7, "bus")]):
+        assert_rows(feeds_when_following(*choices), choices)
+
+
+def test_a_batch_takes_only_the_current_queries_that_it_can_match(spark, tmp_path, monkeypatch, any_join_strategy):
+    monkeypatch.setattr(matching, "SMALL_REGISTRY_BYTES", 0)
+    registry = layouts.REGISTRY.at(spark, tmp_path)
+    registry.append(spark.range(1000).selectExpr("string(id) AS query_id", "array('w' || id) AS terms"))
+    registry.append(frame(spark, [("1", ["other"], 5), ("900", ["w2"], 6)], layouts.REGISTRY.schema))
+    posts = frame(spark, [(0, "W1 w2")], "id bigint, text string")
+    needed = matching.queries_for(posts, registry, TOKEN_PATTERN)
+    assert_rows(needed.drop("seq"), [("1", ["other"]), ("2", ["w2"]), ("900", ["w2"])])
+
+
+def test_a_late_post_reopens_only_the_runs_of_its_query_around_it(spark):
+    stored = [("q", at(0), at(100), 2), ("q", at(5000), at(5000), 1), ("r", at(0), at(100), 2)]
+    fresh = [("q", at(700), at(700), 1), ("q", at(9000), at(9000), 1)]
+    assert_rows(runs_near(*(frame(spark, rows, layouts.MATCH_RUNS.schema) for rows in (stored, fresh))), stored[:1])
 
 
 def test_each_batch_is_reported_and_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path, send):

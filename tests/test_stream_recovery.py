@@ -1,6 +1,7 @@
 """Reading order, batch boundaries, restarts and failed writes don't change what a stream stores."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from nearsay.plans import streams
 from nearsay.plans.streams_sql import DELIVERED_MESSAGES
-from nearsay.sources.store import Table
+from nearsay.sources import files
 from nearsay.streaming.runner import for_each_batch, new_posts
 from tests.statements import STATEMENTS
 from tests.support import assert_equals_sql, rows_of, run_sql
@@ -21,6 +22,7 @@ STREAMED_TABLES = {
     streams.stream_trending_queries: ["statuses"],
     streams.stream_subscriber_feeds: ["statuses"],
     streams.stream_store_and_deliver: ["status_messages"],
+    streams.stream_publish_deliveries: ["status_messages"],
     streams.stream_deliver_once: ["status_messages"],
     streams.stream_match_rates: ["statuses"],
     streams.stream_index_updates: ["statuses"],
@@ -36,20 +38,23 @@ INSTALMENTS = 3
 
 @pytest.fixture(scope="module")
 def failing_outputs():
-    """Under the folders in this set, each table's next append dies just short of its marker."""
-    folders, has_failed, write = set(), set(), Table._write
-
-    def write_or_fail(table, rows, label, first=None):
-        write(table, rows, label, first)
-        if first is None and table.path not in has_failed and folders & set(Path(table.path).parents):
-            has_failed.add(table.path)
-            (max(Path(table.path).glob("write=*")) / "_SUCCESS").unlink()
-            raise OSError("staged failure")
+    """Under these folders, each table's next append dies twice: before and after it gets its name."""
+    failures, rename = {}, files.rename
+
+    def rename_or_fail(spark, draft, folder):
+        table = Path(folder).parent
+        staged = next((failures[output] for output in table.parents if output in failures), None)
+        if staged is None or "write=append." not in folder or staged[table] == 2:
+            return rename(spark, draft, folder)
+        if staged[table]:
+            rename(spark, draft, folder)
+        staged[table] += 1
+        raise OSError("staged failure")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_write", write_or_fail)
+        patch.setattr(files, "rename", rename_or_fail)
         patch.setattr("nearsay.sources.store.MOST_WRITES_TO_FOLD", 2)
-        yield folders
+        yield failures
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES)
@@ -71,10 +76,9 @@ def test_shuffled_instalments_with_failures(
                 rows = table.take(shuffled[instalment::INSTALMENTS])
                 pq.write_table(rows, data / name / f"{instalment}.parquet")
             if instalment == 1:
-                failing_outputs.add(output)
+                failing_outputs[output] = Counter()
             result = run_until_it_succeeds(lambda: query(spark, str(data), str(output)))
-        appends = list(output.rglob("write=*-append.*"))
-        assert not appends or not all((folder / "_SUCCESS").exists() for folder in appends)
+        assert failing_outputs[output] == {folder.parent: 2 for folder in output.rglob("write=append.*")}
         if query is streams.stream_deliver_once:
             assert_delivered_once(result, awkward_dir)
         else:
@@ -106,8 +110,8 @@ def run_until_it_succeeds(job):
     while True:
         try:
             return job()
-        except StreamingQueryException as error:
-            if "OSError: staged failure" not in str(error):
+        except (StreamingQueryException, OSError) as error:
+            if "staged failure" not in str(error):
                 raise
 
 
