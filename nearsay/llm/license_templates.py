@@ -88,4 +88,6 @@ _NAMES = (
 TEMPLATES = _PASSAGES + _NAMES
 
 # Every template has one of these at least every few lines.
-CUES = "licen[cs]|copyright|permission|redistribut|rights reserved|public domain|creative commons|cc[ -]by|cc0"
+CUES = (
+    "licen[cs]|copyright|permission|redistribut|rights reserved|public domain|creative commons|cc[ -]by|cc0"
+)

@@ -143,7 +143,8 @@ class _Template:
         words = _words(wording, 0, len(wording))
         self.license, self.words, spelled = license_id, [word.text for word in words], _spelled(words)
         self._aided = _compressor(spelled)
-        self._own_saving = max(1, len(_compressor(None).compress(spelled)) - len(self._aided.compress(spelled)))
+        unaided = len(_compressor(None).compress(spelled))
+        self._own_saving = max(1, unaided - len(self._aided.compress(spelled)))
 
     def reduction(self, block: bytes, unaided_size: int) -> float:
         return (unaided_size - len(self._aided.compress(block))) / self._own_saving
@@ -164,7 +165,8 @@ class _Template:
         first, last = runs[0], runs[-1]
         changes = [(self.words[: first.a], [])]
         for run, following in pairwise(runs):
-            changes.append((self.words[run.a + run.size : following.a], found[run.b + run.size : following.b]))
+            expected = self.words[run.a + run.size : following.a]
+            changes.append((expected, found[run.b + run.size : following.b]))
         changes.append((self.words[last.a + last.size :], []))
         if any(word[0].isdigit() for expected, _ in changes for word in expected):
             return None

@@ -8,8 +8,9 @@ WITH RECURSIVE worded AS (
     ) AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))
+    ]) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),

@@ -83,6 +83,20 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def rare_prefixes(sets: ShingleSets, percent: int, common: np.ndarray, counts: np.ndarray) -> ShingleSets:
+    """Enough of each set's rarest shingles that two sets which share ``percent`` have one in common.
+
+    Such sets share at least that much of either. So in any one order of all shingles, the first that they
+    share can't be too far down in either. Here the ``common`` ones, sorted by hash, come last by their
+    ``counts``.
+    """
+    sizes, places = sets.sizes, np.searchsorted(common, sets.hashes)
+    frequency = np.append(counts, 0)[places] * (np.append(common, np.uint64(0))[places] == sets.hashes)
+    rarest_first = np.lexsort((frequency, np.repeat(np.arange(len(sizes)), sizes)))
+    lengths = np.minimum(sizes, sizes * (100 - percent) // 100 + 1)
+    return ShingleSets(offsets_of(lengths), sets.hashes[rarest_first[ranges(sets.offsets[:-1], lengths)]])
+
+
 def join_similar(sets: ShingleSets, labels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare the full sets, and join the labels of those that share ``percent`` of their union.
 

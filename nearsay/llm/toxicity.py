@@ -45,9 +45,9 @@ def train_toxicity_model(
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     documents = one_row_per_id(documents.select("doc_id", "text"))
     examples = materialize_as_table(_without_copies(join_marks(documents, materialize(marks), ["doc_id"])))
-    totals = dict(examples.groupBy("toxic").count().collect())
+    totals = tuple(examples.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first())
     labelled = join_marks(documents, examples.drop("size"), ["doc_id"])
-    model = ToxicityModel(_vocabulary(labelled, (totals.get(False, 0), totals.get(True, 0)), vocabulary_words))
+    model = ToxicityModel(_vocabulary(labelled, totals, vocabulary_words))
 
     drawn = []
     for label in (False, True):

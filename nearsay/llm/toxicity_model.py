@@ -179,7 +179,12 @@ class ToxicityModel:
         return np.hstack([self.weights["words"][numbers], spelling, evidence]), numbers, grams, lengths
 
     def _learn(
-        self, reading: Reading, windows: np.ndarray, labels: np.ndarray, random: np.random.Generator, pace: float
+        self,
+        reading: Reading,
+        windows: np.ndarray,
+        labels: np.ndarray,
+        random: np.random.Generator,
+        pace: float,
     ) -> recurrent.Weights:
         """Move the vectors of these windows' words by plain descent, and return the other gradients."""
         is_word = windows >= 0

@@ -169,9 +169,10 @@ def _visits(queries: DataFrame, hasher: StableHasher, cells: int) -> DataFrame:
 
 def _split_crowded_cells(index: DataFrame, visits: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame]:
     """Cut the items and the queries of a crowded cell into parts, and bring all parts together."""
-    sides = index.selectExpr("table", "cell", "true AS is_item").union(visits.selectExpr("table", "cell", "false"))
     crowded = materialize(
-        sides.groupBy("table", "cell")
+        index.selectExpr("table", "cell", "true AS is_item")
+        .union(visits.selectExpr("table", "cell", "false"))
+        .groupBy("table", "cell")
         .agg(
             F.ceil(F.count_if("is_item") / most_rows).alias("item_parts"),
             F.ceil(F.count_if(~F.col("is_item")) / most_rows).alias("query_parts"),

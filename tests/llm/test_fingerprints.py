@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearsay.llm import fingerprints
-from nearsay.llm.fingerprints import containment, merge, resemblance, sketch
+from nearsay.llm.fingerprints import as_text, containment, merge, resemblance, sketch
 from tests.llm.samples import ODD_TEXTS, documents, prose, runs_python
 from tests.support import assert_rows, frame, rows_of
 
@@ -33,7 +33,7 @@ def test_odd_rows(spark):
     sketched = fingerprints.fingerprint_documents(documents(spark, enumerate(ODD_TEXTS)))
     assert not runs_python(sketched)
     own, nothing = F.col("sketch"), F.lit(None).cast("array<long>")
-    measures = fingerprints.as_text(own), resemblance(own, own), resemblance(own, nothing), containment(own, own)
+    measures = as_text(own), resemblance(own, own), resemblance(own, nothing), containment(own, own)
     rows = sorted(map(tuple, sketched.select("doc_id", "n_shingles", *measures).collect()))
     assert [row[1:] for row in rows[:3]] == [(0, "", 1, 1, None)] * 3
     assert all(row[3:] == (1, 0, 1) for row in rows[3:])

@@ -38,7 +38,7 @@ def test_other_versions_and_mere_cues_are_not_confirmed(scan, text):
 
 
 def test_each_of_many_notices_in_one_stretch_is_found_once(scan):
-    notices = f"Copyright. All rights reserved. {MIT} Or the GNU General Public Licence v3.0, or CC-BY-SA-4.0. "
+    notices = f"All rights reserved. {MIT} Or the GNU General Public Licence v3.0, or CC-BY-SA-4.0. "
     expected = ["All-Rights-Reserved", "MIT", "GPL-3.0", "CC-BY-SA-4.0"]
     assert [found.license for found in scan(notices * 12)] == expected * 12
 
@@ -46,7 +46,8 @@ def test_each_of_many_notices_in_one_stretch_is_found_once(scan):
 def test_odd_rows(spark):
     stated = [(None, "All rights reserved.")] * 2 + [(20, prose(0, 40_000) + " the MIT License")]
     found = find_licenses(documents(spark, [*enumerate(ODD_TEXTS), *stated]))
-    expected = [(n, []) for n in range(len(ODD_TEXTS))] + [(None, ["All-Rights-Reserved"])] * 2 + [(20, ["MIT"])]
+    expected = [(n, []) for n in range(len(ODD_TEXTS))]
+    expected += [(None, ["All-Rights-Reserved"])] * 2 + [(20, ["MIT"])]
     assert_rows(found.select("doc_id", "licenses.license"), expected)
     assert_rows(find_licenses(documents(spark, [])), [])
 

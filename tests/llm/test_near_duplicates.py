@@ -49,7 +49,9 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(
-    "likeness", [Likeness(), Likeness(3, 85, crowded_bucket=4, block_shingles=8000)], ids=["plain", "tiny tiles"]
+    "likeness",
+    [Likeness(), Likeness(3, 85, crowded_bucket=4, block_shingles=8000)],
+    ids=["plain", "tiny tiles"],
 )
 def test_no_link_is_lost_in_crowds_and_chains(spark, likeness):
     texts = tangled_corpus()

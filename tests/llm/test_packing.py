@@ -53,8 +53,9 @@ def test_as_few_sequences_as_sequential_best_fit(spark, like_large_data, lengths
 
 
 def test_lengths_that_fit_nowhere_and_empty_tables(spark):
-    packed = pack_pieces(with_lengths(spark, [None, 0, 2**40, 8]), 8).select("length", "sequence_id", "offset")
-    assert_rows(packed, [(None, None, None), (0, None, None), (2**40, None, None), (8, 0, 0)])
+    packed = pack_pieces(with_lengths(spark, [None, 0, 2**40, 8]), 8)
+    places = packed.select("length", "sequence_id", "offset")
+    assert_rows(places, [(None, None, None), (0, None, None), (2**40, None, None), (8, 0, 0)])
     assert_rows(pack_pieces(cut_documents(documents(spark, []), WORD_FILE, 0)), [])
 
 

@@ -106,4 +106,6 @@ def test_the_scan_of_the_sample_corpus(spark, sample_dir):
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     texts = column_by_id(sample_dir, "documents", "text")
-    assert_rows(queries.secret_scan(spark, sample_dir), [(n, *summary(spans_in(t))) for n, t in texts.items()])
+    assert_rows(
+        queries.secret_scan(spark, sample_dir), [(n, *summary(spans_in(t))) for n, t in texts.items()]
+    )

@@ -23,12 +23,16 @@ from tests.llm.samples import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import assert_rows
 
 WORD_FILE, PIECE_FILE = tokenizer_file(queries.WORD_VOCABULARY), tokenizer_file(queries.PIECE_VOCABULARY)
-TEXTS = st.lists(st.text() | st.text("aeinstAÉéßÿ .,!'\n▁1", max_size=200) | st.text("an ", min_size=70), max_size=5)
+TEXTS = st.lists(
+    st.text() | st.text("aeinstAÉéßÿ .,!'\n▁1", max_size=200) | st.text("an ", min_size=70), max_size=5
+)
 QUICK = settings(max_examples=60, deadline=None, derandomize=True, database=None)
 
 
 def library_ids(texts, end_id, path=WORD_FILE):
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(path).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
@@ -66,7 +70,8 @@ def test_a_full_memo_forgets_words_but_stays_right():
     for seed in [1, 2, 1, 3, 2]:
         memo.make_room()
         text = prose(seed, 80)
-        assert memo.encode(*split_words(pa.array([text]))).to_pylist() == [list(text.replace(" ", "").encode())]
+        ids = memo.encode(*split_words(pa.array([text])))
+        assert ids.to_pylist() == [list(text.replace(" ", "").encode())]
 
 
 @QUICK
@@ -103,7 +108,9 @@ def test_an_empty_store(spark, tmp_path):
 
 def test_the_store_of_the_sample_corpus(spark, sample_dir):
     expected = stored_rows(column_by_id(sample_dir, "documents", "text"))
-    assert_rows(queries.stored_token_ids(spark, sample_dir), [(*row, zlib.crc32(ids)) for *row, ids in expected])
+    assert_rows(
+        queries.stored_token_ids(spark, sample_dir), [(*row, zlib.crc32(ids)) for *row, ids in expected]
+    )
 
 
 @QUICK
@@ -134,7 +141,8 @@ def test_sentence_pieces_of_the_sample_corpus(spark, sample_dir):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    library, texts = SentencePieceProcessor(model_file=PIECE_FILE), column_by_id(sample_dir, "documents", "text")
+    library = SentencePieceProcessor(model_file=PIECE_FILE)
+    texts = column_by_id(sample_dir, "documents", "text")
     expected = [
         (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
         for doc_id, ids in zip(texts, library.encode(list(texts.values())))

@@ -29,7 +29,8 @@ def is_held_out(doc_id):
 def test_the_gradient_agrees_with_finite_differences():
     noise = np.random.default_rng(0)
     weights = {name: noise.normal(size=w.shape) for name, w in recurrent.initial_weights(4, 3, noise).items()}
-    inputs, is_word, slopes = noise.normal(size=(5, 4, 2)), np.arange(5)[:, None] < [5, 3], noise.normal(size=2)
+    inputs, slopes = noise.normal(size=(5, 4, 2)), noise.normal(size=2)
+    is_word = np.arange(5)[:, None] < [5, 3]
     gradients, d_inputs = recurrent.run(weights, inputs, is_word)[1](slopes)
     for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
         nudge = 1e-7 * noise.normal(size=values.shape)
@@ -42,7 +43,9 @@ def test_the_gradient_agrees_with_finite_differences():
 def test_held_out_accuracy(spark, large_dir, model):
     labels = column_by_id(large_dir, "labels", "toxic")
     scored = score_toxicity(read_table(spark, large_dir, "documents"), model).select("doc_id", "score")
-    judged = [(labels[n], score >= THRESHOLD) for n, score in rows_of(scored) if n in labels and is_held_out(n)]
+    judged = [
+        (labels[n], score >= THRESHOLD) for n, score in rows_of(scored) if n in labels and is_held_out(n)
+    ]
     assert np.mean([is_flagged for label, is_flagged in judged if label]) >= 0.9
     assert np.mean([is_flagged for label, is_flagged in judged if not label]) <= 0.01
 

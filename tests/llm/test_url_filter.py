@@ -46,7 +46,9 @@ def test_the_longest_fitting_rule_wins(spark, untrained, any_join_strategy):
 def test_the_model_judges_hosts_that_it_has_not_seen(spark):
     kinds = {"casino": True, "pills": True, "library": False, "garden": False}
     names = prose(1, 60).split()
-    urls = [(f"https://{kind}-{name}.example/{name}", kinds[kind]) for name, kind in itertools.product(names, kinds)]
+    urls = [
+        (f"https://{kind}-{name}.example/{name}", kinds[kind]) for name, kind in itertools.product(names, kinds)
+    ]
     model = train_url_model(frame(spark, urls[:160], LABELLED), steps=10)
     judged = judge_urls(frame(spark, urls[160:], LABELLED), frame(spark, [], RULES), model)
     assert judged.where(F.col("blocked") == (F.col("verdict") == "block")).count() == 80
