@@ -32,9 +32,8 @@ def backfill_archive(
     The checkpoint remembers the files that are done. Running again adds only files that are new.
     """
     lines = TextFolder(archive) if isinstance(archive, str) else archive
-    start_store_and_deliver(
-        spark, lines, registry, store, deliveries, quarantine, checkpoint, unicode_words=unicode_words, drain=True
-    ).awaitTermination()
+    places = registry, store, deliveries, quarantine, checkpoint
+    start_store_and_deliver(spark, lines, *places, unicode_words=unicode_words, drain=True).awaitTermination()
     return layouts.DOCUMENTS.at(spark, store)
 
 

@@ -56,7 +56,8 @@ def search_from_scratch(
     with cached(decode(status_messages)) as decoded:
         concurrently(spark, prepare_queries, set_rejects_aside)
         posts, pattern = documents(decoded), token_pattern(unicode_words)
-        matches = materialize(match_marking_exact(posts.select("seq", "id", "text"), registry.read(), pattern))
+        texts = posts.select("seq", "id", "text")
+        matches = materialize(match_marking_exact(texts, registry.read(), pattern))
         counts = matches.groupBy("seq", "id").agg(F.count("*").alias("matched_queries"))
         counted = posts.join(counts, ["seq", "id"], "left").fillna(0, "matched_queries")
         pooled = matches.groupBy("query_id", "id").agg(F.bool_or("is_exact").alias("is_exact"))

@@ -144,7 +144,9 @@ ROUTED_MESSAGES = Layout(
     fold=_net("sign"),
     sort_by=("subscriber", "seq"),
 )
-NEWEST_MATCHES = Layout("query_id string, id bigint, text string, created_at timestamp", fold=newest_per_query)
+NEWEST_MATCHES = Layout(
+    "query_id string, id bigint, text string, created_at timestamp", fold=newest_per_query
+)
 # A row without a query marks that a feed was built anew. Its ``id`` is a hash of the followed queries.
 FEEDS = Layout(
     "subscriber bigint, entry_no int, query_id string, id bigint, text string, created_at timestamp",

@@ -72,7 +72,8 @@ def similar_pairs(
     def kernel(tile: Tile) -> Iterator[pa.Table]:
         for pairs in tile.at_least(least_score):
             ends = pairs["word"], pairs["synonym"]
-            yield pa.table([pc.min_element_wise(*ends), pc.max_element_wise(*ends), pairs["score"]], pairs.schema)
+            ordered = pc.min_element_wise(*ends), pc.max_element_wise(*ends)
+            yield pa.table([*ordered, pairs["score"]], pairs.schema)
 
     cells = _Cells(directed(vectors), block_rows)
     heads = cells.words.select("word", "vector", F.lit(least_score).alias("floor"))
@@ -148,8 +149,8 @@ class _Cells:
                 is_probed = np.zeros((len(batch), _DIVISIONS, count), bool)
                 for division in range(_DIVISIONS):
                     nearness = units @ centres[division].T
-                    least = np.sort(nearness)[np.arange(len(batch)), -depth]
-                    is_probed[:, division] = np.where(is_whole[:, None], division == 0, nearness >= least[:, None])
+                    is_near = nearness >= np.sort(nearness)[np.arange(len(batch)), -depth, None]
+                    is_probed[:, division] = np.where(is_whole[:, None], division == 0, is_near)
                 offsets = np.append(0, is_probed.sum(axis=(1, 2)).cumsum()).astype(np.int32)
                 cells = is_probed.reshape(len(batch), -1).nonzero()[1].astype(np.int32)
                 yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
@@ -157,5 +158,6 @@ class _Cells:
         return materialize(words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>"))
 
     def _count_by_cell(self, placed: DataFrame) -> np.ndarray:
-        cells, counts = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count().toArrow().columns
+        per_cell = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+        cells, counts = per_cell.toArrow().columns
         return np.bincount(cells.to_numpy(), counts.to_numpy(), _DIVISIONS * self._per_division).astype(int)

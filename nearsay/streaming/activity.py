@@ -54,7 +54,8 @@ def start_trending_queries(
     rankings = layouts.TRENDS.at(spark, trends)
 
     def update(posts: DataFrame, label: str) -> None:
-        fresh = materialize(activity.hourly_counts(match(posts, queries_for(posts, queries, pattern), pattern)))
+        matches = match(posts, queries_for(posts, queries, pattern), pattern)
+        fresh = materialize(activity.hourly_counts(matches))
         counts.append(fresh, label)
 
         def hours_around(*steps: int) -> DataFrame:
@@ -101,7 +102,9 @@ def start_match_bursts(
         in_span = (F.col("ended_at") >= shifted(first, -gap_seconds)) & (
             F.col("started_at") <= shifted(last, gap_seconds)
         )
-        within_reach = runs_table.read(lambda rows: activity.runs_near(rows.where(in_span), fresh, gap_seconds))
+        within_reach = runs_table.read(
+            lambda rows: activity.runs_near(rows.where(in_span), fresh, gap_seconds)
+        )
         joined = activity.join_runs(fresh.unionByName(within_reach), gap_seconds)
         withdrawn = within_reach.withColumn("posts", -F.col("posts"))
         with cached(joined.unionByName(withdrawn)) as changes:

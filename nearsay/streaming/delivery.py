@@ -140,7 +140,9 @@ def start_match_and_publish(
     )
     if drain:
         delivering.awaitTermination()
-    publishing = start_publishing(spark, deliveries, target_topic, f"{checkpoint}/publishing", drain, interval)
+    publishing = start_publishing(
+        spark, deliveries, target_topic, f"{checkpoint}/publishing", drain, interval
+    )
     return [delivering, publishing]
 
 
@@ -175,7 +177,9 @@ def start_subscriber_feeds(
         if version == applied_version:
             return followers
         wanted = followers.groupBy("subscriber").agg(F.bit_xor(F.xxhash64("query_id")).alias("id"))
-        built = marks.read(lambda rows: rows.where(marks.layout.visible)).selectExpr("subscriber", "id AS was")
+        built = marks.read(lambda rows: rows.where(marks.layout.visible)).selectExpr(
+            "subscriber", "id AS was"
+        )
         changed = materialize(wanted.join(built, "subscriber", "full").where("NOT id <=> was").drop("was"))
         entries = feeds(newest.read(), followers.join(changed, "subscriber", "left_semi"))
         table.append(entries.unionByName(changed, allowMissingColumns=True))

@@ -109,7 +109,9 @@ def test_a_repeated_backfill_adds_only_new_files_however_they_are_dated(spark, t
 def test_a_backfill_can_cut_words_like_the_live_service(spark, tmp_path):
     write_file(tmp_path / "registry/all.parquet", [("q", ["車"])], schemas.STANDING_QUERIES)
     write_lines(tmp_path / "archive/one.txt", status_json(1, "車両"))
-    places = (f"{tmp_path}/{name}" for name in ("archive", "registry", "store", "out", "rejects", "checkpoint"))
+    places = (
+        f"{tmp_path}/{name}" for name in ("archive", "registry", "store", "out", "rejects", "checkpoint")
+    )
     assert_rows(backfill_archive(spark, *places, unicode_words=True).read().select("matched_queries"), [(1,)])
 
 
@@ -240,7 +242,9 @@ def test_simultaneous_dictionary_loads_lose_no_pair(spark, tmp_path, sample_dir)
 
 
 def test_a_bulk_load_beside_the_stream_loses_no_query(spark, tmp_path, sample_dir):
-    messages, pairs, stored = read_inputs(spark, sample_dir, "query_messages", "synonym_pairs", "standing_queries")
+    messages, pairs, stored = read_inputs(
+        spark, sample_dir, "query_messages", "synonym_pairs", "standing_queries"
+    )
     streamed = expand(current_registrations(messages), pairs).select("query_id", "terms")
     written = rows_of(streamed.union(exact_queries(pairs)))
     for _ in range(2):

@@ -66,7 +66,8 @@ def test_cut_and_spliced_payloads_are_judged_like_a_strict_parser_does(spark):
     for _ in range(4000):
         one, other = dice.choices(whole, k=2)
         cut, rest = dice.choice([len(one), dice.randrange(len(one))]), dice.randrange(len(other))
-        payloads.append(one[:cut] + "".join(dice.choices(scraps, k=2)) + dice.choice([one[cut:], other, other[rest:]]))
+        ending = dice.choice([one[cut:], other, other[rest:]])
+        payloads.append(one[:cut] + "".join(dice.choices(scraps, k=2)) + ending)
 
     def is_object(payload):
         try:
@@ -156,7 +157,8 @@ def test_kafka_records_take_the_declared_columns_and_back(spark):
 
 
 def test_the_later_kafka_record_wins_across_partitions_and_within_one(spark):
-    sent = [(b"q:old", 0, 900, at(0)), (b"q:new", 1, 5, at(3600)), (b"r:old", 2, 7, at(9)), (b"r:new", 2, 8, at(9))]
+    sent = [(b"q:old", 0, 900, at(0)), (b"q:new", 1, 5, at(3600))]
+    sent += [(b"r:old", 2, 7, at(9)), (b"r:new", 2, 8, at(9))]
     records = frame(spark, sent, "value binary, partition int, offset bigint, timestamp timestamp")
     current = current_registrations(from_kafka_records(records, schemas.MESSAGES))
     assert_rows(current.drop("seq"), [("q", "new"), ("r", "new")])

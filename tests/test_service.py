@@ -133,7 +133,9 @@ def test_arriving_text_files_update_the_dictionary(spark, tmp_path):
     start_dictionary_loads(spark, f"text:{tmp_path}/files", *places, drain=True).awaitTermination()
     assert_rows(dictionary.read(), [("car", "auto", 1.0), ("car", "bus", 0.25), ("car", "café", 1.0)])
     rejects = layouts.QUARANTINE.at(spark, tmp_path / "quarantine").read()
-    assert_rows(rejects.selectExpr("record_id", "raw_text", "right(file, 7)"), [(1, "no delimiter", "new.txt")])
+    assert_rows(
+        rejects.selectExpr("record_id", "raw_text", "right(file, 7)"), [(1, "no delimiter", "new.txt")]
+    )
 
 
 def test_a_mistyped_dictionary_path_stops_the_jobs_before_they_start(spark, tmp_path):
@@ -150,13 +152,17 @@ def test_a_resumed_feed_follows_changed_subscriptions(spark, tmp_path):
     def feeds_when_following(*choices):
         events = [(seq, at(0), *choice, "subscribe") for seq, choice in enumerate(choices)]
         write_file(tmp_path / "subscription_events.parquet", events, schemas.SUBSCRIPTION_EVENTS)
-        return streams.stream_subscriber_feeds(spark, data_dir, f"{tmp_path}/out").select("subscriber", "text")
+        return streams.stream_subscriber_feeds(spark, data_dir, f"{tmp_path}/out").select(
+            "subscriber", "text"
+        )
 
     for choices in ([(7, "car"), (8, "car"), (9, "car")], [(7, "bus"), (9, "car")], [(7, "car"), (7, "bus")]):
         assert_rows(feeds_when_following(*choices), choices)
 
 
-def test_a_batch_takes_only_the_current_queries_that_it_can_match(spark, tmp_path, monkeypatch, any_join_strategy):
+def test_a_batch_takes_only_the_current_queries_that_it_can_match(
+    spark, tmp_path, monkeypatch, any_join_strategy
+):
     monkeypatch.setattr(matching, "SMALL_REGISTRY_BYTES", 0)
     registry = layouts.REGISTRY.at(spark, tmp_path)
     registry.append(spark.range(1000).selectExpr("string(id) AS query_id", "array('w' || id) AS terms"))
@@ -169,7 +175,9 @@ def test_a_batch_takes_only_the_current_queries_that_it_can_match(spark, tmp_pat
 def test_a_late_post_reopens_only_the_runs_of_its_query_around_it(spark):
     stored = [("q", at(0), at(100), 2), ("q", at(5000), at(5000), 1), ("r", at(0), at(100), 2)]
     fresh = [("q", at(700), at(700), 1), ("q", at(9000), at(9000), 1)]
-    assert_rows(runs_near(*(frame(spark, rows, layouts.MATCH_RUNS.schema) for rows in (stored, fresh))), stored[:1])
+    assert_rows(
+        runs_near(*(frame(spark, rows, layouts.MATCH_RUNS.schema) for rows in (stored, fresh))), stored[:1]
+    )
 
 
 def test_each_batch_is_reported_and_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path, send):
