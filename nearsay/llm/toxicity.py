@@ -63,7 +63,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1, that of the worst of all windows over the whole ``text``.
+    """Add a ``score`` from 0 to 1, from the worst of all windows over the whole ``text``.
 
     Nothing but the text bears on it. A null text, or one without words, scores 0. Every row comes back,
     repeated ones too, with its other columns; an earlier ``score`` is replaced.

@@ -2,7 +2,7 @@
 
 Each word is fed in as a learned vector for the word, a learned vector for its character n-grams, and
 the word's counts in toxic and in clean training documents. A text is read in overlapping windows, and
-is as toxic as its worst one, so that an insult is not lost in a long text.
+is toxic if any of its worst few is. So length neither hides an insult nor adds up to one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from nearsay.llm.batches import code_points, hash_strings, offsets_of, ranges, s
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 
-_HIDDEN = 12
+_DECIDING_WINDOWS = 4
+_HIDDEN = 8
 _VECTOR = 8
 _COUNT_FEATURES = 3
 _GRAM_BITS = 15
@@ -28,8 +29,8 @@ _WINDOWS_PER_RUN = 512
 
 _BATCH_PER_CLASS = 64
 _STEPS_PER_SEARCH = 60
-_RATE = 0.02
-_VECTOR_RATE = 1.0
+_RATE = 0.008
+_VECTOR_RATE = 0.2
 _DROPOUT = 0.3
 
 
@@ -77,16 +78,15 @@ class Reading:
         self.gram_offsets, self.grams = _character_grams(words.dictionary)
         lengths = np.diff(offsets)
         self.per_text = (lengths > 0) - (-np.maximum(lengths - WINDOW_WORDS, 0) // WINDOW_STRIDE)
-        owners = np.repeat(np.arange(len(lengths)), self.per_text)
+        self.owners = owners = np.repeat(np.arange(len(lengths)), self.per_text)
         starts = offsets[owners] + WINDOW_STRIDE * ranges(0, self.per_text)
         places = starts + np.arange(WINDOW_WORDS)[:, None]
         places[places >= offsets[owners + 1]] = -1
         self.windows = np.append(words.indices.to_numpy(), np.int32(-1))[places]
 
-    def worst_windows(self, logits: np.ndarray) -> np.ndarray:
-        """The window with the highest logit of each text that has words."""
-        owners = np.repeat(np.arange(len(self.per_text)), self.per_text)
-        return np.lexsort((logits, owners))[np.cumsum(self.per_text)[self.per_text > 0] - 1]
+    def worst_windows(self, logits: np.ndarray, most: int = 1) -> np.ndarray:
+        """The windows with the highest logits, up to ``most`` of each text."""
+        return np.lexsort((-logits, self.owners))[ranges(0, self.per_text) < most]
 
 
 @dataclass
@@ -104,9 +104,10 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic; 0 if it has no words."""
         reading = Reading(texts, self.vocabulary)
-        logits, scores = self._logits(reading), np.zeros(len(texts))
-        scores[reading.per_text > 0] = recurrent.sigmoid(logits[reading.worst_windows(logits)])
-        return scores
+        logits = self._run(self._input_table(reading), reading.windows)
+        worst, all_clean = reading.worst_windows(logits, _DECIDING_WINDOWS), np.ones(len(texts))
+        np.multiply.at(all_clean, reading.owners[worst], recurrent.sigmoid(-logits[worst].astype(float)))
+        return 1 - all_clean
 
     def fit(self, texts: pa.Array, is_toxic: np.ndarray, steps: int) -> None:
         """Learn from texts that the vocabulary has counted. Without both kinds, nothing is toxic.
@@ -126,9 +127,10 @@ class ToxicityModel:
             if step % _STEPS_PER_SEARCH == 0:
                 worst = reading.worst_windows(self._held_out_logits(reading, is_toxic, by_counts=step == 0))
             chosen = np.concatenate([random.choice(members, _BATCH_PER_CLASS) for members in classes])
+            # Rotating a window keeps its words, but makes it harder to learn by heart.
+            windows = np.roll(reading.windows[:, worst[chosen]], random.integers(WINDOW_WORDS), axis=0)
             slowing = min(1, 2 * (1 - step / steps))
-            gradients = self._learn(reading, reading.windows[:, worst[chosen]], labels, random, slowing)
-            optimizer.step(gradients, _RATE * slowing)
+            optimizer.step(self._learn(reading, windows, labels, random, slowing), _RATE * slowing)
         # Batches were half toxic, which the corpus is not.
         clean, toxic = self.vocabulary.totals
         self.weights["output_bias"] += np.log(toxic / clean)
@@ -143,9 +145,6 @@ class ToxicityModel:
             logits[labels == label] = rated
         return logits
 
-    def _logits(self, reading: Reading) -> np.ndarray:
-        return self._run(self._input_table(reading), reading.windows)
-
     def _run(self, table: np.ndarray, windows: np.ndarray) -> np.ndarray:
         logits = np.empty(windows.shape[1])
         for first in range(0, len(logits), _WINDOWS_PER_RUN):
