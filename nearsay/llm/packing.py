@@ -145,12 +145,11 @@ def _sweep(entries: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFra
     of short documents needs no more steps than one of long ones.
     """
     size, is_gap, place = F.col("size"), F.col("is_gap"), F.col("place")
-    longest = int(np.flatnonzero(waiting)[-1])
+    shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
     seats = gaps * np.maximum(np.arange(len(gaps)) // longest, 1)
     copies = F.array_repeat(size, F.greatest((size / longest).cast("int"), F.lit(1)))
-    in_order = number_rows(
-        entries.withColumn("size", F.explode(copies)), [size.desc(), is_gap.desc(), "id"], "place"
-    )
+    usable = entries.where(size >= shortest).withColumn("size", F.explode(copies))
+    in_order = number_rows(usable, [size.desc(), is_gap.desc(), "id"], "place")
 
     # Whatever comes before an entry and isn't of the other kind is of its own: that gives its depth.
     seats_before = constant(np.cumsum(seats[::-1])[::-1].tolist(), "array<long>")[size]
