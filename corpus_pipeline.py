@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences.
 
-Each stage works on all that the one before it kept, and is written to the shared scratch folder
-before the next begins, so a lost executor never costs more than part of one stage.
+Each stage works on all that the one before it kept, and is written to shared storage before the next
+begins, so a lost executor never costs more than part of one stage.
+
+Null and empty texts pass every stage, and are packed as their end id alone. Texts of any length are read
+whole. Rows with the same id become one with the near-duplicates; rows without an id are never taken for
+copies. All stages but the last keep the columns that they are given. Empty tables give empty results.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.llm.corpus import read_table, spread
@@ -13,7 +19,8 @@ from nearsay.llm.near_duplicates import drop_near_duplicates
 from nearsay.llm.queries import corpus_toxicity_model, packing_plan
 from nearsay.llm.secrets import redact_secrets
 from nearsay.llm.toxicity import drop_toxic
-from nearsay.sources.scratch import materialize_as_table
+from nearsay.session import build_session
+from nearsay.sources.scratch import new_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +51,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table. Each writes a new folder of its name in ``output``."""
+    output, docs = output or new_folder(spark), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output)
