@@ -59,10 +59,10 @@ class Layout:
 
 
 class _Part(NamedTuple):
-    """The folder of one write, or the table's starting files, by their names within the table."""
+    """The folder of one write and its size, or the table's starting files, by their names within it."""
 
     names: list[str]
-    size: int
+    size: int | None = None
 
 
 class _Record(NamedTuple):
@@ -136,7 +136,7 @@ class Table:
 
     def size(self) -> int:
         """The bytes that reading the table takes."""
-        return sum(part.size for part in self._record().parts)
+        return sum(map(self._size_of, self._record().parts))
 
     def superseded(self) -> list[str]:
         """The paths that later writes have made obsolete, to be cleared once no stream still follows them."""
@@ -148,15 +148,15 @@ class Table:
 
     def _merge_newest(self, parts: list[_Part]) -> None:
         """Fold the newest writes into one. Much larger ones stay, so a row is seldom rewritten."""
-        start = len(parts) - 2
-        while start > 0 and parts[start - 1].size <= 2 * sum(part.size for part in parts[start:]):
+        start, sizes = len(parts) - 2, list(map(self._size_of, parts))
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         merged = self._write(self._read(parts[start:]), f"merge.{uuid.uuid4().hex}", in_ranges=start == 0)
         with suppress(ConcurrentRewrite):
             self._commit(merged, parts[start:])
 
     def _read(self, parts: list[_Part], narrow: Transform | None = None) -> DataFrame:
-        paths = [f"{self.path}/{name}".rstrip("/") for part in parts for name in part.names]
+        paths = [path for part in parts for path in self._paths_of(part)]
         rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
         columns, must_fold = rows.columns, self.layout.fold and len(parts) > 1
         if must_fold:
@@ -183,11 +183,12 @@ class Table:
     def _commit(self, added: _Part, replaced: list[_Part], label: str | None = None) -> _Record:
         """Put a part in the place of some others, or at the end, on top of whichever record is newest."""
         while not _has_label(record := self._record(), label):
-            live = [part.names for part in record.parts]
-            rival = _is_whole(added) and live and _is_whole(record.parts[0]) and not replaced
-            if rival or any(part.names not in live for part in replaced):
+            # A rewrite of an empty table replaces nothing, but still yields to another rewrite.
+            has_rival = _is_whole(added) and not replaced and any(map(_is_whole, record.parts))
+            if has_rival or any(part not in record.parts for part in replaced):
                 raise ConcurrentRewrite(f"{self.path} was rewritten by another job")
-            start = live.index(replaced[0].names) if replaced else 0 if _is_whole(added) else len(live)
+            end_or_start = 0 if _is_whole(added) else len(record.parts)
+            start = record.parts.index(replaced[0]) if replaced else end_or_start
             following = _Record(
                 record.version + 1,
                 [*record.parts[:start], added, *record.parts[start + len(replaced) :]],
@@ -215,7 +216,13 @@ class Table:
         plain = sorted(name for name in names if not name.startswith("write="))
         if len(plain) == 1 and files.is_file(self.spark, self.path):
             plain = [""]
-        return [_Part(plain, files.size(self.spark, self.path))] if plain else []
+        return [_Part(plain)] if plain else []
+
+    def _paths_of(self, part: _Part) -> list[str]:
+        return [f"{self.path}/{name}".rstrip("/") for name in part.names]
+
+    def _size_of(self, part: _Part) -> int:
+        return part.size or sum(files.size(self.spark, path) for path in self._paths_of(part))
 
     def _new_draft(self) -> str:
         return f"{self.path}/_drafts/_{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -133,14 +133,15 @@ class _EventTimeService:
         spark = batch.sparkSession
 
         def deliver() -> None:
-            touched, *_ = concurrently(
+            touched, (oldest, _), *_ = concurrently(
                 spark,
                 lambda: materialize(sent.groupBy("query_id").agg(F.min("sent_at").alias("since"))),
+                lambda: time_span(sent, "sent_at"),
                 lambda: self.registry.append(expand_from(accepted(messages), self.dictionary), label),
                 lambda: self.subscriptions.append(choices(events), label),
             )
             # Last, so that a replay finds the logs with this batch and the deliveries without it.
-            self.deliveries.append(self._delivery_changes(entries, touched), label)
+            self.deliveries.append(self._delivery_changes(entries, touched, oldest), label)
 
         concurrently(
             spark,
@@ -150,14 +151,13 @@ class _EventTimeService:
             lambda: self.quarantine.append(rejects, label),
         )
 
-    def _delivery_changes(self, new_entries: DataFrame, touched: DataFrame) -> DataFrame:
+    def _delivery_changes(self, new_entries: DataFrame, touched: DataFrame, oldest: Column) -> DataFrame:
         """Deliver the new posts, and settle earlier ones anew for the queries that were ``touched``.
 
         Each of those looks up its own terms in the stored postings, ``since`` its own oldest request.
         No text is read again, and only the histories of queries that some post hits are put in order.
         """
         spark, log = touched.sparkSession, self.registry.read().withColumn("expansion", F.xxhash64("terms"))
-        oldest, _ = time_span(touched, "since")
 
         def reopened(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
             recent = rows.where(F.col("arrived_at") >= oldest)

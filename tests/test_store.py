@@ -85,6 +85,7 @@ def test_concurrent_appends_all_survive_their_merges(spark, table, pairs, monkey
         return part
 
     monkeypatch.setattr(store.Table, "_write", write_and_wait)
+    write_file(Path(table.path, "old.parquet"), [("w0", "s", 0.5)], schemas.SYNONYM_PAIRS)
     concurrently(spark, *(lambda row=row: table.append(pairs(row)) for row in rows))
     assert_rows(table.read(), rows)
 
