@@ -63,10 +63,9 @@ def share_library(spark: SparkSession) -> None:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings, so that other jobs are not affected by them."""
     other = spark.newSession()
-    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
-        other.conf.set(key, value)
-    for key, value in settings.items():
-        other.conf.set(key, value)
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if other.conf.isModifiable(key):
+            other.conf.set(key, value)
     return other
 
 
