@@ -20,12 +20,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.llm.batches import document_slices, pack
 from nearsay.llm.corpus import join_marks, one_row_per_id
-from nearsay.llm.shingle_sets import band_keys, join_similar, shingle_sets, similarity_sketches
+from nearsay.llm.shingle_sets import band_keys, join_similar, rare_prefixes, shingle_sets, similarity_sketches
 from nearsay.operators.components import connected_components
 from nearsay.operators.joins import skew_join
 from nearsay.operators.ranking import earliest
@@ -56,6 +56,9 @@ class Likeness:
 
 # A short document takes this share of a block all the same, which bounds the pairs in a tile.
 _LEAST_WEIGHT = 400
+# Bounds the broadcast list of a crowd's commonest shingles to 4 MB. A shingle that misses the list
+# passes for rare, which costs comparisons but no link.
+_COMMON_SHINGLES = 250_000
 
 
 def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -127,7 +130,7 @@ def _link_buckets(documents: DataFrame, members: DataFrame, likeness: Likeness)
     meetings = unsettled.where(~is_crowded).select("leader", *columns)
     if not unsettled.where(is_crowded).isEmpty():
         crowd = materialize_as_table(unsettled.where(is_crowded).select(*columns).distinct())
-        prefixes = materialize_as_table(_shared_prefixes(texts, crowd, likeness))
+        prefixes = _prefix_buckets(texts, crowd, likeness)
         meetings = meetings.union(_in_mixed_buckets(prefixes).select("leader", *columns))
     tiles = _remaining_tiles(materialize_as_table(meetings.distinct()), likeness)
     return connected_components(stars.union(_compare(texts, tiles, likeness)))
@@ -190,24 +193,26 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return skew_join(members, mixed.drop("n"), ["bucket"])
 
 
-def _shared_prefixes(texts: DataFrame, crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """New buckets for the crowd: each document's rarest shingles.
+def _prefix_buckets(texts: DataFrame, crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """New buckets for the crowd: each document's rarest shingles; see :func:`rare_prefixes`."""
+    texts = join_marks(texts, crowd.select("doc_id"), ["doc_id"], "left_semi")
 
-    Linked documents share at least ``percent`` of either's shingles. So if all are ordered from common
-    to rare, the rarest one that they share is at least that far down in both.
-    """
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, some in document_slices(batches):
+            hashes, counts = np.unique(shingle_sets(some, likeness.shingle_words).hashes, return_counts=True)
+            yield pa.record_batch({"shingle": hashes[counts > 1].view(np.int64), "count": counts[counts > 1]})
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, slice_texts in document_slices(batches):
-            offsets, hashes = shingle_sets(slice_texts, likeness.shingle_words)
-            yield pa.record_batch({"doc_id": doc_ids, "shingles": pack(offsets, hashes.view(np.int64))})
+    counted = texts.mapInArrow(repeated, "shingle long, count long").groupBy("shingle").sum("count")
+    top = counted.toDF("shingle", "count").orderBy(F.desc("count"), "shingle").limit(_COMMON_SHINGLES).toArrow()
+    common = top["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    shipped = texts.sparkSession.sparkContext.broadcast((common[order], top["count"].to_numpy()[order]))
 
-    held = (
-        join_marks(texts, crowd.select("doc_id"), ["doc_id"], "left_semi")
-        .mapInArrow(listed, "doc_id long, shingles array<long>")
-        .select("doc_id", F.explode("shingles").alias("bucket"))
-    )
-    shared = skew_join(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
-    ranked = join_marks(shared.select("doc_id", "bucket", place.cast("long").alias("place")), crowd, ["doc_id"])
-    return ranked.where(100 * F.col("place") >= likeness.percent * F.col("n_shingles")).drop("place")
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, some in document_slices(batches):
+            sets = shingle_sets(some, likeness.shingle_words)
+            offsets, hashes = rare_prefixes(sets, likeness.percent, *shipped.value)
+            yield pa.record_batch({"doc_id": doc_ids, "prefix": pack(offsets, hashes.view(np.int64))})
+
+    listed = join_marks(texts.mapInArrow(prefixes, "doc_id long, prefix array<long>"), crowd, ["doc_id"])
+    return materialize_as_table(listed).select(*crowd.columns, F.explode("prefix").alias("bucket"))
