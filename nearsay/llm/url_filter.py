@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import math
 import string
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearsay.llm.expressions import bind, constant
+from nearsay.llm.expressions import bind, unwrap
 from nearsay.operators.joins import fan_out, skew_join
-from nearsay.sources.scratch import cached
+from nearsay.sources.scratch import materialize
 
 FEATURES = 2**15
 GRAM_SIZES = (3, 4, 5)
@@ -24,22 +23,6 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _EXAMPLES_PER_TASK = 20_000
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """A weight for each hashed n-gram. The last one is the bias."""
-
-    weights: tuple[float, ...]
-
-    def probability(self, features: Column) -> Column:
-        weights = constant(self.weights, "array<double>")
-        margin = F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature])
-        return 1 / (1 + F.exp(-margin))
-
-    def score(self, host: Column, path: Column) -> Column:
-        """How likely it is that a page should be blocked."""
-        return self.probability(_features(host, path, len(self.weights) - 1))
-
-
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowercased. Never null."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -50,44 +33,46 @@ def path_of(url: Column) -> Column:
     return _url_part(url, 2)
 
 
-def train_url_model(
-    labelled: DataFrame, features: int = FEATURES, steps: int = 30, penalty: float = 1.0
-) -> UrlModel:
-    """Fit a model to all rows of ``url`` and boolean ``blocked``.
+def train_url_model(labelled: DataFrame, steps: int = 20, penalty: float = 1.0) -> DataFrame:
+    """Fit a model, a table of ``feature`` and ``weight``, to all rows of ``url`` and ``blocked``.
 
-    This is accelerated gradient descent with an L2 penalty, for a fixed number of steps. Each is one
-    aggregation, from which at most one number per feature is collected. A feature's step is the
-    inverse of a bound on its curvature, so there is no rate to tune.
+    This is accelerated gradient descent with an L2 penalty, for a fixed number of steps. A feature's
+    step is the inverse of a bound on its curvature, so there is no rate to tune. The model has at most
+    ``FEATURES`` rows and one for the bias, which bounds its broadcast.
 
     Rows without a label are left out, and repeated rows count as often as they come. Without any
-    rows, every URL scores 0.5.
+    rows, the model is empty and every URL scores 0.5.
     """
-    url = F.col("url")
-    examples = labelled.where(F.col("blocked").isNotNull()).select(
-        _features(host_of(url), path_of(url), features).alias("features"),
-        F.col("blocked").cast("double").alias("label"),
+    url, weight, ahead = F.col("url"), F.col("weight"), F.col("ahead")
+    examples = materialize(
+        labelled.where(F.col("blocked").isNotNull()).select(
+            F.monotonically_increasing_id().alias("example"),
+            F.col("blocked").cast("double").alias("label"),
+            _features(host_of(url), path_of(url)).alias("features"),
+        )
     )
-    examples = examples.coalesce(max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK)))
-
-    def sum_per_feature(value: Column) -> dict[int, float]:
-        valued = examples.select("features", value.alias("value"))
-        spread = valued.select(F.explode("features").alias("feature"), "value")
-        return dict(spread.groupBy("feature").sum("value").collect())
-
-    weights = ahead = [0.0] * (features + 1)
-    with cached(examples):
-        curvature = sum_per_feature(F.size("features") / 4)
-        for step in range(steps if curvature else 0):
-            error = UrlModel(tuple(ahead)).probability(F.col("features")) - F.col("label")
-            earlier, weights = weights, list(ahead)
-            for feature, slope in sum_per_feature(error).items():
-                weights[feature] -= (slope + penalty * ahead[feature]) / (curvature[feature] + penalty)
-            ahead = [now + step / (step + 3) * (now - before) for now, before in zip(weights, earlier)]
-    return UrlModel(tuple(weights))
-
-
-def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, its ``rule``, ``score`` and ``verdict``.
+    cells = (
+        examples.coalesce(max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK)))
+        .withColumn("curvature", F.size("features") / 4)
+        .select("example", "label", "curvature", F.explode("features").alias("feature"))
+    )
+    error = _sigmoid(F.sum(ahead).over(Window.partitionBy("example"))) - F.col("label")
+    descended = ahead - (F.sum("error") + penalty * ahead) / (F.sum("curvature") + penalty)
+    model = cells.select("feature", F.lit(0.0).alias("weight"), F.lit(0.0).alias("ahead")).distinct()
+    for step in range(steps):
+        stepped = (
+            cells.join(F.broadcast(model), "feature")
+            .withColumn("error", error)
+            .groupBy("feature", weight.alias("earlier"), ahead)
+            .agg(descended.alias("weight"))
+        )
+        momentum = step / (step + 3) * (weight - F.col("earlier"))
+        model = materialize(stepped.select("feature", weight, (weight + momentum).alias("ahead")))
+    return model.drop("ahead")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, model: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add the ``host`` and ``path`` of each ``url``, its ``rule``, ``verdict`` and ``score``.
 
     A rule is a row of ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). It fits its host
     and all subdomains if the URL's path starts with its own. The longest rule wins, then the one with
@@ -97,14 +82,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     or one without ``://``, has an empty host and path. Rules with a null are ignored. URLs are read
     whole, and an empty table gives an empty one.
     """
-    url, host, path = F.col("url"), F.col("host"), F.col("path")
-    located = pages.select(host_of(url).alias("host"), path_of(url).alias("path"), F.struct("*").alias("row"))
-    winners = _winning_rules(located.select("host", "path"), rules)
-    judged = skew_join(located, winners, ["host", "path"], "left").withColumn("score", model.score(host, path))
+    url, place = F.col("url"), ["host", "path"]
+    located = pages.select(host_of(url), path_of(url), F.struct("*")).toDF(*place, "row")
+    places = located.select(place).distinct()
+    scores = (
+        places.withColumn("feature", F.explode(_features(*map(F.col, place))))
+        .join(F.broadcast(model), "feature", "left")
+        .groupBy(place)
+        .agg(_sigmoid(F.zeroifnull(F.sum("weight"))).alias("score"))
+    )
     by_model = F.when(F.col("score") > threshold, "block").otherwise("allow")
-    added = ("host", "path", "rule", "verdict", "score")
-    others = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in added]
-    return judged.withColumn("verdict", F.coalesce("verdict", by_model)).select(*others, *added)
+    verdicts = scores.join(_winning_rules(places, rules), place, "left")
+    judged = skew_join(located, verdicts.withColumn("verdict", F.coalesce("verdict", by_model)), place)
+    return unwrap(judged, *place, "rule", "verdict", "score")
 
 
 def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -128,15 +118,21 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group)
 
 
-def _features(host: Column, path: Column, count: int) -> Column:
-    """The distinct feature numbers of a URL, and ``count`` itself for the bias."""
+def _features(host: Column, path: Column) -> Column:
+    """The distinct feature numbers of a URL, and ``FEATURES`` itself for the bias."""
 
     def grams(part: str, characters: Column, size: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - size + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.pmod(F.hash(F.lit(part), F.slice(characters, at, size)), count))
+        return F.transform(
+            starts, lambda start: F.pmod(F.hash(F.lit(part), F.slice(characters, start, size)), FEATURES)
+        )
 
     def of_part(part: str, text: Column) -> Column:
         marked = F.split(F.concat(F.lit("^"), F.lower(text), F.lit("$")), "")
         return bind(marked, lambda characters: F.concat(*(grams(part, characters, n) for n in GRAM_SIZES)))
 
-    return F.array_distinct(F.concat(of_part("host", host), of_part("path", path), F.array(F.lit(count))))
+    return F.array_distinct(F.concat(of_part("host", host), of_part("path", path), F.array(F.lit(FEATURES))))
+
+
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
