@@ -20,6 +20,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(texts)]):
         yield slice(start, end), texts[start:end].fill_null("").cast(pa.string())
+    # A worker outlives its tasks, and would keep the most memory that any of them has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def document_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.operators.joins import skew_join
+from nearsay.session import share_library, unset_settings
 from nearsay.sources.inputs import input_path, on_all_cores
 
 # With a few numbers in each, this many rows make a broadcast of some tens of megabytes.
@@ -27,6 +28,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let tasks import the operators, and get texts in small batches unless the session has a limit."""
+    share_library(spark)
+    for key, value in unset_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}).items():
+        spark.conf.set(key, value)
+
+
 def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Give every core a share of a table that has too few splits. A larger one is not shuffled."""
     return on_all_cores(rows, key, _SMALL_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism)

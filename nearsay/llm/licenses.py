@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from nearsay.llm.corpus import prepare_tasks
 from nearsay.llm.license_templates import CUES, TEMPLATES
-from nearsay.session import share_library
 
 _FINDINGS = (
     "array<struct<license: string, start: int, end: int, reduction: double, similarity: double,"
@@ -64,7 +64,7 @@ def find_licenses(
     Every row comes back, repeated ones too, with its other columns; an earlier ``licenses`` is
     replaced. A null or empty text has none, and an empty table gives an empty one.
     """
-    share_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     templates, findings_type = tuple(templates), DataType.fromDDL(_FINDINGS)
 
     @F.arrow_udf(findings_type)

@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.llm.batches import document_slices, pack
-from nearsay.llm.corpus import join_marks, one_row_per_id
+from nearsay.llm.corpus import join_marks, one_row_per_id, prepare_tasks
 from nearsay.llm.shingle_sets import band_keys, join_similar, rare_prefixes, shingle_sets, similarity_sketches
 from nearsay.operators.components import connected_components
 from nearsay.operators.joins import skew_join
 from nearsay.operators.ranking import earliest
-from nearsay.session import share_library
 from nearsay.sources.scratch import materialize_as_table
 
 
@@ -69,7 +68,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     counts; rows without an id are left out. Other columns are ignored, and an empty table gives an
     empty one.
     """
-    share_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     documents = one_row_per_id(documents.select("doc_id", "text"))
     sketches = materialize_as_table(_sketches(documents, likeness))
     worded = sketches.where("n_shingles > 0")

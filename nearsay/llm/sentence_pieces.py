@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from nearsay.llm.batches import code_points, document_slices, offsets_of, pack, pack_bytes, unpack
+from nearsay.llm.corpus import prepare_tasks
 from nearsay.llm.pair_agenda import FIRST_PIECE, GONE, PairAgenda
 from nearsay.llm.word_memo import WordMemo
-from nearsay.session import share_library
 
 
 def encode_documents(
@@ -67,7 +67,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def _ship_model(spark: SparkSession, path: str) -> Broadcast:
-    share_library(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 

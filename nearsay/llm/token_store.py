@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from nearsay.llm import elias_fano
 from nearsay.llm.batches import document_slices, offsets_of, pack_bytes
-from nearsay.llm.corpus import join_marks, one_row_per_id
+from nearsay.llm.corpus import join_marks, one_row_per_id, prepare_tasks
 from nearsay.llm.tokens import ship_tokenizer, text_encoder
-from nearsay.session import share_library
 
 _SEGMENTS = (
     "shard bigint, start_in_shard bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint,"
@@ -99,7 +98,7 @@ def read_token_store(
             for row in range(len(batch)):
                 yield _documents_of(batch.slice(row, 1).to_pylist()[0], first_doc_id, last_doc_id)
 
-    share_library(spark)
+    prepare_tasks(spark)
     overlaps = (F.col("last_doc_id") >= first_doc_id) & (F.col("first_doc_id") <= last_doc_id)
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
     segments = join_marks(_segments(spark, path).where(overlaps), shards, ["shard"])

@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from nearsay.llm.batches import offsets_of, pack, pack_ids, split_words, unpack
+from nearsay.llm.corpus import prepare_tasks
 from nearsay.llm.word_memo import WordMemo
-from nearsay.session import share_library
 
 # Lowercase Latin letters, which need no normalizing and no splitting; and words that become such
 # letters once capitals are lowered and closing punctuation is set apart.
@@ -27,7 +27,7 @@ _WORDS_PER_CALL = 256
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary file, a few megabytes, to the executors. They need not be able to read it."""
-    share_library(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 

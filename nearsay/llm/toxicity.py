@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearsay.llm.batches import hash_strings, pack, text_slices
-from nearsay.llm.corpus import join_marks, one_row_per_id
+from nearsay.llm.corpus import join_marks, one_row_per_id, prepare_tasks
 from nearsay.llm.expressions import constant_table
 from nearsay.llm.shingle_sets import band_keys, shingle_sets, similarity_sketches
 from nearsay.llm.toxicity_model import ToxicityModel, Vocabulary, words_of
-from nearsay.session import share_library
 from nearsay.sources.scratch import materialize, materialize_as_table
 
 THRESHOLD = 0.7
@@ -41,7 +40,7 @@ def train_toxicity_model(
     Null ids and labels are ignored, and an id with both labels is toxic. If a label has no examples,
     as in an empty table, the model finds nothing toxic.
     """
-    share_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     documents = one_row_per_id(documents.select("doc_id", "text"))
     examples = materialize_as_table(_without_copies(join_marks(documents, materialize(marks), ["doc_id"])))
@@ -59,6 +58,7 @@ def train_toxicity_model(
     chosen = constant_table(documents.sparkSession, drawn, "doc_id long, toxic boolean")
     sample = documents.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     model.fit(sample["text"].cast(pa.string()).combine_chunks(), sample["toxic"].to_numpy(), steps)
+    pa.default_memory_pool().release_unused()
     return model
 
 
@@ -77,7 +77,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    share_library(spark)
+    prepare_tasks(spark)
     shipped = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -26,6 +26,7 @@ _COUNT_FEATURES = 3
 _GRAM_BITS = 15
 _GRAM_SIZES = (3, 5)
 _WINDOWS_PER_RUN = 512
+_WORDS_PER_RUN = 4096
 
 _BATCH_PER_CLASS = 64
 _STEPS_PER_SEARCH = 60
@@ -155,8 +156,11 @@ class ToxicityModel:
 
     def _input_table(self, reading: Reading, own_label: int | None = None) -> np.ndarray:
         """The input for each distinct word, and a last row of zeros for padding."""
-        inputs = self._inputs(reading, np.arange(len(reading.numbers)), own_label)[0]
-        return np.pad(inputs, ((0, 1), (0, 0)))
+        words = np.arange(len(reading.numbers))
+        table = np.zeros((len(words) + 1, 2 * _VECTOR + _COUNT_FEATURES), np.float32)
+        for some in np.split(words, words[_WORDS_PER_RUN::_WORDS_PER_RUN]):
+            table[some] = self._inputs(reading, some, own_label)[0]
+        return table
 
     def _inputs(
         self, reading: Reading, words: np.ndarray, own_labels: np.ndarray | int | None

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.llm.batches import pack, unpack
-from nearsay.llm.corpus import join_marks, one_row_per_id
+from nearsay.llm.corpus import join_marks, one_row_per_id, prepare_tasks
 from nearsay.llm.stable_hashing import StableHasher
 from nearsay.operators.ranking import top_k
-from nearsay.session import share_library
 from nearsay.sources.scratch import materialize
 
 _SCORES = "query_id long, vec_id long, score double"
@@ -61,7 +60,7 @@ def nearest_neighbours(
     has a null or non-finite component, or if its length is not the one that most items have. Of rows with
     the same id, the greatest vector counts. Other columns are ignored. An empty table gives no rows.
     """
-    share_library(items.sparkSession)
+    prepare_tasks(items.sparkSession)
     items, queries = _usable(items), _usable(queries)
     dimensions = items.select(F.mode(F.size("embedding"), True)).first()[0] or 0
     is_comparable = F.size("embedding") == dimensions

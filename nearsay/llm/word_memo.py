@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 
 from nearsay.llm.batches import hash_strings, offsets_of, pack, ranges, unpack
 
-# With its slots, a full memo takes about 80 MB.
-MEMO_WORDS = 1_500_000
+# With its slots, a full memo takes about 60 MB.
+MEMO_WORDS = 1_000_000
 
 _SLOTS = 2**22
 
