@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +85,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row, with all its columns, for each group of near-duplicates. Rows without an id all stay."""
     distinct = one_row_per_id(documents)
-    surplus = materialize_as_table(near_duplicate_groups(distinct, likeness).where("NOT kept").select("doc_id"))
-    kept = join_marks(distinct, surplus, ["doc_id"], "left_anti")
+    surplus = near_duplicate_groups(distinct, likeness).where("NOT kept").select("doc_id")
+    kept = join_marks(distinct, materialize_as_table(surplus), ["doc_id"], "left_anti")
     return documents.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
@@ -96,7 +95,7 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
         for doc_ids, texts in document_slices(batches):
             sets = shingle_sets(texts, likeness.shingle_words)
             keys = band_keys(similarity_sketches(sets, likeness.bands * likeness.band_length), likeness.bands)
-            digests = [xxhash.xxh3_128_digest(sets.hashes[start:end]) for start, end in pairwise(sets.offsets)]
+            digests = list(map(xxhash.xxh3_128_digest, np.split(sets.hashes, sets.offsets[1:-1])))
             buckets = pack(likeness.bands * np.arange(len(keys) + 1), keys.reshape(-1))
             columns = {"doc_id": doc_ids, "n_shingles": sets.sizes, "set_key": digests, "buckets": buckets}
             yield pa.record_batch(columns)
@@ -169,7 +168,8 @@ def _blocks(is_counted: Column, likeness: Likeness) -> Column:
 def _compare(texts: DataFrame, tiles: DataFrame, likeness: Likeness) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
-        return pa.table(list(join_similar(sets, tile["group"].to_numpy(), likeness.percent)), ["node", "parent"])
+        joined, least = join_similar(sets, tile["group"].to_numpy(), likeness.percent)
+        return pa.table({"node": joined, "parent": least})
 
     filled = join_marks(texts, materialize_as_table(tiles), ["doc_id"])
     return filled.groupBy("leader", "tile").applyInArrow(compare, "node long, parent long")
