@@ -15,7 +15,13 @@ from tests.support import LIKE_LARGE_DATA, write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tiny jobs spend much of their time on clearing memory pages and collecting them again.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "4m",
+    }
     session = build_session("nearsay tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
