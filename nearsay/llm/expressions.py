@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SUM_CHUNK = 256
+_TEXT_CHUNK = 512
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,6 +36,24 @@ def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
     return wrapped.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text from each span's ``start`` to its exclusive ``end``, in code points from 0.
+
+    ``substring`` walks a text from its beginning. Here a span reads only the chunks that it lies in, so
+    many spans of a long text cost its length once.
+    """
+
+    def cut(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = ((place / _TEXT_CHUNK).cast("int") for place in (start, end))
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.substring(around, start % _TEXT_CHUNK + 1, end - start)
+
+    return bind(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_CHUNK}}}+"), 0),
+        lambda chunks: F.transform(spans, lambda span: cut(chunks, span["start"], span["end"])),
+    )
+
+
 def running_sums(numbers: Column) -> Column:
     """The sum of an integer array up to each element. Subtotals keep long arrays affordable."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.llm.corpus import join_marks
-from nearsay.llm.expressions import bind, running_sums, unwrap
+from nearsay.llm.expressions import bind, running_sums, substrings, unwrap
 from nearsay.llm.trigram_index import candidates, passes, trigram_postings
 from nearsay.llm.trigram_query import ANY_TEXT, trigram_query
 from nearsay.sources.scratch import materialize_as_table
@@ -99,21 +99,9 @@ def redact_secrets(
     brought up to date where the text has changed.
     """
     scanned = find_secrets(documents.select("doc_id", "text", F.struct("*").alias("original")), rules)
-    text, has_secrets = F.col("text"), F.size("secrets") > 0
-
-    def cover(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        written = F.when(span["start"] >= done["end"], F.concat(done["text"], between, F.lit(placeholder)))
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(written.otherwise(done["text"]).alias("text"), end.alias("end"))
-
-    redacted = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        cover,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
-    cleaned = scanned.select("original", F.when(has_secrets, redacted).alias("text"))
+    text, secrets = F.col("text"), F.col("secrets")
+    redacted = F.when(F.size(secrets) > 0, F.array_join(_uncovered(text, secrets), placeholder))
+    cleaned = scanned.select("original", redacted.alias("text"))
     columns = {name: F.col("original")[name] for name in documents.columns}
     columns["text"] = F.coalesce(text, columns["text"])
     if "n_chars" in columns:
@@ -122,6 +110,19 @@ def redact_secrets(
     return cleaned.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def _uncovered(text: Column, spans: Column) -> Column:
+    """The stretches of a text before, between and after spans that are in the order of their starts.
+
+    However the spans overlap, the text is bare from the n-th least end to the start after the n-th.
+    """
+    gaps = F.zip_with(
+        F.array_prepend(F.sort_array(spans["end"]), 0),
+        F.array_append(spans["start"], F.length(text)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    return substrings(text, F.filter(gaps, lambda gap: gap["start"] <= gap["end"]))
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """The spans of one rule, or null. The lengths of the matches and of what parts them give the places."""
 

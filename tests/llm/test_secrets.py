@@ -95,6 +95,19 @@ def test_redaction_removes_secrets_and_nothing_else(spark):
     assert '🙂 é [REDACTED]" and [REDACTED]' in {text for _, text, _ in rows}
 
 
+def test_nested_overlapping_and_adjacent_secrets_are_redacted(spark):
+    rules = [Rule("long", "abcde"), Rule("inner", "b"), Rule("late", "d"), Rule("across", "efg")]
+    texts = {"abcde": "#", "-abcde-": "-#-", "abcdefg-b": "#-#", "bd": "##", "abcdeabcde.": "##."}
+    cleaned = redact_secrets(documents(spark, enumerate(texts)), rules, "#")
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(texts.values()))
+
+
+def test_a_long_listing_of_checksums_is_redacted_whole(spark):
+    between = [f" 🙂 file {number}\r\n" + "é🙂" * (number % 1000 == 0) * 700 for number in range(20_000)]
+    cleaned = redact_secrets(documents(spark, [(1, HEX.join(between))]))
+    assert rows_of(cleaned.select("text")) == [("[REDACTED]".join(between),)]
+
+
 def test_empty_table(spark):
     assert_rows(redact_secrets(documents(spark, [])), [])
 
