@@ -145,7 +145,8 @@ ROUTED_MESSAGES = Layout(
     sort_by=("subscriber", "seq"),
 )
 NEWEST_MATCHES = Layout(
-    "query_id string, id bigint, text string, created_at timestamp", fold=newest_per_query
+    "query_id string, id bigint, text string, created_at timestamp",
+    fold=lambda rows: newest_per_query(rows.drop(WRITE_NO).distinct()),
 )
 # A row without a query marks that a feed was built anew. Its ``id`` is a hash of the followed queries.
 FEEDS = Layout(

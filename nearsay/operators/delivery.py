@@ -72,8 +72,12 @@ def route(posts: DataFrame, registry: DataFrame, periods: DataFrame) -> DataFram
 
 
 def newest_matches(posts: DataFrame, registry: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """Each query's newest matches with their ``text``. No others can be in the feed of a follower."""
-    return skew_join(newest_per_query(match(posts, registry, pattern)), posts.select("id", "text"), ["id"])
+    """Each query's newest matches with their ``text``. No others can be in the feed of a follower.
+
+    A post that comes several times counts once.
+    """
+    newest = newest_per_query(match(posts, registry, pattern))
+    return skew_join(newest, posts.select("id", "text").distinct(), ["id"])
 
 
 def newest_per_query(matches: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from nearsay.sources import schemas
 from nearsay.sources.scratch import cached, materialize
 from nearsay.sources.topics import Topic, open_topic
 from nearsay.streaming.matching import queries_for
-from nearsay.streaming.runner import POST_INTERVAL, for_each_batch, new_posts, start
+from nearsay.streaming.runner import POST_INTERVAL, for_each_batch, sent_posts, start
 
 
 def start_store_and_deliver(
@@ -161,6 +161,9 @@ def start_subscriber_feeds(
     The newest matches of every query are kept beside the checkpoint. When the job starts, and with
     the first batch after ``subscriptions`` has changed, the feeds of those who joined or left a query
     are built anew from them. All other feeds only gain the batch's own matches.
+
+    No state of seen ids is kept: a post that is sent again either is in a feed already, where it
+    counts once, or has been pushed out by newer ones for good.
     """
     pattern = token_pattern(unicode_words)
     queries = layouts.REGISTRY.at(spark, registry)
@@ -194,4 +197,4 @@ def start_subscriber_feeds(
 
     if newest.version():
         rebuild_changed_feeds()
-    return for_each_batch(new_posts(spark, statuses), update, checkpoint, drain)
+    return for_each_batch(sent_posts(spark, statuses), update, checkpoint, drain)

@@ -90,11 +90,16 @@ def _with_line_numbers(batch: DataFrame, batch_no: int) -> DataFrame:
     return number_lines(batch, "seq" if "seq" in batch.columns else "line_id", batch_no * _LINES_PER_BATCH)
 
 
+def sent_posts(spark: SparkSession, statuses: Topic | str, lang: str = LANGUAGE) -> DataFrame:
+    """A stream of ``id``, ``text`` and ``created_at`` that has each post as often as it was sent."""
+    stream = open_topic(statuses).read_stream(spark, schemas.STATUSES)
+    return stream.where(F.col("lang") == lang).select("id", "text", "created_at")
+
+
 def new_posts(spark: SparkSession, statuses: Topic | str, lang: str = LANGUAGE) -> DataFrame:
-    """A stream of ``id``, ``text`` and ``created_at`` that has each post once. State is the ids."""
-    stream = open_topic(statuses).read_stream(spark, schemas.STATUSES).where(F.col("lang") == lang)
+    """Like :func:`sent_posts`, but with each post once. State is the ids."""
     # Only under a new name does a batch remember that it is partitioned by id, which saves a shuffle.
-    posts = stream.selectExpr("id AS status_id", "text", "created_at")
+    posts = sent_posts(spark, statuses, lang).selectExpr("id AS status_id", "text", "created_at")
     return _first_of_each(posts, "status_id").withColumnRenamed("status_id", "id")
 
 

@@ -12,6 +12,7 @@ from nearsay.sources import schemas
 from nearsay.sources.topics import ParquetFolder
 from nearsay.streaming import matching
 from nearsay.streaming.activity import start_match_bursts, start_trending_queries
+from nearsay.streaming.delivery import start_subscriber_feeds
 from nearsay.streaming.feed import start_topic_monitor
 from nearsay.streaming.registration import start_registration, start_subscription_requests
 from nearsay.streaming.service import start_event_time_service, start_live_service
@@ -160,6 +161,18 @@ def test_a_resumed_feed_follows_changed_subscriptions(spark, tmp_path):
         assert_rows(feeds_when_following(*choices), choices)
 
 
+def test_resent_posts_leave_feeds_as_they_are_without_any_state(spark, tmp_path, send, car_registry):
+    subscriptions = layouts.SUBSCRIPTIONS.at(spark, tmp_path / "subscriptions")
+    places = subscriptions.path, f"{tmp_path}/feeds", f"{tmp_path}/checkpoint"
+    for subscriber, seconds in enumerate([[*range(120), 119, 119], [0, 19, *range(60, 120)]]):
+        subscriptions.append(frame(spark, [(subscriber, "q", 0, True)], layouts.SUBSCRIPTIONS.schema))
+        statuses = send("statuses", schemas.STATUSES, *car_posts(*seconds))
+        start_subscriber_feeds(spark, statuses, car_registry, *places, drain=True).awaitTermination()
+    stored = layouts.FEEDS.at(spark, tmp_path / "feeds").read().select("subscriber", "entry_no", "id")
+    assert_rows(stored, [(subscriber, n, 120 - n) for subscriber in (0, 1) for n in range(1, 101)])
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
 def test_a_batch_takes_only_the_current_queries_that_it_can_match(
     spark, tmp_path, monkeypatch, any_join_strategy
 ):
