@@ -127,6 +127,18 @@ def test_compaction_remembers_copies_and_deletions_across_overlapping_runs(spark
     assert_rows(store.read().select("id", "text", "copies"), [(1, "new", 2)])
 
 
+def test_compaction_writes_only_the_statuses_that_the_messages_name(spark, tmp_path):
+    written = set()
+    for first_seq, ids in [(0, range(50)), (50, [3, 77])]:
+        rows = [(seq, status_json(status_id, "car")) for seq, status_id in enumerate(ids, first_seq)]
+        messages = write_file(tmp_path / f"{first_seq}.parquet", rows, schemas.MESSAGES)
+        store = compact_store(spark, messages, f"{tmp_path}/store", f"{tmp_path}/ledger")
+        (folder,) = set(tmp_path.glob("store/write=*")) - written
+        written.add(folder)
+        assert_rows(spark.read.parquet(str(folder)).select("id"), zip(ids))
+    assert store.read().count() == 51
+
+
 def test_corpus_files_are_loaded_compacted_and_read_from_the_command_line(spark, tmp_path, run, capsys):
     write_lines(tmp_path / "folder/one.txt", "7:It's 5:30", "8:other", "no colon")
     run("load-corpus-files", "folder", "corpus", "quarantine")

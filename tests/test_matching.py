@@ -115,3 +115,19 @@ def test_a_body_is_matched_only_while_some_query_used_it(spark):
     versions = frame(spark, spans, "body string, valid_from timestamp, valid_to timestamp")
     candidates = matching.match_bodies_in_use(posts, versions, frame(spark, [], schemas.SYNONYM_PAIRS))
     assert_rows(candidates.select("body", "id"), [("car", 1), ("car", 2), ("bus", 4), ("bus", 5)])
+
+
+def test_routing_matches_only_the_queries_that_somebody_followed(spark, monkeypatch):
+    made = []
+
+    def recorded_match(posts, registry):
+        made.append(matching.match(posts, registry))
+        return made[-1]
+
+    monkeypatch.setattr(delivery, "match", recorded_match)
+    posts = frame(spark, [(1, "car", at(5))], f"{POSTS}, created_at timestamp")
+    registry = frame(spark, [(f"q{n}", ["car"]) for n in range(50)], schemas.STANDING_QUERIES)
+    period = "subscriber bigint, query_id string, valid_from timestamp, valid_to timestamp"
+    routed = delivery.route(posts, registry, frame(spark, [(7, "q3", at(0), None)], period))
+    assert_rows(routed, [(7, "q3", 1, at(5))])
+    assert [matches.count() for matches in made] == [1]

@@ -260,3 +260,18 @@ def test_groups_span_long_chains_that_no_partition_sees_whole(spark, like_large_
     expected = [(word, "c0", 1000) for word in chain] + [(f"s{i}", "s0", 501) for i in range(500)]
     with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         assert_rows(graph.synonym_groups(dictionary), [*expected, ("the hub", "s0", 501)])
+
+
+def test_a_word_is_set_against_the_vocabulary_once_for_all_its_synonyms(spark, monkeypatch):
+    scans, compare_all = [], neighbours.compare_all
+
+    def counted(heads, *others):
+        scans.append(heads.count())
+        return compare_all(heads, *others)
+
+    monkeypatch.setattr(neighbours, "compare_all", counted)
+    vectors = frame(spark, [(f"w{n}", [1.0, n / 10]) for n in range(20)], "word string, vector array<float>")
+    pairs = frame(spark, [("w0", f"w{n}") for n in range(1, 20)], "word string, synonym string")
+    ranks = neighbours.neighbour_ranks(pairs, vectors)
+    assert_rows(ranks.select("synonym", "neighbour_no"), [(f"w{n}", n) for n in range(1, 20)])
+    assert scans == [1]
