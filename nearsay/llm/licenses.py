@@ -1,14 +1,18 @@
 """Recognizing licenses in texts by conditional compression.
 
 A block of text compresses much better with a template as its Zstandard dictionary if it holds that
-template's wording. The blocks around legal cue words are compressed with every template, and the
-templates are ranked by the bytes that they save. The leaders are then compared with the block word by
-word, which tells versions apart and shows what was changed.
+template's wording. The blocks around legal cue words are compressed with every template of which they
+hold enough words, and these are ranked by the bytes that they save. In that order they are compared with
+the block word by word, which tells versions apart and shows what was changed.
+
+A one-line template saves no more than the size of a block varies by, so the ranking only orders the work.
+A template is passed over only if its words in the block are too few to match, or to beat a match.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -34,8 +38,6 @@ _WORD = re.compile(r"(?i:v(?:ersion)?\.?\s*(?=\d))?(\d+(?:\.\d+)*|[^\W\d_]+)")
 _SPELLINGS = {"licence": "license", "licenced": "licensed"}
 
 _MARGIN_CHARS = 400
-_LEADERS = 6
-_LEAST_REDUCTION = 0.2
 
 
 class Finding(NamedTuple):
@@ -57,8 +59,8 @@ def find_licenses(
 
     A template is a license and a wording; ``cues`` is a pattern that matches within every wording. A
     finding has the ``license``, its ``start`` and exclusive ``end`` in code points, the ``reduction``
-    in size as a share of what the wording saves on itself, the share of words that agree as
-    ``similarity``, and the ``changes``. Case, punctuation and line breaks don't count; numbers must
+    in that stretch's size as a share of what the wording saves on itself, the share of words that agree
+    as ``similarity``, and the ``changes``. Case, punctuation and line breaks don't count; numbers must
     agree. Of templates that fit one place, the one with most agreeing words wins, then the first.
 
     Every row comes back, repeated ones too, with its other columns; an earlier ``licenses`` is
@@ -118,17 +120,23 @@ class LicenseScanner:
                 yield part, min(end, part + 2 * self._step)
 
     def _best(self, words: list[_Word]) -> Finding | None:
+        held = Counter(word.text for word in words)
+        candidates = [
+            (template, shared, -place)
+            for place, template in enumerate(self._templates)
+            if (shared := template.shared_words(held))
+            and shared / len(template.words) >= self._least_similarity
+        ]
         block = _spelled(words)
         unaided = len(self._unaided.compress(block))
-        ranked = [(template.reduction(block, unaided), template) for template in self._templates]
-        leaders = sorted(ranked, key=lambda entry: -entry[0])[:_LEADERS]
-        best, most_words = None, 0.0
-        for reduction, template in filter(leaders.__contains__, ranked):
-            finding = reduction >= _LEAST_REDUCTION and template.compare(words, reduction)
+        candidates.sort(key=lambda candidate: -candidate[0].reduction(block, unaided))
+        best, to_beat = None, (0.0, 0)
+        for template, shared, precedence in candidates:
+            finding = (shared, precedence) > to_beat and template.compare(words)
             if finding and finding.similarity >= self._least_similarity:
-                agreeing = finding.similarity * len(template.words)
-                if agreeing > most_words:
-                    best, most_words = finding, agreeing
+                agreeing = min(shared, finding.similarity * len(template.words))
+                if (agreeing, precedence) > to_beat:
+                    best, to_beat = finding, (agreeing, precedence)
         return best
 
 
@@ -142,14 +150,19 @@ class _Template:
     def __init__(self, license_id: str, wording: str) -> None:
         words = _words(wording, 0, len(wording))
         self.license, self.words, spelled = license_id, [word.text for word in words], _spelled(words)
-        self._aided = _compressor(spelled)
-        unaided = len(_compressor(None).compress(spelled))
+        self._counts = Counter(self.words)
+        self._aided, self._unaided = _compressor(spelled), _compressor(None)
+        unaided = len(self._unaided.compress(spelled))
         self._own_saving = max(1, unaided - len(self._aided.compress(spelled)))
 
+    def shared_words(self, held: Counter[str]) -> int:
+        """The most words that can agree with any stretch of a block that holds these."""
+        return (self._counts & held).total()
+
     def reduction(self, block: bytes, unaided_size: int) -> float:
         return (unaided_size - len(self._aided.compress(block))) / self._own_saving
 
-    def compare(self, block: list[_Word], reduction: float) -> Finding | None:
+    def compare(self, block: list[_Word]) -> Finding | None:
         """The exact differences from the stretch of the block that agrees best with the template."""
         found = [word.text for word in block]
         matcher = SequenceMatcher(None, self.words, found, autojunk=False)
@@ -173,8 +186,10 @@ class _Template:
         agreeing = sum(run.size for run in runs)
         similarity = agreeing / (agreeing + sum(max(map(len, change)) for change in changes))
         listed = [(" ".join(expected), " ".join(other)) for expected, other in changes if expected or other]
-        start, end = block[first.b].start, block[last.b + last.size - 1].end
-        return Finding(self.license, start, end, reduction, similarity, listed)
+        stretch = block[first.b : last.b + last.size]
+        spelled = _spelled(stretch)
+        reduction = self.reduction(spelled, len(self._unaided.compress(spelled)))
+        return Finding(self.license, stretch[0].start, stretch[-1].end, reduction, similarity, listed)
 
 
 def _words(text: str, start: int, end: int) -> list[_Word]:

@@ -9,6 +9,13 @@ from tests.llm.samples import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import assert_rows, rows_of
 
 MIT = TEMPLATES[0][1]
+STATED_LINES = {
+    "All-Rights-Reserved": "All rights reserved",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "MIT": "the MIT License",
+}
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +50,18 @@ def test_each_of_many_notices_in_one_stretch_is_found_once(scan):
     assert [found.license for found in scan(notices * 12)] == expected * 12
 
 
+def test_every_stated_line_is_found_whatever_surrounds_it(scan, data_root):
+    for doc_id, text in column_by_id(f"{data_root}/sf0.1", "documents", "text").items():
+        stated = {key for key, line in STATED_LINES.items() if line in text}
+        assert stated <= {found.license for found in scan(text)}, doc_id
+
+
+def test_the_reduction_does_not_depend_on_the_surroundings(scan):
+    for seed in range(50):
+        (found,) = scan(f"{prose(seed, 100)} Released under the MIT License. {prose(seed + 50, 100)}")
+        assert (found.license, found.reduction) == ("MIT", 1)
+
+
 def test_odd_rows(spark):
     stated = [(None, "All rights reserved.")] * 2 + [(20, prose(0, 40_000) + " the MIT License")]
     found = find_licenses(documents(spark, [*enumerate(ODD_TEXTS), *stated]))
@@ -53,15 +72,8 @@ def test_odd_rows(spark):
 
 
 def test_the_scan_of_the_sample_corpus(spark, sample_dir):
-    lines = {
-        "All-Rights-Reserved": "All rights reserved",
-        "Apache-2.0": "Apache License, Version 2.0",
-        "CC-BY-NC-4.0": "CC BY-NC 4.0",
-        "GPL-3.0": "GNU General Public License, version 3",
-        "MIT": "the MIT License",
-    }
     texts = column_by_id(sample_dir, "documents", "text")
-    stated = {(n, key) for n, text in texts.items() for key, line in lines.items() if line in text}
+    stated = {(n, key) for n, text in texts.items() for key, line in STATED_LINES.items() if line in text}
     scanned = rows_of(queries.license_scan(spark, sample_dir).select("doc_id", "licenses"))
     found = {(n, key) for n, keys in scanned if keys for key in keys.split(",")}
     assert len(scanned) == len(texts)
