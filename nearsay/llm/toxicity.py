@@ -18,6 +18,7 @@ from nearsay.sources.scratch import materialize, materialize_as_table
 
 THRESHOLD = 0.7
 
+_LEAST_TOXIC = 2
 _COPY_HASHES = 3
 _COPY_SHINGLE_WORDS = 5
 
@@ -27,15 +28,15 @@ def train_toxicity_model(
     labels: DataFrame,
     sample_documents: int = 1500,
     sample_bytes: int = 3_000_000,
-    vocabulary_words: int = 100_000,
     steps: int = 300,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 1 or 0.
 
-    Words are counted over all of them, with copies and near copies taken once. Those of most toxic
-    documents, at most ``vocabulary_words``, make the vocabulary. The network is fitted to a sample that
-    has, of each label, at most ``sample_documents`` whole texts and ``sample_bytes`` in all. These bound
-    what is collected, and the model.
+    Words are counted over all of them, with copies and near copies taken once.
+
+    Every word of two or more toxic documents is in the vocabulary, which is collected, and takes 48 bytes
+    of the model. The network is fitted to a sample that has, of each label, at most ``sample_documents``
+    whole texts and ``sample_bytes`` in all.
 
     Null ids and labels are ignored, and an id with both labels is toxic. If a label has no examples,
     as in an empty table, the model finds nothing toxic.
@@ -46,7 +47,7 @@ def train_toxicity_model(
     examples = materialize_as_table(_without_copies(join_marks(documents, materialize(marks), ["doc_id"])))
     totals = tuple(examples.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first())
     labelled = join_marks(documents, examples.drop("size"), ["doc_id"])
-    model = ToxicityModel(_vocabulary(labelled, totals, vocabulary_words))
+    model = ToxicityModel(_vocabulary(labelled, totals))
 
     drawn = []
     for label in (False, True):
@@ -118,7 +119,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(labelled: DataFrame, totals: tuple[int, int], most_words: int) -> Vocabulary:
+def _vocabulary(labelled: DataFrame, totals: tuple[int, int]) -> Vocabulary:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, texts in text_slices(batch["text"]):
@@ -131,19 +132,14 @@ def _vocabulary(labelled: DataFrame, totals: tuple[int, int], most_words: int) -
                 hashes = hash_strings(words.dictionary).view(np.int64)
                 yield pa.record_batch({"word": hashes, "clean": counts[::2], "toxic": counts[1::2]})
 
-    top = (
+    known = (
         labelled.mapInArrow(counted, "word long, clean long, toxic long")
         .groupBy("word")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("toxic > 1")
-        .orderBy(F.desc("toxic"), "word")
-        .limit(most_words + 1)
+        .where(F.col("toxic") >= _LEAST_TOXIC)
         .toArrow()
     )
-    hashes = top["word"].to_numpy().view(np.uint64)
-    counts = np.column_stack([top["clean"].to_numpy(), top["toxic"].to_numpy()])
-    # The cut falls between two counts, so that being in the vocabulary follows from a word's count.
-    least_toxic = int(counts[:, 1].min()) + 1 if len(top) > most_words else 2
+    hashes = known["word"].to_numpy().view(np.uint64)
+    counts = np.column_stack([known["clean"].to_numpy(), known["toxic"].to_numpy()])
     order = np.argsort(hashes)
-    order = order[counts[order, 1] >= least_toxic]
-    return Vocabulary(hashes[order], counts[order].astype(np.float32), totals, least_toxic)
+    return Vocabulary(hashes[order], counts[order].astype(np.float32), totals, _LEAST_TOXIC)

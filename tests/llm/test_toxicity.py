@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nearsay.llm import queries, recurrent
@@ -26,6 +27,11 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
 
+def vocabulary_of(spark, clean, toxic):
+    labels = frame(spark, enumerate([0] * len(clean) + [1] * len(toxic)), "doc_id bigint, toxic int")
+    return train_toxicity_model(documents(spark, enumerate(clean + toxic)), labels, steps=1).vocabulary
+
+
 def test_the_gradient_agrees_with_finite_differences():
     noise = np.random.default_rng(0)
     weights = {name: noise.normal(size=w.shape) for name, w in recurrent.initial_weights(4, 3, noise).items()}
@@ -74,6 +80,14 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert drop_toxic(rows, model).count() == len(ODD_TEXTS)
 
 
+def test_a_rare_word_keeps_its_counts_however_many_are_commoner(spark):
+    common = [f"w{number}" for number in range(100_001)]
+    texts = [" ".join(np.random.default_rng(seed).permutation(common)) for seed in range(3)]
+    vocabulary = vocabulary_of(spark, ["w0"], [f"{texts[0]} dolt", f"{texts[1]} dolt", texts[2]])
+    assert vocabulary.look_up(pa.array(["dolt", "w0"]))[1].tolist() == [[0, 2], [1, 3]]
+    assert (len(vocabulary.hashes), vocabulary.least_toxic) == (len(common) + 1, 2)
+
+
 def test_held_out_labels_do_not_bear_on_the_scores(spark, data_root, tmp_path):
     small = f"{data_root}/sf0.001"
     labels = column_by_id(small, "labels", "toxic")
