@@ -9,18 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearsay.llm.batches import hash_strings, pack, text_slices
+from nearsay.llm.batches import hash_strings, text_slices
 from nearsay.llm.corpus import join_marks, one_row_per_id, prepare_tasks
 from nearsay.llm.expressions import constant_table
-from nearsay.llm.shingle_sets import band_keys, shingle_sets, similarity_sketches
+from nearsay.llm.near_duplicates import near_duplicate_groups
 from nearsay.llm.toxicity_model import ToxicityModel, Vocabulary, words_of
 from nearsay.sources.scratch import materialize, materialize_as_table
 
 THRESHOLD = 0.7
 
 _LEAST_TOXIC = 2
-_COPY_HASHES = 3
-_COPY_SHINGLE_WORDS = 5
 
 
 def train_toxicity_model(
@@ -32,7 +30,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 1 or 0.
 
-    Words are counted over all of them, with copies and near copies taken once.
+    Words are counted over all of them, with copies and near copies taken once: of a group linked by
+    sharing 80% of their five-word shingles, the first document of each label counts.
 
     Every word of two or more toxic documents is in the vocabulary, which is collected, and takes 48 bytes
     of the model. The network is fitted to a sample that has, of each label, at most ``sample_documents``
@@ -92,30 +91,18 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """The documents that are the first of their label under each of a few similarity hashes.
+    """The documents that are the first of their label in a verified group of near-duplicates.
 
     A toxic text that was copied a thousand times would otherwise make all its words look toxic.
     """
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, texts in text_slices(batch["text"]):
-                sketches = similarity_sketches(shingle_sets(texts, _COPY_SHINGLE_WORDS), _COPY_HASHES)
-                keys = band_keys(sketches, _COPY_HASHES).reshape(-1)
-                hashes = pack(_COPY_HASHES * np.arange(len(texts) + 1), keys)
-                yield batch[place].drop_columns("text").append_column("hashes", hashes)
-
+    sized = labelled.selectExpr("bigint(doc_id) AS doc_id", "toxic", "octet_length(text) AS size", "text")
+    sized = sized.where("size > 0")
+    groups = materialize_as_table(near_duplicate_groups(sized).select("doc_id", "component_id"))
     return (
-        labelled.selectExpr("bigint(doc_id) AS doc_id", "toxic", "octet_length(text) AS size", "text")
-        .where("size > 0")
-        .mapInArrow(hashed, "doc_id long, toxic boolean, size int, hashes array<long>")
-        .withColumn("hash", F.explode("hashes"))
-        .groupBy("toxic", "hash")
+        join_marks(sized.drop("text"), groups, ["doc_id"])
+        .groupBy("toxic", "component_id")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
-        .groupBy("doc_id", "toxic", "size")
-        .count()
-        .where(F.col("count") == _COPY_HASHES)
-        .drop("count")
+        .select("doc_id", "toxic", "size")
     )
 
 

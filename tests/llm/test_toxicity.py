@@ -9,7 +9,7 @@ import pytest
 from nearsay.llm import queries, recurrent
 from nearsay.llm.corpus import read_table
 from nearsay.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.samples import ODD_TEXTS, column_by_id, documents
+from tests.llm.samples import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -88,6 +88,12 @@ def test_a_rare_word_keeps_its_counts_however_many_are_commoner(spark):
     assert (len(vocabulary.hashes), vocabulary.least_toxic) == (len(common) + 1, 2)
 
 
+def test_copies_count_once_but_texts_that_share_a_passage_all_count(spark):
+    sharing = [f"{prose(0, 100)} {prose(seed, 60)}" for seed in range(1, 31)]
+    copies = [prose(99, 200), prose(99, 200), f"{prose(99, 200)} dolt"]
+    assert vocabulary_of(spark, sharing + copies, copies).totals == (len(sharing) + 1, 1)
+
+
 def test_held_out_labels_do_not_bear_on_the_scores(spark, data_root, tmp_path):
     small = f"{data_root}/sf0.001"
     labels = column_by_id(small, "labels", "toxic")
