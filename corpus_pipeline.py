@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearsay.llm.corpus import read_table, spread
 from nearsay.llm.near_duplicates import drop_near_duplicates
-from nearsay.llm.queries import corpus_toxicity_model, packing_plan
+from nearsay.llm.packing import pack_pieces
+from nearsay.llm.queries import checksummed_pieces, corpus_toxicity_model
 from nearsay.llm.secrets import redact_secrets
 from nearsay.llm.toxicity import drop_toxic
 from nearsay.session import build_session
@@ -39,8 +40,8 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes among sequences of 2048 tokens."""
-    return packing_plan(docs)
+    """Each piece of each document, with its token ``ids`` and its place among sequences of 2048 tokens."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

@@ -47,8 +47,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Cut and pack any documents, keeping a checksum of each piece in place of its ids."""
+    return pack_pieces(checksummed_pieces(documents).drop("ids"))
+
+
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of any documents, each with its token ``ids`` and their checksum."""
     pieces = cut_documents(documents, tokenizer_file(WORD_VOCABULARY), end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """The stages in turn, on the sample corpus with planted cases. The insult and the key are made up."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from nearsay.llm.corpus import read_table
+from nearsay.llm.corpus import read_table, tokenizer_file
+from nearsay.llm.packing import assemble_sequences
+from nearsay.llm.queries import WORD_VOCABULARY
 from nearsay.sources.scratch import materialize_as_table
 from tests.llm.samples import ODD_TEXTS, documents
 from tests.llm.test_packing import assert_well_packed, pieces_of
@@ -37,6 +41,15 @@ def test_each_stage_takes_effect(outputs):
     assert_rows(pieces, [piece[:4] for piece in pieces_of(cleaned, 2048)])
 
 
+def test_the_packed_sequences_hold_the_tokens_of_the_cleaned_texts(outputs):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
+    texts = dict(rows_of(outputs["secrets"].select("doc_id", "text")))
+    (sequence,) = assemble_sequences(outputs["packing"]).collect()
+    encoded = [tokenizer.encode(texts.pop(n) or "", add_special_tokens=False).ids for n in sequence.doc_ids]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [token for ids in encoded for token in (*ids, 0)]
+    assert not texts
+
+
 def test_all_stages_but_the_last_keep_the_columns(outputs):
     assert all(outputs[name].dtypes == outputs["input"].dtypes for name, _ in corpus_pipeline.STAGES[:-1])
 
