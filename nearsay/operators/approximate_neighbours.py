@@ -10,7 +10,7 @@ of the model is sampled. Every score that is returned is a true cosine.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.literals import look_up
-from nearsay.operators.blocks import BLOCK_ROWS, Kernel, blocks_for, compare_tiles
-from nearsay.operators.matrices import SCORED_PAIRS, Tile, in_small_batches, random_directions, unit_matrix
+from nearsay.operators.blocks import BLOCK_ROWS, BLOCKS_PER_STRIPE, compare_blocks, store_blocks
+from nearsay.operators.matrices import (
+    SCORED_PAIRS,
+    Block,
+    Probing,
+    Tile,
+    as_lists,
+    best_pairs,
+    in_small_batches,
+    random_directions,
+    unit_matrix,
+)
 from nearsay.operators.neighbours import NEIGHBOURS, best_neighbours, directed, width_of
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
@@ -32,6 +42,8 @@ _CELLS_PER_ROOT = 2
 _COSINES = np.linspace(-1, 1, 81).round(3)
 _SIMULATED_PAIRS = 2000
 
+_ProbingKernel = Callable[[Block, Iterator[Block], Probing], Iterable[pa.Table]]
+
 
 def nearest_words(
     vectors: DataFrame,
@@ -46,14 +58,12 @@ def nearest_words(
     so it then probes as deep as that score needs. Each is found with the probability ``recall``.
     """
 
-    def kernel(tile: Tile) -> list[pa.Table]:
-        best = tile.best(k)
-        floors = tile.heads["floor"].take(pc.index_in(best["word"], tile.heads["word"]))
-        return [best.filter(pc.greater_equal(best["score"], floors))]
+    def kernel(block: Block, stripe: Iterator[Block], probing: Probing) -> list[pa.Table]:
+        return [best_pairs(block, stripe, k, probing)]
 
     # Among words with one and the same vector, only the first k + 1 can be anyone's neighbours.
     eligible = top_k(directed(vectors), ["vector"], ["word"], k + 1, "copy_no").drop("copy_no")
-    cells, heads = _Cells(eligible, block_rows), directed(vectors if heads is None else heads)
+    cells, heads = _Cells(materialize(eligible), block_rows), directed(vectors if heads is None else heads)
     at_home = cells.search(heads.withColumn("floor", F.lit(-1.0)), np.ones(len(_COSINES), int), kernel)
     first = materialize(best_neighbours(at_home, k))
     floors = first.where(F.col("neighbour_no") == k).selectExpr("word", "score AS floor")
@@ -69,31 +79,33 @@ def similar_pairs(
     Each is found with the probability ``recall``, or more if it is above the threshold.
     """
 
-    def kernel(tile: Tile) -> Iterator[pa.Table]:
-        for pairs in tile.at_least(least_score):
-            ends = pairs["word"], pairs["synonym"]
-            ordered = pc.min_element_wise(*ends), pc.max_element_wise(*ends)
-            yield pa.table([*ordered, pairs["score"]], pairs.schema)
+    def kernel(heads: Block, stripe: Iterator[Block], probing: Probing) -> Iterator[pa.Table]:
+        for block in stripe:
+            for pairs in Tile(heads, block, probing).at_least(least_score):
+                ends = pairs["word"], pairs["synonym"]
+                ordered = pc.min_element_wise(*ends), pc.max_element_wise(*ends)
+                yield pa.table([*ordered, pairs["score"]], pairs.schema)
 
-    cells = _Cells(directed(vectors), block_rows)
-    heads = cells.words.select("word", "vector", F.lit(least_score).alias("floor"))
+    words = materialize(directed(vectors))
+    cells, heads = _Cells(words, block_rows), words.withColumn("floor", F.lit(least_score))
     return cells.search(heads, cells.depths(recall), kernel).toDF("word_a", "word_b", "score")
 
 
 class _Cells:
-    """A model's words with their ``cells``, one in each division. Their number grows with the model."""
+    """A model's words, stored by their cell in each division. The number of cells grows with the model."""
 
     def __init__(self, words: DataFrame, block_rows: int) -> None:
-        words = materialize(words)
-        self._block_rows, self._width = block_rows, width_of(words)
-        self._per_division = _CELLS_PER_ROOT * math.isqrt(words.count() + 1)
-        self.words = self._place(words.withColumn("floor", F.lit(1.0)), np.ones(len(_COSINES), int))
-        self._sizes = self._count_by_cell(self.words).clip(min=1)
+        count, width = words.count(), width_of(words)
+        per_division = _CELLS_PER_ROOT * math.isqrt(count + 1)
+        self._centres = np.stack([random_directions(per_division, width, seed) for seed in range(_DIVISIONS)])
+        self._block_rows = block_rows
+        self._stripes = max(1, math.ceil(count / block_rows / BLOCKS_PER_STRIPE))
+        self._stored = self._store(self._place(words))
 
     def depths(self, recall: float) -> np.ndarray:
         """For each of ``_COSINES``, the depth that finds ``recall`` of all conceivable pairs at it."""
-        centres = random_directions(self._per_division, self._width, seed=0)
-        one, aside = (random_directions(_SIMULATED_PAIRS, self._width, _DIVISIONS + n) for n in (0, 1))
+        centres, width = self._centres[0], self._centres.shape[2]
+        one, aside = (random_directions(_SIMULATED_PAIRS, width, _DIVISIONS + n) for n in (0, 1))
         aside -= one * (one * aside).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-12)
         turns = np.column_stack([_COSINES, np.sqrt(1 - _COSINES**2)])
@@ -104,60 +116,45 @@ class _Cells:
             needed.append(len(centres) - np.searchsorted(np.sort(nearness[0]), nearness[0, homes]))
         return np.quantile(needed, 1 - (1 - recall) ** (1 / _DIVISIONS), axis=0, method="higher")
 
-    def search(self, heads: DataFrame, depths: np.ndarray, kernel: Kernel) -> DataFrame:
-        """Line the cells up, cut the line into blocks, and send each head to the blocks of its cells.
+    def search(self, heads: DataFrame, depths: np.ndarray, kernel: _ProbingKernel) -> DataFrame:
+        """The distinct pairs that the kernel finds, with each head probing as deep as its ``floor`` needs.
 
-        A crowded cell simply spans several blocks, and a much-probed block gets several tiles. Each
-        division starts a new block, so that no tile has a word twice.
+        A head's cells are worked out in the task that holds it, so no list of them is stored or shuffled.
         """
-        heads, block_rows = self._place(heads, depths), self._block_rows
-        probes, head_count = self._count_by_cell(heads), heads.count()
-        sizes, ends = self._sizes, self._sizes.reshape(_DIVISIONS, -1).cumsum(axis=1)
-        span = math.ceil(ends.max() / block_rows) * block_rows
-        starts = (ends + span * np.arange(_DIVISIONS)[:, None]).ravel() - sizes
-        first_block, last_block = starts // block_rows, (starts + sizes - 1) // block_rows
-        blocks = range(last_block[-1] + 1)
-        visits = (probes[(first_block <= block) & (block <= last_block)].sum() for block in blocks)
-        tiles = np.array([blocks_for(heads, min(n, head_count), len(blocks), block_rows) for n in visits])
-
-        first_tile, own_tiles = look_up(tiles.cumsum() - tiles, "block"), look_up(tiles, "block")
-        blocks_of_cell = f"sequence({look_up(first_block, 'cell')}, {look_up(last_block, 'cell')})"
-        place_in_line = f"{look_up(starts, 'cell')} + pmod(xxhash64(word), {look_up(sizes, 'cell')})"
-        heads = heads.selectExpr(
-            "*", f"explode(array_distinct(flatten(transform(cells, cell -> {blocks_of_cell})))) AS block"
-        ).selectExpr(*heads.columns, f"{first_tile} + pmod(hash(word), {own_tiles}) AS tile")
-        words = (
-            self.words.selectExpr("word", "vector", "explode(cells) AS cell")
-            .withColumn("block", F.expr(f"({place_in_line}) DIV {block_rows}"))
-            .withColumn("tile", F.expr(f"explode(sequence({first_tile}, {first_tile} + {own_tiles} - 1))"))
-        )
-        found = compare_tiles(heads, words.drop("block"), int(tiles.sum()), kernel, SCORED_PAIRS)
-        return found.dropDuplicates(["word", "synonym"])
+        centres = self._centres
 
-    def _place(self, words: DataFrame, depths: np.ndarray) -> DataFrame:
-        """Add each word's nearest ``cells`` in every division, as many as its ``floor`` score needs.
+        def probe(block: Block, stripe: Iterator[Block]) -> Iterable[pa.Table]:
+            own_depths = depths[np.searchsorted(_COSINES[1:], block.floors(), side="right")]
+            return kernel(block, stripe, Probing.to_depths(block, centres, own_depths))
 
-        A word that would probe more cells than a division has searches the first one whole instead.
-        """
-        count, width = self._per_division, self._width
+        found = compare_blocks(heads, self._stored, self._stripes, probe, SCORED_PAIRS, self._block_rows)
+        return found.dropDuplicates(["word", "synonym"])
+
+    def _place(self, words: DataFrame) -> DataFrame:
+        """Add each word's ``cells``: that of its nearest centre in every division."""
+        centres = self._centres
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            centres = np.stack([random_directions(count, width, seed) for seed in range(_DIVISIONS)])
             for batch in in_small_batches(batches):
-                depth = depths[np.searchsorted(_COSINES[1:], batch["floor"].to_numpy(), side="right")]
-                is_whole, units = (depth > 1) & (depth * _DIVISIONS >= count), unit_matrix(batch["vector"])
-                is_probed = np.zeros((len(batch), _DIVISIONS, count), bool)
-                for division in range(_DIVISIONS):
-                    nearness = units @ centres[division].T
-                    is_near = nearness >= np.sort(nearness)[np.arange(len(batch)), -depth, None]
-                    is_probed[:, division] = np.where(is_whole[:, None], division == 0, is_near)
-                offsets = np.append(0, is_probed.sum(axis=(1, 2)).cumsum()).astype(np.int32)
-                cells = is_probed.reshape(len(batch), -1).nonzero()[1].astype(np.int32)
-                yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
+                units = unit_matrix(batch["vector"])
+                homes = [n * len(own) + (units @ own.T).argmax(axis=1) for n, own in enumerate(centres)]
+                yield batch.append_column("cells", as_lists(np.stack(homes, axis=1).astype(np.int32)))
 
         return materialize(words.mapInArrow(place, f"{words.schema.toDDL()}, cells array<int>"))
 
-    def _count_by_cell(self, placed: DataFrame) -> np.ndarray:
-        per_cell = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-        cells, counts = per_cell.toArrow().columns
-        return np.bincount(cells.to_numpy(), counts.to_numpy(), _DIVISIONS * self._per_division).astype(int)
+    def _store(self, placed: DataFrame) -> DataFrame:
+        """Line the cells up, and cut the line into blocks.
+
+        A crowded cell simply spans several blocks. Each division starts a new block, so that no block
+        has a word twice.
+        """
+        residents = placed.selectExpr("word", "vector", "explode(cells) AS cell")
+        cells, counts = residents.groupBy("cell").count().toArrow().columns
+        sizes = np.ones(_DIVISIONS * self._centres.shape[1], int)
+        sizes[cells.to_numpy()] = counts.to_numpy()
+        ends = sizes.reshape(_DIVISIONS, -1).cumsum(axis=1)
+        blocks = math.ceil(ends.max() / self._block_rows)
+        starts = (ends + blocks * self._block_rows * np.arange(_DIVISIONS)[:, None]).ravel() - sizes
+        place_in_line = f"{look_up(starts, 'cell')} + pmod(xxhash64(word), {look_up(sizes, 'cell')})"
+        block = F.expr(f"({place_in_line}) DIV {self._block_rows}")
+        return store_blocks(residents.withColumn("block", block), _DIVISIONS * blocks)

@@ -1,80 +1,86 @@
 """Comparing many word vectors with many others, one bounded tile at a time.
 
 Spark cuts the ``heads``, for which answers are wanted, and the ``words`` that they are compared
-with into blocks, and shuffles each pair of blocks to a task. The task multiplies the two and gives
-back only its answers, so the matrix of all scores never exists, as rows or in memory.
+with into blocks, and stores each block once, as a single row. A cross join of those rows leads a
+stripe of word blocks past each block of heads, so no vector is shuffled again for another tile. The
+task multiplies the two and gives back only its answers for the whole stripe, so the matrix of all
+scores never exists, as rows or in memory.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearsay.operators.matrices import STRIP_ROWS, Tile, in_small_batches, unit_matrix
+from nearsay.operators.matrices import STRIP_ROWS, Block, in_small_batches, pack, unit_matrix
+from nearsay.sources.scratch import materialize
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 32_768
+BLOCKS_PER_STRIPE = 64
 
-Kernel = Callable[[Tile], Iterable[pa.Table]]
+Kernel = Callable[[Block, Iterator[Block]], Iterable[pa.Table]]
 
 
 def compare_all(
     heads: DataFrame, words: DataFrame, kernel: Kernel, schema: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Run the kernel on tiles that bring every head together with every word exactly once.
+    """Run the kernel on blocks that bring every head together with every word exactly once.
 
     Rows fall into blocks by the hash of their names, so even equal vectors are spread evenly.
     """
-    head_count = heads.count()
-    word_count = head_count if words is heads else words.count()
-    word_blocks = max(1, math.ceil(word_count / block_rows))
-    head_blocks = blocks_for(heads, head_count, word_blocks, block_rows)
-    head_block = f"pmod(xxhash64({', '.join(heads.drop('vector').columns)}), {head_blocks})"
-    word_block = f"pmod(xxhash64(word), {word_blocks})"
-    tiles = head_blocks * word_blocks
-    across = f"sequence({head_block} * {word_blocks}, ({head_block} + 1) * {word_blocks} - 1)"
-    down = f"sequence({word_block}, {tiles - 1}, {word_blocks})"
-    heads = heads.withColumn("tile", F.explode(F.expr(across)))
-    return compare_tiles(heads, words.withColumn("tile", F.explode(F.expr(down))), tiles, kernel, schema)
-
-
-def blocks_for(heads: DataFrame, count: int, word_blocks: int, block_rows: int) -> int:
-    """Into how many blocks to cut ``count`` heads: enough to bound each, and to occupy all cores."""
-    cores = heads.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(math.ceil(cores / word_blocks), math.ceil(count / STRIP_ROWS))
-    return max(1, math.ceil(count / block_rows), to_fill_cores)
-
-
-def compare_tiles(
-    heads: DataFrame, words: DataFrame, tiles: int, kernel: Kernel, schema: str
+    blocks = max(1, math.ceil(words.count() / block_rows))
+    stored = store_blocks(words.withColumn("block", F.pmod(F.xxhash64("word"), blocks)), blocks)
+    return compare_blocks(heads, stored, math.ceil(blocks / BLOCKS_PER_STRIPE), kernel, schema, block_rows)
+
+
+def store_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """One ``packed`` row, in a partition of its own, for each ``block``, a number below ``blocks``."""
+
+    def as_one_row(block: pa.Table) -> pa.Table:
+        packed = pack(block.drop_columns("block").sort_by("word"))
+        return pa.table({"block": block["block"][:1], "packed": [packed]})
+
+    numbered = rows.withColumn("block", F.col("block").cast("int")).repartitionById(blocks, "block")
+    return materialize(numbered.groupBy("block").applyInArrow(as_one_row, "block int, packed binary"))
+
+
+def compare_blocks(
+    heads: DataFrame, stored: DataFrame, stripes: int, kernel: Kernel, schema: str, block_rows: int
 ) -> DataFrame:
-    """Run the kernel on the heads and words of each ``tile``, a number below ``tiles``."""
-    head_columns, word_columns = heads.drop("tile").columns, words.drop("tile").columns
+    """Run the kernel on each block of heads with each of ``stripes`` shares of the stored word blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        tile = Tile(
-            rows.filter(rows["is_head"]).select(head_columns).combine_chunks(),
-            rows.filter(pc.invert(rows["is_head"])).select(word_columns).sort_by("word"),
-        )
-        if tile.heads.num_rows and tile.words.num_rows:
-            for answers in kernel(tile):
+        held = {}
+
+        def head_block(tile: pa.RecordBatch) -> int:
+            if (number := tile["block"][0].as_py()) not in held:
+                held.clear()
+                held[number] = Block.unpack(tile["packed"][0].as_py())
+            return number
+
+        tiles = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for number, stripe in groupby(tiles, head_block):
+            words = (Block.unpack(tile["words"][0].as_buffer()) for tile in stripe)
+            for answers in kernel(held[number], words):
                 yield from answers.to_batches()
 
-    cores = heads.sparkSession.sparkContext.defaultParallelism
-    return (
-        heads.withColumn("is_head", F.lit(True))
-        .unionByName(words.withColumn("is_head", F.lit(False)), allowMissingColumns=True)
-        .withColumn("tile", F.col("tile").cast("int"))
-        .repartitionById(min(tiles, 64 * cores), "tile")
-        .groupBy("tile")
-        .applyInArrow(run, schema)
-    )
+    blocks = _head_blocks(heads, stripes, block_rows)
+    heads = heads.withColumn("block", F.pmod(F.xxhash64(*heads.drop("vector").columns), blocks))
+    striped = stored.selectExpr("packed AS words").coalesce(stripes)
+    return striped.crossJoin(store_blocks(heads, blocks).hint("shuffle_replicate_nl")).mapInArrow(run, schema)
+
+
+def _head_blocks(heads: DataFrame, stripes: int, block_rows: int) -> int:
+    """Into how many blocks to cut the heads: enough to bound each, and to occupy all cores alike."""
+    count, at_once = heads.count(), math.ceil(heads.sparkSession.sparkContext.defaultParallelism / stripes)
+    needed = max(1, math.ceil(count / block_rows))
+    return max(needed, min(math.ceil(needed / at_once) * at_once, math.ceil(count / STRIP_ROWS)))
 
 
 def sum_over_vectors(

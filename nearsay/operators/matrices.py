@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,9 +20,15 @@ SCORED_PAIRS = "word string, synonym string, score double"
 STRIP_ROWS = 256
 
 _BATCH_ROWS = 1024
+_STRIP_WORDS = 1024
+# Scoring a single pair costs about as much as this many entries of a matrix product.
+_PAIR_COST = 32
 _SCALE = 10**SCORE_DECIMALS
 _NO_SCORE = -2 * _SCALE
 
+_Meetings = Iterable[tuple[np.ndarray, np.ndarray]]
+_Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of vectors as the unit-length rows of a matrix of doubles."""
@@ -57,87 +62,216 @@ def remoteness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return distances
 
 
+def pack(rows: pa.Table) -> bytes:
+    """A table as one value, which :meth:`Block.unpack` reads without converting any row."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+@dataclass(frozen=True)
+class Block:
+    """Rows in code point order, with their vectors as a matrix and as ``units`` in single precision."""
+
+    rows: pa.Table
+    vectors: np.ndarray
+    lengths: np.ndarray
+    units: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: bytes | pa.Buffer) -> Block:
+        rows = pa.ipc.open_stream(packed).read_all()
+        vectors = pc.list_flatten(rows["vector"]).to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+        units = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
+        return cls(rows, vectors, lengths, units)
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def floors(self) -> np.ndarray:
+        """The least score that matters to each row: its ``floor``, if it has one."""
+        given = self.rows["floor"].to_numpy() if "floor" in self.rows.column_names else -1.0
+        return np.full(len(self), given)
+
+    def exact_units(self, numbers: np.ndarray) -> np.ndarray:
+        return self.vectors[numbers] / self.lengths[numbers, None]
+
+
+@dataclass(frozen=True)
+class Probing:
+    """Which cells each head visits: in every division, those whose centre is within the head's reach."""
+
+    centres: np.ndarray
+    reaches: np.ndarray
+
+    @classmethod
+    def to_depths(cls, heads: Block, centres: np.ndarray, depths: np.ndarray) -> Probing:
+        """Let each head reach as many of its nearest cells as its depth says.
+
+        A head that would probe more cells than a division has searches the first one whole instead.
+        """
+        (divisions, count, _), centres = centres.shape, centres.astype(np.float32)
+        reaches = np.full((divisions, len(heads)), np.inf, np.float32)
+        is_whole = (depths > 1) & (depths * divisions >= count)
+        reaches[0, is_whole] = -np.inf
+        for rows in _in_strips(np.flatnonzero(~is_whole), STRIP_ROWS):
+            # A reach lies halfway to the first cell beyond it, where rounding matters least.
+            around = count - depths[rows, None] - [0, 1]
+            for division in range(divisions):
+                nearness = np.sort(heads.units[rows] @ centres[division].T)
+                reaches[division, rows] = np.take_along_axis(nearness, around, axis=1).mean(axis=1)
+        return cls(centres, reaches)
+
+    def visitors(self, heads: Block, cells: list[int]) -> Iterator[np.ndarray]:
+        """The numbers of the heads that visit each cell."""
+        for some in _in_strips(np.array(cells), 32):
+            divisions, places = np.divmod(some, self.centres.shape[1])
+            nearness = self.centres[divisions, places] @ heads.units.T
+            yield from map(np.flatnonzero, nearness >= self.reaches[divisions])
+
+
 @dataclass(frozen=True)
 class Tile:
-    """A block of heads and a block of words, the latter in code point order.
+    """A block of heads and a block of words.
 
-    If the words have a ``cell``, each head meets only the words in the ``cells`` that it lists.
+    With ``probing``, the words have a ``cell``, and each head meets only those of the cells it visits.
     """
 
-    heads: pa.Table
-    words: pa.Table
+    heads: Block
+    words: Block
+    probing: Probing | None = None
 
-    def best(self, k: int) -> pa.Table:
-        """Each head's ``k`` best words by rounded score, ties by code point."""
-        size = self.words.num_rows
+    def best(self, k: int, floors: np.ndarray) -> pa.Table:
+        """Each ``head``'s ``k`` best words by rounded score, ties by code point, down to its floor.
+
+        The ``floors`` are raised in place to the k-th score that each head finds.
+        """
+        size = len(self.words)
         # One integer orders by score and then by word, so ties cost nothing extra.
-        keys = np.full((self.heads.num_rows, k), _NO_SCORE * size, dtype=np.int64)
-        for rows, columns, scores in self._strips():
-            precedence = size - 1 - columns
-            may_improve = np.rint(scores.max(axis=1)) * size + precedence[0] > keys[rows, 0]
-            rows = rows[may_improve]
-            offered = np.rint(scores[may_improve]).astype(np.int64) * size + precedence
-            keys[rows] = np.partition(np.hstack([keys[rows], offered]), -k)[:, -k:]
-        rows, places = np.nonzero(keys // size > _NO_SCORE)
+        keys = np.full((len(self.heads), k), _NO_SCORE * size, dtype=np.int64)
+        for rows, columns, scores in self._candidates(floors, k):
+            touched, starts, counts = np.unique(rows, return_index=True, return_counts=True)
+            owners = np.repeat(np.arange(len(touched)), counts)
+            offered = np.full((len(touched), counts.max()), _NO_SCORE * size, dtype=np.int64)
+            offered[owners, np.arange(len(rows)) - starts[owners]] = scores * size + size - 1 - columns
+            keys[touched] = np.partition(np.hstack([keys[touched], offered]), -k)[:, -k:]
+            floors[touched] = np.maximum(floors[touched], keys[touched, 0] // size / _SCALE)
+        rows, places = np.nonzero(keys > _NO_SCORE * size)
         scores, precedence = np.divmod(keys[rows, places], size)
         return self._pairs(rows, size - 1 - precedence, scores)
 
     def at_least(self, least_score: float) -> Iterator[pa.Table]:
         """The pairs whose rounded score reaches the threshold, a strip at a time."""
-        for rows, columns, scores in self._strips():
-            has_any = np.rint(scores.max(axis=1)) / _SCALE >= least_score
-            rounded = np.rint(scores[has_any])
-            hits = np.nonzero(rounded / _SCALE >= least_score)
-            if has_any.any():
-                yield self._pairs(rows[has_any][hits[0]], columns[hits[1]], rounded[hits])
+        for found in self._candidates(np.full(len(self.heads), np.clip(least_score, -1.0, 1.0))):
+            pairs = _named(self.heads, self._pairs(*found))
+            yield pairs.filter(pc.greater_equal(pairs["score"], least_score))
 
     def count_better(self) -> pa.Table:
         """Each ``synonym`` and ``score`` that a head has ``listed``, with the words that do ``better``."""
-        lists = self.heads["listed"].combine_chunks()
+        lists = self.heads.rows["listed"].combine_chunks()
         listed, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
         to_beat = np.rint(listed.field("score").to_numpy() * _SCALE)[:, None] + 0.5
         better = np.zeros(len(listed), dtype=np.int64)
-        for rows, _, scores in self._strips():
+        heads, words = (unit_matrix(block.rows["vector"]) for block in (self.heads, self.words))
+        everyone = [(np.arange(len(heads)), np.arange(len(words)))]
+        for rows, _, scores in self._strips(heads * _SCALE, words, everyone, STRIP_ROWS):
             own = slice(*np.searchsorted(owners, [rows[0], rows[-1] + 1]))
             better[own] += np.count_nonzero(scores[owners[own] - rows[0]] >= to_beat[own], axis=1)
-        columns = [self.heads["word"].take(owners), *listed.flatten(), better]
+        columns = [self.heads.rows["word"].take(owners), *listed.flatten(), better]
         return pa.table(columns, ["word", "synonym", "score", "better"])
 
-    def _strips(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Cache-sized pieces of scaled cosines, with their head and word numbers in ascending order.
+    def _candidates(self, floors: np.ndarray, k: int | None = None) -> Iterator[_Scored]:
+        """The pairs that reach their head's floor and may be among its ``k`` best, ordered by head.
+
+        Single precision rules out the pairs that fall short by more than its rounding can explain.
+        The few others get their scaled and rounded score in double precision.
+        """
+        slack = (self.heads.units.shape[1] + 4) * np.finfo(np.float32).eps + 2 / _SCALE
+        strips = self._strips(self.heads.units, self.words.units, self._meetings(), _STRIP_WORDS)
+        for rows, columns, rough in strips:
+            least = floors[rows].astype(np.float32)
+            if k and len(columns) > k and (is_unset := least <= -1).any():
+                least[is_unset] = np.partition(rough[is_unset], -k)[:, -k]
+            down, across = np.divmod(np.flatnonzero(rough >= (least - slack)[:, None]), len(columns))
+            if len(down):
+                scores = np.rint(self._cosines(rows, columns, down, across) * _SCALE).astype(np.int64)
+                is_kept = scores / _SCALE >= floors[rows[down]]
+                if is_kept.any():
+                    yield rows[down[is_kept]], columns[across[is_kept]], scores[is_kept]
+
+    def _cosines(
+        self, rows: np.ndarray, columns: np.ndarray, down: np.ndarray, across: np.ndarray
+    ) -> np.ndarray:
+        """The cosines at some places of a strip, in double precision."""
+        if len(down) * _PAIR_COST > len(rows) * len(columns):
+            return (self.heads.exact_units(rows) @ self.words.exact_units(columns).T)[down, across]
+        rows, columns = rows[down], columns[across]
+        dots = np.einsum("ij,ij->i", self.heads.vectors[rows], self.words.vectors[columns], dtype=np.float64)
+        return dots / (self.heads.lengths[rows] * self.words.lengths[columns])
+
+    def _strips(
+        self, heads: np.ndarray, words: np.ndarray, meetings: _Meetings, strip_words: int
+    ) -> Iterator[_Scored]:
+        """Cache-sized pieces of a product, with their head and word numbers in ascending order.
 
         A head scores lower with itself than any cosine can be.
         """
-        heads = unit_matrix(self.heads["vector"]) * _SCALE
-        words = unit_matrix(self.words["vector"])
-        itself = pc.index_in(self.heads["word"], self.words["word"]).fill_null(-1).to_numpy()
-        for all_rows, all_columns in self._meetings():
-            word_strips = [(columns, words[columns].T) for columns in _in_strips(all_columns)]
-            for rows in _in_strips(all_rows):
+        itself = pc.index_in(self.heads.rows["word"], self.words.rows["word"]).fill_null(-1).to_numpy()
+        for all_rows, all_columns in meetings:
+            word_strips = [(columns, words[columns].T) for columns in _in_strips(all_columns, strip_words)]
+            for rows in _in_strips(all_rows, STRIP_ROWS * strip_words // len(word_strips[0][0])):
                 head_strip, own = heads[rows], itself[rows]
                 for columns, word_strip in word_strips:
                     scores = head_strip @ word_strip
-                    places = np.searchsorted(columns, own).clip(max=len(columns) - 1)
+                    places = np.minimum(np.searchsorted(columns, own), len(columns) - 1)
                     is_own = columns[places] == own
                     scores[is_own, places[is_own]] = _NO_SCORE
                     yield rows, columns, scores
 
-    def _meetings(self) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    def _meetings(self) -> _Meetings:
         """The numbers of some heads, each time with those of the words that they meet."""
-        if "cell" not in self.words.column_names:
-            return [(np.arange(self.heads.num_rows), np.arange(self.words.num_rows))]
-        residents = _positions_by_value(self.words["cell"].to_numpy())
-        visits = _positions_by_value(pc.list_flatten(self.heads["cells"]).to_numpy())
-        visitor = pc.list_parent_indices(self.heads["cells"]).to_numpy()
-        return [(visitor[visits[cell]], residents[cell]) for cell in visits.keys() & residents.keys()]
+        if self.probing is None:
+            return [(np.arange(len(self.heads)), np.arange(len(self.words)))]
+        residents = _positions_by_value(self.words.rows["cell"].to_numpy())
+        return zip(self.probing.visitors(self.heads, list(residents)), residents.values())
 
     def _pairs(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.Table:
-        word, synonym = self.heads["word"].take(rows), self.words["word"].take(columns)
-        return pa.table({"word": word, "synonym": synonym, "score": scores / _SCALE})
+        synonyms = self.words.rows["word"].take(columns)
+        return pa.table({"head": rows, "synonym": synonyms, "score": scores / _SCALE})
+
+
+def best_pairs(heads: Block, blocks: Iterable[Block], k: int, probing: Probing | None = None) -> pa.Table:
+    """Each head's ``k`` best words in one or more blocks, of which only one is needed at a time."""
+    floors, found, unsorted = heads.floors(), [], 0
+    for words in blocks:
+        found.append(Tile(heads, words, probing).best(k, floors))
+        unsorted += len(found[-1])
+        if 2 * unsorted > k * len(heads):
+            found, unsorted = [_leading(found, k, floors)], 0
+    return _named(heads, _leading(found, k, floors))
+
+
+def _leading(found: list[pa.Table], k: int, floors: np.ndarray) -> pa.Table:
+    """The ``k`` best distinct pairs of each head. Its floor is raised to the last of them."""
+    order = [("head", "ascending"), ("score", "descending"), ("synonym", "ascending")]
+    pairs = pa.concat_tables(found).combine_chunks().sort_by(order)
+    heads, synonyms = pairs["head"].to_numpy(), pairs["synonym"]
+    is_new = np.ones(len(pairs), bool)
+    is_new[1:] = (heads[1:] != heads[:-1]) | pc.not_equal(synonyms[1:], synonyms[:-1]).to_numpy()
+    pairs, heads = pairs.filter(is_new), heads[is_new]
+    places = np.arange(len(heads)) - np.searchsorted(heads, heads)
+    floors[heads[places == k - 1]] = pairs["score"].to_numpy()[places == k - 1]
+    return pairs.filter(places < k)
+
+
+def _named(heads: Block, pairs: pa.Table) -> pa.Table:
+    return pairs.set_column(0, "word", heads.rows["word"].take(pairs["head"]))
 
 
-def _in_strips(numbers: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(numbers, math.ceil(len(numbers) / STRIP_ROWS))
+def _in_strips(numbers: np.ndarray, size: int) -> list[np.ndarray]:
+    return [numbers[start : start + size] for start in range(0, len(numbers), size)]
 
 
 def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:

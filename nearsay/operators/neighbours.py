@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearsay.functions.vectors import cosine, has_direction, length
 from nearsay.operators.blocks import BLOCK_ROWS, compare_all
 from nearsay.operators.joins import skew_join
-from nearsay.operators.matrices import SCORED_PAIRS
+from nearsay.operators.matrices import SCORED_PAIRS, Tile, best_pairs
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
 
@@ -47,10 +47,14 @@ def nearest_words(
     heads: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each head, its ``k`` nearest other words by cosine, as ``synonym`` and ``score``."""
-    words = directed(vectors)
-    heads = words if heads is vectors else directed(heads)
-    per_tile = compare_all(heads, words, lambda tile: [tile.best(k)], SCORED_PAIRS, block_rows)
-    return best_neighbours(per_tile, k)
+    per_stripe = compare_all(
+        directed(heads),
+        directed(vectors),
+        lambda block, stripe: [best_pairs(block, stripe, k)],
+        SCORED_PAIRS,
+        block_rows,
+    )
+    return best_neighbours(per_stripe, k)
 
 
 def best_neighbours(scored: DataFrame, k: int) -> DataFrame:
@@ -74,7 +78,7 @@ def neighbour_ranks(pairs: DataFrame, vectors: DataFrame, block_rows: int = BLOC
     per_tile = compare_all(
         materialize(lists.join(directed(vectors), "word")),
         directed(vectors),
-        lambda tile: [tile.count_better()],
+        lambda block, stripe: (Tile(block, words).count_better() for words in stripe),
         f"{SCORED_PAIRS}, better bigint",
         block_rows,
     )
