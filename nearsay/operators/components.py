@@ -24,6 +24,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     ``edges`` has two columns of one type, without nulls. Large-star and small-star steps (Kiveris et
     al. 2014) alternate until all components are stars. Their number grows with the logarithm of a
     chain's length. Between them, each bounded chunk of edges is contracted where it lies.
+
+    All joins are merges. Both of their sides grow with the graph, and compressed edges look so small
+    that Spark would otherwise collect and broadcast them at every step.
     """
     share_library(edges.sparkSession)
     edges = _collapse(edges.toDF("node", "parent"), edges_per_chunk)
@@ -45,7 +48,7 @@ def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndar
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its parent, at the least parent that that one has."""
     lowest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
-    skipped = skew_join(edges, lowest, ["parent"], "left")
+    skipped = skew_join(edges, lowest.hint("merge"), ["parent"], "left")
     return skipped.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
@@ -53,7 +56,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its least parent, and point its other parents at that one."""
     lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
     return (
-        skew_join(edges, lowest, ["node"])
+        skew_join(edges, lowest.hint("merge"), ["node"])
         .selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )

@@ -21,7 +21,7 @@ def synonym_groups(dictionary: DataFrame, least_score: float = 0.7) -> DataFrame
     stars = connected_components(strong.select("word", "synonym"))
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
     members = stars.union(sizes.select("parent", "parent"))
-    return skew_join(members, sizes, ["parent"]).selectExpr(
+    return skew_join(members, sizes.hint("merge"), ["parent"]).selectExpr(
         "node AS word", "parent AS group_word", "group_size"
     )
 

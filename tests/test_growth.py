@@ -85,3 +85,10 @@ def test_approximate_search_does_not_shuffle_a_word_again_for_each_block(spark,
     found = approximate_neighbours.nearest_words(random_model(spark), block_rows=400)
     # Once to find copies, once per division, once per search and at most once to meet its floor.
     assert 7 * WORDS <= vectors_moved(exchanges(found)) <= 8 * WORDS
+
+
+def test_groups_are_found_without_collecting_a_side_of_any_join(spark, exchanges):
+    pairs = frame(spark, [(f"w{n}", f"w{n + 1}", 1.0) for n in range(4)], schemas.SYNONYM_PAIRS)
+    stars = connected_components(pairs.drop("score"), edges_per_chunk=2)
+    assert_rows(stars, [(f"w{n}", "w0") for n in range(1, 5)])
+    assert not any(exchange.is_broadcast for exchange in exchanges(graph.synonym_groups(pairs)))
