@@ -42,6 +42,16 @@ def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     return skew_join(rows, keys, on, "left_semi")
 
 
+def for_parts(table: DataFrame, wanted: DataFrame, on: Sequence[str], parts: int) -> DataFrame:
+    """The rows of a table, sent once to each ``part`` that wants their key.
+
+    Rows that lie by ``repartitionById(parts, "part")`` join these on ``part`` and the key without
+    moving. A wide value, such as a vector, then travels once per part and not once per row.
+    """
+    sent = wanted.select("part", *on).distinct().join(table.hint("merge"), list(on))
+    return sent.repartitionById(parts, "part").hint("shuffle_hash")
+
+
 def fan_out(rows: DataFrame, listeners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair each row with every listener of its key: tokens with queries, matches with followers.
 

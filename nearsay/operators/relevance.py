@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.functions.text import tokens
 from nearsay.functions.vectors import SCORE_DECIMALS, cosine, length, vector_sum
 from nearsay.operators.index import postings
-from nearsay.operators.joins import fan_out, skew_join
+from nearsay.operators.joins import fan_out, for_parts, skew_join
 from nearsay.operators.matching import match
 from nearsay.operators.neighbours import measured, width_of
 from nearsay.operators.ranking import top_k
 from nearsay.operators.registry import query_terms
 from nearsay.sources.scratch import materialize
 
+# The tokens and matches whose vectors one task looks up.
+LOOKUPS_PER_PART = 5_000_000
+
+_BYTES_PER_TOKEN = 7
+
 
 def best_by_bm25(
     posts: DataFrame, registry: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
@@ -49,18 +56,33 @@ def best_by_bm25(
 def best_by_meaning(
     posts: DataFrame, registry: DataFrame, vectors: DataFrame, k: int = 10
 ) -> DataFrame:
-    """Each query's ``k`` matches whose summed word vectors lie closest to the vector of its body."""
+    """Each query's ``k`` matches whose summed word vectors lie closest to the vector of its body.
+
+    Posts are dealt into bounded parts, and each part gets the vectors that it needs once. A post's sum
+    is made and scored where the post lies, so no vector is shuffled per token or per match.
+    """
     width = width_of(vectors)
     model = materialize(measured(vectors, width).selectExpr("word AS term", "vector", "length"))
     queries = materialize(skew_join(registry.withColumn("term", F.get("terms", 0)), model, ["term"]))
+    posts = materialize(posts.select("id", "text"))
+    matches = materialize(match(posts, queries))
+    text_bytes = posts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil((text_bytes / _BYTES_PER_TOKEN + matches.count()) / LOOKUPS_PER_PART))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.pmod(F.hash("id"), parts)).repartitionById(parts, "part")
+
+    terms, matches = postings(dealt(posts)), dealt(matches)
     meanings = (
-        skew_join(postings(posts), model.withColumn("weight", 1 / F.col("length")), ["term"])
-        .groupBy("id")
+        terms.join(for_parts(model, terms, ["term"], parts), ["part", "term"])
+        .withColumn("weight", 1 / F.col("length"))
+        .groupBy("part", "id")
         .agg(vector_sum("vector", "weight", width).alias("meaning"))
         .withColumn("meaning_length", length("meaning", width))
     )
-    matches = match(posts, queries).join(meanings, "id")
-    matches = skew_join(matches, queries.select("query_id", "vector", "length"), ["query_id"])
+    bodies = for_parts(queries.select("query_id", "vector", "length"), matches, ["query_id"], parts)
+    matches = matches.join(meanings.hint("merge"), ["part", "id"]).join(bodies, ["part", "query_id"])
     score = cosine("meaning", "vector", "meaning_length * length", width)
     # A post whose vectors cancel out has no score, and sorts last.
     return _best(matches.select("query_id", "id", score.alias("score")), k).where("score IS NOT NULL")

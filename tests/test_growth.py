@@ -92,3 +92,12 @@ def test_groups_are_found_without_collecting_a_side_of_any_join(spark, exchanges
     stars = connected_components(pairs.drop("score"), edges_per_chunk=2)
     assert_rows(stars, [(f"w{n}", "w0") for n in range(1, 5)])
     assert not any(exchange.is_broadcast for exchange in exchanges(graph.synonym_groups(pairs)))
+
+
+def test_reranking_moves_vectors_per_part_and_not_per_post(spark, exchanges, like_large_data):
+    cores = spark.sparkContext.defaultParallelism
+    posts = spark.range(100 * cores).selectExpr("id", "'w0 w1 w2 w3 w4' AS text")
+    registry = frame(spark, [("q", ["w0", "w1"])], schemas.STANDING_QUERIES)
+    best = relevance.best_by_meaning(posts, registry, random_model(spark, 5))
+    assert 0 < vectors_moved(exchanges(best)) <= 6 * (cores + 2)
+    assert [row.id for row in sorted(best.collect())] == list(range(10))
