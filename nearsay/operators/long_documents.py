@@ -14,18 +14,15 @@ from nearsay.operators.ranking import number_rows
 from nearsay.sources.inputs import on_all_cores
 from nearsay.sources.scratch import materialize
 
-_MASKS = [f"mask_{lane}" for lane in range(16)]
-
 
 def search_frequent_words(documents: DataFrame, embeddings: DataFrame, width: int = 64) -> DataFrame:
     """Give the most frequent tokens a vector each, and count their exact and expanded hits.
 
-    Postings are packed into bit masks, one row per term and block of 1,024 documents, so that
-    expanding a word unites masks instead of listing each document once per synonym.
+    Postings are packed into lists of two-byte numbers, one row per term and block of up to 65,536
+    documents. Expanding a word unites a few such lists, and a rare term costs only the documents it has.
     """
-    masks = materialize(_packed_postings(documents))
-    documents_in = F.sum(F.expr(" + ".join(f"bit_count({mask})" for mask in _MASKS)))
-    counts = masks.groupBy(F.col("term").alias("word")).agg(documents_in.alias("exact_docs"))
+    lists = materialize(_packed_postings(documents))
+    counts = lists.groupBy(F.col("term").alias("word")).agg(F.sum(F.size("slots")).alias("exact_docs"))
     usable = embeddings.selectExpr("vec_id", "embedding AS vector").where(
         (F.size("vector") == width) & is_finite("vector") & has_direction("vector")
     )
@@ -36,13 +33,13 @@ def search_frequent_words(documents: DataFrame, embeddings: DataFrame, width: in
     )
     synonyms = usable_pairs(nearest_words(words, words)).select("word", "synonym")
     terms = materialize(words.selectExpr("word", "word AS term").union(synonyms))
-    # With each block in one task, the masks of a word's synonyms are united before any shuffle.
     expanded = (
-        fan_out(masks.repartitionByRange("block"), terms, ["term"])
+        fan_out(lists, terms, ["term"])
+        .repartition("word", "block")
         .groupBy("word", "block")
-        .agg(*(F.bit_or(mask).alias(mask) for mask in _MASKS))
+        .agg(F.expr("size(array_distinct(flatten(collect_list(slots)))) AS documents"))
         .groupBy("word")
-        .agg(documents_in.alias("expanded_docs"))
+        .agg(F.sum("documents").alias("expanded_docs"))
     )
     return words.select("word", "exact_docs").join(expanded, "word")
 
@@ -54,8 +51,10 @@ def _packed_postings(documents: DataFrame) -> DataFrame:
         .sortWithinPartitions("doc_id")
         .select(F.monotonically_increasing_id().alias("serial"), "text")
     )
+    # A serial number has its partition above bit 33. A block takes 4,096 rows from each of 16 partitions.
     placed = numbered.selectExpr(
-        "serial >> 10 AS block", "(serial >> 6) & 15 AS lane", "1L << int(serial & 63) AS bit", "text"
+        "serial & ~((15L << 33) | 4095) AS block",
+        "smallint(((serial >> 33) & 15) * 4096 + (serial & 4095) - 32768) AS slot",
+        "text",
     )
-    masks = (F.expr(f"bit_or(if(lane = {lane}, bit, 0)) AS {mask}") for lane, mask in enumerate(_MASKS))
-    return postings(placed).groupBy("term", "block").agg(*masks)
+    return postings(placed).groupBy("term", "block").agg(F.collect_list("slot").alias("slots"))

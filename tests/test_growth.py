@@ -101,3 +101,12 @@ def test_reranking_moves_vectors_per_part_and_not_per_post(spark, exchanges, lik
     best = relevance.best_by_meaning(posts, registry, random_model(spark, 5))
     assert 0 < vectors_moved(exchanges(best)) <= 6 * (cores + 2)
     assert [row.id for row in sorted(best.collect())] == list(range(10))
+
+
+def test_a_rare_term_costs_only_the_documents_that_hold_it(spark, exchanges):
+    text = "concat('rare', id, if(id % 2 = 0, ' even', ''), if(id % 3 = 0, ' third', '')) AS text"
+    documents = spark.range(42_000).selectExpr("id AS doc_id", text)
+    embeddings = frame(spark, [(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id bigint, embedding array<float>")
+    hits = search_frequent_words(documents, embeddings, width=2)
+    assert max(exchange.size for exchange in exchanges(hits)) < 128 * 42_000
+    assert sorted(hits.collect()) == [("even", 21_000, 28_000), ("third", 14_000, 28_000)]
