@@ -14,11 +14,14 @@ from nearsay.sources.scratch import materialize_as_table
 WINDOW = 5
 
 
-def associations(sentences: DataFrame, window: int = WINDOW, least_together: int = 1) -> DataFrame:
+def associations(
+    sentences: DataFrame, window: int = WINDOW, least_together: int = 1, words: DataFrame | None = None
+) -> DataFrame:
     """Pairs of different ``tokens`` at most ``window`` places apart, in both directions.
 
     Returns ``term``, ``related``, their count ``together`` and their pointwise mutual information
-    ``pmi``. A token meets only ``window`` others, so the work is linear in the length of a text.
+    ``pmi``. A token meets only ``window`` others, so the work is linear in the length of a text. With
+    ``words``, all pairs are counted, but only those of two such words are returned.
     """
     pairs = materialize_as_table(
         sentences.select("tokens", F.posexplode_outer("tokens").alias("offset", "token"))
@@ -31,11 +34,14 @@ def associations(sentences: DataFrame, window: int = WINDOW, least_together: int
     totals = materialize_as_table(both_ways.groupBy("term").agg(F.sum("together").alias("total")))
     everything = totals.select(F.sum("total")).scalar()
 
-    kept = both_ways.where(F.col("together") >= least_together)
-    kept = skew_join(kept, totals.toDF("term", "term_total"), ["term"])
-    kept = skew_join(kept, totals.toDF("related", "related_total"), ["related"])
-    ratio = F.expr("double(together)") * everything / F.expr("double(term_total) * related_total")
-    return kept.select("term", "related", "together", F.log(ratio).alias("pmi"))
+    # The measure is symmetric, so each pair passes through the joins in one direction only.
+    wanted = totals if words is None else totals.join(words.selectExpr("word AS term"), "term", "left_semi")
+    kept = pairs.where(F.col("together") >= least_together)
+    for end in ("a", "b"):
+        kept = skew_join(kept, wanted.toDF(end, f"{end}_total"), [end])
+    ratio = F.expr("double(together)") * everything / F.expr("double(a_total) * b_total")
+    scored = kept.withColumn("pmi", F.log(ratio))
+    return scored.selectExpr("stack(2, a, b, b, a) AS (term, related)", "together", "pmi")
 
 
 def related_terms(posts: DataFrame, k: int = 10, least_together: int = 5) -> DataFrame:

@@ -35,8 +35,8 @@ def train(
     frequent = counts.toDF("word", "occurrences").where(F.col("occurrences") >= least_occurrences)
     vocabulary = number_rows(frequent, [F.desc("occurrences"), "word"], "word_rank")
 
-    tied = associations(sentences).where("pmi > 0")
-    tied = _among(tied.selectExpr("term AS word", "related AS source", "pmi AS weight"), vocabulary)
+    tied = associations(sentences, words=vocabulary).where("pmi > 0")
+    tied = tied.selectExpr("term AS word", "related AS source", "pmi AS weight")
     links = tied.unionByName(vocabulary.selectExpr("word", "word AS source", "1D AS weight"))
 
     def with_length(vectors: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nearsay.session import session_with
 from nearsay.sources.scratch import cached, materialize, materialize_as_table
 
-LINKS_PER_TASK = 500_000
+WORDS_PER_BAND = 500_000
 
 _PASSES_PER_CHECKPOINT = 5
 
@@ -24,31 +24,32 @@ def iterate(
     ``values`` has one row per ``word``. A link leads from a ``source`` to a ``word``. ``gather``
     gets the links with their source's values in place of the source, and returns one row per word.
 
-    The links are shuffled once and then stay where they are, so that a pass moves only values. A
-    source with more links than one task's share has them spread over all tasks, and its values are
-    sent to each.
+    The links are shuffled once, into a grid of tasks: a row for each band of words and a column for
+    each band of sources. They then stay where they are. A pass sends each value to the tasks of one
+    column and gathers it from those of one row, so it moves a few values per word, however many links
+    there are. A task holds the values of two bands, and a busy word's links are spread along its band.
     """
     # The layout will be balanced, so all passes can share one plan and one compiled class.
     caller = links.sparkSession
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
     spark = session_with(caller, fixed_plan)
     links, values = materialize_as_table(links, spark), materialize_as_table(values, spark)
-    size = links.count()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / LINKS_PER_TASK))
+    words = max(links.select(F.approx_count_distinct("word"), F.approx_count_distinct("source")).first())
+    cores, bands = spark.sparkContext.defaultParallelism, math.ceil(words / WORDS_PER_BAND)
+    rows = max(bands, math.isqrt(cores))
+    columns = max(bands, math.ceil(cores / rows))
+    tasks = rows * columns
     spark.conf.set("spark.sql.shuffle.partitions", tasks)
-    # Fewer sources than there are tasks can be above that share.
-    above_share = links.groupBy("source").count().where(F.col("count") > size / tasks)
-    crowded = [row.source for row in above_share.collect()]
 
-    last_part = F.when(F.col("source").isin(crowded), tasks - 1).otherwise(0)
-    links = links.withColumn("part", F.pmod(F.hash("word"), last_part + 1))
-    on = ["source", "part"] if crowded else ["source"]
-    to_every_part = [F.explode(F.sequence(F.lit(0), last_part)).alias("part")] if crowded else []
+    column = F.pmod(F.hash("source"), columns)
+    links = links.withColumn("part", F.pmod(F.xxhash64("word"), rows).cast("int") * columns + column)
+    down_the_column = F.explode(F.sequence(column, F.lit(tasks - 1), F.lit(columns)))
 
-    with cached(links.repartition(tasks, *on).sortWithinPartitions(*on)) as laid_out:
+    with cached(links.repartitionById(tasks, "part")) as laid_out:
         for done in range(passes):
             if done and done % _PASSES_PER_CHECKPOINT == 0:
                 values = materialize(values)
-            sent = values.withColumnRenamed("word", "source").select("*", *to_every_part)
-            values = gather(laid_out.join(sent.hint("merge"), on).drop("source", "part"))
+            sent = values.withColumnRenamed("word", "source").withColumn("part", down_the_column)
+            sent = sent.repartitionById(tasks, "part").hint("shuffle_hash")
+            values = gather(laid_out.join(sent, ["part", "source"]).drop("source", "part"))
         return materialize_as_table(values, caller)

@@ -110,3 +110,17 @@ def test_a_rare_term_costs_only_the_documents_that_hold_it(spark, exchanges):
     hits = search_frequent_words(documents, embeddings, width=2)
     assert max(exchange.size for exchange in exchanges(hits)) < 128 * 42_000
     assert sorted(hits.collect()) == [("even", 21_000, 28_000), ("third", 14_000, 28_000)]
+
+
+def test_a_words_values_are_gathered_from_one_row_of_a_grid_of_tasks(spark):
+    links = spark.range(2500).selectExpr("string(id % 50) AS source", "string(id DIV 50) AS word")
+    values = spark.range(50).selectExpr("string(id) AS word", "1 AS value")
+
+    def gather(arrived):
+        placed = arrived.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("word").agg(F.sum("value").alias("value"), F.count_distinct("task").alias("n"))
+
+    cores = spark.sparkContext.defaultParallelism
+    _, sums, tasks = zip(*rows_of(iterate(links, values, gather, passes=1)))
+    assert sums == (50,) * 50
+    assert max(tasks) <= math.ceil(cores / math.isqrt(cores))
