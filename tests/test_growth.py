@@ -124,3 +124,8 @@ def test_a_words_values_are_gathered_from_one_row_of_a_grid_of_tasks(spark):
     _, sums, tasks = zip(*rows_of(iterate(links, values, gather, passes=1)))
     assert sums == (50,) * 50
     assert max(tasks) <= math.ceil(cores / math.isqrt(cores))
+
+
+def test_similar_pairs_shuffle_a_word_once_per_division_and_once_as_a_head(spark, exchanges):
+    pairs = approximate_neighbours.similar_pairs(random_model(spark), block_rows=400)
+    assert vectors_moved(exchanges(pairs)) == 5 * WORDS
