@@ -129,3 +129,26 @@ def test_a_words_values_are_gathered_from_one_row_of_a_grid_of_tasks(spark):
 def test_similar_pairs_shuffle_a_word_once_per_division_and_once_as_a_head(spark, exchanges):
     pairs = approximate_neighbours.similar_pairs(random_model(spark), block_rows=400)
     assert vectors_moved(exchanges(pairs)) == 5 * WORDS
+
+
+def test_exact_search_shuffles_a_word_once_for_each_side(spark, exchanges):
+    model = random_model(spark)
+    moved = exchanges(neighbours.nearest_words(model, model, block_rows=300))
+    assert vectors_moved(moved) == 2 * WORDS
+    assert max(exchange.rows for exchange in moved) == 10 * WORDS
+
+
+def block_of(vectors, first=0):
+    words = [f"{first + n:06}" for n in range(len(vectors))]
+    return Block.unpack(pack(pa.table({"word": words, "vector": as_lists(vectors.astype(np.float32))})))
+
+
+@pytest.mark.parametrize("spread", [0, 1e-3, 1e-2, 10])
+def test_screening_in_single_precision_decides_no_close_call(spread):
+    vectors = 1 + np.random.default_rng(0).normal(0, spread, (900, 64))
+    scores = (unit_rows(vectors) @ unit_rows(vectors).T).round(6)
+    np.fill_diagonal(scores, -2)
+    nearest = np.argsort(-scores, kind="stable")[:, :10]
+    blocks = (block_of(vectors[first : first + 300], first) for first in (600, 0, 300))
+    expected = [(f"{a:06}", f"{b:06}", scores[a, b]) for a in range(900) for b in nearest[a]]
+    assert_rows(best_pairs(block_of(vectors), blocks, 10), expected)
