@@ -152,3 +152,17 @@ def test_screening_in_single_precision_decides_no_close_call(spread):
     blocks = (block_of(vectors[first : first + 300], first) for first in (600, 0, 300))
     expected = [(f"{a:06}", f"{b:06}", scores[a, b]) for a in range(900) for b in nearest[a]]
     assert_rows(best_pairs(block_of(vectors), blocks, 10), expected)
+
+
+def test_a_task_needs_no_more_memory_for_a_larger_model():
+    noise = np.random.default_rng(0)
+
+    def peak(blocks):
+        tracemalloc.start()
+        stripe = (block_of(noise.normal(size=(1000, 64)), 1000 * n) for n in range(1, blocks + 1))
+        best_pairs(block_of(noise.normal(size=(200, 64))), stripe, 10)
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most
+
+    assert 1.2 * peak(3) > peak(60)
