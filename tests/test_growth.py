@@ -166,3 +166,9 @@ def test_a_task_needs_no_more_memory_for_a_larger_model():
         return most
 
     assert 1.2 * peak(3) > peak(60)
+
+
+def test_loading_a_range_of_ranks_shuffles_the_model_once(spark, exchanges):
+    model = random_model(spark)
+    pairs = model_dictionary(ranked_between(model, 0, 600), model)
+    assert vectors_moved(exchanges(pairs)) == WORDS + 600
