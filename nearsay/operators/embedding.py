@@ -98,14 +98,17 @@ def synonyms_for_new_words(
     words = materialize(
         new_words.selectExpr("word", "true AS is_new").union(vectors.selectExpr("word", "false"))
     )
-    links = associations(sentences, least_together=2).where("pmi > 0")
+    links = associations(sentences, least_together=2, words=words).where("pmi > 0")
     links = links.selectExpr("term AS word", "related AS source", "together * pmi AS weight")
-    links = skew_join(links, words, ["word"], "left_semi")
     links = links.unionByName(words.selectExpr("word", "word AS source", "1e-3 AS weight"))
-    model = measured(vectors, width).withColumnRenamed("word", "source")
-    parts = skew_join(links, model, ["source"]).selectExpr("word", "vector", "weight / length AS weight")
+    model = measured(vectors, width).select("word", "vector", "length")
     chance = _scattered(words, width).withColumn("weight", F.lit(1e-7))
-    usage = materialize(_sum(parts.unionByName(chance), width).join(words, "word"))
+
+    def gather(arrived: DataFrame) -> DataFrame:
+        parts = arrived.selectExpr("word", "vector", "weight / length AS weight")
+        return _sum(parts.unionByName(chance), width)
+
+    usage = materialize(iterate(links, model, gather, passes=1).join(words, "word"))
     return nearest_words(usage.where("NOT is_new"), k, heads=usage.where("is_new")).selectExpr(
         "word", "neighbour_no AS suggestion_no", "synonym", "score"
     )

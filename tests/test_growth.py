@@ -172,3 +172,13 @@ def test_loading_a_range_of_ranks_shuffles_the_model_once(spark, exchanges):
     model = random_model(spark)
     pairs = model_dictionary(ranked_between(model, 0, 600), model)
     assert vectors_moved(exchanges(pairs)) == WORDS + 600
+
+
+def test_the_usage_of_words_is_summed_without_a_vector_per_link(spark, exchanges, monkeypatch):
+    texts = [f"new w{n}" for n in range(60)] + [f"w{a} w{b}" for a in range(60) for b in range(a)]
+    posts = frame(spark, enumerate(texts * 2), "id bigint, text string")
+    none = frame(spark, [], "word string, neighbour_no int, synonym string, score double")
+    monkeypatch.setattr(embedding, "nearest_words", lambda *_, **__: none)
+    with session_settings(spark, {**LIKE_LARGE_DATA, "spark.sql.shuffle.partitions": "24"}):
+        moved = exchanges(embedding.synonyms_for_new_words(posts, random_model(spark, 60)))
+    assert 0 < vectors_moved(moved) <= 61 * (2 * math.isqrt(spark.sparkContext.defaultParallelism) + 5)
