@@ -19,12 +19,26 @@ def postings(posts: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
 
 
 def index_entries(posts: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
-    """Postings with the token's ``occurrences`` in the post and its ``first_position``, from 1."""
+    """Postings with the token's ``occurrences`` in the post and its ``first_position``, from 1.
+
+    Each post sorts its own tokens and measures the runs of equal ones, so a task holds one post at a time.
+    """
     carried = [name for name in posts.columns if name != "text"]
+    in_order = "sort_array(transform(_tokens, (term, i) -> struct(term, i + 1 AS position)))"
+    starts = "array_compact(transform(_sorted, (t, i) -> if(t.term = get(_sorted, i - 1).term, NULL, i)))"
+    entries = """transform(_starts, (start, run) -> struct(
+        _sorted[start].term AS term,
+        coalesce(get(_starts, run + 1), size(_sorted)) - start AS occurrences,
+        _sorted[start].position AS first_position
+    ))"""
+    # Without ``outer``, Spark may add a filter for empty lists that tokenizes each text again.
     return (
-        posts.select(*carried, F.posexplode(tokens("text", pattern)).alias("offset", "term"))
-        .groupBy("term", *carried)
-        .agg(F.expr("int(count(*)) AS occurrences"), F.expr("min(offset) + 1 AS first_position"))
+        posts.select(*carried, tokens("text", pattern).alias("_tokens"))
+        .withColumn("_sorted", F.expr(in_order))
+        .withColumn("_starts", F.expr(starts))
+        .select(*carried, F.inline_outer(F.expr(entries)))
+        .where("term IS NOT NULL")
+        .select("term", *carried, "occurrences", "first_position")
     )
 
 

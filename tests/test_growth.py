@@ -182,3 +182,14 @@ def test_the_usage_of_words_is_summed_without_a_vector_per_link(spark, exchanges
     with session_settings(spark, {**LIKE_LARGE_DATA, "spark.sql.shuffle.partitions": "24"}):
         moved = exchanges(embedding.synonyms_for_new_words(posts, random_model(spark, 60)))
     assert 0 < vectors_moved(moved) <= 61 * (2 * math.isqrt(spark.sparkContext.defaultParallelism) + 5)
+
+
+def assert_no_table_of_all_postings(plan):
+    assert "Generate" in plan
+    assert not re.search(r"Aggregate\(keys?=\[term#\d+, id#", plan)
+
+
+def test_matches_are_explained_without_a_table_of_all_postings(spark, sample_dir):
+    explained = search.explain_matches(spark, sample_dir)
+    assert_no_table_of_all_postings(executed_plan(explained))
+    assert explained._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
