@@ -193,3 +193,8 @@ def test_matches_are_explained_without_a_table_of_all_postings(spark, sample_dir
     explained = search.explain_matches(spark, sample_dir)
     assert_no_table_of_all_postings(executed_plan(explained))
     assert explained._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_a_dictionary_of_the_whole_model_shuffles_it_once_for_each_side(spark, exchanges):
+    model = random_model(spark)
+    assert vectors_moved(exchanges(model_dictionary(model, model))) == 2 * WORDS
