@@ -198,3 +198,20 @@ def test_matches_are_explained_without_a_table_of_all_postings(spark, sample_dir
 def test_a_dictionary_of_the_whole_model_shuffles_it_once_for_each_side(spark, exchanges):
     model = random_model(spark)
     assert vectors_moved(exchanges(model_dictionary(model, model))) == 2 * WORDS
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(executed_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def test_the_index_is_built_without_a_table_of_all_postings(spark, sample_dir, written_plans):
+    index.build_inverted_index(spark, sample_dir)
+    assert_no_table_of_all_postings(*written_plans)
