@@ -215,3 +215,8 @@ def written_plans(monkeypatch):
 def test_the_index_is_built_without_a_table_of_all_postings(spark, sample_dir, written_plans):
     index.build_inverted_index(spark, sample_dir)
     assert_no_table_of_all_postings(*written_plans)
+
+
+def test_the_unicode_index_is_built_without_a_table_of_all_postings(spark, sample_dir, written_plans):
+    index.unicode_boundary_index(spark, sample_dir)
+    assert_no_table_of_all_postings(*written_plans)
