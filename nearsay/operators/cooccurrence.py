@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from nearsay.functions.text import tokens
 from nearsay.functions.vectors import SCORE_DECIMALS
 from nearsay.operators.joins import skew_join
 from nearsay.operators.ranking import top_k
-from nearsay.sources.scratch import materialize_as_table
+from nearsay.sources.scratch import materialize, materialize_as_table
 
 WINDOW = 5
+PAIRS_PER_TASK = 8_000_000
 
 
 def associations(
@@ -23,6 +26,7 @@ def associations(
     ``pmi``. A token meets only ``window`` others, so the work is linear in the length of a text. With
     ``words``, all pairs are counted, but only those of two such words are returned.
     """
+    sentences = _in_bounded_tasks(sentences, window)
     pairs = materialize_as_table(
         sentences.select("tokens", F.posexplode_outer("tokens").alias("offset", "token"))
         .selectExpr("token", f"explode(slice(tokens, offset + 2, {window})) AS follower")
@@ -44,9 +48,16 @@ def associations(
     return scored.selectExpr("stack(2, a, b, b, a) AS (term, related)", "together", "pmi")
 
 
+def _in_bounded_tasks(sentences: DataFrame, window: int) -> DataFrame:
+    """Spread sentences by the pairs that they give, which take far more memory than their text."""
+    pairs = window * (sentences.select(F.sum(F.size("tokens"))).first()[0] or 0)
+    cores = sentences.sparkSession.sparkContext.defaultParallelism
+    return sentences.select("tokens").repartition(max(cores, math.ceil(pairs / PAIRS_PER_TASK)))
+
+
 def related_terms(posts: DataFrame, k: int = 10, least_together: int = 5) -> DataFrame:
     """For each term, the ``k`` words most tied to it among those that it meets often enough."""
-    sentences = posts.select(tokens("text").alias("tokens"))
+    sentences = materialize(posts.select(tokens("text").alias("tokens")))
     scored = associations(sentences, least_together=least_together)
     scored = scored.withColumn("pmi", F.round("pmi", SCORE_DECIMALS))
     best = top_k(scored, ["term"], [F.desc("pmi"), "related"], k, "related_no")

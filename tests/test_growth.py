@@ -220,3 +220,12 @@ def test_the_index_is_built_without_a_table_of_all_postings(spark, sample_dir, w
 def test_the_unicode_index_is_built_without_a_table_of_all_postings(spark, sample_dir, written_plans):
     index.unicode_boundary_index(spark, sample_dir)
     assert_no_table_of_all_postings(*written_plans)
+
+
+def test_pairs_are_counted_in_more_tasks_as_the_text_grows(spark, monkeypatch, written_plans):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 100)
+    sentences = spark.range(0, 10 * tasks, 1, 1).selectExpr("array('a', 'b') AS tokens")
+    pairs = cooccurrence.associations(sentences)
+    assert f"RoundRobinPartitioning({tasks})" in written_plans[0]
+    assert_rows(pairs, [("a", "b", 10 * tasks, math.log(2)), ("b", "a", 10 * tasks, math.log(2))])
