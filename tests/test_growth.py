@@ -229,3 +229,8 @@ def test_pairs_are_counted_in_more_tasks_as_the_text_grows(spark, monkeypatch, w
     pairs = cooccurrence.associations(sentences)
     assert f"RoundRobinPartitioning({tasks})" in written_plans[0]
     assert_rows(pairs, [("a", "b", 10 * tasks, math.log(2)), ("b", "a", 10 * tasks, math.log(2))])
+
+
+def test_the_vocabulary_is_counted_without_a_table_of_all_postings(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(index.index, "number_rows", lambda rows, _, number: rows.withColumn(number, F.lit(0)))
+    assert_no_table_of_all_postings(executed_plan(index.corpus_vocabulary(spark, sample_dir)))
