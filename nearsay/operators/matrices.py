@@ -23,6 +23,7 @@ _BATCH_ROWS = 1024
 _STRIP_WORDS = 1024
 # Scoring a single pair costs about as much as this many entries of a matrix product.
 _PAIR_COST = 32
+_PAIRS_AT_ONCE = 512
 _SCALE = 10**SCORE_DECIMALS
 _NO_SCORE = -2 * _SCALE
 
@@ -163,7 +164,7 @@ class Tile:
         return self._pairs(rows, size - 1 - precedence, scores)
 
     def at_least(self, least_score: float) -> Iterator[pa.Table]:
-        """The pairs whose rounded score reaches the threshold, a strip at a time."""
+        """The pairs whose rounded score reaches the threshold, a bounded number at a time."""
         for found in self._candidates(np.full(len(self.heads), np.clip(least_score, -1.0, 1.0))):
             pairs = _named(self.heads, self._pairs(*found))
             yield pairs.filter(pc.greater_equal(pairs["score"], least_score))
@@ -188,28 +189,46 @@ class Tile:
         Single precision rules out the pairs that fall short by more than its rounding can explain.
         The few others get their scaled and rounded score in double precision.
         """
+        for rows, columns, cosines in self._screened(floors, k):
+            scores = np.rint(cosines * _SCALE).astype(np.int64)
+            is_kept = scores / _SCALE >= floors[rows]
+            if is_kept.any():
+                yield rows[is_kept], columns[is_kept], scores[is_kept]
+
+    def _screened(self, floors: np.ndarray, k: int | None) -> Iterator[_Scored]:
+        """The pairs that single precision can't rule out, with their cosines in double precision.
+
+        In a large model most strips leave only a few, which wait for those of the next strips.
+        """
         slack = (self.heads.units.shape[1] + 4) * np.finfo(np.float32).eps + 2 / _SCALE
         strips = self._strips(self.heads.units, self.words.units, self._meetings(), _STRIP_WORDS)
+        waiting, count = [], 0
         for rows, columns, rough in strips:
             least = floors[rows].astype(np.float32)
             if k and len(columns) > k and (is_unset := least <= -1).any():
                 least[is_unset] = np.partition(rough[is_unset], -k)[:, -k]
-            down, across = np.divmod(np.flatnonzero(rough >= (least - slack)[:, None]), len(columns))
-            if len(down):
-                scores = np.rint(self._cosines(rows, columns, down, across) * _SCALE).astype(np.int64)
-                is_kept = scores / _SCALE >= floors[rows[down]]
-                if is_kept.any():
-                    yield rows[down[is_kept]], columns[across[is_kept]], scores[is_kept]
-
-    def _cosines(
-        self, rows: np.ndarray, columns: np.ndarray, down: np.ndarray, across: np.ndarray
-    ) -> np.ndarray:
-        """The cosines at some places of a strip, in double precision."""
-        if len(down) * _PAIR_COST > len(rows) * len(columns):
-            return (self.heads.exact_units(rows) @ self.words.exact_units(columns).T)[down, across]
-        rows, columns = rows[down], columns[across]
+            down, across = _places_reaching(rough, least - slack)
+            if len(down) * _PAIR_COST > rough.size:
+                cosines = self.heads.exact_units(rows) @ self.words.exact_units(columns).T
+                yield rows[down], columns[across], cosines[down, across]
+            elif len(down) >= _PAIRS_AT_ONCE:
+                yield self._with_cosines([(rows[down], columns[across])])
+            elif len(down):
+                waiting.append((rows[down], columns[across]))
+                count += len(down)
+                if count >= _PAIRS_AT_ONCE:
+                    yield self._with_cosines(waiting)
+                    waiting, count = [], 0
+        if waiting:
+            yield self._with_cosines(waiting)
+
+    def _with_cosines(self, pairs: list[tuple[np.ndarray, np.ndarray]]) -> _Scored:
+        """Some head and word numbers, ordered by head, with their cosines in double precision."""
+        rows, columns = map(np.concatenate, zip(*pairs))
+        order = np.argsort(rows, kind="stable")
+        rows, columns = rows[order], columns[order]
         dots = np.einsum("ij,ij->i", self.heads.vectors[rows], self.words.vectors[columns], dtype=np.float64)
-        return dots / (self.heads.lengths[rows] * self.words.lengths[columns])
+        return rows, columns, dots / (self.heads.lengths[rows] * self.words.lengths[columns])
 
     def _strips(
         self, heads: np.ndarray, words: np.ndarray, meetings: _Meetings, strip_words: int
@@ -270,6 +289,13 @@ def _named(heads: Block, pairs: pa.Table) -> pa.Table:
     return pairs.set_column(0, "word", heads.rows["word"].take(pairs["head"]))
 
 
+def _places_reaching(scores: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where scores reach the least of their row. Most rows are ruled out by their maximum alone."""
+    rows = np.flatnonzero(np.fmax.reduce(scores, axis=1) >= least)
+    down, across = np.divmod(np.flatnonzero(scores[rows] >= least[rows, None]), scores.shape[1])
+    return rows[down], across
+
+
 def _in_strips(numbers: np.ndarray, size: int) -> list[np.ndarray]:
     return [numbers[start : start + size] for start in range(0, len(numbers), size)]
 

@@ -16,7 +16,7 @@ from nearsay.operators.components import connected_components
 from nearsay.operators.dictionary import model_dictionary, ranked_between
 from nearsay.operators.iteration import iterate
 from nearsay.operators.long_documents import search_frequent_words
-from nearsay.operators.matrices import Block, as_lists, best_pairs, pack
+from nearsay.operators.matrices import Block, Tile, as_lists, best_pairs, pack
 from nearsay.plans import index, search
 from nearsay.session import session_settings
 from nearsay.sources import schemas
@@ -234,3 +234,12 @@ def test_pairs_are_counted_in_more_tasks_as_the_text_grows(spark, monkeypatch, w
 def test_the_vocabulary_is_counted_without_a_table_of_all_postings(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(index.index, "number_rows", lambda rows, _, number: rows.withColumn(number, F.lit(0)))
     assert_no_table_of_all_postings(executed_plan(index.corpus_vocabulary(spark, sample_dir)))
+
+
+def test_scattered_candidates_are_scored_together_and_not_strip_by_strip():
+    words = np.random.default_rng(0).normal(size=(20_000, 64))
+    tile = Tile(block_of(words[::-1000], len(words)), block_of(words))
+    expected = [(f"{20_000 + n:06}", f"{19_999 - 1000 * n:06}", 1.0) for n in range(20)]
+    (pairs,) = tile.at_least(0.9)
+    assert_rows(pairs, expected)
+    assert_rows(tile.best(10, np.full(20, 0.9)), [(n, *pair[1:]) for n, pair in enumerate(expected)])
