@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ LANGUAGE = "en"
 HASHTAG_SEPARATOR = "# "
 # The status fields that make up a stored document.
 DOCUMENT_FIELDS = ("lang", "text", "user", "entities")
+# About a million tokens, which take some ten times as much memory once they are rows.
+TEXT_BYTES_PER_TASK = 8 * 1024**2
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -24,13 +27,26 @@ _STRICT_JSON = {
 }
 
 
-def searchable_posts(statuses: DataFrame, *extra: Column | str, lang: str = LANGUAGE) -> DataFrame:
-    """``id``, ``text`` and any extra columns of the statuses in one language, each id once."""
+def searchable_posts(
+    statuses: DataFrame, *extra: Column | str, lang: str = LANGUAGE, tasks: int | None = None
+) -> DataFrame:
+    """``id``, ``text`` and any extra columns of the statuses in one language, each id once.
+
+    With ``tasks``, they are spread over that many partitions before anything is sorted.
+    """
+    posts = statuses.where(F.col("lang") == lang)
     # Below a few megabytes, Spark would merge the deduplicated rows into too few partitions.
-    posts = on_all_cores(statuses.where(F.col("lang") == lang), "id", below_bytes=8 * 1024**2)
+    posts = posts.repartition(tasks, "id") if tasks else on_all_cores(posts, "id", below_bytes=8 * 1024**2)
     return posts.select("id", "text", *extra).dropDuplicates(["id"])
 
 
+def tasks_for_text(statuses: DataFrame, lang: str = LANGUAGE) -> int:
+    """Enough tasks to bound the text, and so the tokens, that each gets, and to occupy all cores alike."""
+    size = statuses.where(F.col("lang") == lang).select(F.sum(F.octet_length("text"))).first()[0] or 1
+    cores = statuses.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(size / TEXT_BYTES_PER_TASK / cores)
+
+
 def decode(messages: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
     """Parse each ``payload`` once, reading only ``id`` and the named fields.
 

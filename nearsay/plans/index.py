@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearsay import layouts
+from nearsay.functions.text import TOKEN_PATTERN
 from nearsay.functions.word_boundaries import WORD_PATTERN
 from nearsay.operators import index
 from nearsay.operators.cooccurrence import related_terms
-from nearsay.operators.statuses import searchable_posts
+from nearsay.operators.statuses import searchable_posts, tasks_for_text
 from nearsay.sources.inputs import read_input, read_inputs
 from nearsay.sources.scratch import new_folder
 
@@ -18,8 +19,7 @@ def build_inverted_index(spark: SparkSession, data_dir: str, output: str | None
 
     Writes ``index``, sorted by term so that a lookup reads few files.
     """
-    entries = index.index_entries(searchable_posts(read_input(spark, data_dir, "statuses")))
-    return layouts.INDEX.at(spark, f"{output or new_folder(spark)}/index").replace(entries).read()
+    return _write_index(spark, data_dir, output, TOKEN_PATTERN)
 
 
 def unicode_boundary_index(
@@ -48,3 +48,10 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooccurring_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, the ten that are most tied to it, as suggestions for related searches."""
     return related_terms(searchable_posts(read_input(spark, data_dir, "statuses")))
+
+
+def _write_index(spark: SparkSession, data_dir: str, output: str | None, pattern: str) -> DataFrame:
+    statuses = read_input(spark, data_dir, "statuses")
+    tasks = tasks_for_text(statuses)
+    entries = index.index_entries(searchable_posts(statuses, tasks=tasks), pattern)
+    return layouts.INDEX.at(spark, f"{output or new_folder(spark)}/index").replace(entries, tasks).read()

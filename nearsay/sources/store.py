@@ -105,16 +105,19 @@ class Table:
             self._merge_newest(record.parts)
         return self
 
-    def rewrite(self, change: Transform) -> Table:
-        """Put ``change`` of the current rows in their place. What is appended meanwhile stays."""
+    def rewrite(self, change: Transform, tasks: int | None = None) -> Table:
+        """Put ``change`` of the current rows in their place. What is appended meanwhile stays.
+
+        If the layout has an order, so many ``tasks`` sort a range each. By default the session decides.
+        """
         parts = self._record().parts
         rows = change(self._read(parts))
-        self._commit(self._write(rows, f"whole.{uuid.uuid4().hex}", in_ranges=True), parts)
+        self._commit(self._write(rows, f"whole.{uuid.uuid4().hex}", in_ranges=True, tasks=tasks), parts)
         return self
 
-    def replace(self, rows: DataFrame) -> Table:
+    def replace(self, rows: DataFrame, tasks: int | None = None) -> Table:
         """Make these rows the whole table. For rows that derive from it, use :meth:`rewrite`."""
-        return self.rewrite(lambda _: rows)
+        return self.rewrite(lambda _: rows, tasks)
 
     def start_with(self, rows: DataFrame) -> Table:
         """Give the table its first content, unless it has some already."""
@@ -167,14 +170,15 @@ class Table:
             rows = narrow(rows)
         return (self.layout.fold(rows) if must_fold else rows).select(columns)
 
-    def _write(self, rows: DataFrame, name: str, in_ranges: bool = False) -> _Part:
+    def _write(self, rows: DataFrame, name: str, in_ranges: bool = False, tasks: int | None = None) -> _Part:
         """Fill a folder, unless an earlier attempt got that far."""
         folder = f"{self.path}/write={name}"
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
             rows = rows.to(StructType.fromDDL(self.layout.schema))
             if order := self.layout.sort_by:
                 # Ranges cost a sampling pass, which pays for a whole table but not for an addition.
-                rows = rows.repartitionByRange(*order) if in_ranges else rows.hint("rebalance", order[0])
+                ranges = (tasks, *order) if tasks else order
+                rows = rows.repartitionByRange(*ranges) if in_ranges else rows.hint("rebalance", order[0])
                 rows = rows.sortWithinPartitions(*order)
             rows.write.parquet(draft := self._new_draft())
             files.rename(self.spark, draft, folder)

@@ -20,7 +20,7 @@ from nearsay.operators.matrices import Block, Tile, as_lists, best_pairs, pack
 from nearsay.plans import index, search
 from nearsay.session import session_settings
 from nearsay.sources import schemas
-from tests.support import LIKE_LARGE_DATA, assert_rows, executed_plan, frame, rows_of, unit_rows
+from tests.support import LIKE_LARGE_DATA, assert_rows, executed_plan, frame, rows_of, unit_rows, write_inputs
 
 WORDS = 1200
 
@@ -243,3 +243,29 @@ def test_scattered_candidates_are_scored_together_and_not_strip_by_strip():
     (pairs,) = tile.at_least(0.9)
     assert_rows(pairs, expected)
     assert_rows(tile.best(10, np.full(20, 0.9)), [(n, *pair[1:]) for n, pair in enumerate(expected)])
+
+
+@pytest.fixture
+def archive_of(spark, tmp_path, monkeypatch):
+    """Write posts of five tokens, enough to fill so many tasks of 100 posts on each core."""
+    monkeypatch.setattr("nearsay.operators.statuses.TEXT_BYTES_PER_TASK", 900, raising=False)
+
+    def write(tasks_per_core):
+        count = 100 * tasks_per_core * spark.sparkContext.defaultParallelism
+        posts = [{"id": n, "text": "a b c d a", "lang": "en"} for n in range(count)]
+        return write_inputs(tmp_path / str(count), statuses=posts), count
+
+    return write
+
+
+def assert_no_task_sorts_more_of_a_larger_index(spark, archive_of, build):
+    for tasks_per_core in (1, 4):
+        folder, count = archive_of(tasks_per_core)
+        entries = build(spark, folder)
+        assert max(size for _, size in rows_of(entries.groupBy(F.input_file_name()).count())) <= 2 * 400
+        per_post = [("a", 2, 1), ("b", 1, 2), ("c", 1, 3), ("d", 1, 4)]
+        assert_rows(entries, [(term, n, *figures) for n in range(count) for term, *figures in per_post])
+
+
+def test_no_task_sorts_more_entries_as_the_index_grows(spark, archive_of):
+    assert_no_task_sorts_more_of_a_larger_index(spark, archive_of, index.build_inverted_index)
