@@ -29,9 +29,7 @@ def unicode_boundary_index(
 
     Writes ``index``, sorted by term.
     """
-    posts = searchable_posts(read_input(spark, data_dir, "statuses"))
-    entries = index.index_entries(posts, WORD_PATTERN)
-    return layouts.INDEX.at(spark, f"{output or new_folder(spark)}/index").replace(entries).read()
+    return _write_index(spark, data_dir, output, WORD_PATTERN)
 
 
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

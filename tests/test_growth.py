@@ -269,3 +269,7 @@ def assert_no_task_sorts_more_of_a_larger_index(spark, archive_of, build):
 
 def test_no_task_sorts_more_entries_as_the_index_grows(spark, archive_of):
     assert_no_task_sorts_more_of_a_larger_index(spark, archive_of, index.build_inverted_index)
+
+
+def test_no_task_sorts_more_entries_as_the_unicode_index_grows(spark, archive_of):
+    assert_no_task_sorts_more_of_a_larger_index(spark, archive_of, index.unicode_boundary_index)
