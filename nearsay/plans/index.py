@@ -35,7 +35,7 @@ def unicode_boundary_index(
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tokens ranked by frequency, and whether the word model knows each."""
     statuses, vectors = read_inputs(spark, data_dir, "statuses", "word_vectors")
-    return index.ranked_vocabulary(searchable_posts(statuses), vectors)
+    return index.ranked_vocabulary(searchable_posts(statuses, tasks=tasks_for_text(statuses)), vectors)
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

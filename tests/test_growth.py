@@ -273,3 +273,17 @@ def test_no_task_sorts_more_entries_as_the_index_grows(spark, archive_of):
 
 def test_no_task_sorts_more_entries_as_the_unicode_index_grows(spark, archive_of):
     assert_no_task_sorts_more_of_a_larger_index(spark, archive_of, index.unicode_boundary_index)
+
+
+def test_no_task_counts_the_terms_of_more_posts_as_the_archive_grows(spark, archive_of, monkeypatch):
+    shares, index_entries = [], index.index.index_entries
+
+    def recorded(posts):
+        shares.extend(size for _, size in rows_of(posts.groupBy(F.spark_partition_id()).count()))
+        return index_entries(posts)
+
+    monkeypatch.setattr(index.index, "index_entries", recorded)
+    folder, count = archive_of(4)
+    expected = [(term, count, count * "abcda".count(term), n, "missing") for n, term in enumerate("abcd")]
+    assert_rows(index.corpus_vocabulary(spark, folder), expected)
+    assert max(shares) <= 2 * 100
