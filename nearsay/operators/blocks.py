@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,9 @@ from nearsay.sources.scratch import materialize
 BLOCK_ROWS = 32_768
 BLOCKS_PER_STRIPE = 64
 
+# ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 Kernel = Callable[[Block, Iterator[Block]], Iterable[pa.Table]]
 
 
@@ -53,27 +55,24 @@ def store_blocks(rows: DataFrame, blocks: int) -> DataFrame:
 def compare_blocks(
     heads: DataFrame, stored: DataFrame, stripes: int, kernel: Kernel, schema: str, block_rows: int
 ) -> DataFrame:
-    """Run the kernel on each block of heads with each of ``stripes`` shares of the stored word blocks."""
+    """Run the kernel on each block of heads with each of ``stripes`` shares of the stored word blocks.
+
+    A task has one block of heads, which reaches Python only with the first of its blocks of words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {}
-
-        def head_block(tile: pa.RecordBatch) -> int:
-            if (number := tile["block"][0].as_py()) not in held:
-                held.clear()
-                held[number] = Block.unpack(tile["packed"][0].as_py())
-            return number
-
-        tiles = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-        for number, stripe in groupby(tiles, head_block):
-            words = (Block.unpack(tile["words"][0].as_buffer()) for tile in stripe)
-            for answers in kernel(held[number], words):
+        values = (value for batch in batches for tile in zip(*batch.columns) for value in tile)
+        unpacked = (Block.unpack(value.as_py()) for value in values if value.is_valid)
+        if (head_block := next(unpacked, None)) is not None:
+            for answers in kernel(head_block, unpacked):
                 yield from answers.to_batches()
 
     blocks = _head_blocks(heads, stripes, block_rows)
     heads = heads.withColumn("block", F.pmod(F.xxhash64(*heads.drop("vector").columns), blocks))
     striped = stored.selectExpr("packed AS words").coalesce(stripes)
-    return striped.crossJoin(store_blocks(heads, blocks).hint("shuffle_replicate_nl")).mapInArrow(run, schema)
+    tiles = striped.crossJoin(store_blocks(heads, blocks).hint("shuffle_replicate_nl"))
+    is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    return tiles.select(F.when(is_first, F.col("packed")).alias("heads"), "words").mapInArrow(run, schema)
 
 
 def _head_blocks(heads: DataFrame, stripes: int, block_rows: int) -> int:

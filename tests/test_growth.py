@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from nearsay.operators import approximate_neighbours, cooccurrence, embedding, graph, neighbours, relevance
+from nearsay.operators.blocks import compare_blocks, store_blocks
 from nearsay.operators.components import connected_components
 from nearsay.operators.dictionary import model_dictionary, ranked_between
 from nearsay.operators.iteration import iterate
@@ -287,3 +288,21 @@ def test_no_task_counts_the_terms_of_more_posts_as_the_archive_grows(spark, arch
     expected = [(term, count, count * "abcda".count(term), n, "missing") for n, term in enumerate("abcd")]
     assert_rows(index.corpus_vocabulary(spark, folder), expected)
     assert max(shares) <= 2 * 100
+
+
+def test_heads_reach_python_once_however_many_blocks_of_words_pass_them(spark, monkeypatch):
+    sent, frames = [], type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def recorded(rows, *arguments):
+        sent.extend(len(value) for row in rows_of(rows) for value in row if isinstance(value, bytes))
+        return map_in_arrow(rows, *arguments)
+
+    def kernel(heads, stripe):
+        return [pa.table({"pairs": [len(heads) * sum(map(len, stripe))]})]
+
+    monkeypatch.setattr(frames, "mapInArrow", recorded)
+    stored = store_blocks(random_model(spark, 8).withColumn("block", F.col("word_rank")), 8)
+    met = compare_blocks(random_model(spark), stored, 1, kernel, "pairs bigint", 300)
+    assert sum(pairs for (pairs,) in rows_of(met)) == 8 * WORDS
+    assert sum(sent) < 1.5 * WORDS * 64 * 4
