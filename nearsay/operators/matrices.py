@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from nearsay.functions.vectors import SCORE_DECIMALS
+from nearsay.operators.sieve import Sieve
 
 # Tasks get this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +25,7 @@ _STRIP_WORDS = 1024
 # Scoring a single pair costs about as much as this many entries of a matrix product.
 _PAIR_COST = 32
 _PAIRS_AT_ONCE = 512
+_SIEVED_ROWS = 1024
 _SCALE = 10**SCORE_DECIMALS
 _NO_SCORE = -2 * _SCALE
 
@@ -196,12 +198,43 @@ class Tile:
                 yield rows[is_kept], columns[is_kept], scores[is_kept]
 
     def _screened(self, floors: np.ndarray, k: int | None) -> Iterator[_Scored]:
-        """The pairs that single precision can't rule out, with their cosines in double precision.
+        """The pairs that single precision can't rule out, with their cosines in double precision."""
+        slack = (self.heads.units.shape[1] + 4) * np.finfo(np.float32).eps + 2 / _SCALE
+        if self.probing is None:
+            return self._sieved(floors, k, slack)
+        residents = _positions_by_value(self.words.rows["cell"].to_numpy())
+        meetings = zip(self.probing.visitors(self.heads, list(residents)), residents.values())
+        return self._multiplied(meetings, floors, k, slack)
+
+    def _sieved(self, floors: np.ndarray, k: int | None, slack: float) -> Iterator[_Scored]:
+        """Screen what a sieve lets pass. Heads for which that is too much are multiplied with all words."""
+        sieve, itself, crowded = Sieve(self.words.units), self._own_columns(), []
+        for heads in _in_strips(np.argsort(floors, kind="stable"), _SIEVED_ROWS):
+            passing = sieve.passing(self.heads.units[heads], floors[heads] - slack, 1 / (2 * _PAIR_COST))
+            if passing is None:
+                crowded.append(heads)
+                continue
+            rows, columns = heads[passing[0]], passing[1]
+            rough = np.empty(len(rows), np.float32)
+            for first in range(0, len(rows), _PAIRS_AT_ONCE):
+                some = slice(first, first + _PAIRS_AT_ONCE)
+                ends = self.heads.units.take(rows[some], axis=0), self.words.units.take(columns[some], axis=0)
+                rough[some] = np.einsum("ij,ij->i", *ends)
+            kept = np.flatnonzero((rough >= floors[rows] - slack) & (columns != itself[rows]))
+            for some in _in_strips(kept[np.argsort(rows[kept])], _PAIRS_AT_ONCE):
+                yield self._with_cosines([(rows[some], columns[some])])
+        if crowded:
+            meeting = np.sort(np.concatenate(crowded)), np.arange(len(self.words))
+            yield from self._multiplied([meeting], floors, k, slack)
+
+    def _multiplied(
+        self, meetings: _Meetings, floors: np.ndarray, k: int | None, slack: float
+    ) -> Iterator[_Scored]:
+        """Screen every pair of the meetings.
 
         In a large model most strips leave only a few, which wait for those of the next strips.
         """
-        slack = (self.heads.units.shape[1] + 4) * np.finfo(np.float32).eps + 2 / _SCALE
-        strips = self._strips(self.heads.units, self.words.units, self._meetings(), _STRIP_WORDS)
+        strips = self._strips(self.heads.units, self.words.units, meetings, _STRIP_WORDS)
         waiting, count = [], 0
         for rows, columns, rough in strips:
             least = floors[rows].astype(np.float32)
@@ -237,7 +270,7 @@ class Tile:
 
         A head scores lower with itself than any cosine can be.
         """
-        itself = pc.index_in(self.heads.rows["word"], self.words.rows["word"]).fill_null(-1).to_numpy()
+        itself = self._own_columns()
         for all_rows, all_columns in meetings:
             word_strips = [(columns, words[columns].T) for columns in _in_strips(all_columns, strip_words)]
             for rows in _in_strips(all_rows, STRIP_ROWS * strip_words // len(word_strips[0][0])):
@@ -249,12 +282,9 @@ class Tile:
                     scores[is_own, places[is_own]] = _NO_SCORE
                     yield rows, columns, scores
 
-    def _meetings(self) -> _Meetings:
-        """The numbers of some heads, each time with those of the words that they meet."""
-        if self.probing is None:
-            return [(np.arange(len(self.heads)), np.arange(len(self.words)))]
-        residents = _positions_by_value(self.words.rows["cell"].to_numpy())
-        return zip(self.probing.visitors(self.heads, list(residents)), residents.values())
+    def _own_columns(self) -> np.ndarray:
+        """Each head's number among the words, or -1."""
+        return pc.index_in(self.heads.rows["word"], self.words.rows["word"]).fill_null(-1).to_numpy()
 
     def _pairs(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.Table:
         synonyms = self.words.rows["word"].take(columns)

@@ -306,3 +306,22 @@ def test_heads_reach_python_once_however_many_blocks_of_words_pass_them(spark, m
     met = compare_blocks(random_model(spark), stored, 1, kernel, "pairs bigint", 300)
     assert sum(pairs for (pairs,) in rows_of(met)) == 8 * WORDS
     assert sum(sent) < 1.5 * WORDS * 64 * 4
+
+
+def test_only_the_first_block_of_words_is_multiplied_in_full(monkeypatch):
+    vectors, multiplied, strips = np.random.default_rng(0).normal(size=(30_000, 64)), [], Tile._strips
+    vectors[::1500] = vectors[0]
+    scores = (unit_rows(vectors[:101]) @ unit_rows(vectors).T).round(6)
+    np.fill_diagonal(scores, -2)
+    nearest = np.argsort(-scores, kind="stable")[:, :10]
+
+    def recorded(*arguments):
+        for rows, columns, products in strips(*arguments):
+            multiplied.append(products.size)
+            yield rows, columns, products
+
+    monkeypatch.setattr(Tile, "_strips", recorded)
+    blocks = (block_of(vectors[first : first + 15_000], first) for first in (15_000, 0))
+    expected = [(f"{a:06}", f"{b:06}", scores[a, b]) for a in range(101) for b in nearest[a]]
+    assert_rows(best_pairs(block_of(vectors[:101]), blocks, 10), expected)
+    assert sum(multiplied) == 101 * 15_000
