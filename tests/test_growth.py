@@ -3,7 +3,9 @@
 import math
 import re
 import tracemalloc
+from functools import partial
 from typing import NamedTuple
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from nearsay import layouts
 from nearsay.operators import approximate_neighbours, cooccurrence, embedding, graph, neighbours, relevance
 from nearsay.operators.blocks import compare_blocks, store_blocks
 from nearsay.operators.components import connected_components
@@ -21,7 +24,16 @@ from nearsay.operators.matrices import Block, Tile, as_lists, best_pairs, pack
 from nearsay.plans import index, search
 from nearsay.session import session_settings
 from nearsay.sources import schemas
-from tests.support import LIKE_LARGE_DATA, assert_rows, executed_plan, frame, rows_of, unit_rows, write_inputs
+from tests.support import (
+    LIKE_LARGE_DATA,
+    assert_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    status_json,
+    unit_rows,
+    write_inputs,
+)
 
 WORDS = 1200
 
@@ -325,3 +337,38 @@ def test_only_the_first_block_of_words_is_multiplied_in_full(monkeypatch):
     expected = [(f"{a:06}", f"{b:06}", scores[a, b]) for a in range(101) for b in nearest[a]]
     assert_rows(best_pairs(block_of(vectors[:101]), blocks, 10), expected)
     assert sum(multiplied) == 101 * 15_000
+
+
+def test_the_whole_search_sieves_a_model_of_several_blocks_and_loses_no_synonym(spark, tmp_path, monkeypatch):
+    noise, multiplied = np.random.default_rng(0), spark.sparkContext.accumulator(0)
+    vectors = np.repeat(noise.normal(size=(100, 64)), 60, axis=0) + noise.normal(0, 0.5, (6000, 64))
+    scores = (unit_rows(vectors) @ unit_rows(vectors).T).round(6)
+    np.fill_diagonal(scores, -2)
+    nearest = [np.argsort(-row, kind="stable")[:11].tolist() for row in scores]
+    # The model and the posts are made up: one post for the searched word, and one for each near word.
+    folder = write_inputs(
+        tmp_path / "inputs",
+        word_vectors=[(f"w{n:04}", n, vector) for n, vector in enumerate(vectors.tolist())],
+        query_messages=[{"seq": 0, "payload": "q:w0000"}],
+        status_messages=[{"seq": n, "payload": status_json(n, f"w{n:04}")} for n in [0, *nearest[0]]],
+    )
+
+    def counted(*search_arguments):
+        strips = Tile._strips
+
+        def recorded(*arguments):
+            for rows, columns, products in strips(*arguments):
+                multiplied.add(products.size)
+                yield rows, columns, products
+
+        with mock.patch.object(Tile, "_strips", recorded):
+            return best_pairs(*search_arguments)
+
+    in_two_blocks = partial(neighbours.nearest_words, block_rows=3000)
+    monkeypatch.setattr("nearsay.operators.dictionary.nearest_words", in_two_blocks)
+    monkeypatch.setattr(neighbours, "best_pairs", counted)
+    matches = search.synonym_search_end_to_end(spark, folder, str(tmp_path))
+    assert_rows(matches, [("q", n, n == 0) for n in [0, *nearest[0][:10]]])
+    expected = [(f"w{a:04}", f"w{b:04}", scores[a, b]) for a in range(6000) for b in nearest[a][:10]]
+    assert_rows(layouts.DICTIONARY.at(spark, tmp_path / "dictionary").read(), expected)
+    assert 0 < multiplied.value < 0.6 * scores.size
