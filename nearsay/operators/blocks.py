@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearsay.operators.matrices import STRIP_ROWS, Block, in_small_batches, pack, unit_matrix
@@ -48,14 +48,28 @@ def store_blocks(rows: DataFrame, blocks: int) -> DataFrame:
         packed = pack(block.drop_columns("block").sort_by("word"))
         return pa.table({"block": block["block"][:1], "packed": [packed]})
 
+    return materialize(per_block(rows, blocks, as_one_row, "block int, packed binary"))
+
+
+def per_block(rows: DataFrame, blocks: int, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a step to the rows of each ``block``, a number below ``blocks``, in a task of its own."""
     numbered = rows.withColumn("block", F.col("block").cast("int")).repartitionById(blocks, "block")
-    return materialize(numbered.groupBy("block").applyInArrow(as_one_row, "block int, packed binary"))
+    return numbered.groupBy("block").applyInArrow(step, schema)
 
 
 def compare_blocks(
     heads: DataFrame, stored: DataFrame, stripes: int, kernel: Kernel, schema: str, block_rows: int
 ) -> DataFrame:
-    """Run the kernel on each block of heads with each of ``stripes`` shares of the stored word blocks.
+    """Run the kernel on each block of heads with each of ``stripes`` shares of the stored word blocks."""
+    blocks = _head_blocks(heads, stripes, block_rows)
+    heads = heads.withColumn("block", F.pmod(F.xxhash64(*heads.drop("vector").columns), blocks))
+    return compare_stored(store_blocks(heads, blocks), stored, F.lit(True), stripes, kernel, schema)
+
+
+def compare_stored(
+    heads: DataFrame, words: DataFrame, meet: Column, stripes: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run the kernel on the stored blocks that ``meet``, a condition on ``block`` and ``word_block``.
 
     A task has one block of heads, which reaches Python only with the first of its blocks of words.
     """
@@ -67,10 +81,8 @@ def compare_blocks(
             for answers in kernel(head_block, unpacked):
                 yield from answers.to_batches()
 
-    blocks = _head_blocks(heads, stripes, block_rows)
-    heads = heads.withColumn("block", F.pmod(F.xxhash64(*heads.drop("vector").columns), blocks))
-    striped = stored.selectExpr("packed AS words").coalesce(stripes)
-    tiles = striped.crossJoin(store_blocks(heads, blocks).hint("shuffle_replicate_nl"))
+    striped = words.selectExpr("block AS word_block", "packed AS words").coalesce(stripes)
+    tiles = striped.crossJoin(heads.hint("shuffle_replicate_nl")).where(meet)
     is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
     return tiles.select(F.when(is_first, F.col("packed")).alias("heads"), "words").mapInArrow(run, schema)
 

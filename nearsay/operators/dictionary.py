@@ -14,6 +14,9 @@ from nearsay.sources.scratch import materialize_as_table
 
 FILE_SCORE = 1.0
 
+# For more than this share of a model, searching for all of its words at once is the cheaper way.
+_MOST_OF_A_MODEL = 2 / 3
+
 
 def file_pairs(lines: DataFrame) -> DataFrame:
     """One scored pair per synonym line and distinct synonym on it, with the line's ``loaded_at``."""
@@ -74,7 +77,8 @@ def model_dictionary(heads: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS)
         .groupBy(F.col("cleaned").alias("word"), "dictionary_key")
         .agg(F.max("word_rank").alias("head_rank"))
     )
-    neighbours = nearest_words(vectors.join(sources, "word", "left_semi"), vectors, k)
+    is_most = heads is vectors or sources.count() > _MOST_OF_A_MODEL * vectors.count()
+    neighbours = nearest_words(vectors if is_most else vectors.join(sources, "word", "left_semi"), vectors, k)
     return (
         neighbours.join(sources, "word")
         .groupBy(F.col("dictionary_key").alias("word"), "synonym")

@@ -66,13 +66,17 @@ def remoteness(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def pack(rows: pa.Table) -> bytes:
-    """A table as one value, which :meth:`Block.unpack` reads without converting any row."""
+    """A table as one value, which :func:`unpack` reads without converting any row."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
         writer.write_table(rows.combine_chunks())
     return sink.getvalue().to_pybytes()
 
 
+def unpack(packed: bytes | pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
 @dataclass(frozen=True)
 class Block:
     """Rows in code point order, with their vectors as a matrix and as ``units`` in single precision."""
@@ -84,7 +88,7 @@ class Block:
 
     @classmethod
     def unpack(cls, packed: bytes | pa.Buffer) -> Block:
-        rows = pa.ipc.open_stream(packed).read_all()
+        rows = unpack(packed)
         vectors = pc.list_flatten(rows["vector"]).to_numpy(zero_copy_only=False).reshape(len(rows), -1)
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
         units = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
@@ -135,40 +139,71 @@ class Probing:
             yield from map(np.flatnonzero, nearness >= self.reaches[divisions])
 
 
+class _Leaders:
+    """For each row, the ``k`` best columns so far. Its floor is raised in place to the last of them."""
+
+    def __init__(self, k: int, floors: np.ndarray, columns: int) -> None:
+        self._k, self._floors, self._size = k, floors, columns
+        # One integer orders by score and then by word, so ties cost nothing extra.
+        self._keys = np.full((len(floors), k), _NO_SCORE * columns, dtype=np.int64)
+
+    def offer(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+        """Take in some pairs that are ordered by row."""
+        k, floors, size, keys = self._k, self._floors, self._size, self._keys
+        touched, starts, counts = np.unique(rows, return_index=True, return_counts=True)
+        owners = np.repeat(np.arange(len(touched)), counts)
+        offered = np.full((len(touched), counts.max()), _NO_SCORE * size, dtype=np.int64)
+        offered[owners, np.arange(len(rows)) - starts[owners]] = scores * size + size - 1 - columns
+        keys[touched] = np.partition(np.hstack([keys[touched], offered]), -k)[:, -k:]
+        floors[touched] = np.maximum(floors[touched], keys[touched, 0] // size / _SCALE)
+
+    def pick_from(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> None:
+        """Take in those of some unordered pairs that reach their row's floor."""
+        if len(kept := np.flatnonzero(scores / _SCALE >= self._floors[rows])):
+            kept = kept[np.argsort(rows[kept], kind="stable")]
+            self.offer(rows[kept], columns[kept], scores[kept])
+
+    def scored(self) -> _Scored:
+        rows, places = np.nonzero(self._keys > _NO_SCORE * self._size)
+        scores, precedence = np.divmod(self._keys[rows, places], self._size)
+        return rows, self._size - 1 - precedence, scores
+
+
 @dataclass(frozen=True)
 class Tile:
     """A block of heads and a block of words.
 
     With ``probing``, the words have a ``cell``, and each head meets only those of the cells it visits.
+    With ``word_floors``, a pair also matters if it reaches only the floor of its word.
     """
 
     heads: Block
     words: Block
     probing: Probing | None = None
+    word_floors: np.ndarray | None = None
 
     def best(self, k: int, floors: np.ndarray) -> pa.Table:
         """Each ``head``'s ``k`` best words by rounded score, ties by code point, down to its floor.
 
         The ``floors`` are raised in place to the k-th score that each head finds.
         """
-        size = len(self.words)
-        # One integer orders by score and then by word, so ties cost nothing extra.
-        keys = np.full((len(self.heads), k), _NO_SCORE * size, dtype=np.int64)
+        leaders = _Leaders(k, floors, len(self.words))
+        for found in self._candidates(floors, k):
+            leaders.offer(*found)
+        return self._pairs(*leaders.scored())
+
+    def best_both_ways(self, k: int, floors: np.ndarray) -> tuple[pa.Table, pa.Table]:
+        """What :meth:`best` gives, and from the same products what it would give with the sides swapped."""
+        ahead, back = _Leaders(k, floors, len(self.words)), _Leaders(k, self.word_floors, len(self.heads))
         for rows, columns, scores in self._candidates(floors, k):
-            touched, starts, counts = np.unique(rows, return_index=True, return_counts=True)
-            owners = np.repeat(np.arange(len(touched)), counts)
-            offered = np.full((len(touched), counts.max()), _NO_SCORE * size, dtype=np.int64)
-            offered[owners, np.arange(len(rows)) - starts[owners]] = scores * size + size - 1 - columns
-            keys[touched] = np.partition(np.hstack([keys[touched], offered]), -k)[:, -k:]
-            floors[touched] = np.maximum(floors[touched], keys[touched, 0] // size / _SCALE)
-        rows, places = np.nonzero(keys > _NO_SCORE * size)
-        scores, precedence = np.divmod(keys[rows, places], size)
-        return self._pairs(rows, size - 1 - precedence, scores)
+            ahead.pick_from(rows, columns, scores)
+            back.pick_from(columns, rows, scores)
+        return self._pairs(*ahead.scored()), Tile(self.words, self.heads)._pairs(*back.scored())
 
     def at_least(self, least_score: float) -> Iterator[pa.Table]:
         """The pairs whose rounded score reaches the threshold, a bounded number at a time."""
         for found in self._candidates(np.full(len(self.heads), np.clip(least_score, -1.0, 1.0))):
-            pairs = _named(self.heads, self._pairs(*found))
+            pairs = named(self.heads.rows, self._pairs(*found))
             yield pairs.filter(pc.greater_equal(pairs["score"], least_score))
 
     def count_better(self) -> pa.Table:
@@ -193,10 +228,14 @@ class Tile:
         """
         for rows, columns, cosines in self._screened(floors, k):
             scores = np.rint(cosines * _SCALE).astype(np.int64)
-            is_kept = scores / _SCALE >= floors[rows]
+            is_kept = scores / _SCALE >= self._least(floors[rows], columns)
             if is_kept.any():
                 yield rows[is_kept], columns[is_kept], scores[is_kept]
 
+    def _least(self, floors: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The score from which pairs matter, given the floors of their heads."""
+        return floors if self.word_floors is None else np.minimum(floors, self.word_floors[columns])
+
     def _screened(self, floors: np.ndarray, k: int | None) -> Iterator[_Scored]:
         """The pairs that single precision can't rule out, with their cosines in double precision."""
         slack = (self.heads.units.shape[1] + 4) * np.finfo(np.float32).eps + 2 / _SCALE
@@ -208,7 +247,7 @@ class Tile:
 
     def _sieved(self, floors: np.ndarray, k: int | None, slack: float) -> Iterator[_Scored]:
         """Screen what a sieve lets pass. Heads for which that is too much are multiplied with all words."""
-        sieve, itself, crowded = Sieve(self.words.units), self._own_columns(), []
+        sieve, itself, crowded = Sieve(self.words.units, self.word_floors), self._own_columns(), []
         for heads in _in_strips(np.argsort(floors, kind="stable"), _SIEVED_ROWS):
             passing = sieve.passing(self.heads.units[heads], floors[heads] - slack, 1 / (2 * _PAIR_COST))
             if passing is None:
@@ -220,8 +259,9 @@ class Tile:
                 some = slice(first, first + _PAIRS_AT_ONCE)
                 ends = self.heads.units.take(rows[some], axis=0), self.words.units.take(columns[some], axis=0)
                 rough[some] = np.einsum("ij,ij->i", *ends)
-            kept = np.flatnonzero((rough >= floors[rows] - slack) & (columns != itself[rows]))
-            for some in _in_strips(kept[np.argsort(rows[kept])], _PAIRS_AT_ONCE):
+            kept = np.flatnonzero(rough >= self._least(floors[rows], columns) - slack)
+            kept = kept[columns[kept] != itself[rows[kept]]]
+            for some in _in_strips(kept[np.argsort(rows[kept])], 4 * _PAIRS_AT_ONCE):
                 yield self._with_cosines([(rows[some], columns[some])])
         if crowded:
             meeting = np.sort(np.concatenate(crowded)), np.arange(len(self.words))
@@ -240,7 +280,7 @@ class Tile:
             least = floors[rows].astype(np.float32)
             if k and len(columns) > k and (is_unset := least <= -1).any():
                 least[is_unset] = np.partition(rough[is_unset], -k)[:, -k]
-            down, across = _places_reaching(rough, least - slack)
+            down, across = _places_reaching(rough, self._least(least[:, None], columns) - slack)
             if len(down) * _PAIR_COST > rough.size:
                 cosines = self.heads.exact_units(rows) @ self.words.exact_units(columns).T
                 yield rows[down], columns[across], cosines[down, across]
@@ -298,11 +338,11 @@ def best_pairs(heads: Block, blocks: Iterable[Block], k: int, probing: Probing |
         found.append(Tile(heads, words, probing).best(k, floors))
         unsorted += len(found[-1])
         if 2 * unsorted > k * len(heads):
-            found, unsorted = [_leading(found, k, floors)], 0
-    return _named(heads, _leading(found, k, floors))
+            found, unsorted = [leading(found, k, floors)], 0
+    return named(heads.rows, leading(found, k, floors))
 
 
-def _leading(found: list[pa.Table], k: int, floors: np.ndarray) -> pa.Table:
+def leading(found: list[pa.Table], k: int, floors: np.ndarray) -> pa.Table:
     """The ``k`` best distinct pairs of each head. Its floor is raised to the last of them."""
     order = [("head", "ascending"), ("score", "descending"), ("synonym", "ascending")]
     pairs = pa.concat_tables(found).combine_chunks().sort_by(order)
@@ -315,14 +355,15 @@ def _leading(found: list[pa.Table], k: int, floors: np.ndarray) -> pa.Table:
     return pairs.filter(places < k)
 
 
-def _named(heads: Block, pairs: pa.Table) -> pa.Table:
-    return pairs.set_column(0, "word", heads.rows["word"].take(pairs["head"]))
+def named(heads: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The pairs with the ``word`` of each head in place of its number."""
+    return pairs.set_column(0, "word", heads["word"].take(pairs["head"]))
 
 
 def _places_reaching(scores: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where scores reach the least of their row. Most rows are ruled out by their maximum alone."""
-    rows = np.flatnonzero(np.fmax.reduce(scores, axis=1) >= least)
-    down, across = np.divmod(np.flatnonzero(scores[rows] >= least[rows, None]), scores.shape[1])
+    """Where scores reach the least of their row or place. Most rows are ruled out by their maximum alone."""
+    rows = np.flatnonzero(np.fmax.reduce(scores, axis=1) >= least.min(axis=1))
+    down, across = np.divmod(np.flatnonzero(scores[rows] >= least[rows]), scores.shape[1])
     return rows[down], across
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from nearsay.functions.vectors import cosine, has_direction, length
 from nearsay.operators.blocks import BLOCK_ROWS, compare_all
 from nearsay.operators.joins import skew_join
 from nearsay.operators.matrices import SCORED_PAIRS, Tile, best_pairs
+from nearsay.operators.mutual import best_within, ring_size
 from nearsay.operators.ranking import top_k
 from nearsay.sources.scratch import materialize
 
 NEIGHBOURS = 10
 
 _SYNONYMS_PER_HEAD = 128
+# Up to this many blocks, sharing the products saves too little to pay for the further stages.
+_FEW_BLOCKS = 4
 
 
 def directed(vectors: DataFrame) -> DataFrame:
@@ -46,7 +51,12 @@ def with_cosines(pairs: DataFrame, vectors: DataFrame, how: str = "inner") -> Da
 def nearest_words(
     heads: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For each head, its ``k`` nearest other words by cosine, as ``synonym`` and ``score``."""
+    """For each head, its ``k`` nearest other words by cosine, as ``synonym`` and ``score``.
+
+    Give the same DataFrame twice to search for every word: a large model then multiplies each pair once.
+    """
+    if heads is vectors and (blocks := math.ceil(vectors.count() / block_rows)) > _FEW_BLOCKS:
+        return best_neighbours(best_within(directed(vectors), k, ring_size(vectors, blocks)), k)
     per_stripe = compare_all(
         directed(heads),
         directed(vectors),

@@ -2,7 +2,7 @@
 
 The vectors are rounded to small integers, whose dot products fit into 13 bits. One double then has room
 for four heads, each in a lane of its own, and a matrix product works on all four without any rounding.
-A further component offsets each lane, so that its top bit tells whether the pair may reach the head's
+Two more components offset each lane, so that its top bit tells whether the pair may reach the head's
 floor, after allowing for the most that the rounding of the two vectors can have taken away.
 """
 
@@ -25,20 +25,29 @@ _TOP_BITS = _TOP * _PLACES
 _INTEGER_BITS = 2**52
 # The length of a vector before it is rounded. Its square leaves a lane room for the offset.
 _LENGTH = 50
-_STRIP_WORDS = 128
+_STRIP_WORDS = 512
 # Words that are spelled alike come in runs, so a single strip says little about the share that will pass.
 _WORDS_IN_ADVANCE = 1024
 
 
 class Sieve:
-    """The unit vectors of some words, ready to be set against one strip of heads after another."""
+    """The unit vectors of some words, ready to be set against one strip of heads after another.
 
-    def __init__(self, words: np.ndarray) -> None:
-        self._words = np.ones((len(words), words.shape[1] + 1))
+    If the words have ``floors`` too, a pair need only reach the lower of its two. A strip of words goes
+    by the lowest floor in it, so they are lined up by floor.
+    """
+
+    def __init__(self, words: np.ndarray, floors: np.ndarray | None = None) -> None:
+        floors = np.full(len(words), np.inf) if floors is None else floors
+        self._order, self._firsts = np.argsort(-floors, kind="stable"), range(0, len(words), _STRIP_WORDS)
+        self._floors = np.minimum.reduceat(floors[self._order], self._firsts)
+        self._words = np.ones((len(words), words.shape[1] + 2))
         self._length = self._error = 0.0
-        for first in range(0, len(words), _STRIP_WORDS):
-            rounded, lengths, errors = _rounded(words[first : first + _STRIP_WORDS])
-            self._words[first : first + _STRIP_WORDS, :-1] = rounded
+        for first in self._firsts:
+            strip = slice(first, first + _STRIP_WORDS)
+            rounded, lengths, errors = _rounded(words.take(self._order[strip], axis=0))
+            # Each word adds to its products what its rounding can take from a head of the usual length.
+            self._words[strip, :-2], self._words[strip, -2] = rounded, np.ceil(_LENGTH * errors)
             self._length, self._error = max(self._length, lengths.max()), max(self._error, errors.max())
 
     def passing(
@@ -48,41 +57,50 @@ class Sieve:
 
         Gives up with ``None`` once more than about ``most_share`` of the pairs have passed.
         """
-        if (lanes := self._in_lanes(heads, floors)) is None:
+        if (laid_out := self._laid_out(heads, floors)) is None:
             return None
+        lanes, offsets = laid_out
         mask, places, marks, count = _TOP_BITS.sum(), [], [], 0
-        products = np.empty((_STRIP_WORDS, len(lanes)))
-        for first in range(0, len(self._words), _STRIP_WORDS):
-            words = self._words[first : first + _STRIP_WORDS]
-            bits = np.matmul(words, lanes.T, out=products[: len(words)]).view(np.int64).ravel()
+        products = np.empty((_STRIP_WORDS, lanes.shape[1]))
+        for first, offset in zip(self._firsts, offsets):
+            words, lanes[-1] = self._words[first : first + _STRIP_WORDS], offset
+            bits = np.matmul(words, lanes, out=products[: len(words)]).view(np.int64).ravel()
             bits &= mask
             (marked,) = (bits != 0).nonzero()
             count += len(marked)
             if count > most_share * len(heads) * min(first + _WORDS_IN_ADVANCE, len(self._words)):
                 return None
-            places.append(marked + first * len(lanes))
+            places.append(marked + first * lanes.shape[1])
             marks.append(bits[marked])
         entries, lane = np.divmod(np.flatnonzero(np.concatenate(marks)[:, None] & _TOP_BITS != 0), _LANES)
-        columns, groups = np.divmod(np.concatenate(places)[entries], len(lanes))
-        return groups * _LANES + lane, columns
+        columns, groups = np.divmod(np.concatenate(places)[entries], lanes.shape[1])
+        return groups * _LANES + lane, self._order[columns]
 
-    def _in_lanes(self, heads: np.ndarray, floors: np.ndarray) -> np.ndarray | None:
-        """One row for every four heads with their offsets, or ``None`` if a lane could overflow."""
+    def _laid_out(self, heads: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """The heads in lanes and their offsets for each strip, or ``None`` if a lane could overflow."""
         rounded, lengths, errors = _rounded(heads)
+        floors = np.minimum(floors, self._floors[:, None])
         # By Cauchy-Schwarz, these bound what rounding takes from a product, and the product itself.
-        least = np.floor(_LENGTH**2 * floors - _LENGTH * errors - lengths * self._error) - 1
+        taken = _LENGTH * errors + np.maximum(lengths - _LENGTH, 0) * self._error
+        least = np.floor(_LENGTH**2 * floors - taken) - 1
         room = _TOP - 1 - np.ceil(lengths * self._length)
         least = np.minimum(least, room)
-        if not (least >= -room).all():
+        if not (least >= np.ceil(_LENGTH * self._error) - room).all():
             return None
-        rows = np.pad(np.column_stack([rounded, _TOP - least]), [(0, -len(heads) % _LANES), (0, 0)])
-        lanes = _PLACES @ rows.reshape(-1, _LANES, rows.shape[1])
-        lanes[:, -1] += _INTEGER_BITS
-        return lanes
+        lanes = _in_lanes(np.vstack([rounded.T, np.ones((2, len(heads)))]))
+        return lanes, _in_lanes(_TOP - least) + _INTEGER_BITS
+
+
+def _in_lanes(columns: np.ndarray) -> np.ndarray:
+    """One column for every four."""
+    padded = np.pad(columns, [(0, 0), (0, -columns.shape[1] % _LANES)])
+    return (padded.reshape(-1, _LANES) @ _PLACES).reshape(len(columns), -1)
 
 
 def _rounded(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vectors of integers, their lengths, and how far each was moved. NaN would spoil all four lanes."""
-    scaled = np.nan_to_num(units).astype(np.float64) * _LENGTH
+    scaled = np.multiply(units, _LENGTH, dtype=np.float64)
+    scaled[~np.isfinite(units)] = 0
     rounded = np.rint(scaled)
-    return rounded, np.linalg.norm(rounded, axis=1), np.linalg.norm(rounded - scaled, axis=1)
+    moves = np.subtract(rounded, scaled, out=scaled)
+    return rounded, np.sqrt(np.vecdot(rounded, rounded)), np.sqrt(np.vecdot(moves, moves))

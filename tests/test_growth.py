@@ -372,3 +372,31 @@ def test_the_whole_search_sieves_a_model_of_several_blocks_and_loses_no_synonym(
     expected = [(f"w{a:04}", f"w{b:04}", scores[a, b]) for a in range(6000) for b in nearest[a][:10]]
     assert_rows(layouts.DICTIONARY.at(spark, tmp_path / "dictionary").read(), expected)
     assert 0 < multiplied.value < 0.6 * scores.size
+
+
+def test_the_whole_search_compares_two_words_once_for_both_of_them(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(WORDS, 64))
+    scores = (unit_rows(vectors) @ unit_rows(vectors).T).round(6)
+    np.fill_diagonal(scores, -2)
+    nearest = np.argsort(-scores, kind="stable")[:, :11].tolist()
+    # The model and the posts are made up: one post for the searched word, and one for each near word.
+    folder = write_inputs(
+        tmp_path / "inputs",
+        word_vectors=[(f"w{n:04}", n, vector) for n, vector in enumerate(vectors.tolist())],
+        query_messages=[{"seq": 0, "payload": "q:w0000"}],
+        status_messages=[{"seq": n, "payload": status_json(n, f"w{n:04}")} for n in [0, *nearest[0]]],
+    )
+    compared, screened = spark.sparkContext.accumulator(0), Tile._screened
+
+    def recorded(tile, *arguments):
+        compared.add(len(tile.heads) * len(tile.words))
+        return screened(tile, *arguments)
+
+    in_small_blocks = partial(neighbours.nearest_words, block_rows=100)
+    monkeypatch.setattr("nearsay.operators.dictionary.nearest_words", in_small_blocks)
+    monkeypatch.setattr(Tile, "_screened", recorded)
+    matches = search.synonym_search_end_to_end(spark, folder, str(tmp_path))
+    assert_rows(matches, [("q", n, n == 0) for n in [0, *nearest[0][:10]]])
+    expected = [(f"w{a:04}", f"w{b:04}", scores[a, b]) for a in range(WORDS) for b in nearest[a][:10]]
+    assert_rows(layouts.DICTIONARY.at(spark, tmp_path / "dictionary").read(), expected)
+    assert 0.5 * scores.size < compared.value < 0.6 * scores.size

@@ -25,6 +25,16 @@ def test_every_pair_that_reaches_its_floor_passes(width):
         assert passed(heads, words, floors)[cosines >= floors[:, None]].all()
 
 
+@pytest.mark.parametrize("width", [2, 64, 300])
+def test_a_pair_passes_if_it_reaches_the_floor_of_either_side(width):
+    noise = np.random.default_rng(width)
+    heads, words = (unit_rows(noise.normal(size=(count, width))) for count in (203, 1700))
+    floors, word_floors = noise.uniform(0, 1, len(heads)), noise.uniform(0, 1, len(words))
+    reaching = np.nonzero(heads @ words.T >= np.minimum(floors[:, None], word_floors))
+    passing = Sieve(words, word_floors).passing(heads, floors, most_share=1)
+    assert set(zip(*reaching)) <= set(zip(*passing))
+
+
 @pytest.mark.parametrize("size", [20, 31, 45, 60, 83, 124, 205])
 def test_a_pair_passes_although_all_its_components_are_rounded_down(size):
     vectors = unit_rows([np.roll([1] * size + [0] * size, shift) for shift in range(size)])
